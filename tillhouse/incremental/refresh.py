@@ -1,0 +1,134 @@
+"""Keep the sales fact and the gold tables equal to a full rebuild, redoing only what new drops touch.
+
+Every table records the drops it has applied, in the same step as its rows, so a refresh can be
+repeated or resumed at any point. A drop is one table's rows of one load date, and arrives whole.
+"""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.entities import SALES, TABLE_NAMES, RawTables
+from tillhouse.functions.dates import month_label
+from tillhouse.operators.joins import hot_keys, spread_join
+from tillhouse.operators.merge import key_bucket, partition_labels
+from tillhouse.plans import gold
+from tillhouse.plans.fact import as_weighted
+from tillhouse.plans.silver import wide_fact
+from tillhouse.runtime import materialize, small_frame, stack
+from tillhouse.sources.warehouse import Table, Warehouse
+
+# The number of the refresh that last built a fact row. The gold tables find their changes by it.
+REVISION = "revision"
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A gold table whose rows each depend on the fact rows of one value of ``key``."""
+
+    name: str
+    key: str
+    partition: Callable[[str], Column]
+    compute: Callable[[DataFrame], DataFrame]
+
+
+DAILY_SUMMARY = Summary("daily_sales_summary", "order_date", month_label, gold.daily_metrics)
+CUSTOMER_LTV = Summary("customer_ltv", "customer_id", key_bucket, gold.customer_ltv)
+
+
+def refresh_sales_fact(warehouse: Warehouse, raw: RawTables) -> None:
+    """Apply to ``silver.sales`` the drops in ``raw`` that it lacks. ``raw`` holds all drops so far.
+
+    New sales are added. Stored sales are joined again if their order or its customer got new rows,
+    which also replaces the unmatched rows that were waiting for them.
+    """
+    table = warehouse.table("silver", "sales")
+    notes, landed = table.notes, _landed_drops(raw)
+    partition = month_label("sale_date")
+    if "applied" not in notes:
+        first = {"applied": landed, REVISION: 1, "history": uuid.uuid4().hex}
+        table.replace(wide_fact(raw).withColumn(REVISION, F.lit(1)), partition, first)
+        return
+
+    pending = {name: sorted(set(landed[name]) - set(notes["applied"][name])) for name in TABLE_NAMES}
+    if not any(pending.values()):
+        return
+    applied = {name: sorted(notes["applied"][name] + pending[name]) for name in TABLE_NAMES}
+    notes = notes | {"applied": applied, REVISION: notes[REVISION] + 1}
+
+    is_new = {name: F.col("load_date").isin([F.lit(day).cast("date") for day in days]) for name, days in pending.items()}
+    hot_orders, hot_sales = hot_keys(raw.orders, "order_id", "customer_id"), hot_keys(raw.sales, "order_id")
+    stale_ids = materialize(_stale_order_ids(raw, is_new, hot_orders["customer_id"]))
+
+    old_sales = spread_join(raw.sales.where(~is_new["sales"]), stale_ids, "order_id", "semi", hot_left=hot_sales["order_id"])
+    sales = materialize(old_sales.unionByName(raw.sales.where(is_new["sales"])))
+    billed_ids = sales.select("order_id").distinct()
+    orders = materialize(spread_join(raw.orders, billed_ids, "order_id", "semi", hot_left=hot_orders["order_id"]))
+    rebuilt = wide_fact(RawTables(raw.customers, orders, sales)).withColumn(REVISION, F.lit(notes[REVISION]))
+
+    # A sale keeps its date, so its rebuilt rows fall in the partition of its stale ones.
+    touched = partition_labels(SALES.typed(sales), partition)
+    stored = table.read(touched)
+    kept = spread_join(stored, stale_ids, "order_id", "anti", hot_left=hot_keys(stored, "order_id")["order_id"])
+    table.replace_partitions(stack([kept, rebuilt]), partition, touched, notes)
+
+
+def refresh_summary(warehouse: Warehouse, summary: Summary) -> None:
+    """Bring a gold table up to the stored sales fact, recomputing only the groups that changed."""
+    source, table = warehouse.table("silver", "sales"), warehouse.table("gold", summary.name)
+    notes, seen = source.notes, table.notes
+    if "history" not in notes:
+        raise ValueError("silver.sales was not stored by refresh_sales_fact")
+    if seen == notes:
+        return
+    fact, partition = source.read(), summary.partition(summary.key)
+    if seen.get("history") != notes["history"]:
+        table.replace(summary.compute(as_weighted(fact)), partition, notes)
+    else:
+        _replace_groups(table, summary, fact, _changed_groups(fact, summary.key, seen[REVISION]), notes)
+
+
+def refresh_all(warehouse: Warehouse, raw: RawTables) -> None:
+    """Apply new drops to the sales fact, the daily summary, lifetime values and the top customers."""
+    refresh_sales_fact(warehouse, raw)
+    for summary in (DAILY_SUMMARY, CUSTOMER_LTV):
+        refresh_summary(warehouse, summary)
+    ltv, top = warehouse.table("gold", CUSTOMER_LTV.name), warehouse.table("gold", "high_value_customers")
+    if top.notes != ltv.notes:
+        top.replace(gold.high_value_customers(ltv.read()), notes=ltv.notes)
+
+
+def _landed_drops(raw: RawTables) -> dict[str, list[str]]:
+    """The load dates of each table: at most three rows for every calendar day."""
+    drops = stack(rows.select(F.lit(entity.name).alias("table"), "load_date") for entity, rows in raw)
+    found = drops.distinct().collect()
+    return {name: sorted(str(day) for table, day in found if table == name) for name in TABLE_NAMES}
+
+
+def _stale_order_ids(raw: RawTables, is_new: dict[str, Column], hot_customers: list) -> DataFrame:
+    """The orders that got new rows, or whose customer did."""
+    changed_customers = raw.customers.where(is_new["customers"]).select("customer_id").distinct()
+    orders = raw.orders.select("order_id", "customer_id")
+    of_changed = spread_join(orders, changed_customers, "customer_id", "semi", hot_left=hot_customers)
+    return stack([of_changed, raw.orders.where(is_new["orders"])]).select("order_id").dropna().distinct()
+
+
+def _changed_groups(fact: DataFrame, key: str, since: int) -> DataFrame:
+    """The non-null keys with rebuilt rows. Raw rows are only added, so no row ever leaves one."""
+    return materialize(fact.where(F.col(REVISION) > since).select(key).dropna().distinct())
+
+
+def _replace_groups(table: Table, summary: Summary, fact: DataFrame, changed: DataFrame, notes: dict) -> None:
+    """Recompute the changed groups and the null group, which sales leave when their order arrives."""
+    key, partition = summary.key, summary.partition(summary.key)
+    null_group = small_frame(fact.sparkSession, [(None,)], changed.schema.toNullable())
+    touched = partition_labels(changed.unionByName(null_group), partition)
+
+    keyed = fact.where(F.col(key).isNotNull())
+    rows = spread_join(keyed, changed, key, "semi", hot_left=hot_keys(keyed, key)[key])
+    fresh = summary.compute(as_weighted(rows.unionByName(fact.where(F.col(key).isNull()))))
+    kept = table.read(touched).where(F.col(key).isNotNull()).join(changed, key, "anti")
+    table.replace_partitions(kept.unionByName(fresh), partition, touched, notes)
