@@ -37,20 +37,31 @@ class Entity:
     def attributes(self) -> list[str]:
         return self.columns[1:]
 
+    @property
+    def raw_schema(self) -> str:
+        """The table in an export: every field as the text it was sent as, except the customer's id."""
+        fields = (f"{name} {'bigint' if name == 'customer_id' else 'string'}" for name in self.types)
+        return f"{', '.join(fields)}, load_date date, source_file string"
+
     def values(self, rows: DataFrame) -> dict[str, Column]:
         """The typed value of each known column. Unreadable text and missing columns give null."""
-        present = dict(rows.dtypes)
+        conversions = self._conversions(rows)
+        return {name: conversions[name] if name in conversions else F.col(name) for name in self.types}
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The rows with every known column typed. Unknown columns pass through."""
+        conversions = self._conversions(rows)
+        return rows.withColumns(conversions) if conversions else rows
 
-        def value(name: str, data_type: str) -> Column:
+    def _conversions(self, rows: DataFrame) -> dict[str, Column]:
+        present = {name.lower(): data_type for name, data_type in rows.dtypes}
+
+        def converted(name: str, data_type: str) -> Column:
             if present.get(name) == "string":
-                return parse(F.col(name), data_type)
+                return parse(name, data_type)
             return (F.col(name) if name in present else F.lit(None)).cast(data_type)
 
-        return {name: value(name, data_type) for name, data_type in self.types.items()}
-
-    def typed(self, rows: DataFrame) -> DataFrame:
-        """The rows with every known column typed. Unknown columns pass through."""
-        return rows.withColumns(self.values(rows))
+        return {name: converted(name, kind) for name, kind in self.types.items() if present.get(name) != kind}
 
 
 CUSTOMERS = Entity(

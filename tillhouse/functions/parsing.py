@@ -18,11 +18,11 @@ _SHAPES = {
 }
 
 
-def parse(text: Column, data_type: str) -> Column:
-    """The value that ``text`` spells, or null. Money is rounded to cents, half away from zero."""
+def parse(column: str, data_type: str) -> Column:
+    """The value that a text column spells, or null. Money is rounded to cents, half away from zero."""
     if data_type == "string":
-        return text
-    return F.when(text.rlike(rf"\A *{_SHAPES[data_type]} *\z"), text.try_cast(data_type))
+        return F.col(column)
+    return F.expr(rf"if({column} rlike r'\A *{_SHAPES[data_type]} *\z', try_cast({column} AS {data_type}), NULL)")
 
 
 def folded(text: Column | str) -> Column:

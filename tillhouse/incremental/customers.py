@@ -27,7 +27,7 @@ def upsert_customers(table: Table, drops: DataFrame) -> None:
             F.upper("latest.name").alias("name"),
             "latest.email",
             "latest.country",
-            parse(F.col("latest.signup_date"), "date").alias("signup_date"),
+            parse("latest.signup_date", "date").alias("signup_date"),
             "first_load_date",
             F.col("latest.load_date").alias("last_load_date"),
             "latest",

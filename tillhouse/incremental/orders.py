@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS
 from tillhouse.functions.dates import month_label
-from tillhouse.functions.parsing import parse
 from tillhouse.operators.merge import merge
 from tillhouse.sources.warehouse import Table
 
@@ -51,7 +50,5 @@ def _combine(rows: DataFrame) -> DataFrame:
 
 
 def _with_fields(rows: DataFrame) -> DataFrame:
-    fields = (
-        parse(F.col(origin)[name].cast("string"), ORDERS.types[name]).alias(name) for name, origin in _ORIGINS.items()
-    )
-    return rows.select("order_id", *fields, "first_load_date", "last_load_date", *_ORIGINS.values())
+    fields = (f"{origin}.{name}" for name, origin in _ORIGINS.items())
+    return ORDERS.typed(rows.select("order_id", *fields, "first_load_date", "last_load_date", *_ORIGINS.values()))

@@ -21,7 +21,7 @@ MAX_BROADCAST_ROWS = 100_000
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, *columns: str, min_rows: int = MIN_HOT_ROWS) -> dict[str, list]:
+def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
     """For each column, the values that would overload a shuffle partition. Null can be one.
 
     One scan of just these columns through a frequent-items sketch; nothing is shuffled but the
@@ -31,7 +31,7 @@ def hot_keys(rows: DataFrame, *columns: str, min_rows: int = MIN_HOT_ROWS) -> di
     share = max(0.5 / shuffle_partitions(rows.sparkSession), 1 / MAX_HOT_KEYS)
     sketches = [F.expr(f"approx_top_k(`{name}`, {int(1 / share)})").alias(name) for name in columns]
     found = rows.agg(F.count("*").alias("_rows"), *sketches).first()
-    enough = max(min_rows, share * found["_rows"])
+    enough = max(MIN_HOT_ROWS, share * found["_rows"])
     return {name: [item for item, count in found[name] if count >= enough] for name in columns}
 
 
@@ -44,12 +44,14 @@ def spread_join(
     hot_left: Sequence = (),
     hot_right: Sequence = (),
     condition: Column | None = None,
+    salts: int | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)``, with the rows of each hot key spread over all partitions.
 
     ``hot_left`` and ``hot_right`` list the hot keys of either side. That side's rows are scattered,
     and their partners are repeated for every salt. The lists only steer the work: wrong or stale
-    ones give the same rows. ``condition`` is a further join condition.
+    ones give the same rows. ``condition`` is a further join condition. There are as many ``salts``
+    as shuffle partitions unless a number is given.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
@@ -64,8 +66,9 @@ def spread_join(
 
     compared = [key]
     if hot_left or hot_right:
-        left = _salted(left, key, scattered=hot_left, repeated=hot_right)
-        right = _salted(right, key, scattered=hot_right, repeated=[v for v in hot_left if v is not None])
+        salts = salts or shuffle_partitions(left.sparkSession)
+        left = _salted(left, key, salts, scattered=hot_left, repeated=hot_right)
+        right = _salted(right, key, salts, scattered=hot_right, repeated=[v for v in hot_left if v is not None])
         compared.append(_SALT)
 
     partner = {name: f"_partner_{name}" for name in compared}
@@ -85,10 +88,9 @@ def _among(key: str, values: Sequence) -> Column:
     return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(known))
 
 
-def _salted(rows: DataFrame, key: str, scattered: Sequence, repeated: Sequence) -> DataFrame:
+def _salted(rows: DataFrame, key: str, salts: int, scattered: Sequence, repeated: Sequence) -> DataFrame:
     # The salt is the row's input partition: it parts even identical rows, reads no column, and is
     # the same when a lost task runs again, which a random salt is not.
-    salts = shuffle_partitions(rows.sparkSession)
     salt = F.lit(0)
     if scattered:
         salt = F.when(_among(key, scattered), F.spark_partition_id() % salts).otherwise(0)

@@ -21,7 +21,7 @@ from tillhouse.plans.bronze import adopt_export, ingest
 from tillhouse.plans.daily_run import run_day
 from tillhouse.plans.fact import weighted_fact
 from tillhouse.plans.silver import CUSTOMER_DETAILS, FACT_COLUMNS, build_silver, clean_customers, enrich_orders
-from tillhouse.runtime import in_parallel, scratch_folder, stack
+from tillhouse.runtime import scratch_folder, stack
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.line_archive import archived_path, restore_to_scratch
@@ -37,8 +37,7 @@ def land_daily_drops(spark: SparkSession, folder: str) -> DataFrame:
     if newest:
         zone.land_all(raw, [newest])
 
-    def measure(table: tuple[Entity, DataFrame]) -> DataFrame:
-        entity, rows = table
+    def measure(entity: Entity, rows: DataFrame) -> DataFrame:
         columns = rows.drop(*LINEAGE).columns
         cells = [column_named(name) for name in columns]
         drops = zone.read_table(entity.name, columns).groupBy(
@@ -50,7 +49,7 @@ def land_daily_drops(spark: SparkSession, folder: str) -> DataFrame:
             F.sum(F.length(F.concat_ws("", *cells))).alias("char_count"),
         )
 
-    return stack(in_parallel(spark, measure, raw))
+    return stack(measure(*table) for table in raw)
 
 
 def bronze_ingest(spark: SparkSession, folder: str, load_date: date = LOAD_DATE) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITIES
 from tillhouse.functions.csv_text import field_count, fields, is_blank
 from tillhouse.functions.money import or_zero
-from tillhouse.functions.parsing import parse
-from tillhouse.sources.landing import DROP_FILE
+from tillhouse.sources.landing import with_drop
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -16,8 +15,7 @@ def check_files(lines: DataFrame) -> DataFrame:
     ``ignored`` files belong to no drop. The header of an ``ok`` file has the expected names in
     order, that of a ``reordered`` file has them in another order, and any other is ``changed``.
     """
-    table_name, load_date = (F.regexp_extract("file_path", rf"\A{DROP_FILE}\z", group) for group in (1, 2))
-    files = _file_shapes(lines).withColumns({"table_name": table_name, "load_date": parse(load_date, "date")})
+    files = with_drop(_file_shapes(lines), F.col("file_path"))
 
     headers = F.create_map(*(F.lit(part) for entity in ENTITIES for part in (entity.name, entity.columns)))
     header, expected = fields(F.col("header")), F.try_element_at(headers, F.col("table_name"))

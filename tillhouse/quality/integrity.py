@@ -50,7 +50,7 @@ def join_fanout(raw: RawTables) -> DataFrame:
         .agg(
             F.count("*").alias("order_rows"),
             F.sum(copies).alias("rows_per_sale"),
-            total(parse(F.col("price"), MONEY) * copies).alias("revenue_per_sale"),
+            total(parse("price", MONEY) * copies).alias("revenue_per_sale"),
             F.max(recency(ORDERS)).alias("latest"),
         )
     )
@@ -62,7 +62,7 @@ def join_fanout(raw: RawTables) -> DataFrame:
         "order_rows",
         (F.col("rows_per_sale") * F.col("sale_rows")).alias("fact_rows"),
         fact_revenue.cast(TOTAL).alias("fact_revenue"),
-        (fact_revenue - or_zero(parse(F.col("latest.price"), MONEY))).cast(TOTAL).alias("excess_revenue"),
+        (fact_revenue - or_zero(parse("latest.price", MONEY))).cast(TOTAL).alias("excess_revenue"),
     )
     return audited.where(F.col("fact_rows") > 1)
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -17,6 +18,29 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def session(app_name: str = "tillhouse") -> SparkSession:
+    """A session for the command line. Master, memory and shuffle sizes are left to ``spark-submit``."""
+    # Recording the Python call site of every column expression makes plans several times slower to build.
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings for the length of a block, wherever the session has not chosen its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, str(settings[name]))
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

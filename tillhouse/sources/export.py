@@ -4,7 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import RawTables
+from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
+
+PRODUCT_LIST_SCHEMA = "product_id bigint, product string, category string"
+LINE_ARCHIVE_SCHEMA = "file_path string, line_no bigint, line_text string"
 
 
 class Export:
@@ -24,15 +27,15 @@ class Export:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("raw_customers"))
+        return self._read("raw_customers", CUSTOMERS.raw_schema)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("raw_orders"))
+        return self._read("raw_orders", ORDERS.raw_schema)
 
     @cached_property
     def sales(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("raw_sales"))
+        return self._read("raw_sales", SALES.raw_schema)
 
     @cached_property
     def raw(self) -> RawTables:
@@ -40,8 +43,11 @@ class Export:
 
     @cached_property
     def products(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("product_list"))
+        return self._read("product_list", PRODUCT_LIST_SCHEMA)
 
     @cached_property
     def landing_lines(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("landing_lines"))
+        return self._read("landing_lines", LINE_ARCHIVE_SCHEMA)
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))

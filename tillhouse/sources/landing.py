@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import LINEAGE, TABLE_NAMES, RawTables
 from tillhouse.functions.csv_text import fields, is_blank
-from tillhouse.runtime import in_parallel
+from tillhouse.functions.parsing import parse
+from tillhouse.runtime import default_settings, in_parallel
 from tillhouse.sources.files import Files, without_wildcards
 
 # A drop file's path below the root. The groups are its table and its load date.
-DROP_FILE = rf"raw/({'|'.join(TABLE_NAMES)})/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/[^/]*\.csv"
+_DROP_FILE = rf"\Araw/({'|'.join(TABLE_NAMES)})/([0-9-]+)/[^/]*\.csv\z"
 
 # Quotes are doubled inside quoted fields, and white space belongs to the value.
 _CSV_DIALECT = {
@@ -64,7 +65,10 @@ class LandingZone:
         """Every drop of a table that ``land`` wrote, with line breaks inside values kept."""
         reader = self.spark.read.options(**_CSV_DIALECT, multiLine=True, lineSep="\n", pathGlobFilter="*.csv")
         folders = [without_wildcards(self.folder(table, day)) for day in self.load_dates(table)]
-        return with_lineage(reader.schema(text_schema(columns)).csv(folders))
+        # By default Spark starts a task for every folder that it lists.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
+        with default_settings(self.spark, listing):
+            return with_lineage(reader.schema(text_schema(columns)).csv(folders))
 
     def land(self, table: str, rows: DataFrame, load_dates: Iterable[date] | None = None) -> None:
         """Write rows as the drops of their ``load_date``; of all their dates unless some are named.
@@ -114,6 +118,12 @@ def with_lineage(records: DataFrame) -> DataFrame:
     return records.withColumns(_lineage())
 
 
+def with_drop(files: DataFrame, path: Column) -> DataFrame:
+    """Add ``table_name`` and ``load_date`` from a path below the root. Outside any drop, the date is null."""
+    parts = {name: F.regexp_extract(path, _DROP_FILE, group) for group, name in ((1, "table_name"), (2, "load_date"))}
+    return files.withColumns(parts).withColumn("load_date", parse("load_date", "date"))
+
+
 def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``header`` of each drop file as an array of names; null if all its lines are blank."""
     lines = spark.read.text([without_wildcards(path) for path in paths]).select(

@@ -15,6 +15,8 @@ from tillhouse.functions.draws import Draws
 from tillhouse.functions.money import MAX_DISCOUNT_RATE, sale_amounts
 from tillhouse.functions.parsing import MONEY
 from tillhouse.operators.ranking import with_rank
+from tillhouse.runtime import small_frame
+from tillhouse.sources.export import PRODUCT_LIST_SCHEMA
 
 # What the shop sells, and the account numbers it gives out.
 PRODUCTS = ("Laptop", "Phone", "Tablet", "Monitor", "Headphones")
@@ -110,6 +112,11 @@ class Generator:
         return {"sale_id": draw.uuid("id"), "order_id": order["order_id"], "sale_date": order["order_date"]} | amounts
 
 
+def default_products(spark: SparkSession) -> DataFrame:
+    """The product list of generated data: each product is its own category, numbered from 1."""
+    return small_frame(spark, [(number, name, name) for number, name in enumerate(PRODUCTS, 1)], PRODUCT_LIST_SCHEMA)
+
+
 def as_drop(raw: RawTables, load_date: date) -> RawTables:
     """The tables with a ``load_date``, ready to be landed."""
     return RawTables(*(rows.withColumn("load_date", F.lit(load_date)) for _, rows in raw))

@@ -94,6 +94,16 @@ class Table:
         version = self._current()
         return version.notes if version else {}
 
+    @property
+    def partitions(self) -> set[str]:
+        version = self._current()
+        return set(version.folders) if version else set()
+
+    def create(self, schema: StructType) -> None:
+        """Publish the table without rows, unless it exists."""
+        if not self.exists:
+            self.publish(Version(schema.toNullable().jsonValue(), {}))
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only some partitions. Later writes don't change the result."""
         version = self._current()
