@@ -6,6 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillhouse.plain_sql import with_typed_tables
+
 EXPORT_TABLES = ("raw_customers", "raw_orders", "raw_sales", "landing_lines", "product_list")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -20,6 +22,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(folder: str, query: str) -> list[tuple]:
+    """The rows of a DuckDB query over an export's typed tables."""
+    with connect(folder) as connection:
+        return connection.execute(with_typed_tables(query)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 

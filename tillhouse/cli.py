@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import ENTITIES, TABLE_NAMES
 from tillhouse.incremental import queries as incremental
-from tillhouse.incremental.refresh import refresh_all
+from tillhouse.incremental.summaries import refresh_all
 from tillhouse.models import queries as models
 from tillhouse.plans import previews
 from tillhouse.plans import queries as plans

@@ -40,7 +40,7 @@ def upsert_customers(table: Table, drops: DataFrame) -> None:
     changes = drops.where(F.col("customer_id").isNotNull()).select(
         "customer_id", recency(CUSTOMERS).alias("latest"), F.col("load_date").alias("first_load_date")
     )
-    merge(table, with_details(changes), "customer_id", key_bucket("customer_id"), combine)
+    merge(table, with_details(changes), key_bucket("customer_id"), combine)
 
 
 def current_customers(table: Table) -> DataFrame:
@@ -61,7 +61,7 @@ def merge_history(table: Table, drops: DataFrame) -> None:
         F.lit(None).cast("date").alias("valid_to"),
         F.array("load_date").alias("seen_on"),
     )
-    merge(table, changes, "customer_id", key_bucket("customer_id"), _versions)
+    merge(table, changes, key_bucket("customer_id"), _versions)
 
 
 def customer_history(table: Table) -> DataFrame:

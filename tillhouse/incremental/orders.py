@@ -1,14 +1,24 @@
-"""One stored row per order, merged field by field so that a blank never erases a known value."""
+"""One stored row per order, merged field by field so that a blank never erases a known value.
+
+To merge in any order, a stored row remembers the raw values behind its fields. ``complete`` is the
+order's latest raw row in which every field is readable. ``{field}_patch`` is the latest of its other
+rows in which that field is; for most orders all of these are null.
+"""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS
 from tillhouse.functions.dates import month_label
+from tillhouse.operators.latest import recency
 from tillhouse.operators.merge import merge
 from tillhouse.sources.warehouse import Table
 
-_ORIGINS = {name: f"{name}_origin" for name in ORDERS.attributes}
+_PATCHES = {name: f"{name}_patch" for name in ORDERS.attributes}
+_ORIGINS = ("complete", *_PATCHES.values())
 
 
 def upsert_orders(table: Table, drops: DataFrame) -> None:
@@ -17,26 +27,21 @@ def upsert_orders(table: Table, drops: DataFrame) -> None:
     The table is partitioned by the month in which an order first landed. Orders are sent again
     within weeks, so a daily merge rewrites the last few months and leaves the rest alone.
     """
-    readable = ORDERS.values(drops)
+    values, row = ORDERS.values(drops), recency(ORDERS)
+    readable = {name: values[name].isNotNull() for name in _PATCHES}
+    is_complete = reduce(and_, readable.values())
     changes = drops.where(F.col("order_id").isNotNull()).select(
         "order_id",
         F.col("load_date").alias("first_load_date"),
         F.col("load_date").alias("last_load_date"),
-        *(F.when(readable[name].isNotNull(), _origin(name)).alias(origin) for name, origin in _ORIGINS.items()),
+        F.when(is_complete, row).alias("complete"),
+        *(F.when(~is_complete & readable[name], row).alias(patch) for name, patch in _PATCHES.items()),
     )
-    merge(table, _with_fields(changes), "order_id", month_label("first_load_date"), _combine)
+    merge(table, _with_fields(changes), month_label("first_load_date"), _combine, look_up="order_id")
 
 
 def current_orders(table: Table) -> DataFrame:
-    return table.read().drop(*_ORIGINS.values())
-
-
-def _origin(field: str) -> Column:
-    """As much of the raw row as decides which value of ``field`` is the latest.
-
-    Rows compare by load date and then column by column, so columns behind the field cannot matter.
-    """
-    return F.struct("load_date", *ORDERS.attributes[: ORDERS.attributes.index(field) + 1])
+    return table.read().drop(*_ORIGINS)
 
 
 def _combine(rows: DataFrame) -> DataFrame:
@@ -44,11 +49,13 @@ def _combine(rows: DataFrame) -> DataFrame:
         rows.groupBy("order_id").agg(
             F.min("first_load_date").alias("first_load_date"),
             F.max("last_load_date").alias("last_load_date"),
-            *(F.max(origin).alias(origin) for origin in _ORIGINS.values()),
+            *(F.max(origin).alias(origin) for origin in _ORIGINS),
         )
     )
 
 
 def _with_fields(rows: DataFrame) -> DataFrame:
-    fields = (f"{origin}.{name}" for name, origin in _ORIGINS.items())
-    return ORDERS.typed(rows.select("order_id", *fields, "first_load_date", "last_load_date", *_ORIGINS.values()))
+    def latest(name: str) -> Column:
+        return F.greatest("complete", _PATCHES[name])[name].alias(name)
+
+    return ORDERS.typed(rows.select("order_id", *map(latest, _PATCHES), "first_load_date", "last_load_date", *_ORIGINS))

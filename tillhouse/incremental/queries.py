@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental import customers, orders
-from tillhouse.incremental.refresh import CUSTOMER_LTV, DAILY_SUMMARY, Summary, refresh_sales_fact, refresh_summary
+from tillhouse.incremental.sales_fact import refresh_sales_fact
+from tillhouse.incremental.summaries import CUSTOMER_LTV, DAILY_SUMMARY, Summary, refresh_summary
 from tillhouse.periods import FIRST_MERGE_THROUGH, LAST_MONTH_CLOSE
 from tillhouse.plans.silver import FACT_COLUMNS
 from tillhouse.sources.export import Export

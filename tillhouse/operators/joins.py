@@ -19,6 +19,8 @@ MIN_HOT_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 
 _SALT = "_salt"
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
@@ -44,19 +46,17 @@ def spread_join(
     hot_left: Sequence = (),
     hot_right: Sequence = (),
     condition: Column | None = None,
-    salts: int | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)``, with the rows of each hot key spread over all partitions.
 
     ``hot_left`` and ``hot_right`` list the hot keys of either side. That side's rows are scattered,
     and their partners are repeated for every salt. The lists only steer the work: wrong or stale
-    ones give the same rows. ``condition`` is a further join condition. There are as many ``salts``
-    as shuffle partitions unless a number is given.
+    ones give the same rows. ``condition`` is a further join condition.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
-    if hot_right and (condition is not None or how in ("semi", "anti")):
-        raise ValueError("hot_right needs a plain inner or left join")
+    if hot_right and how != "inner" and (how != "left" or condition is not None):
+        raise ValueError("hot_right needs an inner join, or a left join without a further condition")
 
     hot_right = [value for value in hot_right if value is not None and value not in hot_left]
     if hot_right and how == "left":
@@ -66,9 +66,8 @@ def spread_join(
 
     compared = [key]
     if hot_left or hot_right:
-        salts = salts or shuffle_partitions(left.sparkSession)
-        left = _salted(left, key, salts, scattered=hot_left, repeated=hot_right)
-        right = _salted(right, key, salts, scattered=hot_right, repeated=[v for v in hot_left if v is not None])
+        left = _salted(left, key, scattered=hot_left, repeated=hot_right)
+        right = _salted(right, key, scattered=hot_right, repeated=[v for v in hot_left if v is not None])
         compared.append(_SALT)
 
     partner = {name: f"_partner_{name}" for name in compared}
@@ -88,12 +87,15 @@ def _among(key: str, values: Sequence) -> Column:
     return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(known))
 
 
-def _salted(rows: DataFrame, key: str, salts: int, scattered: Sequence, repeated: Sequence) -> DataFrame:
-    # The salt is the row's input partition: it parts even identical rows, reads no column, and is
-    # the same when a lost task runs again, which a random salt is not.
+def _salted(rows: DataFrame, key: str, scattered: Sequence, repeated: Sequence) -> DataFrame:
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salt = F.lit(0)
     if scattered:
-        salt = F.when(_among(key, scattered), F.spark_partition_id() % salts).otherwise(0)
+        # The first other column, usually an id, parts the rows evenly, and the input partition parts
+        # even identical ones. Both are the same when a lost task runs again; a random salt is not.
+        other = [column_named(name) for name in rows.columns if name != key][:1]
+        drawn = F.pmod(F.hash(F.spark_partition_id(), *other), F.lit(salts))
+        salt = F.when(_among(key, scattered), drawn).otherwise(0)
     if repeated:
         every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
         salt = F.explode(F.when(_among(key, repeated), every_salt).otherwise(F.array(salt)))

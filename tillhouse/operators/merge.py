@@ -20,19 +20,31 @@ def partition_labels(rows: DataFrame, partition: Column) -> set[str]:
     return {label for (label,) in rows.select(partition).distinct().collect()}
 
 
+def clustered(rows: DataFrame, partition: Column) -> DataFrame:
+    """Shuffled so that each partition is written as few files, yet a large one by many tasks."""
+    return rows.withColumn("_label", partition).hint("rebalance", "_label").drop("_label")
+
+
 def merge(
-    table: Table, changes: DataFrame, key: str, partition: Column, combine: Callable[[DataFrame], DataFrame]
+    table: Table,
+    changes: DataFrame,
+    partition: Column,
+    combine: Callable[[DataFrame], DataFrame],
+    look_up: str | None = None,
 ) -> None:
     """Insert new keys and update known ones, rewriting only the partitions that hold a changed key.
 
     ``changes`` has the table's columns. ``combine`` reduces such rows to the ones to store, key by
     key. It must give the same result in any order and on repeats, which makes the merge safe to run
-    again. A combined row must fall in the partition of one of the rows that it came from.
+    again. Where a row's partition does not follow from its key, ``look_up`` names the key by which
+    stored rows are found, and a combined row must stay in the partition of one that it came from.
     """
     if not table.exists:
-        table.replace(combine(changes), partition)
+        table.replace(clustered(combine(changes), partition), partition)
         return
-    known = table.read().join(changes.select(key).distinct(), key, "semi")
-    touched = partition_labels(known.unionByName(changes), partition)
-    if touched:
-        table.replace_partitions(combine(table.read(touched).unionByName(changes)), partition, touched)
+    affected = changes
+    if look_up:
+        affected = changes.unionByName(table.read().join(changes.select(look_up).distinct(), look_up, "semi"))
+    if touched := partition_labels(affected, partition):
+        merged = combine(table.read(touched).unionByName(changes))
+        table.replace_partitions(clustered(merged, partition), partition, touched)

@@ -8,13 +8,18 @@ from importlib.resources import files
 
 
 def statement(name: str, source: str = "raw_source") -> str:
-    """One runnable statement for a file such as ``plans/customer_ltv``.
+    """One runnable statement for a file such as ``plans/customer_ltv``."""
+    return with_typed_tables(_text(name), source)
 
-    ``source`` supplies the rows: ``raw_source`` for the whole history, or ``landed_source`` for the
-    drops of the daily run's load date.
+
+def with_typed_tables(query: str, source: str = "raw_source") -> str:
+    """The query behind the shared subqueries.
+
+    ``source`` supplies their rows: ``raw_source`` for the whole history, or ``landed_source`` for
+    the drops of the daily run's load date.
     """
     shared = ",\n".join(_text(part) for part in ("landed_records", source, "typed_tables"))
-    return f"WITH\n{shared}\nSELECT * FROM (\n{_text(name)}\n)"
+    return f"WITH\n{shared}\nSELECT * FROM (\n{query}\n)"
 
 
 def _text(name: str) -> str:

@@ -35,7 +35,8 @@ def clean_customers(customers: DataFrame) -> DataFrame:
 
 def customer_details(customers: DataFrame) -> DataFrame:
     """Clean customers under the column names they have in the joined tables."""
-    return without_lineage(customers).withColumnsRenamed({"name": "customer_name", "email": "customer_email"})
+    details = _prefixed(without_lineage(customers), CUSTOMERS, FACT_COLUMNS)
+    return details.withColumnsRenamed({"name": "customer_name", "email": "customer_email"})
 
 
 def without_lineage(rows: DataFrame) -> DataFrame:
@@ -44,12 +45,12 @@ def without_lineage(rows: DataFrame) -> DataFrame:
 
 def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Silver orders: each raw order once per matching row of the clean customers, or once without."""
-    return _attach(_prepared(orders, ORDERS), customer_details(customers), "customer_id", "customer")
+    return _attach(_prepared(orders, ORDERS), customer_details(customers), CUSTOMERS)
 
 
 def enrich_sales(sales: DataFrame, orders: DataFrame) -> DataFrame:
     """Silver sales: each raw sale once per matching row of the silver orders, or once without."""
-    return _attach(_prepared(sales, SALES), orders, "order_id", "order")
+    return _attach(_prepared(sales, SALES), orders, ORDERS)
 
 
 def wide_fact(raw: RawTables) -> DataFrame:
@@ -70,18 +71,23 @@ def build_silver(warehouse: Warehouse, tables: Sequence[str] = TABLE_NAMES, note
 
 
 def _prepared(rows: DataFrame, entity: Entity) -> DataFrame:
-    return _known_first(without_lineage(entity.typed(rows)), entity)
+    return _prefixed(_known_first(without_lineage(entity.typed(rows)), entity), entity, FACT_COLUMNS)
 
 
 def _known_first(rows: DataFrame, entity: Entity) -> DataFrame:
-    unknown = [name for name in rows.columns if name not in entity.columns]
+    unknown = [name for name in rows.columns if name.lower() not in entity.columns]
     return rows.select(*entity.columns, *map(column_named, unknown))
 
 
-def _attach(children: DataFrame, parents: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Left-join the parents. An unknown column that both sides bring keeps both values."""
-    clashes = {name.lower() for name in children.columns} & {name.lower() for name in parents.columns} - {key}
-    children = children.withColumnsRenamed({name: f"sent_{name}" for name in clashes if name in FACT_COLUMNS})
-    parents = parents.withColumnsRenamed({name: f"{prefix}_{name}" for name in clashes if name not in FACT_COLUMNS})
+def _prefixed(rows: DataFrame, entity: Entity, taken: Sequence[str]) -> DataFrame:
+    """Put the table's name in front of its unknown columns whose own names are taken."""
+    taken = {name.lower() for name in taken} - set(entity.columns)
+    clashes = {name: f"{entity.name}_{name}" for name in rows.columns if name.lower() in taken}
+    return rows.withColumnsRenamed(clashes) if clashes else rows
+
+
+def _attach(children: DataFrame, parents: DataFrame, entity: Entity) -> DataFrame:
+    """Left-join the parents by their key. An unknown column that both sides bring keeps both values."""
+    key, parents = entity.key, _prefixed(parents, entity, children.columns)
     sides = in_parallel(children.sparkSession, lambda rows: hot_keys(rows, key)[key], (children, parents))
     return spread_join(children, parents, key, hot_left=sides[0], hot_right=sides[1])

@@ -1,15 +1,12 @@
 """Validate raw rows on their way to silver, setting faulty ones aside with the reason."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, PRICE_RANGE, QUANTITY_RANGE, STATUSES, Entity, RawTables
 from tillhouse.operators.joins import column_named
 from tillhouse.runtime import in_parallel, stack
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Version, Warehouse
 
 _KEYS = {entity.key for entity in ENTITIES}
 _ALLOWED = {
@@ -27,23 +24,26 @@ def validate(raw: RawTables, warehouse: Warehouse) -> None:
     """Store sound rows as typed ``silver.accepted_{table}``, and the rest in ``silver.quarantine``.
 
     A quarantined row is kept whole as ``raw_row``, with one entry in ``faults`` for each bad cell.
-    Nothing is published unless every input row is in exactly one of the two.
+    Each table is read once and split as it is written. Nothing is published unless the stored rows
+    add up to the input.
     """
-    quarantined = stack(_faulty(rows, entity) for entity, rows in raw)
-    outputs = {f"accepted_{entity.name}": _accepted(rows, entity) for entity, rows in raw}
-    outputs["quarantine"] = quarantined
+    spark = warehouse.spark
+
+    def split(table: tuple[Entity, DataFrame]) -> tuple[Version, DataFrame]:
+        entity, rows = table
+        verdict = F.when(F.col("rejection").isNull(), "accepted").otherwise("faulty")
+        staged = warehouse.table("silver", f"accepted_{entity.name}").stage(_judged(rows, entity), verdict)
+        return staged.only("accepted").without("rejection"), staged.only("faulty").read(spark).select("rejection.*")
 
-    def stage(name: str):
-        seen = Observation()
-        version = warehouse.table("silver", name).stage(outputs[name].observe(seen, F.count("*").alias("rows")))
-        return version, seen.get["rows"]
+    accepted, faulty = zip(*in_parallel(spark, split, raw))
+    versions = {f"accepted_{entity.name}": version for entity, version in zip(ENTITIES, accepted)}
+    versions["quarantine"] = warehouse.table("silver", "quarantine").stage(stack(faulty))
 
-    staged = dict(zip(outputs, in_parallel(warehouse.spark, stage, outputs)))
-    stored = sum(count for _, count in staged.values())
     received = stack(rows.select() for _, rows in raw).count()
+    stored = stack(version.read(spark).select() for version in versions.values()).count()
     if stored != received:
         raise RowsUnaccounted(f"{received} rows came in, but {stored} were accepted or quarantined")
-    for name, (version, _) in staged.items():
+    for name, version in versions.items():
         warehouse.table("silver", name).publish(version)
 
 
@@ -52,46 +52,36 @@ def faulty_cells(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("silver", "quarantine").select("table_name", "row_key", "source_file", F.inline("faults"))
 
 
-def _reasons(rows: DataFrame, entity: Entity) -> dict[str, Column]:
-    """For each column that can be at fault: why its cell is, or null."""
-    reasons = {}
-    for name, value in entity.values(rows).items():
-        cell = _raw_text(rows, name)
-        tests = {}
-        if name in _KEYS:
-            tests["missing_key"] = cell.isNull()
-        if entity.types[name] != "string":
-            tests["unreadable"] = cell.isNotNull() & value.isNull()
-        if name in _ALLOWED:
-            tests["out_of_range"] = ~_ALLOWED[name](value)
-        if tests:
-            reasons[name] = F.coalesce(*(F.when(test, reason) for reason, test in tests.items()))
-    return reasons
-
-
-def _has_fault(reasons: dict[str, Column]) -> Column:
-    return reduce(or_, (reason.isNotNull() for reason in reasons.values()))
-
+def _judged(rows: DataFrame, entity: Entity) -> DataFrame:
+    """The typed rows with a ``rejection``, which is null for a sound row."""
+    names = [*entity.columns, *(name for name in rows.columns if name not in entity.columns)]
+    texts = (column_named(name) if name in rows.columns else F.lit(None) for name in names)
+    as_sent = F.struct(*(text.cast("string").alias(name) for name, text in zip(names, texts)))
+    sent = F.col("sent")
 
-def _accepted(rows: DataFrame, entity: Entity) -> DataFrame:
-    return entity.typed(rows.where(~_has_fault(_reasons(rows, entity))))
-
-
-def _faulty(rows: DataFrame, entity: Entity) -> DataFrame:
-    reasons = _reasons(rows, entity)
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), reason.alias("reason"), _raw_text(rows, name).alias("raw_value"))
+    reasons = {name: reason for name in entity.columns if (reason := _reason(entity, name, sent[name])) is not None}
+    cells = (
+        F.struct(F.lit(name).alias("column_name"), reason.alias("reason"), sent[name].alias("raw_value"))
         for name, reason in reasons.items()
-    ]
-    raw_row = F.map_from_arrays(F.lit(rows.columns), F.array(*(_raw_text(rows, name) for name in rows.columns)))
-    return rows.where(_has_fault(reasons)).select(
+    )
+    rejection = F.struct(
         F.lit(entity.name).alias("table_name"),
-        _raw_text(rows, entity.key).alias("row_key"),
-        "source_file",
-        raw_row.alias("raw_row"),
+        sent[entity.key].alias("row_key"),
+        sent["source_file"].alias("source_file"),
+        F.map_from_arrays(F.lit(names), F.array(*(sent[name] for name in names))).alias("raw_row"),
         F.filter(F.array(*cells), lambda cell: cell.reason.isNotNull()).alias("faults"),
     )
-
-
-def _raw_text(rows: DataFrame, name: str) -> Column:
-    return (column_named(name) if name in rows.columns else F.lit(None)).cast("string")
+    typed = entity.typed(rows.withColumn("sent", as_sent))
+    return typed.withColumn("rejection", F.when(F.coalesce(*reasons.values()).isNotNull(), rejection)).drop("sent")
+
+
+def _reason(entity: Entity, name: str, text: Column) -> Column | None:
+    """Why a cell is at fault, or null. None for a column in which anything goes."""
+    value, tests = F.col(name), {}
+    if name in _KEYS:
+        tests["missing_key"] = text.isNull()
+    if entity.types[name] != "string":
+        tests["unreadable"] = text.isNotNull() & value.isNull()
+    if name in _ALLOWED:
+        tests["out_of_range"] = ~_ALLOWED[name](value)
+    return F.coalesce(*(F.when(test, reason) for reason, test in tests.items())) if tests else None

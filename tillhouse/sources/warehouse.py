@@ -36,6 +36,17 @@ class Version:
     folders: dict[str, str]
     notes: dict = field(default_factory=dict)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        folders = [without_wildcards(folder) for _, folder in sorted(self.folders.items())]
+        return spark.read.schema(StructType.fromJson(self.schema)).parquet(*folders)
+
+    def only(self, *partitions: str) -> "Version":
+        return replace(self, folders={label: self.folders[label] for label in self.folders.keys() & set(partitions)})
+
+    def without(self, column: str) -> "Version":
+        fields = [kept for kept in self.schema["fields"] if kept["name"] != column]
+        return replace(self, schema=self.schema | {"fields": fields})
+
 
 class Warehouse:
     """The tables under a storage root. SQL sees them as ``{name}_{layer}.{table}``."""
@@ -109,9 +120,7 @@ class Table:
         version = self._current()
         if version is None:
             raise TableNotFound(f"{self.layer}.{self.name} is not stored under {self.warehouse.root}")
-        labels = version.folders if partitions is None else version.folders.keys() & set(partitions)
-        folders = [without_wildcards(version.folders[label]) for label in sorted(labels)]
-        return self.warehouse.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        return (version if partitions is None else version.only(*partitions)).read(self.warehouse.spark)
 
     def replace(self, rows: DataFrame, partition: Column | None = None, notes: dict | None = None) -> None:
         """Replace the rows and the schema. ``partition`` labels each row with a short plain text."""
@@ -141,9 +150,7 @@ class Table:
             rows.write.parquet(folder)
             folders = {_UNPARTITIONED: folder}
         else:
-            # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-            labelled = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
-            labelled.write.partitionBy(PARTITION).parquet(folder)
+            rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(folder)
             written = self.warehouse.files.folders_in(folder)
             folders = {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in written}
         return Version(rows.schema.toNullable().jsonValue(), folders, notes or {})

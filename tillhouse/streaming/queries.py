@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import hot_keys
 from tillhouse.periods import FIRST_MERGE_THROUGH
-from tillhouse.runtime import in_parallel, scratch_folder, stack
+from tillhouse.runtime import in_parallel, scratch_folder
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.line_archive import archived_path, restore
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import orders, sales
+from tillhouse.streaming import matching, orders, sales
 from tillhouse.streaming.feed import Feed
 from tillhouse.streaming.ingest import start_bronze_ingest
 from tillhouse.streaming.runner import Runner, drain
@@ -51,15 +50,8 @@ def stream_daily_sales(spark: SparkSession, folder: str, pause_after: date = FIR
 def stream_sales_order_match(spark: SparkSession, folder: str, pause_after: date = FIRST_MERGE_THROUGH) -> DataFrame:
     """Match sales with orders when either may land first, giving up after a week."""
     export = Export(spark, folder)
-    busy_orders = hot_keys(export.sales, "order_id")["order_id"]
-    # The history ends here, so the clock is put forward until the last sales have waited their week.
-    landed = stack(rows.select("load_date") for rows in (export.sales, export.orders))
-    closing = landed.agg(F.date_add(F.greatest(F.max("load_date"), F.lit(pause_after)), sales.MATCH_DAYS + 3))
-    warehouse = _replay(
-        lambda runner, *streams: sales.start_order_match(runner, *streams, busy_orders),
-        [export.sales, export.orders, closing.toDF("load_date")],
-        pause_after,
-    )
+    warehouse = _replay(matching.start_order_match, [export.sales, export.orders], pause_after)
+    matching.close_order_match(warehouse)
     return warehouse.read("silver", "matched_sales")
 
 

@@ -65,6 +65,8 @@ def _state_settings(spark: SparkSession) -> dict[str, object]:
     return {
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the stored keys costs a lookup before every write.
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         # Adaptive execution does not merge state partitions, and each one is committed in every batch.
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
     }

@@ -1,6 +1,4 @@
-"""Streams of raw sales: first arrivals, daily totals, and the match with orders."""
-
-from collections.abc import Sequence
+"""Streams of raw sales: first arrivals and daily totals."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import SALES
 from tillhouse.functions.money import total
-from tillhouse.operators.joins import spread_join
-from tillhouse.runtime import stack
 from tillhouse.streaming.runner import Runner
 
 DAYS_OPEN = 7
-MATCH_DAYS = 7
-
-# Part of the stored join state, so it must not follow the session's settings.
-_MATCH_SALTS = 64
 
 
 def start_first_arrivals(runner: Runner, sales: DataFrame) -> list[StreamingQuery]:
@@ -70,48 +62,3 @@ def start_daily_totals(runner: Runner, sales: DataFrame, days_open: int = DAYS_O
         runner.start(totals.name, days, lambda every_day, _: totals.replace(every_day), "complete"),
         runner.append_to(runner.warehouse.table("silver", "set_aside_sales"), judged.where(~on_time)),
     ]
-
-
-def start_order_match(
-    runner: Runner, sales: DataFrame, orders: DataFrame, clock: DataFrame, busy_orders: Sequence[str] = ()
-) -> list[StreamingQuery]:
-    """Append to ``silver.matched_sales`` each sale with every row of its order that lands within a week.
-
-    Either may land first. A sale that is still alone once both streams are more than a week further
-    is appended with null order fields. A ``load_date`` on the ``clock`` stream declares that nothing
-    earlier will come, which moves things on while the other streams are quiet or after they end.
-
-    The sales of ``busy_orders`` are spread over many tasks. Keep that list for the checkpoint's life.
-    """
-
-    def timed(side: str, rows: DataFrame) -> DataFrame:
-        # The optimizer drops rows that cannot match before they reach the watermark. So ticks have
-        # a key, match each other, and are removed only after the join.
-        ticks = clock.select("load_date", F.lit("").alias("order_id"), F.lit("tick").alias("kind"))
-        return (
-            stack([rows.withColumn("kind", F.lit("row")), ticks])
-            .withColumn("time", F.timestamp_seconds(F.unix_date("load_date").cast("bigint") * 86_400))
-            .withColumnsRenamed({name: f"{side}_{name}" for name in ("load_date", "kind", "time")})
-            .withWatermark(f"{side}_time", "1 day")
-        )
-
-    # The extra half day keeps the bound right in a time zone with summer time.
-    reach = F.expr(f"interval {MATCH_DAYS * 24 + 12} hours")
-    sale_time, order_time = F.col("sale_time"), F.col("order_time")
-    pairs = spread_join(
-        timed("sale", SALES.typed(sales).select("sale_id", "order_id", "final_amount", "load_date")),
-        timed("order", orders.select("order_id", "customer_id", "order_status", "load_date")),
-        "order_id",
-        hot_left=[None, *busy_orders],
-        salts=_MATCH_SALTS,
-        condition=(F.col("sale_kind") == F.col("order_kind"))
-        & (order_time >= sale_time - reach)
-        & (order_time <= sale_time + reach),
-    )
-
-    def without_ticks(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("sale_kind") == "row").select(
-            "sale_id", "order_id", "final_amount", "sale_load_date", "customer_id", "order_status", "order_load_date"
-        )
-
-    return [runner.append_to(runner.warehouse.table("silver", "matched_sales"), pairs, without_ticks)]
