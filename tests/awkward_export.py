@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillhouse.entities import CUSTOMERS, ORDERS, SALES, Entity
+from tillhouse.entities import CUSTOMERS, ORDERS, SALES, STATUSES, Entity
 
 PRODUCTS = [
     (7, "Phone", "Phone"),
@@ -24,17 +24,17 @@ PRODUCTS = [
 ]
 
 # Days on both sides of every cut-off, of the changes to summer time, and of a week and two weeks apart.
-_LOAD_DATES = [
-    date(2024, month, day)
-    for month, days in {1: [1], 3: [5, 12], 6: [23, 30], 7: [1, 7, 8, 14, 15], 10: [30], 11: [6, 30], 12: [1, 17, 31]}.items()
-    for day in days
-]
+_LOAD_DAYS = {1: [1], 3: [5, 12], 6: [23, 30], 7: [1, 7, 8, 14, 15], 10: [30], 11: [6, 30], 12: [1, 17, 31]}
+_LOAD_DATES = [date(2024, month, day) for month, days in _LOAD_DAYS.items() for day in days]
 _NAMES = [
     *("Ann Lee", "ann lee", " ANN LEE ", "Anne Lee", "Ann Le", "Ann Lea", "An Lee", "Nna Lee", "Ann  Lee"),
     *("Weiß", "WEISS", "Weis", "Zoë", "Zoe", "Z😀e", "A", "B", "AB", "", " ", 'Di "DJ", Roy', "back\\slash", "#1"),
     *("x" * 300 + "a", "x" * 300, "x" * 150 + "y" + "x" * 149, "y" + "x" * 299 + "b"),
 ]
-_BAD_DATES = [None, "", "2024-02-30", "2024-3-1", "0000-01-01", "1970-01-01", "2042-06-11", "2023-12-31", "2024-05-05\t"]
+_BAD_DATES = [
+    *(None, "", "2024-02-30", "2024-3-1", "0000-01-01"),
+    *("1970-01-01", "2042-06-11", "2023-12-31", "2024-05-05\t"),
+]
 _BAD_MONEY = [None, "", "NaN", "1e3", "+5", ".5", "5.", "-0.005", "-250", " 150.005 ", "0", "19999.994", "9" * 17]
 
 
@@ -78,7 +78,8 @@ def _rows(draw: random.Random) -> tuple[list, list, list]:
         load_date = draw.choice(_LOAD_DATES)
         email = mostly(f"m{draw.randrange(70)}@shop.example", [None, "n/a", "", " M1@SHOP.example"])
         country = mostly("Peru", [None, " peru", "", "Korea, Republic of"])
-        customers.append((draw.choice(customer_ids), mostly(draw.choice(_NAMES), [None]), email, country, day_near(load_date), load_date))
+        customer_id, name = draw.choice(customer_ids), mostly(draw.choice(_NAMES), [None])
+        customers.append((customer_id, name, email, country, day_near(load_date), load_date))
     for _ in range(420):
         load_date = draw.choice(_LOAD_DATES)
         orders.append(
@@ -89,7 +90,7 @@ def _rows(draw: random.Random) -> tuple[list, list, list]:
                 mostly(draw.choice(PRODUCTS[:-1])[1], [None, "phone", "Phone ", "", "Gift"]),
                 mostly(str(draw.randint(1, 5)), [None, "0", "-1", "3.0", " 2 ", "two", "6", str(2**31)]),
                 money(),
-                mostly(draw.choice(["PLACED", "SHIPPED", "DELIVERED", "CANCELLED"]), [None, "cancelled ", "shipped", "HELD"]),
+                mostly(draw.choice(STATUSES), [None, "cancelled ", "shipped", "HELD"]),
                 load_date,
             )
         )
@@ -120,8 +121,9 @@ def _landing_lines(draw: random.Random, customers: list, orders: list, sales: li
     yield from file("raw/sales/2024-12-29/a.csv", SALES.columns, records(sales, 20))
 
     yield from file("raw/customers/2024-12-30/a.csv", ["customer_id", "name", "email"], [row[:3] for row in customers])
-    yield from file("raw/orders/2024-12-30/a.csv", [*ORDERS.columns, "channel"], [(*row[:-1], "web") for row in orders[:90]])
-    yield from file("raw/sales/2024-12-30/a.csv", [*SALES.columns, "channel"], [(*row[:-1], None) for row in sales[:90]])
+    for entity, rows, channel in ((ORDERS, orders, "web"), (SALES, sales, None)):
+        widened = [(*row[:-1], channel) for row in rows[:90]]
+        yield from file(f"raw/{entity.name}/2024-12-30/a.csv", [*entity.columns, "channel"], widened)
 
     yield from file("raw/customers/2024-12-31/padded.csv", CUSTOMERS.columns, [(" 7 ", "Pad"), ("7.0", "Unreadable")])
     for name in ("_hidden.csv", "two words+[1]%20ü.csv", "12:30.csv", "piece-1~a.csv"):
@@ -131,8 +133,9 @@ def _landing_lines(draw: random.Random, customers: list, orders: list, sales: li
     yield "raw/sales/2024-12-31/quoted.csv", 1, ",".join(f'"{name}"' for name in SALES.columns)
     yield "raw/sales/2024-12-31/quoted.csv", 2, '"s1","o9","","100","5",,'
     yield "raw/orders/2024-12-31/blank.csv", 1, ""
-    strays = ("2024-12-31/a.csv.tmp", "2024-12-31/A.CSV", "2024-12-31/old.csv/a.csv", "2024-02-30/a.csv", "../../../a.csv")
-    for path in (*(f"raw/orders/{stray}" for stray in strays), "raw/Orders/2024-12-31/a.csv", "a.csv"):
+    strays = [f"raw/orders/2024-12-31/{name}" for name in ("a.csv.tmp", "A.CSV", "old.csv/a.csv")]
+    strays += ["raw/orders/2024-02-30/a.csv", "raw/orders/../../../a.csv", "raw/Orders/2024-12-31/a.csv", "a.csv"]
+    for path in strays:
         yield from file(path, ORDERS.columns, records(orders, 3))
 
 

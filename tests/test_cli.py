@@ -12,7 +12,8 @@ def test_generated_data_reaches_gold(spark, tmp_path, capsys):
     assert main(["generate", *landing, "--date", "2024-05-06", "--unique-ids", "--sales", "700"]) == 0
     assert main(["run-day", *landing, *stored, "--date", "2024-05-06"]) == 0
     assert "product_performance" in capsys.readouterr().out
-    assert spark.sql("SELECT count(product_id), sum(order_count) FROM from_cli_gold.product_performance").first() == (5, 700)
+    totals = spark.sql("SELECT count(product_id), sum(order_count) FROM from_cli_gold.product_performance")
+    assert totals.first() == (5, 700)
 
     assert main(["run-day", *landing, *stored, "--date", "2024-05-07"]) == 1
     assert main(["watch", *landing, *stored, "--table", "sales"]) == 0

@@ -22,7 +22,8 @@ def test_unique_customers(spark, folder):
             for period in (("day", day), ("month", day.replace(day=1)), ("all", None)):
                 periods[period].append(customer)
 
-    found = {(grain, start): counts for grain, start, *counts in queries.approx_unique_customers(spark, folder).collect()}
+    estimated = queries.approx_unique_customers(spark, folder).collect()
+    found = {(grain, start): counts for grain, start, *counts in estimated}
     assert found.keys() == periods.keys()
     for period, customers in periods.items():
         assert found[period] == [len(customers), pytest.approx(len(set(customers)), rel=0.05, abs=2)]
@@ -37,7 +38,8 @@ def test_order_value_quantiles(spark, folder):
     ):
         groups[category, month].append(value)
 
-    found = {(row.category, row.order_month): row for row in queries.approx_order_value_quantiles(spark, folder).collect()}
+    estimated = queries.approx_order_value_quantiles(spark, folder).collect()
+    found = {(row.category, row.order_month): row for row in estimated}
     assert found.keys() == groups.keys()
     for group, values in groups.items():
         count, row = len(values), found[group]

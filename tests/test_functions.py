@@ -49,8 +49,8 @@ def test_csv_lines_split_only_outside_quotes(spark):
         '27",x,32"': ['27"', "x", '32"'],
         f'"{long},",""': [f"{long},", ""],
     }
-    line = F.col("line")
-    split = small_frame(spark, [(text,) for text in expected], "line string").select(line, fields(line), field_count(line))
+    lines = small_frame(spark, [(text,) for text in expected], "line string")
+    split = lines.select("line", fields(lines.line), field_count(lines.line))
     assert {text: (cells, count) for text, cells, count in split.collect()} == {
         text: (cells, len(cells)) for text, cells in expected.items()
     }

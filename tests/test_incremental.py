@@ -47,9 +47,10 @@ def test_an_order_merge_leaves_other_months_alone(spark, warehouse):
 
 def test_refreshing_tables_that_land_at_different_times(spark, awkward, warehouse):
     raw, month = Export(spark, awkward).raw, F.month("load_date")
-    refresh_all(warehouse, RawTables(raw.customers.where(month == 7), raw.orders.where(month > 7), raw.sales.where(month < 11)))
+    early_sales = raw.sales.where(month < 11)
+    refresh_all(warehouse, RawTables(raw.customers.where(month == 7), raw.orders.where(month > 7), early_sales))
     # The gold tables miss this step, as they would after a crash.
-    refresh_sales_fact(warehouse, RawTables(raw.customers.where(month >= 7), raw.orders, raw.sales.where(month < 11)))
+    refresh_sales_fact(warehouse, RawTables(raw.customers.where(month >= 7), raw.orders, early_sales))
     refresh_all(warehouse, raw)
 
     assert_matches_sql(warehouse.read("silver", "sales").select(*FACT_COLUMNS), statement("plans/sales_fact"), awkward)
@@ -65,15 +66,17 @@ def test_waiting_rows_are_repaired_and_settled_ones_are_not_rewritten(spark, war
     def order(order_id: str, customer_id: int, load_date: date) -> dict:
         return {"order_id": order_id, "customer_id": customer_id, "order_date": str(JANUARY), "load_date": load_date}
 
+    accounts = [{"customer_id": 1, "name": "a"}, {"customer_id": 2, "name": "b", "load_date": MARCH}]
     raw = RawTables(
-        raw_rows(spark, CUSTOMERS, {"customer_id": 1, "name": "a"}, {"customer_id": 2, "name": "b", "load_date": MARCH}),
+        raw_rows(spark, CUSTOMERS, *accounts),
         raw_rows(spark, ORDERS, order("prompt", 1, JANUARY), order("early", 2, JANUARY), order("late", 1, MARCH)),
         raw_rows(spark, SALES, *({"order_id": name} for name in ("prompt", "early", "late"))),
     )
 
     def customers_and_days() -> tuple[set, set]:
         ltv, daily = (warehouse.read("gold", name).collect() for name in ("customer_ltv", "daily_sales_summary"))
-        return {(row.customer_id, row.customer_name, row.total_orders) for row in ltv}, {row.order_date for row in daily}
+        buyers = {(row.customer_id, row.customer_name, row.total_orders) for row in ltv}
+        return buyers, {row.order_date for row in daily}
 
     refresh_all(warehouse, raw.where(F.col("load_date") < MARCH))
     assert customers_and_days() == ({(1, "A", 1), (2, None, 1), (None, None, 1)}, {JANUARY, None})

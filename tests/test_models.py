@@ -29,6 +29,10 @@ def export(spark, shop) -> Export:
     return Export(spark, shop)
 
 
+def discounted_sale(order_id: str, rate: float) -> dict:
+    return {"sale_id": order_id, "order_id": order_id, "total_amount": "1000", "discount": f"{1000 * rate:.2f}"}
+
+
 def roc_area(scores: pd.Series, outcomes: pd.Series) -> float:
     positives = outcomes.sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
@@ -47,7 +51,8 @@ def test_churn_is_ranked_as_well_as_by_recency_and_is_calibrated(export, warehou
         ),
     )
     scored = predictions.toPandas()
-    area, error = roc_area(scored.churn_probability, scored.churned), ((scored.churn_probability - scored.churned) ** 2).mean()
+    area = roc_area(scored.churn_probability, scored.churned)
+    error = ((scored.churn_probability - scored.churned) ** 2).mean()
     assert area >= roc_area(scored.recency_days, scored.churned) - 0.02
     assert error < scored.churned.var(ddof=0)
     quality = warehouse.read("gold", "churn_prediction_quality").first()
@@ -77,9 +82,8 @@ def test_revenue_forecast_beats_the_past(export, warehouse):
 def test_recommendations_beat_the_best_sellers(export, warehouse):
     offered = publish.publish_recommendations(warehouse, export.orders, export.products, TRAINING_CUTOFF).toPandas()
     bought = purchases(export.orders, export.products).dropna().toPandas()
-    history, later = (part.groupby("customer_id").product_id.agg(set) for part in (
-        bought[bought.order_date <= TRAINING_CUTOFF], bought[bought.order_date > TRAINING_CUTOFF]
-    ))
+    is_past = bought.order_date <= TRAINING_CUTOFF
+    history, later = (bought[period].groupby("customer_id").product_id.agg(set) for period in (is_past, ~is_past))
     ranked = offered.sort_values("rec_rank").groupby("customer_id")
     lists = ranked.product_id.agg(set)
     assert set(lists.index) == set(history.index)
@@ -88,17 +92,19 @@ def test_recommendations_beat_the_best_sellers(export, warehouse):
 
     buyers = history.explode().value_counts()
     popular = sorted(buyers.index, key=lambda product: (-buyers[product], product))
-    tested = {customer: new for customer in set(history.index) & set(later.index) if (new := later[customer] - history[customer])}
+    tested = {customer: new for customer, basket in history.items() if (new := later.get(customer, set()) - basket)}
     hits = np.mean([bool(new & lists[customer]) for customer, new in tested.items()])
     unbought = {customer: [product for product in popular if product not in history[customer]] for customer in tested}
     baseline = np.mean([bool(new & set(unbought[customer][:5])) for customer, new in tested.items()])
     assert hits >= baseline
-    assert warehouse.read("gold", "product_recommendations_quality").first() == pytest.approx((len(tested), hits, baseline))
+    quality = warehouse.read("gold", "product_recommendations_quality").first()
+    assert quality == pytest.approx((len(tested), hits, baseline))
 
 
 def test_daily_forecast_keeps_up_with_the_weekday_median(export, warehouse):
     forecasts = publish.publish_daily_forecast(warehouse, export.orders, export.products, FORECAST_CUTOFF).toPandas()
-    days = "SELECT category, order_date, sum(price)::DOUBLE FROM latest_orders JOIN product_list USING (product) GROUP BY ALL"
+    days = """SELECT category, order_date, sum(price)::DOUBLE
+        FROM latest_orders JOIN product_list USING (product) GROUP BY ALL"""
     earned = {(category, day): revenue or 0.0 for category, day, revenue in exact(export.folder, days)}
     assert len(forecasts) == 5 * 28
 
@@ -115,7 +121,8 @@ def test_daily_forecast_keeps_up_with_the_weekday_median(export, warehouse):
 def test_cancellation_risk_beats_the_base_rate(export, warehouse):
     predictions = publish.publish_cancellation_risk(warehouse, export.orders, export.products, TRAINING_CUTOFF)
     labels = "SELECT order_id, status IS NOT DISTINCT FROM 'CANCELLED' FROM latest_orders WHERE order_date"
-    assert_same_rows(rows_of(predictions.select("order_id", "cancelled")), exact(export.folder, f"{labels} >= '2024-10-01'"))
+    held_out = exact(export.folder, f"{labels} >= '2024-10-01'")
+    assert_same_rows(rows_of(predictions.select("order_id", "cancelled")), held_out)
     base_rate = np.mean([cancelled for _, cancelled in exact(export.folder, f"{labels} < '2024-10-01'")])
     scored = predictions.toPandas()
     assert ((scored.cancel_probability - scored.cancelled) ** 2).mean() < ((base_rate - scored.cancelled) ** 2).mean()
@@ -142,7 +149,7 @@ BLIND_TO_THE_FUTURE = {
     "recommendations": lambda orders, products: recommendations.recommend(
         recommendations.split_purchases(purchases(orders, products), TRAINING_CUTOFF), products
     ),
-    "daily": lambda orders, products: daily_forecast.forecast_days(orders, products, TRAINING_CUTOFF).drop("actual_revenue"),
+    "daily": lambda *tables: daily_forecast.forecast_days(*tables, TRAINING_CUTOFF).drop("actual_revenue"),
 }
 
 
@@ -157,8 +164,11 @@ def test_cancellation_risk_ignores_the_status_of_the_orders_it_scores(export):
     orders = latest_rows(export.orders, ORDERS)
     is_new = ORDERS.values(orders)["order_date"] > TRAINING_CUTOFF
     flipped = orders.withColumn("order_status", F.when(is_new, "CANCELLED").otherwise(F.col("order_status")))
-    predictions = (cancellations.predict_cancellations(rows, export.products, TRAINING_CUTOFF) for rows in (orders, flipped))
-    assert_same_rows(*(rows_of(rows.drop("cancelled")) for rows in predictions))
+
+    def risks(rows) -> list[tuple]:
+        return rows_of(cancellations.predict_cancellations(rows, export.products, TRAINING_CUTOFF).drop("cancelled"))
+
+    assert_same_rows(risks(orders), risks(flipped))
 
 
 def test_a_planted_discount_effect_is_found_and_a_sale_day_is_not_mistaken_for_one(spark):
@@ -169,9 +179,10 @@ def test_a_planted_discount_effect_is_found_and_a_sale_day_is_not_mistaken_for_o
         quantity = 1 + sale_day + (draw.random() < 0.2) + (product == "Phone" and draw.random() < 10 * (rate % 0.1))
         day = "2024-11-29" if sale_day else f"2024-05-{draw.randint(10, 19)}"
         orders.append({"order_id": str(number), "order_date": day, "product": product, "quantity": str(quantity)})
-        sales.append({"sale_id": str(number), "order_id": str(number), "total_amount": "1000", "discount": f"{1000 * rate:.2f}"})
+        sales.append(discounted_sale(str(number), rate))
 
-    effects = discount_effects(raw_rows(spark, SALES, *sales), raw_rows(spark, ORDERS, *orders), default_products(spark))
+    tables = raw_rows(spark, SALES, *sales), raw_rows(spark, ORDERS, *orders)
+    effects = discount_effects(*tables, default_products(spark))
     found = {row.product: row for row in effects.collect()}
     # Ten points of discount add one unit to a mean of two.
     assert found["Phone"].lift_low < 0.5 < found["Phone"].lift_high and found["Phone"].verdict == "pays"
@@ -186,7 +197,7 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
         day = date(2024, 1, 1) + timedelta(days=draw.randrange(100))
         usual = {"order_date": str(day), "quantity": draw.choice("12"), "price": f"{draw.gauss(500, 20):.2f}"}
         orders.append({"order_id": order_id, "customer_id": customer_id, "product": "Phone"} | usual | fields)
-        sales.append({"sale_id": order_id, "order_id": order_id, "total_amount": "100", "discount": f"{100 * discount:.2f}"})
+        sales.append(discounted_sale(order_id, discount))
 
     for number in range(1500):
         # Account 0 is a guest account, for which many orders a day are normal.

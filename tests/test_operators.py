@@ -21,8 +21,9 @@ def skewed(spark, name: str, hot: int, count: int):
 
 
 def test_hot_keys_include_null_and_nothing_rare(spark):
-    assert set(hot_keys(skewed(spark, "a", 1, 3000).union(spark.range(900).select(F.lit(None), "id")), "key")["key"]) == {1, None}
-    assert hot_keys(spark.range(3000), "id") == {"id": []}
+    rows = skewed(spark, "a", 1, 3000).union(spark.range(900).select(F.lit(None), "id"))
+    assert set(hot_keys(rows, "key")) == {1, None}
+    assert hot_keys(rows, "a") == []
 
 
 @pytest.mark.parametrize(
@@ -46,14 +47,14 @@ def test_spread_join_equals_the_plain_join_whatever_the_hints(spark, how, hot_le
 def test_identical_rows_of_a_hot_key_reach_several_tasks(spark, hot_side):
     copies, single = spark.range(8000, numPartitions=8).select(F.lit(1).alias("key")), spark.range(3).toDF("key")
     stored = [side.checkpoint() for side in ((copies, single) if hot_side == "hot_left" else (single, copies))]
-    joined = spread_join(*stored, "key", **{hot_side: [1]}).where(F.col("key") == 1)
+    joined = spread_join(*stored, "key", **{"hot_left": [], hot_side: [1]}).where(F.col("key") == 1)
     tasks = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 8000 and max(tasks) < 8000
 
 
 def test_distinct_rows_of_a_hot_key_fill_the_tasks_evenly(spark):
     rows = spark.range(8000, numPartitions=1).select(F.lit(1).alias("key"), "id").checkpoint()
-    joined = spread_join(rows, spark.range(3).toDF("key"), "key", hot_left=[1])
+    joined = spread_join(rows, spark.range(3).toDF("key"), "key")
     tasks = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert len(tasks) == 4 and max(tasks) < 2 * 8000 / 4
 
@@ -69,7 +70,7 @@ def test_broadcast_depends_on_the_counted_size(spark):
 @pytest.mark.parametrize("by", [(), ("group",)])
 def test_running_totals_continue_across_ranges(spark, by):
     draw = random.Random(3)
-    records = [(draw.choice([None, "a", "a", "a", "b", f"g{place}"]), place, draw.randint(-5, 9)) for place in range(400)]
+    records = [(draw.choice([None, *"aaab", f"g{place}"]), place, draw.randint(-5, 9)) for place in range(400)]
     rows = small_frame(spark, records, "group string, place int, amount int").repartition(4)
     totals = with_running_totals(rows, [F.desc("place")], {"so_far": F.col("amount")}, by)
 
@@ -105,5 +106,6 @@ def test_components_of_a_long_chain_a_star_and_loose_pairs(spark):
     found = {}
     for node, component in connected_components(edges).collect():
         found.setdefault(component, []).append(node)
-    assert sorted(map(sorted, found.values())) == sorted(sorted({end for edge in shape for end in edge}) for shape in shapes.values())
+    expected = [{end for edge in shape for end in edge} for shape in shapes.values()]
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
     assert all(component in members for component, members in found.items())

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import local, put_file, raw_rows
 from tests.comparison import in_order, rows_of
-from tillhouse.entities import CUSTOMERS
+from tillhouse.entities import CUSTOMERS, ENTITIES, RawTables
 from tillhouse.runtime import scratch_folder, small_frame
+from tillhouse.sources.export import LINE_ARCHIVE_SCHEMA
 from tillhouse.sources.landing import DropRejected, LandingZone
 from tillhouse.sources.line_archive import archived_path, restore
 from tillhouse.sources.warehouse import TableNotFound, Warehouse
+from tillhouse.streaming import runner
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
@@ -61,6 +63,15 @@ def test_appending_a_label_again_adds_nothing(spark, warehouse):
     assert ids(table.read()) == [0, 1, 2, 3]
 
 
+def test_a_long_stream_folds_its_batches_and_can_still_retry_the_last(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_PARTITION", 3)
+    table = warehouse.table("bronze", "numbers")
+    for number in (0, 1, 2, 3, 3, 4, 5, 6, 6, 7):
+        runner.append_batch(table, spark.range(number, number + 1, numPartitions=1), number)
+    assert ids(table.read()) == list(range(8))
+    assert len(table.partitions) == 4
+
+
 def test_another_catalog_finds_the_tables_from_storage_alone(spark, tmp_path):
     root = str(tmp_path / "it's a root")
     Warehouse(spark, root, "first_session").table("gold", "numbers").replace(spark.range(2))
@@ -87,23 +98,23 @@ def test_a_cluster_must_name_its_scratch_folder():
 
 def test_landed_text_survives_the_round_trip(spark, zone):
     names = ["a,b", 'say "hi"', '"', "  padded ", "Zoë 😀", "back\\slash\\", "#hash", "null", "two\nlines"]
-    zone.land("customers", raw_rows(spark, CUSTOMERS, *({"name": name} for name in [*names, "", None])))
+    zone.land_drop("customers", raw_rows(spark, CUSTOMERS, *({"name": name} for name in [*names, "", None])), MONDAY)
     landed = zone.read_table("customers", CUSTOMERS.columns).select("name")
     assert rows_of(landed) == in_order((name,) for name in [*names, None, None])
 
 
 def test_landing_a_date_again_replaces_only_that_date(spark, zone):
-    def land(customer_id: int, sent_on: list[date], load_dates: list[date] | None = None) -> None:
-        rows = ({"customer_id": customer_id, "load_date": day} for day in sent_on)
-        zone.land("customers", raw_rows(spark, CUSTOMERS, *rows), load_dates)
+    def history(customer_id: int) -> RawTables:
+        rows = [{"customer_id": customer_id, "load_date": day} for day in (MONDAY, TUESDAY)]
+        return RawTables(*(raw_rows(spark, entity, *rows) for entity in ENTITIES))
 
     def landed() -> list[list]:
         return [[row.customer_id for row in zone.read_drop("customers", day).collect()] for day in (MONDAY, TUESDAY)]
 
-    land(1, [MONDAY, TUESDAY])
-    land(2, [MONDAY, TUESDAY], [TUESDAY])
+    zone.land_history(history(1))
+    zone.land_history(history(2), [TUESDAY])
     assert landed() == [["1"], ["2"]]
-    land(3, [TUESDAY], [MONDAY])
+    zone.land_drop("customers", raw_rows(spark, CUSTOMERS), MONDAY)
     assert landed() == [[], ["2"]]
 
 
@@ -113,7 +124,8 @@ def test_a_drop_is_only_the_csv_files_directly_in_its_folder(spark, tmp_path):
     for stray in ("a.csv.tmp", "old/a.csv", "old.csv/a.csv", "k=v/a.csv"):
         put_file(zone, "sales", MONDAY, "other\n9\n", stray)
     lineage = ("2024-03-04", "raw/sales/2024-03-04/x+y z.csv")
-    assert rows_of(zone.read_drop("sales", MONDAY)) == [(" 1 ", None, *lineage), ("2", None, *lineage), ("3", "4", *lineage)]
+    records = [(" 1 ", None), ("2", None), ("3", "4")]
+    assert rows_of(zone.read_drop("sales", MONDAY)) == [(*record, *lineage) for record in records]
     with pytest.raises(DropRejected):
         zone.read_drop("sales", TUESDAY)
 
@@ -122,7 +134,7 @@ def test_a_long_archived_file_is_restored_in_pieces_with_its_header(spark, zone)
     path = f"raw/sales/{MONDAY}/long.csv"
     texts = ["", "", "", "", "number", *map(str, range(12))]
     lines = [(path, number, text) for number, text in enumerate(texts, 1)] + [("../escape.csv", 1, "x")]
-    restore(small_frame(spark, lines[::-1], "file_path string, line_no bigint, line_text string"), zone, lines_per_piece=3)
+    restore(small_frame(spark, lines[::-1], LINE_ARCHIVE_SCHEMA), zone, lines_per_piece=3)
 
     records = zone.read_drop("sales", MONDAY).select(F.col("number").cast("int"), archived_path(F.col("source_file")))
     assert sorted(map(tuple, records.collect())) == [(number, path) for number in range(12)]

@@ -1,5 +1,7 @@
 """Streams must give the same tables after a crash, and whichever way their rows are batched."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -38,6 +40,10 @@ def crash_after(monkeypatch):
     return doomed.add
 
 
+def assert_as_stated(table, name: str, folder: str) -> None:
+    assert_matches_sql(table, statement(f"streaming/{name}"), folder)
+
+
 def feed_of(rows) -> Feed:
     return Feed(rows.sparkSession, scratch_folder(rows.sparkSession, "feed"), rows.schema)
 
@@ -56,16 +62,16 @@ def run_with_crashes(start, rows, waves, crash_after, *tables: str) -> None:
 
 def test_sales_pass_once(spark, awkward, runner, crash_after):
     raw = Export(spark, awkward).sales
-    run_with_crashes(lambda stream: sales.start_first_arrivals(runner, stream), raw, IN_ORDER, crash_after, "unique_sales")
-    assert_matches_sql(runner.warehouse.read("silver", "unique_sales"), statement("streaming/stream_sales_once"), awkward)
+    run_with_crashes(partial(sales.start_first_arrivals, runner), raw, IN_ORDER, crash_after, "unique_sales")
+    assert_as_stated(runner.warehouse.read("silver", "unique_sales"), "stream_sales_once", awkward)
     assert rows_of(runner.warehouse.read("silver", "keyless_sales")) == rows_of(raw.where(F.col("sale_id").isNull()))
 
 
 def test_daily_totals_and_rows_set_aside_account_for_every_row(spark, awkward, runner, crash_after):
     raw = Export(spark, awkward).sales
-    run_with_crashes(lambda stream: sales.start_daily_totals(runner, stream), raw, IN_ORDER, crash_after, "live_daily_sales")
+    run_with_crashes(partial(sales.start_daily_totals, runner), raw, IN_ORDER, crash_after, "live_daily_sales")
     totals = runner.warehouse.read("gold", "live_daily_sales").drop("open_through")
-    assert_matches_sql(totals, statement("streaming/stream_daily_sales"), awkward)
+    assert_as_stated(totals, "stream_daily_sales", awkward)
     set_aside = dict(runner.warehouse.read("silver", "set_aside_sales").groupBy("verdict").count().collect())
     on_time, late = totals.agg(F.sum("sale_count"), F.sum("late_count")).first()
     assert set_aside == {"late": late, "rejected": raw.count() - on_time - late}
@@ -74,7 +80,7 @@ def test_daily_totals_and_rows_set_aside_account_for_every_row(spark, awkward, r
 def test_top_customers_when_old_rows_arrive_last(spark, awkward, runner, crash_after):
     waves = [IN_ORDER[1], IN_ORDER[2], "true"]
     run_with_crashes(
-        lambda stream: orders.start_top_customers(runner, stream),
+        partial(orders.start_top_customers, runner),
         Export(spark, awkward).orders,
         waves,
         crash_after,
@@ -82,19 +88,19 @@ def test_top_customers_when_old_rows_arrive_last(spark, awkward, runner, crash_a
         "live_customer_totals",
     )
     top = runner.warehouse.read("gold", "live_top_customers")
-    assert_matches_sql(top, statement("streaming/stream_high_value_customers"), awkward)
+    assert_as_stated(top, "stream_high_value_customers", awkward)
 
 
 def test_each_stalled_order_is_alerted_once(spark, awkward, runner, crash_after):
     run_with_crashes(
-        lambda stream: orders.start_stall_alerts(runner, stream),
+        partial(orders.start_stall_alerts, runner),
         Export(spark, awkward).orders,
         IN_ORDER,
         crash_after,
         "stalled_orders",
         "watched_orders",
     )
-    assert_matches_sql(runner.warehouse.read("silver", "stalled_orders"), statement("streaming/stream_stalled_orders"), awkward)
+    assert_as_stated(runner.warehouse.read("silver", "stalled_orders"), "stream_stalled_orders", awkward)
 
 
 @pytest.mark.parametrize("ahead", ["sales", "orders"])
@@ -111,7 +117,7 @@ def test_matching_when_one_stream_runs_ahead(spark, awkward, runner, crash_after
     run_with_crashes(start, behind, IN_ORDER, crash_after, "matched_sales" if ahead == "sales" else "match_window")
     for _ in range(2):
         matching.close_order_match(runner.warehouse)
-    assert_matches_sql(runner.warehouse.read("silver", "matched_sales"), statement("streaming/stream_sales_order_match"), awkward)
+    assert_as_stated(runner.warehouse.read("silver", "matched_sales"), "stream_sales_order_match", awkward)
 
 
 def test_files_are_ingested_once_also_from_earlier_dates(zone, runner, crash_after):

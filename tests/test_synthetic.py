@@ -66,9 +66,11 @@ def test_children_need_parents(spark):
 def test_made_up_rows_fit_the_real_ones(spark, awkward):
     export = Export(spark, awkward)
     stand_ins = queries.generate_customers(spark, awkward)
-    assert rows_of(stand_ins.select("customer_id", "country")) == rows_of(export.customers.select("customer_id", "country"))
+    kept = ["customer_id", "country"]
+    assert rows_of(stand_ins.select(kept)) == rows_of(export.customers.select(kept))
     assert stand_ins.where(~F.col("email").endswith("@example.com")).isEmpty()
 
     orders = queries.generate_orders(spark, awkward)
     assert orders.join(export.customers, "customer_id", "semi").count() == export.orders.count()
-    assert rows_of(queries.generate_sales(spark, awkward).select("order_id")) == rows_of(export.orders.select("order_id"))
+    sales = queries.generate_sales(spark, awkward)
+    assert rows_of(sales.select("order_id")) == rows_of(export.orders.select("order_id"))

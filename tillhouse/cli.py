@@ -24,7 +24,7 @@ from tillhouse.runtime import session
 from tillhouse.sources import queries as sources
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import DropRejected, LandingZone
-from tillhouse.sources.synthetic import ACCOUNT_NUMBERS, Generator, as_drop, default_products
+from tillhouse.sources.synthetic import ACCOUNT_NUMBERS, Generator, default_products
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import queries as streaming
 from tillhouse.streaming.ingest import start_bronze_ingest
@@ -62,12 +62,12 @@ def _generate(options: argparse.Namespace) -> None:
     """Land made-up customers, orders and sales as one day's drops."""
     generator = Generator(options.date, options.seed, None if options.unique_ids else ACCOUNT_NUMBERS)
     raw = generator.drop(session(), options.customers, options.orders, options.sales)
-    _zone(options).land_all(as_drop(raw, options.date), [options.date])
+    _zone(options).land_day(raw, options.date)
 
 
 def _land(options: argparse.Namespace) -> None:
     """Land the drops of an export as CSV."""
-    _zone(options).land_all(Export(session(), options.export).raw, options.dates)
+    _zone(options).land_history(Export(session(), options.export).raw, options.dates)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -111,6 +111,13 @@ def _query(options: argparse.Namespace) -> None:
         result.show(_SHOWN_ROWS, truncate=40)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """Print the folders that no table uses any more, for a retention job to remove."""
+    for table in _warehouse(options).tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -172,5 +179,6 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "export")
     query.add_argument("query", choices=named_queries(), metavar="QUERY", help="see the list command")
     query.add_argument("--out", help="new folder for the result")
+    command("unused", _unused, "warehouse", "name")
     command("list", _list)
     return parser

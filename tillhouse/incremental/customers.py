@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS
 from tillhouse.functions.parsing import parse
-from tillhouse.operators.joins import hot_keys, spread_join
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import latest_rows, recency
 from tillhouse.operators.merge import key_bucket, merge
 from tillhouse.sources.warehouse import Table
@@ -84,7 +84,9 @@ def _versions(rows: DataFrame) -> DataFrame:
         .agg(F.min("load_date").alias("valid_from"), F.sort_array(F.collect_list("load_date")).alias("seen_on"))
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("version_no"))
-    return versions.select("customer_id", "version_no", "details.*", "valid_from", valid_to.alias("valid_to"), "seen_on")
+    return versions.withColumn("valid_to", valid_to).select(
+        "customer_id", "version_no", "details.*", "valid_from", "valid_to", "seen_on"
+    )
 
 
 def orders_as_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -103,10 +105,7 @@ def orders_as_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
     day, replaced_on = F.col("order_date"), F.col("replaced_on")
     dated = ORDERS.typed(orders).select("order_id", "customer_id", "order_date", "load_date")
-    return spread_join(
-        dated,
-        periods,
-        "customer_id",
-        hot_left=hot_keys(dated, "customer_id")["customer_id"],
-        condition=(F.col("customer_load_date") <= day) & (replaced_on.isNull() | (day < replaced_on)),
-    ).select(*dated.columns, "customer_name", "customer_email", "country", "customer_load_date")
+    in_period = (F.col("customer_load_date") <= day) & (replaced_on.isNull() | (day < replaced_on))
+    return spread_join(dated, periods, "customer_id", condition=in_period).select(
+        *dated.columns, "customer_name", "customer_email", "country", "customer_load_date"
+    )

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import TABLE_NAMES, RawTables
-from tillhouse.operators.joins import hot_keys, spread_join
+from tillhouse.operators.joins import hot_keys, hot_keys_by_column, spread_join
 from tillhouse.plans.silver import wide_fact
-from tillhouse.runtime import in_parallel, materialize, stack
+from tillhouse.runtime import in_parallel, materialize, stack, together
 from tillhouse.sources.warehouse import Warehouse
 
 # The number of the refresh that built a fact row. The gold tables find their changes by it.
@@ -50,10 +50,12 @@ def refresh_sales_fact(warehouse: Warehouse, raw: RawTables) -> None:
         table.replace(_added_rows(marked, revision), partition, notes)
         return
     touched_ids, touched = _touched(marked)
-    waiting = table.read([_WAITING])
-    hot = hot_keys(waiting, "order_id")["order_id"]
-    still_waiting = spread_join(waiting, touched_ids, "order_id", "anti", hot_left=hot)
-    table.replace_partitions(stack([_added_rows(touched, revision), still_waiting]), partition, [_WAITING, settled], notes)
+    added, still_waiting = together(
+        warehouse.spark,
+        lambda: _added_rows(touched, revision),
+        lambda: spread_join(table.read([_WAITING]), touched_ids, "order_id", "anti"),
+    )
+    table.replace_partitions(stack([added, still_waiting]), partition, [_WAITING, settled], notes)
 
 
 def _pending_drops(raw: RawTables, applied: dict[str, list[str]]) -> dict[str, list[str]]:
@@ -71,17 +73,17 @@ def _loaded_on(days: list[str]) -> Column:
 def _touched(marked: RawTables) -> tuple[DataFrame, RawTables]:
     """The ids of the orders that new rows bear on, and the raw rows needed to join just these."""
     new = {entity.name: rows.where(_IS_NEW[entity.name]) for entity, rows in marked}
-    in_orders, in_sales = in_parallel(
+    in_orders, in_sales = together(
         marked.orders.sparkSession,
-        lambda probe: hot_keys(*probe),
-        [(marked.orders, "order_id", "customer_id"), (marked.sales, "order_id")],
+        lambda: hot_keys_by_column(marked.orders, "order_id", "customer_id"),
+        lambda: hot_keys(marked.sales, "order_id"),
     )
     changed_customers = new["customers"].select("customer_id").distinct()
     of_changed = spread_join(marked.orders, changed_customers, "customer_id", "semi", hot_left=in_orders["customer_id"])
     ids = materialize(stack([of_changed, new["orders"], new["sales"]]).select("order_id").dropna().distinct())
 
     orders = spread_join(marked.orders, ids, "order_id", "semi", hot_left=in_orders["order_id"])
-    sales = spread_join(marked.sales, ids, "order_id", "semi", hot_left=in_sales["order_id"])
+    sales = spread_join(marked.sales, ids, "order_id", "semi", hot_left=in_sales)
     sales = sales.unionByName(new["sales"].where(F.col("order_id").isNull()))
     return ids, RawTables(marked.customers, *in_parallel(ids.sparkSession, materialize, (orders, sales)))
 

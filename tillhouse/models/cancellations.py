@@ -9,7 +9,7 @@ from tillhouse.entities import ORDERS, PRICE_RANGE, QUANTITY_RANGE
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.parsing import is_cancelled
 from tillhouse.models.regression import fit_logistic, probability, squared_error
-from tillhouse.operators.joins import hot_keys, spread_join, with_products
+from tillhouse.operators.joins import spread_join, with_products
 from tillhouse.operators.latest import current
 from tillhouse.runtime import materialize
 
@@ -24,10 +24,8 @@ def predict_cancellations(orders: DataFrame, products: DataFrame, cutoff: date)
     more or less often the customer cancelled than that model expects. ``baseline_probability`` is
     the cancellation rate of the training orders.
     """
-    dated = with_products(current(orders, ORDERS).where(F.col("order_date").isNotNull()), products)
-    known = materialize(
-        dated.select("order_id", "customer_id", "order_date", "quantity", "price", "category", is_cancelled().alias("cancelled"))
-    )
+    dated = current(orders, ORDERS).where(F.col("order_date").isNotNull()).withColumn("cancelled", is_cancelled())
+    known = materialize(with_products(dated, products).drop("product", "product_id", "order_status", "load_date"))
     training, new = known.where(F.col("order_date") <= cutoff), known.where(F.col("order_date") > cutoff)
 
     categories = sorted(row.category for row in products.select("category").distinct().collect())
@@ -41,7 +39,7 @@ def predict_cancellations(orders: DataFrame, products: DataFrame, cutoff: date)
         F.log((observed + _PRIOR_CANCELLATIONS) / (expected + _PRIOR_CANCELLATIONS)).alias("record")
     )
     base_rate = training.agg(F.avg(F.col("cancelled").cast("double"))).scalar()
-    return spread_join(new, records, "customer_id", hot_left=hot_keys(new, "customer_id")["customer_id"]).select(
+    return spread_join(new, records, "customer_id").select(
         "order_id",
         "cancelled",
         probability(log_odds + or_zero("record")).alias("cancel_probability"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import QUANTITY_RANGE
-from tillhouse.functions.money import or_zero, ratio
+from tillhouse.functions.money import or_zero, ratio, total
 from tillhouse.functions.parsing import is_cancelled
 from tillhouse.operators.joins import broadcast_if_small, with_products
 from tillhouse.reports.revenue import sales_with_orders
@@ -38,22 +38,22 @@ def discount_effects(sales: DataFrame, orders: DataFrame, products: DataFrame) -
         & F.col("order_date").isNotNull()
         & ~is_cancelled()
     )
-    observed = materialize(
-        with_products(usable, products, "inner").select("product_id", "order_date", "quantity", "discount", rate.alias("rate"))
-    )
+    listed = with_products(usable, products, "inner")
+    observed = materialize(listed.select("product_id", "order_date", "quantity", "discount", rate.alias("rate")))
     days = observed.groupBy("order_date").agg(F.avg("rate").alias("day_rate"), F.avg("quantity").alias("day_quantity"))
     x, y = F.col("rate") - F.col("day_rate"), F.col("quantity") - F.col("day_quantity")
     fits = observed.join(broadcast_if_small(days), "order_date").groupBy("product_id").agg(
         F.count("*").alias("sale_count"),
         F.avg("rate").alias("mean_discount_rate"),
         F.avg("quantity").alias("mean_quantity"),
-        or_zero(F.sum("discount")).cast("decimal(38,2)").alias("discount_given"),
+        total("discount").alias("discount_given"),
         F.var_pop(x).alias("x_variance"),
         F.var_pop(y).alias("y_variance"),
         F.covar_pop(x, y).alias("covariance"),
     )
     estimates = materialize(_own_estimates(fits))
-    return _with_verdict(_shrunk(estimates)).join(products.select("product_id", "product", "category"), "product_id").select(
+    effects = _with_verdict(_shrunk(estimates))
+    return effects.join(products, "product_id").select(
         "product_id", "product", "category", *estimates.columns[1:], "lift", "lift_low", "lift_high", "verdict"
     )
 

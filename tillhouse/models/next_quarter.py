@@ -33,10 +33,8 @@ def predict_churn(orders: DataFrame, cutoff: date) -> DataFrame:
         "recency": F.log1p("recency_days"),
     }
     churned = F.col("next_orders") == 0
-    model = fit_logistic(rehearsal, features, churned)
-    return customers.select(
-        "customer_id", "recency_days", churned.alias("churned"), probability(model.score(features)).alias("churn_probability")
-    )
+    chance = probability(fit_logistic(rehearsal, features, churned).score(features))
+    return customers.select("customer_id", "recency_days", churned.alias("churned"), chance.alias("churn_probability"))
 
 
 def churn_quality(predictions: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +21,13 @@ def publish_churn(warehouse: Warehouse, orders: DataFrame, cutoff: date) -> Data
 
 def publish_clv_forecast(warehouse: Warehouse, orders: DataFrame, cutoff: date) -> DataFrame:
     forecasts = next_quarter.forecast_revenue(orders, cutoff)
-    return _publish(warehouse, "clv_forecast", forecasts, lambda stored: next_quarter.revenue_quality(stored, cutoff))
+    return _publish(warehouse, "clv_forecast", forecasts, partial(next_quarter.revenue_quality, cutoff=cutoff))
 
 
 def publish_recommendations(warehouse: Warehouse, orders: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     customers = recommendations.split_purchases(purchases(orders, products), cutoff)
     offered = recommendations.recommend(customers, products)
-    return _publish(warehouse, "product_recommendations", offered, lambda stored: recommendations.hit_rates(customers, stored))
+    return _publish(warehouse, "product_recommendations", offered, partial(recommendations.hit_rates, customers))
 
 
 def publish_daily_forecast(warehouse: Warehouse, orders: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:

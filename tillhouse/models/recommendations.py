@@ -19,6 +19,7 @@ MAX_PRODUCTS = 5000
 # A product's own evidence is mixed with this many pairs' worth of overall popularity.
 _PRIOR_PAIRS = 30
 _BASKETS_AT_ONCE = 1000
+_RECOMMENDATION = "customer_id bigint, rec_rank int, product_id bigint, score double"
 
 
 def split_purchases(bought: DataFrame, cutoff: date) -> DataFrame:
@@ -43,7 +44,7 @@ def recommend(customers: DataFrame, products: DataFrame, k: int = 5) -> DataFram
     ids = np.array(sorted(row.product_id for row in listed), dtype=np.int64)
     histories = customers.select("customer_id", "basket")
     model = customers.sparkSession.sparkContext.broadcast((ids, _next_product_chances(histories, ids)))
-    return histories.mapInArrow(_best_unbought(model, k), "customer_id bigint, rec_rank int, product_id bigint, score double")
+    return histories.mapInArrow(_best_unbought(model, k), _RECOMMENDATION)
 
 
 def hit_rates(customers: DataFrame, recommendations: DataFrame, k: int = 5) -> DataFrame:

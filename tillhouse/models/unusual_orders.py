@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
-from tillhouse.functions.money import TOTAL, or_zero, order_value, ratio
-from tillhouse.operators.joins import broadcast_if_small, hot_keys, spread_join
+from tillhouse.functions.money import TOTAL, order_value, ratio, total
+from tillhouse.operators.joins import broadcast_if_small, hot_keys_by_column, spread_join
 from tillhouse.operators.latest import current
 from tillhouse.runtime import materialize
 
@@ -31,7 +31,7 @@ def score_orders(raw: RawTables) -> DataFrame:
     A signal is 0 where its values are missing. Guest accounts and sale days set their own norm.
     """
     orders = materialize(_order_facts(raw))
-    hot = hot_keys(orders, "product", "customer_id")
+    hot = hot_keys_by_column(orders, "product", "customer_id")
     shop = orders.agg(*_norms(), F.count("order_date").alias("dated")).first()
     products = orders.groupBy("product").agg(*_norms()).where(F.col("orders") >= _MIN_PRODUCT_ORDERS).drop("orders")
     traffic = orders.groupBy("order_date").agg((F.count("*") / max(shop.dated, 1)).alias("day_share"))
@@ -71,7 +71,8 @@ def score_orders(raw: RawTables) -> DataFrame:
         order_value().cast(TOTAL).alias("order_value"),
         *(F.greatest(signal, F.lit(0.0)).alias(f"{name}_score") for name, signal in signals.items()),
     )
-    strongest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("size"), F.lit(name).alias("name")) for name in signals))
+    named = (F.struct(F.col(f"{name}_score").alias("size"), F.lit(name).alias("name")) for name in signals)
+    strongest = F.greatest(*named)
     return scored.withColumns(
         {
             "score": F.sqrt(sum(F.pow(f"{name}_score", 2) for name in signals)),
@@ -83,7 +84,7 @@ def score_orders(raw: RawTables) -> DataFrame:
 def _order_facts(raw: RawTables) -> DataFrame:
     """The latest row of each order, with the discount rate over its sales. Refunds are left out."""
     charged = current(raw.sales, SALES).where(F.col("total_amount") > 0)
-    rates = charged.groupBy("order_id").agg(ratio(or_zero(F.sum("discount")), F.sum("total_amount")).alias("discount_rate"))
+    rates = charged.groupBy("order_id").agg(ratio(total("discount"), total("total_amount")).alias("discount_rate"))
     # A price of zero or less is as far from the usual as one cent is.
     log_price = F.when(F.col("price").isNotNull(), F.log(F.greatest(F.col("price").cast("double"), F.lit(0.01))))
     orders = current(raw.orders, ORDERS).drop("order_status", "load_date")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import hot_keys, spread_join
+from tillhouse.operators.joins import spread_join
 from tillhouse.runtime import materialize
 
 
@@ -29,21 +29,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop()
     for earlier in reversed(passes):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
-        followed = spread_join(earlier, later, "component", hot_left=hot_keys(earlier, "component")["component"])
+        followed = spread_join(earlier, later, "component")
         labels = materialize(followed.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
 
 
 def _roots(edges: DataFrame, seed: int) -> DataFrame:
     """A row for each node and task that saw it: its root in that task, and the best of those roots."""
-    both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
     # Any partitioning is correct. This one keeps a node's edges together, unless they are too many.
     ranked = both_ways.hint("rebalance", "a").select(
         "a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in "ab")
     )
     local = ranked.mapInArrow(_local_merge(), "node bigint, local_root bigint")
     by_rank = Window.partitionBy("node").orderBy(F.xxhash64("local_root", F.lit(seed)), "local_root")
-    return local.withColumns({"root": F.first("local_root").over(by_rank), "is_first": F.row_number().over(by_rank) == 1})
+    return local.withColumns(
+        {"root": F.first("local_root").over(by_rank), "is_first": F.row_number().over(by_rank) == 1}
+    )
 
 
 def _local_merge() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -23,12 +23,17 @@ _SALT = "_salt"
 _SALTS_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
-    """For each column, the values that would overload a shuffle partition. Null can be one.
+def hot_keys(rows: DataFrame, column: str) -> list:
+    """The values of a column that would overload a shuffle partition. Null can be one."""
+    return hot_keys_by_column(rows, column)[column]
 
-    One scan of just these columns through a frequent-items sketch; nothing is shuffled but the
-    sketches. A value is hot if it alone is half a partition's fair share. At most
-    ``MAX_HOT_KEYS`` come back per column, so any value left out has under a thousandth of the rows.
+
+def hot_keys_by_column(rows: DataFrame, *columns: str) -> dict[str, list]:
+    """The hot values of several columns, from one scan through a frequent-items sketch.
+
+    Nothing is shuffled but the sketches. A value is hot if it alone is half a partition's fair
+    share. At most ``MAX_HOT_KEYS`` come back per column, so any value left out has under a
+    thousandth of the rows.
     """
     share = max(0.5 / shuffle_partitions(rows.sparkSession), 1 / MAX_HOT_KEYS)
     sketches = [F.expr(f"approx_top_k(`{name}`, {int(1 / share)})").alias(name) for name in columns]
@@ -43,7 +48,7 @@ def spread_join(
     key: str,
     how: str = "left",
     *,
-    hot_left: Sequence = (),
+    hot_left: Sequence | None = None,
     hot_right: Sequence = (),
     condition: Column | None = None,
 ) -> DataFrame:
@@ -51,13 +56,16 @@ def spread_join(
 
     ``hot_left`` and ``hot_right`` list the hot keys of either side. That side's rows are scattered,
     and their partners are repeated for every salt. The lists only steer the work: wrong or stale
-    ones give the same rows. ``condition`` is a further join condition.
+    ones give the same rows. Without ``hot_left``, the left side is scanned for it, so where that
+    side is costly, pass the hot keys of the table it comes from. ``condition`` is a further join
+    condition.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
     if hot_right and how != "inner" and (how != "left" or condition is not None):
         raise ValueError("hot_right needs an inner join, or a left join without a further condition")
 
+    hot_left = hot_keys(left, key) if hot_left is None else hot_left
     hot_right = [value for value in hot_right if value is not None and value not in hot_left]
     if hot_right and how == "left":
         # Repeated left rows that meet no partner are dropped below. That is right only for keys

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS, SALES, RawTables
 from tillhouse.functions.money import TOTAL, or_zero, ratio
-from tillhouse.operators.joins import hot_keys, spread_join
+from tillhouse.operators.joins import hot_keys, hot_keys_by_column, spread_join
 from tillhouse.plans.silver import clean_customers, customer_details
-from tillhouse.runtime import in_parallel
+from tillhouse.runtime import together
 
 
 def weighted_fact(raw: RawTables, *details: str) -> DataFrame:
@@ -28,19 +28,16 @@ def weighted_fact(raw: RawTables, *details: str) -> DataFrame:
     )
     accounts = customers.groupBy("customer_id", *details).agg(F.count("*").alias("customer_rows"))
 
-    # Without details an account is a single row, and cannot be hot.
-    probes = [(orders, "order_id", "customer_id"), *([(customers, "customer_id")] if details else [])]
-    in_orders, *in_customers = in_parallel(orders.sparkSession, lambda probe: hot_keys(*probe), probes)
-
-    billed = spread_join(sales, orders, "order_id", hot_right=in_orders["order_id"])
-    fact = spread_join(
-        billed,
-        accounts,
-        "customer_id",
-        # Sales without an order share the null customer, however few orders do.
-        hot_left=[None, *in_orders["customer_id"]],
-        hot_right=in_customers[0]["customer_id"] if details else (),
+    in_orders, in_customers = together(
+        orders.sparkSession,
+        lambda: hot_keys_by_column(orders, "order_id", "customer_id"),
+        # Without details an account is a single row, and cannot be hot.
+        lambda: hot_keys(customers, "customer_id") if details else [],
     )
+    billed = spread_join(sales, orders, "order_id", hot_left=[], hot_right=in_orders["order_id"])
+    # Sales without an order share the null customer, however few orders do.
+    hot_buyers = [None, *in_orders["customer_id"]]
+    fact = spread_join(billed, accounts, "customer_id", hot_left=hot_buyers, hot_right=in_customers)
     customer_rows = F.coalesce("customer_rows", F.lit(1))
     return fact.select(
         *orders.columns,

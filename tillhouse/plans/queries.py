@@ -32,10 +32,10 @@ def land_daily_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Land every drop as CSV, land the newest date again, and measure what each folder holds."""
     raw = Export(spark, folder).raw
     zone = LandingZone(spark, scratch_folder(spark, "landing"))
-    zone.land_all(raw)
+    zone.land_history(raw)
     newest = stack(rows.select("load_date") for _, rows in raw).agg(F.max("load_date")).first()[0]
     if newest:
-        zone.land_all(raw, [newest])
+        zone.land_history(raw, [newest])
 
     def measure(entity: Entity, rows: DataFrame) -> DataFrame:
         columns = rows.drop(*LINEAGE).columns

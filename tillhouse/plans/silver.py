@@ -89,5 +89,5 @@ def _prefixed(rows: DataFrame, entity: Entity, taken: Sequence[str]) -> DataFram
 def _attach(children: DataFrame, parents: DataFrame, entity: Entity) -> DataFrame:
     """Left-join the parents by their key. An unknown column that both sides bring keeps both values."""
     key, parents = entity.key, _prefixed(parents, entity, children.columns)
-    sides = in_parallel(children.sparkSession, lambda rows: hot_keys(rows, key)[key], (children, parents))
-    return spread_join(children, parents, key, hot_left=sides[0], hot_right=sides[1])
+    hot_left, hot_right = in_parallel(children.sparkSession, lambda rows: hot_keys(rows, key), (children, parents))
+    return spread_join(children, parents, key, hot_left=hot_left, hot_right=hot_right)

@@ -13,7 +13,9 @@ WITH records AS (
 marked AS (
     SELECT *, row_number() OVER (PARTITION BY table_name, content ORDER BY load_date) = 1 AS is_new FROM records
 ),
-days AS (SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date FROM records),
+days AS (
+    SELECT unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date FROM records
+),
 calendar AS (SELECT unnest(['customers', 'orders', 'sales']) AS table_name, load_date FROM days)
 SELECT
     table_name, load_date,

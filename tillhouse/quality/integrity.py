@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ORDERS, SALES, RawTables
 from tillhouse.functions.money import MAX_DISCOUNT_RATE, TAX_RATE, TOTAL, or_zero, order_value, total
 from tillhouse.functions.parsing import MONEY, is_cancelled, parse
-from tillhouse.operators.joins import hot_keys, spread_join
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import current, recency
 from tillhouse.operators.ranking import exact_medians
 from tillhouse.runtime import materialize
@@ -45,7 +45,7 @@ def join_fanout(raw: RawTables) -> DataFrame:
     accounts = raw.customers.groupBy("customer_id").agg(F.count("*").alias("customer_rows"))
     copies = F.coalesce("customer_rows", F.lit(1))
     per_order = (
-        spread_join(orders, accounts, "customer_id", hot_left=hot_keys(orders, "customer_id")["customer_id"])
+        spread_join(orders, accounts, "customer_id")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("order_rows"),
@@ -86,7 +86,7 @@ def mismatched_sales(sales: DataFrame, orders: DataFrame) -> DataFrame:
         "date_ok": F.col("sale_date") == F.col("order_date"),
     }
     ordered = current(orders, ORDERS).select("order_id", "order_date", order_value().alias("order_value"))
-    matched = spread_join(SALES.typed(sales), ordered, "order_id", hot_left=hot_keys(sales, "order_id")["order_id"])
+    matched = spread_join(SALES.typed(sales), ordered, "order_id")
     checked = matched.select("sale_id", "order_id", "load_date", *(test.alias(name) for name, test in checks.items()))
     return checked.where(reduce(or_, (~F.col(name) for name in checks)))
 
@@ -109,7 +109,7 @@ def price_outliers(orders: DataFrame, factor: int = 2) -> DataFrame:
     """Orders priced above ``factor`` times their product's exact median, or below that fraction of it."""
     priced = materialize(current(orders, ORDERS).select("order_id", "product", "price").dropna())
     medians = exact_medians(priced, "price", ["product"])
-    compared = spread_join(priced, medians, "product", "inner", hot_left=hot_keys(priced, "product")["product"])
+    compared = spread_join(priced, medians, "product", "inner")
     price, median = F.col("price"), F.col("median")
     return compared.where((price > median * factor) | (price * factor < median)).select(
         "order_id",

@@ -18,5 +18,7 @@ checked AS (
     LEFT JOIN drop_records r ON r.source_file = f.file_path
     GROUP BY ALL
 )
-SELECT file_path, coalesce(verdict, 'ignored') AS verdict, table_name, load_date, record_count, short_records, long_records
+SELECT
+    file_path, coalesce(verdict, 'ignored') AS verdict, table_name, load_date,
+    record_count, short_records, long_records
 FROM (SELECT DISTINCT file_path FROM landing_lines) LEFT JOIN checked USING (file_path)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import LAST_MONTH_CLOSE
-from tillhouse.quality import arrivals, integrity, quarantine
+from tillhouse.quality import arrivals, drift, integrity, quarantine
 from tillhouse.quality.files import check_files
 from tillhouse.quality.profile import profile_columns
 from tillhouse.sources.export import Export
@@ -70,3 +70,14 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 def gold_restatements(spark: SparkSession, folder: str, published_on: date = LAST_MONTH_CLOSE) -> DataFrame:
     """The published days of the daily summary whose figures changed afterwards."""
     return arrivals.restated_days(Export(spark, folder).raw, published_on)
+
+
+def header_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that each landed drop adds, removes or moves, compared with the drop before."""
+    return drift.header_changes(Export(spark, folder).landing_lines)
+
+
+def order_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's products, quantities, prices and statuses have shifted from the rest."""
+    export = Export(spark, folder)
+    return drift.value_drift(export.orders, export.products)

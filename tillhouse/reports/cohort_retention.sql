@@ -1,5 +1,7 @@
 WITH visits AS (
-    SELECT customer_id, order_date, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    SELECT
+        customer_id, order_date,
+        date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
     FROM typed_orders
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ),

@@ -15,8 +15,6 @@ from tillhouse.operators.ranking import top_per_group, value_positions, with_run
 from tillhouse.plans.fact import order_count, revenue_or_zero
 from tillhouse.runtime import materialize
 
-SCORE_LEVELS = 5
-
 
 def net_lifetime_value(raw: RawTables) -> DataFrame:
     """What each customer really paid: every sale once, after discount and tax, unless cancelled."""
@@ -78,17 +76,13 @@ def rfm_scores(orders: DataFrame, year: int) -> DataFrame:
     values = customers.withColumns(higher_is_better).unpivot([], list(higher_is_better), "score", "value")
 
     # Customers above this value gain one level for each fifth of all customers that ends on it.
-    fifths_ended = F.expr(f"{SCORE_LEVELS} * last_place div group_size - {SCORE_LEVELS} * (first_place - 1) div group_size")
-    steps = value_positions(values, "value", ["score"]).select("score", "value", fifths_ended.alias("gain"))
-    steps = steps.where(F.col("gain") > 0).collect()
-    return customers.withColumns(
-        {
-            name: sum(
-                (F.when(measure > step.value, step.gain).otherwise(0) for step in steps if step.score == name), F.lit(1)
-            )
-            for name, measure in higher_is_better.items()
-        }
-    )
+    gain = F.expr("5 * last_place div group_size - 5 * (first_place - 1) div group_size")
+    steps = value_positions(values, "value", ["score"]).select("score", "value", gain.alias("gain"))
+
+    scores = dict.fromkeys(higher_is_better, F.lit(1))
+    for step in steps.where(F.col("gain") > 0).collect():
+        scores[step.score] += F.when(higher_is_better[step.score] > step.value, step.gain).otherwise(0)
+    return customers.withColumns(scores)
 
 
 def _by_revenue() -> list:

@@ -1,5 +1,7 @@
 WITH sales AS (
-    SELECT *, (coalesce(discount, 0)::DECIMAL(28, 2) * 2000)::HUGEINT AS scaled, (total_amount::DECIMAL(28, 2) * 100)::HUGEINT AS cents
+    SELECT *,
+        (coalesce(discount, 0)::DECIMAL(28, 2) * 2000)::HUGEINT AS scaled,
+        (total_amount::DECIMAL(28, 2) * 100)::HUGEINT AS cents
     FROM latest_sales WHERE total_amount > 0
 )
 SELECT

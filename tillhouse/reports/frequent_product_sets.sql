@@ -1,5 +1,7 @@
 WITH items AS (
-    SELECT DISTINCT customer_id, product_id FROM raw_orders JOIN product_list USING (product) WHERE customer_id IS NOT NULL
+    SELECT DISTINCT customer_id, product_id
+    FROM raw_orders JOIN product_list USING (product)
+    WHERE customer_id IS NOT NULL
 ),
 sets(product_1, product_2, product_3) AS (
     SELECT product_id, NULL::BIGINT, NULL::BIGINT FROM items

@@ -7,7 +7,7 @@ from tillhouse.entities import CUSTOMERS
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.parsing import folded
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import hot_keys, spread_join
+from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import latest_rows
 from tillhouse.runtime import materialize
 
@@ -21,19 +21,21 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     An address that n accounts share gives n links, each to the least of them, and never n² pairs.
     """
     accounts = customers.where(F.col("customer_id").isNotNull())
-    addresses = accounts.select("customer_id", F.lower(F.trim("email")).alias("email")).where(F.col("email").contains("@"))
+    addresses = accounts.where(F.col("email").contains("@")).select(
+        "customer_id", F.lower(F.trim("email")).alias("email")
+    )
     shared = (
         addresses.groupBy("email")
         .agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("greatest"))
         .where(F.col("least") < F.col("greatest"))
     )
-    links = spread_join(addresses, shared, "email", "inner", hot_left=hot_keys(addresses, "email")["email"])
+    links = spread_join(addresses, shared, "email", "inner")
     members = connected_components(
         links.where(F.col("customer_id") != F.col("least")).selectExpr("customer_id AS a", "least AS b")
     )
 
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = spread_join(members, groups, "component", "inner", hot_left=hot_keys(members, "component")["component"])
+    grouped = spread_join(members, groups, "component", "inner")
     return (
         accounts.select("customer_id")
         .distinct()
@@ -60,9 +62,10 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
     )
     same_name = Window.partitionBy("name_key").orderBy("customer_id")
     two_least = accounts.withColumn("place", F.row_number().over(same_name)).where(F.col("place") <= 2)
+    second_id = F.max(F.when(F.col("place") == 2, F.col("customer_id")))
     names = materialize(
         two_least.groupBy("name_key", "country", "name")
-        .agg(F.min("customer_id").alias("name_id"), F.max(F.when(F.col("place") == 2, F.col("customer_id"))).alias("second_id"))
+        .agg(F.min("customer_id").alias("name_id"), second_id.alias("second_id"))
         .join(accounts.groupBy("name_key").agg(F.count("*").alias("accounts")), "name_key")
     )
     matched = (
@@ -72,7 +75,7 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
         .drop("country", "name")
     )
     same_name_id = F.when(F.col("customer_id") == F.col("name_id"), F.col("second_id")).otherwise(F.col("name_id"))
-    return spread_join(accounts, matched, "name_key", "inner", hot_left=hot_keys(accounts, "name_key")["name_key"]).select(
+    return spread_join(accounts, matched, "name_key", "inner").select(
         "customer_id",
         "match_count",
         (F.col("accounts") - 1).alias("same_name_count"),
@@ -99,6 +102,7 @@ def _typo_neighbours(names: DataFrame) -> DataFrame:
     same_gap = Window.partitionBy("country", "remainder", "gap").orderBy("name_id")
     whole_gap = same_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     least = F.min("name_id").over(whole_gap)
+    least_other = F.when(F.col("name_id") == least, F.lead("name_id").over(same_gap)).otherwise(least)
     is_whole, is_longer = gap == 0, F.col("starts_run")
 
     def other_length(aggregate, value: str) -> Column:
@@ -110,7 +114,7 @@ def _typo_neighbours(names: DataFrame) -> DataFrame:
     ).select(
         "name_id",
         (F.sum("accounts").over(whole_gap) - F.col("accounts") + or_zero("resized_accounts")).alias("accounts"),
-        F.least(F.when(F.col("name_id") == least, F.lead("name_id").over(same_gap)).otherwise(least), "resized_id").alias("id"),
+        F.least(least_other, "resized_id").alias("id"),
     )
     return near.where(F.col("accounts") > 0).groupBy("name_id").agg(
         F.sum("accounts").alias("near_accounts"), F.min("id").alias("near_id")

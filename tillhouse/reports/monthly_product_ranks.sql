@@ -1,5 +1,6 @@
 WITH ranks AS (
-    SELECT *, (row_number() OVER (PARTITION BY order_month ORDER BY order_count DESC, product_id))::INT AS popularity_rank
+    SELECT *,
+        (row_number() OVER (PARTITION BY order_month ORDER BY order_count DESC, product_id))::INT AS popularity_rank
     FROM (
         SELECT
             date_trunc('month', order_date)::DATE AS order_month, product_id,

@@ -13,5 +13,7 @@ pairs AS (
 )
 SELECT customer_id, count(*) AS match_count, count(*) FILTER (x = y) AS same_name_count, min(match_id) AS first_match_id
 FROM pairs
-WHERE x[differs_at + 1:] = y[differs_at + 1:] OR x[differs_at + 1:] = y[differs_at:] OR x[differs_at:] = y[differs_at + 1:]
+WHERE x[differs_at + 1:] = y[differs_at + 1:]
+   OR x[differs_at + 1:] = y[differs_at:]
+   OR x[differs_at:] = y[differs_at + 1:]
 GROUP BY ALL

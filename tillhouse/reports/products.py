@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS
 from tillhouse.functions.arrays import elements_after
-from tillhouse.functions.dates import month_of
+from tillhouse.functions.dates import month_of, year_bounds
+from tillhouse.functions.money import TOTAL, or_zero, order_value, ratio
+from tillhouse.functions.parsing import is_cancelled
 from tillhouse.operators.joins import broadcast_if_small, with_products
+from tillhouse.operators.latest import current
+from tillhouse.operators.ranking import with_running_totals
 from tillhouse.plans.fact import revenue_or_zero
 from tillhouse.runtime import materialize, shuffle_partitions, stack
 
+_WEEKS = 52
+
 
 def monthly_ranks(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's popularity rank in every month, and its move since the month before."""
@@ -34,6 +40,39 @@ def monthly_ranks(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def demand_classes(orders: DataFrame, products: DataFrame, year: int) -> DataFrame:
+    """Each listed product's ABC class by order value and XYZ class by steadiness, to plan its stock.
+
+    Class A products bring the first 80% of the year's order value, and B the next 15%. Weekly units
+    vary by at most half their mean in class X, and by at most their mean in Y; weeks without orders
+    count as 0. Cancelled orders are left out, and so are the last days, which fill no week.
+    """
+    first, _ = year_bounds(year)
+    week = F.floor(F.datediff("order_date", F.lit(first)) / 7)
+    sold = current(orders, ORDERS).where(week.between(0, _WEEKS - 1) & (F.col("quantity") > 0) & ~is_cancelled())
+    weeks = with_products(sold, products, "inner").groupBy("product_id", week).agg(
+        F.sum("quantity").alias("units"), F.sum(order_value()).alias("value")
+    )
+    totals = weeks.groupBy("product_id").agg(
+        F.sum("units").alias("units"), F.sum(F.pow("units", 2)).alias("squares"), F.sum("value").alias("value")
+    )
+    listed = products.join(totals, "product_id", "left").withColumn("order_value", or_zero("value").cast(TOTAL))
+    ranked = with_running_totals(listed, [F.desc("order_value"), F.asc("product_id")], {"so_far": F.col("order_value")})
+
+    share_before = ratio(F.col("so_far") - F.col("order_value"), "so_far_total")
+    variation = F.sqrt(F.greatest(_WEEKS * F.col("squares") / F.pow("units", 2) - 1, F.lit(0.0)))
+    variation = F.when(F.col("units").isNotNull(), variation)
+    return ranked.select(
+        "product_id",
+        "product",
+        or_zero("units").alias("units"),
+        "order_value",
+        variation.alias("weekly_variation"),
+        F.when(share_before < 0.8, "A").when(share_before < 0.95, "B").otherwise("C").alias("value_class"),
+        F.when(variation <= 0.5, "X").when(variation <= 1, "Y").otherwise("Z").alias("demand_class"),
+    )
+
+
 def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The order rows that have a customer and a listed product, whatever their status."""
     bought = with_products(ORDERS.typed(orders).where(F.col("customer_id").isNotNull()), products, "inner")

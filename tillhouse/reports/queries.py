@@ -66,6 +66,12 @@ def monthly_product_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return products.monthly_ranks(weighted_fact(export.raw), export.products)
 
 
+def product_demand_classes(spark: SparkSession, folder: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Each product's class by its share of order value and by how steadily it sells."""
+    export = Export(spark, folder)
+    return products.demand_classes(export.orders, export.products, year)
+
+
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Products that are ordered on the same day, and how much more often than by chance."""
     export = Export(spark, folder)
@@ -106,6 +112,11 @@ def monthly_tax_report(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.tax_report(Export(spark, folder).raw)
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why gold revenue differs from what was billed, step by step for each month."""
+    return revenue.revenue_bridge(Export(spark, folder).raw)
+
+
 def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the orders in each status and the cancellation rate."""
     return statuses.status_mix(Export(spark, folder).orders)

@@ -9,11 +9,11 @@ from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
 from tillhouse.functions.arrays import median_of
 from tillhouse.functions.dates import each_day, month_of, year_bounds
 from tillhouse.functions.money import TOTAL, or_zero, ratio, total
-from tillhouse.functions.parsing import folded
+from tillhouse.functions.parsing import folded, is_cancelled
 from tillhouse.operators.joins import hot_keys, spread_join, with_products
 from tillhouse.operators.latest import current
-from tillhouse.plans.fact import order_count, revenue
-from tillhouse.runtime import stack
+from tillhouse.plans.fact import order_count, revenue, weighted_fact
+from tillhouse.runtime import stack, together
 
 USUAL_WEEKS = 8
 
@@ -59,9 +59,8 @@ def rolling_revenue(fact: DataFrame, year: int) -> DataFrame:
     def event(on: Column, amount: Column, customers: Column) -> Column:
         return F.struct(on.alias("order_date"), amount.alias("revenue"), customers.alias("customers"))
 
-    events = visits.withColumn("span_end", span_end).select(
-        F.inline(F.array(event(day, F.col("revenue"), known), event(F.col("span_end"), F.lit(None).cast(TOTAL), -known)))
-    )
+    begin, end = event(day, F.col("revenue"), known), event(F.col("span_end"), F.lit(None).cast(TOTAL), -known)
+    events = visits.withColumn("span_end", span_end).select(F.inline(F.array(begin, end)))
     calendar = fact.sparkSession.range(1).select(each_day(first, last).alias("order_date"))
     days = (
         stack([events.where(day <= last), calendar])
@@ -91,7 +90,8 @@ def category_days(orders: DataFrame, products: DataFrame, first: date, last: dat
 def revenue_anomalies(orders: DataFrame, products: DataFrame, year: int) -> DataFrame:
     """Days on which a category earns over twice or under half its median of the last eight same weekdays."""
     first, last = year_bounds(year)
-    earlier_weeks = Window.partitionBy("category", F.dayofweek("order_date")).orderBy("order_date").rowsBetween(-USUAL_WEEKS, -1)
+    same_weekday = Window.partitionBy("category", F.dayofweek("order_date")).orderBy("order_date")
+    earlier_weeks = same_weekday.rowsBetween(-USUAL_WEEKS, -1)
     days = category_days(orders, products, first, last).withColumn(
         "earlier", F.collect_list(F.col("revenue").cast("decimal(32,2)")).over(earlier_weeks)
     )
@@ -110,9 +110,11 @@ def tax_report(raw: RawTables) -> DataFrame:
     amounts = ("total_amount", "discount", "tax", "final_amount")
     buyers = current(raw.orders, ORDERS).select("order_id", "customer_id")
     countries = current(raw.customers, CUSTOMERS).select("customer_id", folded("country").alias("country"))
-    # Each order's country is found before the sales join, so an order with many sales skews only that one.
-    placed = spread_join(buyers, countries, "customer_id", hot_left=hot_keys(raw.orders, "customer_id")["customer_id"])
-    sales = spread_join(current(raw.sales, SALES), placed, "order_id", hot_left=hot_keys(raw.sales, "order_id")["order_id"])
+    hot_buyers, hot_orders = together(
+        buyers.sparkSession, lambda: hot_keys(raw.orders, "customer_id"), lambda: hot_keys(raw.sales, "order_id")
+    )
+    placed = spread_join(buyers, countries, "customer_id", hot_left=hot_buyers)
+    sales = spread_join(current(raw.sales, SALES), placed, "order_id", hot_left=hot_orders)
     return sales.groupBy(month_of("sale_date").alias("sale_month"), "country").agg(
         F.count("*").alias("sale_count"),
         F.count_if(F.col("total_amount") < 0).alias("refund_count"),
@@ -121,15 +123,45 @@ def tax_report(raw: RawTables) -> DataFrame:
 
 
 def sales_with_orders(sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """The latest row of each sale, with the fields of its order's latest row if it has one."""
+    """The latest row of each sale, with ``has_order`` and that order's latest fields, or nulls."""
     return spread_join(
         current(sales, SALES).drop("load_date"),
-        current(orders, ORDERS).drop("load_date"),
+        current(orders, ORDERS).drop("load_date").withColumn("has_order", F.lit(True)),
         "order_id",
-        hot_left=hot_keys(sales, "order_id")["order_id"],
+        hot_left=hot_keys(sales, "order_id"),
     )
 
 
+def revenue_bridge(raw: RawTables) -> DataFrame:
+    """Per order month, the steps that lead from gold revenue to what was billed. They add up exactly.
+
+    Gold sums unit prices over a fact in which repeated rows multiply. The steps take out those
+    ``repeats`` and the ``cancelled`` orders, move from unit prices to the sales' totals
+    (``quantities``, which also holds refunds), apply ``discounts`` and ``tax``, and add what the
+    recorded final amounts differ by (``miscalculated``) and the sales that have no order.
+    """
+    sales = sales_with_orders(raw.sales, raw.orders)
+    price, gross, discount, tax, final = map(or_zero, ("price", "total_amount", "discount", "tax", "final_amount"))
+    has_order = F.col("has_order").isNotNull()
+    billed = has_order & ~is_cancelled()
+    steps = {
+        "repeats": price,
+        "cancelled": F.when(is_cancelled(), -price),
+        "quantities": F.when(billed, gross - price),
+        "discounts": F.when(billed, -discount),
+        "tax": F.when(billed, tax),
+        "miscalculated": F.when(billed, final - (gross - discount + tax)),
+        "without_order": F.when(~has_order, final),
+        "billed_revenue": F.when(~is_cancelled(), final),
+    }
+    month, in_gold = month_of("order_date").alias("order_month"), F.col("price") * F.col("copies")
+    entries = [
+        weighted_fact(raw).select(month, in_gold.alias("gold_revenue"), (-in_gold).alias("repeats")),
+        sales.select(month, *(amount.alias(name) for name, amount in steps.items())),
+    ]
+    return stack(entries).groupBy("order_month").agg(*(total(name).alias(name) for name in ("gold_revenue", *steps)))
+
+
 def discount_bands(sales: DataFrame, orders: DataFrame, products: DataFrame, width: int = 5) -> DataFrame:
     """Sales, money given away and mean quantity per category and band of ``width`` percentage points."""
     charged = sales_with_orders(sales, orders).where(F.col("total_amount") > 0)

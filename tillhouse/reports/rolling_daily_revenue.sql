@@ -1,6 +1,9 @@
 WITH days AS (SELECT DATE '2024-01-01' + unnest(range(366))::INT AS order_date),
 visits AS (
-    SELECT order_date AS bought_on, customer_id, sum(price) AS revenue FROM fact WHERE year(order_date) = 2024 GROUP BY ALL
+    SELECT order_date AS bought_on, customer_id, sum(price) AS revenue
+    FROM fact
+    WHERE year(order_date) = 2024
+    GROUP BY ALL
 ),
 windows AS (
     SELECT

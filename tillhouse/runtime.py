@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -74,6 +74,11 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     return [run.result() for run in runs]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """The results of different jobs that run at once."""
+    return in_parallel(spark, lambda job: job(), jobs)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -5,13 +5,13 @@ A table's *drop* for a load date is the files ending in ``.csv`` directly in tha
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import LINEAGE, TABLE_NAMES, RawTables
+from tillhouse.entities import LINEAGE, TABLE_NAMES, Entity, RawTables
 from tillhouse.functions.csv_text import fields, is_blank
 from tillhouse.functions.parsing import parse
 from tillhouse.runtime import default_settings, in_parallel
@@ -62,43 +62,51 @@ class LandingZone:
         return with_lineage(records)
 
     def read_table(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """Every drop of a table that ``land`` wrote, with line breaks inside values kept."""
+        """Every drop of a table that was landed from here, with line breaks inside values kept."""
         reader = self.spark.read.options(**_CSV_DIALECT, multiLine=True, lineSep="\n", pathGlobFilter="*.csv")
         folders = [without_wildcards(self.folder(table, day)) for day in self.load_dates(table)]
         # By default Spark starts a task for every folder that it lists.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
-        with default_settings(self.spark, listing):
+        tasks = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
             return with_lineage(reader.schema(text_schema(columns)).csv(folders))
 
-    def land(self, table: str, rows: DataFrame, load_dates: Iterable[date] | None = None) -> None:
-        """Write rows as the drops of their ``load_date``; of all their dates unless some are named.
+    def land_drop(self, table: str, rows: DataFrame, load_date: date) -> None:
+        """Write all rows as the drop of one date, in place of that date's earlier files."""
+        incoming = self.incoming_folder()
+        rows.drop(*LINEAGE).write.csv(incoming, emptyValue="", **_CSV_DIALECT)
+        self._swap_in(table, {str(load_date): incoming})
 
-        One job writes all dates into a hidden folder, and each date is then moved into place whole.
-        The files that it replaces are kept under ``replaced/``; other dates are not touched.
+    def land_day(self, raw: RawTables, load_date: date) -> None:
+        """Land customers, orders and sales as the drops of one date."""
+        in_parallel(self.spark, lambda table: self.land_drop(table[0].name, table[1], load_date), raw)
+
+    def land_history(self, raw: RawTables, load_dates: Sequence[date] | None = None) -> None:
+        """Land every row under its own ``load_date``, or only the rows of the named dates.
+
+        One job per table writes all its dates. A date without rows keeps whatever it has.
         """
-        named = None if load_dates is None else sorted(set(load_dates))
-        if named is not None:
-            rows = rows.where(F.col("load_date").isin(named))
-        run = uuid.uuid4().hex
-        incoming = f"{self.root}/_incoming/{run}"
-        by_date = rows.drop("source_file").hint("rebalance", "load_date")
-        by_date.write.partitionBy("load_date").csv(incoming, emptyValue="", **_CSV_DIALECT)
-
-        written = {name.removeprefix("load_date=") for name in self.files.folders_in(incoming)}
-        for day in {str(day) for day in named or ()} - written:
-            header_only = rows.drop(*LINEAGE).limit(0)
-            header_only.write.csv(f"{incoming}/load_date={day}", **_CSV_DIALECT)
-            written.add(day)
+
+        def land(table: tuple[Entity, DataFrame]) -> None:
+            entity, rows = table
+            incoming = self.incoming_folder()
+            by_date = rows.drop("source_file").hint("rebalance", "load_date")
+            by_date.write.partitionBy("load_date").csv(incoming, emptyValue="", **_CSV_DIALECT)
+            written = self.files.folders_in(incoming)
+            self._swap_in(entity.name, {name.removeprefix("load_date="): f"{incoming}/{name}" for name in written})
+
+        in_parallel(self.spark, land, raw if load_dates is None else raw.where(F.col("load_date").isin(load_dates)))
+
+    def incoming_folder(self) -> str:
+        """A new hidden folder, for files that are still being written."""
+        return f"{self.root}/_incoming/{uuid.uuid4().hex}"
+
+    def _swap_in(self, table: str, drops: dict[str, str]) -> None:
+        """Move finished folders into place, each whole. The files they replace go to ``replaced/``."""
         landed = set(self.files.folders_in(f"{self.root}/raw/{table}"))
-        for day in sorted(written):
+        for day, folder in drops.items():
             if day in landed:
-                self.files.move(self.folder(table, day), f"{self.root}/replaced/{run}/{table}/{day}")
-            self.files.move(f"{incoming}/load_date={day}", self.folder(table, day))
-
-    def land_all(self, raw: RawTables, load_dates: Sequence[date] | None = None) -> None:
-        """Land customers, orders and sales."""
-        tables = {entity.name: rows for entity, rows in raw}
-        in_parallel(self.spark, lambda name: self.land(name, tables[name], load_dates), tables)
+                self.files.move(self.folder(table, day), f"{self.root}/replaced/{table}/{day}/{uuid.uuid4().hex}")
+            self.files.move(folder, self.folder(table, day))
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Line archives: text files kept as a table of ``file_path``, ``line_no`` and ``line_text``."""
 
-import uuid
 from collections.abc import Iterable
 from datetime import date
 from urllib.parse import quote, unquote
@@ -29,7 +28,7 @@ def restore(lines: DataFrame, zone: LandingZone, lines_per_piece: int = LINES_PE
     placed = lines.where(F.col("file_path").rlike(_PLAIN_FOLDERS)).withColumn(
         "piece", F.expr(f"greatest(line_no - 1, 0) div {int(lines_per_piece)}")
     )
-    incoming = f"{zone.root}/_incoming/{uuid.uuid4().hex}"
+    incoming = zone.incoming_folder()
     (
         placed.unionByName(_repeated_headers(placed))
         .repartition("file_path", "piece")

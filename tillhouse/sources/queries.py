@@ -15,7 +15,7 @@ from tillhouse.runtime import materialize, scratch_folder, stack
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.line_archive import archived_path, restore_to_scratch
-from tillhouse.sources.synthetic import Generator, as_drop
+from tillhouse.sources.synthetic import Generator
 from tillhouse.sources.warehouse import LAYERS, Warehouse
 
 
@@ -33,7 +33,7 @@ def drop_records(spark: SparkSession, folder: str, table: str = "orders", load_d
 def landed_orders(spark: SparkSession, folder: str, load_date: date = LOAD_DATE) -> DataFrame:
     """Land all orders as one CSV drop, and read it back."""
     zone = LandingZone(spark, scratch_folder(spark, "landing"))
-    zone.land("orders", Export(spark, folder).orders.withColumn("load_date", F.lit(load_date)), [load_date])
+    zone.land_drop("orders", Export(spark, folder).orders, load_date)
     return zone.read_drop("orders", load_date).drop("source_file")
 
 
@@ -92,7 +92,7 @@ def land_dataset(spark: SparkSession, folder: str, today: date = LOAD_DATE) -> D
     twin = RawTables(customers, orders, generator.sales(orders, export.sales.count()))
 
     zone = LandingZone(spark, scratch_folder(spark, "landing"))
-    zone.land_all(as_drop(twin, today), [today])
+    zone.land_day(twin, today)
     return stack(
         zone.read_drop(name, today).agg(
             F.lit(name).alias("table_name"), F.lit(today).alias("load_date"), F.count("*").alias("row_count")

@@ -117,11 +117,6 @@ def default_products(spark: SparkSession) -> DataFrame:
     return small_frame(spark, [(number, name, name) for number, name in enumerate(PRODUCTS, 1)], PRODUCT_LIST_SCHEMA)
 
 
-def as_drop(raw: RawTables, load_date: date) -> RawTables:
-    """The tables with a ``load_date``, ready to be landed."""
-    return RawTables(*(rows.withColumn("load_date", F.lit(load_date)) for _, rows in raw))
-
-
 def _rows(spark: SparkSession, count: int) -> DataFrame:
     if count < 0:
         raise ValueError("a row count cannot be negative")

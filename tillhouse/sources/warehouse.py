@@ -9,6 +9,7 @@ Each table expects one writer at a time.
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 
@@ -43,6 +44,10 @@ class Version:
     def only(self, *partitions: str) -> "Version":
         return replace(self, folders={label: self.folders[label] for label in self.folders.keys() & set(partitions)})
 
+    def labelled(self, label: str) -> "Version":
+        """An unpartitioned version's folder as the one partition of a version."""
+        return replace(self, folders={label: self.folders[_UNPARTITIONED]})
+
     def without(self, column: str) -> "Version":
         fields = [kept for kept in self.schema["fields"] if kept["name"] != column]
         return replace(self, schema=self.schema | {"fields": fields})
@@ -93,7 +98,6 @@ class Table:
     def __init__(self, warehouse: Warehouse, layer: str, name: str):
         self.warehouse, self.layer, self.name = warehouse, layer, name
         self.path = f"{warehouse.root}/{layer}/{name}"
-        self._pointers = f"{self.path}/pointers"
 
     @property
     def exists(self) -> bool:
@@ -134,8 +138,11 @@ class Table:
 
     def append(self, rows: DataFrame, label: str, notes: dict | None = None) -> None:
         """Add the rows as one partition. Appending a label again replaces it, so retries are safe."""
-        staged = self.stage(rows, notes=notes)
-        self._publish_over(replace(staged, folders={label: staged.folders[_UNPARTITIONED]}), {label})
+        self._publish_over(self.stage(rows, notes=notes).labelled(label), {label})
+
+    def fold(self, labels: set[str], into: str) -> None:
+        """Rewrite several partitions as one. The table's rows and notes stay the same."""
+        self._publish_over(self.stage(self.read(labels), notes=self.notes).labelled(into), labels | {into})
 
     def adopt(self, path: str) -> None:
         """Make Parquet files that lie elsewhere the table's rows, without copying them."""
@@ -156,10 +163,7 @@ class Table:
         return Version(rows.schema.toNullable().jsonValue(), folders, notes or {})
 
     def publish(self, version: Version) -> None:
-        files = self.warehouse.files
-        earlier = files.files_in(self._pointers)
-        number = int(earlier[-1].removesuffix(".json")) + 1 if earlier else 1
-        files.write_line(f"{self._pointers}/{number:09d}.json", json.dumps(asdict(version)))
+        self.warehouse.files.write_line(self._pointer(self._newest_number() + 1), json.dumps(asdict(version)))
         self.register(version)
 
     def register(self, version: Version | None = None) -> None:
@@ -200,9 +204,22 @@ class Table:
         self.publish(replace(staged, folders=kept | staged.folders))
 
     def _current(self) -> Version | None:
-        files = self.warehouse.files
-        pointers = files.files_in(self._pointers)
-        return Version(**json.loads(files.read_line(f"{self._pointers}/{pointers[-1]}"))) if pointers else None
+        number = self._newest_number()
+        return Version(**json.loads(self.warehouse.files.read_line(self._pointer(number)))) if number else None
+
+    def _newest_number(self) -> int:
+        """Pointers are numbered without gaps, so the last is found by bisection and not by listing."""
+
+        def is_free(number: int) -> bool:
+            return not self.warehouse.files.exists(self._pointer(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _pointer(self, number: int) -> str:
+        return f"{self.path}/pointers/{number:09d}.json"
 
 
 def _identifier(name: str) -> str:

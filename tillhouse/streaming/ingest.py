@@ -10,7 +10,7 @@ from tillhouse.runtime import materialize
 from tillhouse.sources.files import without_wildcards
 from tillhouse.sources.landing import LandingZone, file_headers, read_records, text_schema, with_drop, with_lineage
 from tillhouse.streaming.feed import ANY_FILE_AGE
-from tillhouse.streaming.runner import Runner, batch_label
+from tillhouse.streaming.runner import Runner, append_batch
 
 FILES_PER_BATCH = 10_000
 
@@ -35,10 +35,10 @@ def start_bronze_ingest(runner: Runner, zone: LandingZone, entity: Entity = ORDE
             return
         headers = materialize(file_headers(spark, paths))
         as_expected = F.col("header").eqNullSafe(F.lit(entity.columns))
-        rejected.append(headers.where(~as_expected), batch_label(number))
+        append_batch(rejected, headers.where(~as_expected), number)
         sound = [f"{zone.root}/{path}" for (path,) in headers.where(as_expected).select("source_file").collect()]
         if sound:
-            accepted.append(with_lineage(read_records(spark, sound, entity.columns)), batch_label(number))
+            append_batch(accepted, with_lineage(read_records(spark, sound, entity.columns)), number)
 
     watched = (
         spark.readStream.format("binaryFile")

@@ -15,7 +15,7 @@ from tillhouse.entities import SALES
 from tillhouse.operators.joins import hot_keys, spread_join
 from tillhouse.runtime import in_parallel, stack
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import Runner, batch_label
+from tillhouse.streaming.runner import Runner, append_batch
 
 MATCH_DAYS = 7
 
@@ -45,7 +45,7 @@ def start_order_match(runner: Runner, sales: DataFrame, orders: DataFrame) -> li
             rows = stack([rows, window.read().withColumn("is_new", F.lit(False))])
 
         given_up = _days_behind("sale_load_date", reached["order_load_date"]) > MATCH_DAYS
-        matched.append(_outcomes(rows, given_up), batch_label(number))
+        append_batch(matched, _outcomes(rows, given_up), number)
 
         # An order is kept while a sale that waits, or one yet to come, can still be in its reach.
         in_reach = (_days_behind("order_load_date", reached["order_load_date"]) <= 2 * MATCH_DAYS) | (
@@ -70,7 +70,7 @@ def close_order_match(warehouse: Warehouse) -> None:
         return
     rows = window.read()
     alone = _outcomes(rows.withColumn("is_new", F.lit(False)), given_up=F.lit(True))
-    warehouse.table("silver", "matched_sales").append(alone, f"{batch_label(notes['batch'])}-closing")
+    warehouse.table("silver", "matched_sales").append(alone, f"closing-{notes['batch']}")
     window.replace(rows.where(F.col("sale_load_date").isNull()), notes=notes | {"closed": True})
 
 
@@ -78,9 +78,7 @@ def _outcomes(rows: DataFrame, given_up: Column) -> DataFrame:
     """The pairs with a new row in them, and the sales that are given up without ever having had one."""
     sales = rows.where(F.col("sale_load_date").isNotNull()).select(*_SALE, F.col("is_new").alias("new_sale"))
     orders = rows.where(F.col("order_load_date").isNotNull()).select("order_id", *_ORDER, "is_new")
-    hot_sales, hot_orders = in_parallel(
-        rows.sparkSession, lambda side: hot_keys(side, "order_id")["order_id"], (sales, orders)
-    )
+    hot_sales, hot_orders = in_parallel(rows.sparkSession, lambda side: hot_keys(side, "order_id"), (sales, orders))
     near = F.abs(F.datediff("sale_load_date", "order_load_date")) <= MATCH_DAYS
     pairs = spread_join(sales, orders, "order_id", "inner", hot_left=hot_sales, hot_right=hot_orders, condition=near)
     order_days = orders.select("order_id", "order_load_date").distinct()

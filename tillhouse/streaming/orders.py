@@ -13,12 +13,14 @@ from tillhouse.operators.joins import hot_keys, spread_join, with_products
 from tillhouse.operators.latest import latest_rows, recency
 from tillhouse.plans.gold import TOP_CUSTOMERS
 from tillhouse.runtime import materialize, small_frame, stack
-from tillhouse.streaming.runner import Runner, batch_label
+from tillhouse.streaming.runner import Runner, append_batch, batch_label
 
 DAYS_TO_CLOSE = 14
 
 
-def start_enrichment(runner: Runner, orders: DataFrame, customers: DataFrame, products: DataFrame) -> list[StreamingQuery]:
+def start_enrichment(
+    runner: Runner, orders: DataFrame, customers: DataFrame, products: DataFrame
+) -> list[StreamingQuery]:
     """Append each order row to ``silver.live_orders`` with its product's id and its customer's latest details.
 
     Customers are reduced to one row each when the job starts, so repeated ids never multiply orders.
@@ -31,7 +33,7 @@ def start_enrichment(runner: Runner, orders: DataFrame, customers: DataFrame, pr
     arriving = ORDERS.typed(orders).select("order_id", "customer_id", "order_date", "price", "load_date", "product")
 
     def enriched(batch: DataFrame) -> DataFrame:
-        hot = hot_keys(batch, "customer_id")["customer_id"]
+        hot = hot_keys(batch, "customer_id")
         return spread_join(with_products(batch, products), details, "customer_id", hot_left=hot).select(
             *batch.columns[:-1],
             "product_id",
@@ -57,7 +59,7 @@ def start_top_customers(runner: Runner, orders: DataFrame, k: int = TOP_CUSTOMER
         label = batch_label(number)
         if totals.notes.get("batch") != number:
             earlier = log.read(log.partitions - {label}) if log.exists else None
-            log.append(_revisions(batch, earlier), label)
+            append_batch(log, _revisions(batch, earlier), number)
             revisions = log.read([label])
             changes = [_contribution(revisions, "latest", 1), _contribution(revisions, "replaced", -1)]
             summed = stack([*changes, *([totals.read()] if totals.exists else [])]).groupBy("customer_id").agg(
@@ -103,7 +105,7 @@ def start_stall_alerts(runner: Runner, orders: DataFrame, days_to_close: int = D
     """Append to ``silver.stalled_orders`` each order that is not delivered or cancelled by its due date.
 
     The stream's state remembers when every order first landed, so a row sent months later starts
-    nothing anew. Orders that are not yet due wait in ``silver.watched_orders``, and are judged once,
+    nothing anew. Orders that are not yet due wait in ``silver.watched_orders``, and are checked once,
     when a later load date shows that their time is up. Rows must arrive in load date order.
     """
     alerts = runner.warehouse.table("silver", "stalled_orders")
@@ -123,7 +125,7 @@ def start_stall_alerts(runner: Runner, orders: DataFrame, days_to_close: int = D
     milestones = ("first_load_date", "shipped_on", "closed_on")
     due = F.date_add("first_load_date", days_to_close)
 
-    def judge(batch: DataFrame, number: int) -> None:
+    def raise_alerts(batch: DataFrame, number: int) -> None:
         # Read first and in any case: Spark saves the state only of a batch that was read through.
         updates, notes = materialize(batch), watched.notes
         if notes.get("batch") == number:
@@ -135,18 +137,12 @@ def start_stall_alerts(runner: Runner, orders: DataFrame, days_to_close: int = D
         merged = stack([still_open, *([watched.read()] if notes else [])]).groupBy("order_id")
         pending = materialize(merged.agg(*(F.min(name).alias(name) for name in milestones)))
         stalled = pending.where((due < _day(today)) & ~(F.col("closed_on") <= due).eqNullSafe(True))
-        alerts.append(
-            stalled.select(
-                "order_id",
-                "first_load_date",
-                due.alias("due_date"),
-                (F.col("shipped_on") <= due).eqNullSafe(True).alias("was_shipped"),
-            ),
-            batch_label(number),
-        )
+        was_shipped = (F.col("shipped_on") <= due).eqNullSafe(True)
+        due_now = stalled.select("order_id", "first_load_date", due.alias("due_date"), was_shipped.alias("was_shipped"))
+        append_batch(alerts, due_now, number)
         watched.replace(pending.where(due >= _day(today)), notes={"batch": number, "today": today.isoformat()})
 
-    return [runner.start(alerts.name, progress, judge, "update")]
+    return [runner.start(alerts.name, progress, raise_alerts, "update")]
 
 
 def _day(day: date) -> Column:

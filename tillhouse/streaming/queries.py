@@ -78,7 +78,7 @@ def stream_stalled_orders(spark: SparkSession, folder: str, pause_after: date =
     return warehouse.read("silver", "stalled_orders")
 
 
-def _replay(start: Callable[..., Sequence[StreamingQuery]], tables: Sequence[DataFrame], pause_after: date) -> Warehouse:
+def _replay(start: Callable[..., list[StreamingQuery]], tables: Sequence[DataFrame], pause_after: date) -> Warehouse:
     spark = tables[0].sparkSession
     runner = Runner(Warehouse.scratch(spark))
     feeds = [Feed(spark, scratch_folder(spark, "feed"), rows.schema) for rows in tables]

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.runtime import default_settings
 from tillhouse.sources.warehouse import Table, Warehouse
 
+BATCHES_PER_PARTITION = 200
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 
@@ -42,13 +44,26 @@ class Runner:
         mode: str = "append",
     ) -> StreamingQuery:
         """Append every batch exactly once, after passing it through ``finish``."""
-        return self.start(table.name, rows, lambda batch, number: table.append(finish(batch), batch_label(number)), mode)
+        return self.start(table.name, rows, lambda batch, number: append_batch(table, finish(batch), number), mode)
 
 
 def batch_label(number: int) -> str:
     return f"batch-{number:09d}"
 
 
+def append_batch(table: Table, rows: DataFrame, number: int) -> None:
+    """Append a batch as a partition of its own, so that a retry replaces it.
+
+    Earlier batches cannot come again. Now and then they are folded into one partition, which keeps
+    a long-running stream from piling up small files; each row is rewritten only once.
+    """
+    label = batch_label(number)
+    table.append(rows, label)
+    earlier = {name for name in table.partitions if name.startswith("batch-")} - {label}
+    if len(earlier) >= BATCHES_PER_PARTITION:
+        table.fold(earlier, into=f"before-{label}")
+
+
 def drain(queries: Sequence[StreamingQuery]) -> None:
     """Wait until the queries end. If one fails, the others are stopped and its error is raised."""
     try:

@@ -22,7 +22,10 @@ def start_first_arrivals(runner: Runner, sales: DataFrame) -> list[StreamingQuer
         sales.where(has_id)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("sale_id")
-        .agg(F.min(F.struct("batch_time", "load_date", *SALES.attributes)).alias("first"), F.max("batch_time").alias("last_seen"))
+        .agg(
+            F.min(F.struct("batch_time", "load_date", *SALES.attributes)).alias("first"),
+            F.max("batch_time").alias("last_seen"),
+        )
     )
 
     def first_seen_now(seen: DataFrame) -> DataFrame:

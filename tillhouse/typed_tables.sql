@@ -19,7 +19,8 @@ typed_orders AS (
            try_cast(r.order_date AS DATE), NULL) AS order_date,
         product,
         if(regexp_full_match(r.quantity, ' *-?\d+ *'), try_cast(r.quantity AS INT), NULL) AS quantity,
-        if(regexp_full_match(r.price, ' *-?\d+(\.\d+)? *'), try_cast(r.price AS DECIMAL(18, 2)), NULL) AS price,
+        if(regexp_full_match(r.price, ' *-?\d+(\.\d+)? *'),
+           try_cast(r.price AS DECIMAL(18, 2)), NULL) AS price,
         order_status, load_date, source_file, r AS raw,
         upper(trim(order_status, ' ')) AS status,
         row_number() OVER (
@@ -34,10 +35,14 @@ typed_sales AS (
         sale_id, order_id,
         if(regexp_full_match(r.sale_date, ' *\d{4}-\d\d-\d\d *') AND trim(r.sale_date) >= '0001',
            try_cast(r.sale_date AS DATE), NULL) AS sale_date,
-        if(regexp_full_match(r.total_amount, ' *-?\d+(\.\d+)? *'), try_cast(r.total_amount AS DECIMAL(18, 2)), NULL) AS total_amount,
-        if(regexp_full_match(r.discount, ' *-?\d+(\.\d+)? *'), try_cast(r.discount AS DECIMAL(18, 2)), NULL) AS discount,
-        if(regexp_full_match(r.tax, ' *-?\d+(\.\d+)? *'), try_cast(r.tax AS DECIMAL(18, 2)), NULL) AS tax,
-        if(regexp_full_match(r.final_amount, ' *-?\d+(\.\d+)? *'), try_cast(r.final_amount AS DECIMAL(18, 2)), NULL) AS final_amount,
+        if(regexp_full_match(r.total_amount, ' *-?\d+(\.\d+)? *'),
+           try_cast(r.total_amount AS DECIMAL(18, 2)), NULL) AS total_amount,
+        if(regexp_full_match(r.discount, ' *-?\d+(\.\d+)? *'),
+           try_cast(r.discount AS DECIMAL(18, 2)), NULL) AS discount,
+        if(regexp_full_match(r.tax, ' *-?\d+(\.\d+)? *'),
+           try_cast(r.tax AS DECIMAL(18, 2)), NULL) AS tax,
+        if(regexp_full_match(r.final_amount, ' *-?\d+(\.\d+)? *'),
+           try_cast(r.final_amount AS DECIMAL(18, 2)), NULL) AS final_amount,
         load_date, source_file, r AS raw,
         row_number() OVER (
             PARTITION BY sale_id
