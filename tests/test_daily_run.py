@@ -131,7 +131,11 @@ def test_a_crashed_run_is_finished_from_storage(spark, zone, warehouse, monkeypa
     assert run_day(zone, reopened, NEXT_DAY, products, resume=True) == list(STEPS[5:])
     assert {table.notes["load_date"] for table in reopened.tables()} == {str(NEXT_DAY)}
     assert [tuple(row)[1:] for row in gold.control_totals(reopened).collect()] == [(1, 1000.0, 1)] * 4
-    assert run_day(zone, reopened, NEXT_DAY, products, resume=True) == []
+
+    # Nothing is left to resume, so files that were corrected since are picked up by a new run.
+    put_file(zone, "sales", NEXT_DAY, SALES_CSV)
+    assert run_day(zone, reopened, NEXT_DAY, products, resume=True) == list(STEPS)
+    assert reopened.read("silver", "sales").count() == 9
 
 
 def test_a_backfill_replaces_only_the_dates_it_replays(spark, zone, warehouse):
@@ -140,11 +144,13 @@ def test_a_backfill_replaces_only_the_dates_it_replays(spark, zone, warehouse):
         return dict(history.groupBy("load_date").agg(F.sum("total_revenue")).collect())
 
     put_day(zone, MARCH_1, orders=None)
+    put_day(zone, MARCH_5, sales=SALES_CSV.replace("tax", "Discount"))
     put_day(zone, DAY)
     put_day(zone, NEXT_DAY)
     report = backfill(zone, warehouse, default_products(spark))
     assert [tuple(row) for row in report.collect()] == [
         (MARCH_1, False, None, None, None, None, None),
+        (MARCH_5, False, None, None, None, None, None),
         (DAY, True, 5, 7, 8, 9, 3420.75),
         (NEXT_DAY, True, 5, 7, 8, 9, 3420.75),
     ]

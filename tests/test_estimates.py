@@ -49,10 +49,10 @@ def test_order_value_quantiles(spark, folder):
             assert any(abs(place - quantile * count) <= 0.005 * count + 1 for place in places)
 
 
-def test_frequent_customers_among_more_ids_than_the_sketch_holds(spark):
+def test_frequent_customers_among_more_ids_than_the_sketch_holds(spark, as_if_large):
     row = F.col("id")
     customer = F.when(row % 3 == 0, -1).when(row % 660 == 1, -2).when(row % 2100 == 2, -3).when(row % 50 > 0, row)
-    orders = spark.range(300_000, numPartitions=5).select(customer.alias("customer_id"))
+    orders = spark.range(600_000, numPartitions=3).select(customer.alias("customer_id"))
     counts = Counter(orders.dropna().toArrow()["customer_id"].to_pylist())
     found = estimates.frequent_customers(orders).collect()
 
@@ -62,6 +62,10 @@ def test_frequent_customers_among_more_ids_than_the_sketch_holds(spark):
         assert row.estimated_rows == pytest.approx(counts[row.customer_id], abs=0.0005 * counts.total())
 
 
+def test_no_orders_have_no_frequent_customers(spark):
+    assert estimates.frequent_customers(spark.range(0).toDF("customer_id")).collect() == []
+
+
 def test_every_id_of_a_tiny_table_is_frequent(spark, awkward):
     counts = exact(awkward, "SELECT customer_id, count(*) FROM raw_orders WHERE customer_id IS NOT NULL GROUP BY ALL")
     assert {row[0]: row[1] for row in queries.approx_frequent_customers(spark, awkward).collect()} == dict(counts)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tillhouse.operators import joins
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import broadcast_if_small, hot_keys, spread_join
+from tillhouse.operators.joins import broadcast_if_small, hot_keys, hot_keys_by_column, spread_join
 from tillhouse.operators.ranking import exact_medians, with_running_totals
 from tillhouse.runtime import small_frame
 
@@ -26,6 +27,14 @@ def test_hot_keys_include_null_and_nothing_rare(spark):
     assert hot_keys(rows, "a") == []
 
 
+def test_hot_keys_of_several_columns_are_found_in_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10_000)
+    rows = skewed(spark, "a", 1, 200_000).withColumn("day", F.when(F.col("a") % 2 == 0, "sale day"))
+    found = hot_keys_by_column(rows, "key", "a", "day")
+    assert {name: set(values) for name, values in found.items()} == {"key": {1}, "a": set(), "day": {"sale day", None}}
+    assert hot_keys(rows.limit(0), "key") == []
+
+
 @pytest.mark.parametrize(
     ("how", "hot_left", "hot_right"),
     [

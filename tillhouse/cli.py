@@ -79,7 +79,7 @@ def _run_day(options: argparse.Namespace) -> None:
     """Take one day's drops through bronze and silver to gold."""
     warehouse = _warehouse(options)
     written = run_day(_zone(options), warehouse, options.date, _products(options), options.resume)
-    log.info("stored %s", ", ".join(".".join(step) for step in written) or "nothing: the run had finished")
+    log.info("stored %s", ", ".join(".".join(step) for step in written))
     control_totals(warehouse).show(truncate=False)
 
 

@@ -1,9 +1,10 @@
-"""Forecast each category's daily revenue as a recent level times a weekday pattern.
+"""Forecast each category's daily revenue from its recent level, the weekday and the shop's growth.
 
 Medians throughout, so that a sale day or an outage in the history does not move the forecast.
 """
 
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,41 +13,48 @@ from tillhouse.functions.money import or_zero
 from tillhouse.reports.revenue import USUAL_WEEKS, category_days
 from tillhouse.runtime import materialize
 
-PATTERN_WEEKS = 26
+HISTORY_WEEKS = 26
+
+# A faster change than this, per day, is taken for a step and is not carried into the future.
+_MAX_GROWTH = 0.003
 
 
 def forecast_days(orders: DataFrame, products: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
     """Forecast and actual revenue per category for the days after ``cutoff``.
 
-    ``baseline_revenue`` is the median of the category's last eight same weekdays. Once the orders
-    are summed per category and day, every group here is bounded by the length of the history.
+    ``baseline_revenue`` is the median of the category's last eight same weekdays, which is noisy.
+    The forecast averages it with the category's level over all those days times the whole shop's
+    weekday pattern, and carries that forward at the shop's rate of growth. Once the orders are
+    summed per category and day, every group here is bounded by the length of the history.
     """
-    first = cutoff - timedelta(weeks=PATTERN_WEEKS) + timedelta(days=1)
-    days = materialize(
-        category_days(orders, products, first, cutoff + timedelta(days=horizon_days)).withColumn(
-            "weekday", F.dayofweek("order_date")
+    first, last = cutoff - timedelta(weeks=HISTORY_WEEKS, days=-1), cutoff + timedelta(days=horizon_days)
+    age = F.datediff(F.lit(cutoff), "order_date")
+    days = materialize(category_days(orders, products, first, last).withColumn("age", age))
+    earned, weekday = F.col("revenue").cast("double"), F.pmod("age", F.lit(7))
+    history = days.where(F.col("age") >= 0)
+    pattern, growth = _shop_trend(dict(history.groupBy("age").agg(F.sum("revenue").cast("double")).collect()))
+
+    weekday_weight, recent_days = F.get(F.lit(pattern), weekday), 7 * USUAL_WEEKS
+    levels = (
+        history.where(F.col("age") < recent_days)
+        .groupBy("category")
+        .agg(
+            or_zero(F.median(F.try_divide(earned, weekday_weight))).alias("level"),
+            F.array(*(F.median(F.when(weekday == day, earned)) for day in range(7))).alias("baselines"),
         )
     )
-    history = days.where(F.col("order_date") <= cutoff)
-
-    # Categories share one pattern: together they have far more orders per weekday than each alone.
-    shop_days = history.groupBy("weekday", "order_date").agg(F.sum("revenue").cast("double").alias("revenue"))
-    usual = F.median(F.when(F.col("revenue") > 0, F.col("revenue")))
-    pattern = dict(shop_days.groupBy("weekday").agg(or_zero(usual)).collect())
-    weekday_weight = F.element_at(F.lit([float(pattern.get(day, 0)) for day in range(1, 8)]), F.col("weekday"))
-
-    recent = history.where(F.col("order_date") > cutoff - timedelta(weeks=USUAL_WEEKS))
-    earned = F.col("revenue").cast("double")
-    levels = recent.groupBy("category").agg(
-        F.median(F.try_divide(earned, weekday_weight)).alias("level"),
-        F.array(*(F.median(F.when(F.col("weekday") == day, earned)) for day in range(1, 8))).alias("baselines"),
-    )
-    return days.where(F.col("order_date") > cutoff).join(levels, "category").select(
-        "category",
-        "order_date",
-        F.col("revenue").alias("actual_revenue"),
-        F.greatest(F.col("level") * weekday_weight, F.lit(0.0)).alias("forecast_revenue"),
-        F.element_at("baselines", F.col("weekday")).alias("baseline_revenue"),
+    baseline = F.get("baselines", weekday)
+    forecast = (baseline + F.col("level") * weekday_weight) / 2 * F.pow(1 + growth, recent_days / 2 - F.col("age"))
+    return (
+        days.where(F.col("age") < 0)
+        .join(levels, "category")
+        .select(
+            "category",
+            "order_date",
+            F.col("revenue").alias("actual_revenue"),
+            F.greatest(forecast, F.lit(0.0)).alias("forecast_revenue"),
+            baseline.alias("baseline_revenue"),
+        )
     )
 
 
@@ -57,3 +65,16 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
         F.sum(F.abs(F.col("forecast_revenue") - actual)).alias("absolute_error"),
         F.sum(F.abs(F.col("baseline_revenue") - actual)).alias("baseline_absolute_error"),
     )
+
+
+def _shop_trend(revenue_by_age: dict[int, float]) -> tuple[list[float], float]:
+    """The shop's usual revenue on each weekday, counted back from the cut-off, and its growth per day.
+
+    Growth compares every day of the later half of the history with the same day of the earlier half.
+    """
+    open_days = {age: revenue for age, revenue in revenue_by_age.items() if revenue > 0}
+    pattern = [median([open_days[age] for age in open_days if age % 7 == weekday] or [0.0]) for weekday in range(7)]
+    half = 7 * (HISTORY_WEEKS // 2)
+    ratios = [revenue / open_days[age + half] for age, revenue in open_days.items() if age + half in open_days]
+    growth = median(ratios or [1.0]) ** (1 / half) - 1
+    return pattern, max(-_MAX_GROWTH, min(_MAX_GROWTH, growth))

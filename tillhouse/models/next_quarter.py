@@ -20,6 +20,8 @@ QUARTER_DAYS = 92
 # A new customer's pace and mean price are pulled toward the usual, as if by this much extra history.
 _PRIOR_DAYS = 60
 _PRIOR_ORDERS = 5
+# The model is learned from ordinary customers. With this many orders, an account's own pace counts as much.
+_ORDERS_TO_TRUST = 300
 
 
 def predict_churn(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -59,11 +61,12 @@ def forecast_revenue(orders: DataFrame, cutoff: date) -> DataFrame:
     model = fit_rate_factor(rehearsal, features, F.col("next_orders"), _recent_pace())
     usual_price = customers.agg(ratio(F.sum("revenue"), F.sum("priced_orders"))).first()[0] or 0.0
     price = ratio(F.col("revenue") + _PRIOR_ORDERS * usual_price, F.col("priced_orders") + _PRIOR_ORDERS)
+    correction = F.exp(model.score(features) * _ORDERS_TO_TRUST / (F.col("orders") + _ORDERS_TO_TRUST))
     return customers.select(
         "customer_id",
         F.col("revenue").alias("past_revenue"),
         F.col("next_revenue").alias("actual_revenue"),
-        (F.exp(model.score(features)) * _recent_pace() * F.greatest(price, F.lit(0.0))).alias("predicted_revenue"),
+        (correction * _recent_pace() * F.greatest(price, F.lit(0.0))).alias("predicted_revenue"),
     )
 
 

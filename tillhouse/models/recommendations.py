@@ -89,15 +89,17 @@ def _best_unbought(model: Broadcast, k: int) -> Callable[[Iterator[pa.RecordBatc
             owned[np.repeat(np.arange(len(part)), sizes), np.searchsorted(ids, part["basket"].flatten().to_numpy())] = 1
             # Rounding lets equal scores tie, and so go by product id, whatever the order of the sums.
             scores = np.where(owned > 0, -1.0, np.round(owned @ chances / sizes[:, None], 12))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-            picked = best[rows, places]
+            best, best_scores = np.empty((len(part), k), dtype=np.int64), np.empty((len(part), k))
+            for place in range(k):
+                best[:, place], best_scores[:, place] = scores.argmax(axis=1), scores.max(axis=1)
+                scores[np.arange(len(part)), best[:, place]] = -1.0
+            rows, places = np.nonzero(best_scores >= 0)
             yield pa.record_batch(
                 {
                     "customer_id": part["customer_id"].take(rows),
                     "rec_rank": (places + 1).astype(np.int32),
-                    "product_id": ids[picked],
-                    "score": scores[rows, picked],
+                    "product_id": ids[best[rows, places]],
+                    "score": best_scores[rows, places],
                 }
             )
 

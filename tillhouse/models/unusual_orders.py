@@ -1,6 +1,6 @@
 """Score orders by how unusual they are for their customer and product, for fraud review."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
@@ -9,7 +9,7 @@ from tillhouse.operators.joins import broadcast_if_small, hot_keys_by_column, sp
 from tillhouse.operators.latest import current
 from tillhouse.runtime import materialize
 
-# A product with fewer orders is judged against the whole shop.
+# A product with fewer orders is compared with the typical product instead.
 _MIN_PRODUCT_ORDERS = 10
 # A customer's usual quantity is mixed with this many orders' worth of the product's.
 _PRIOR_ORDERS = 3
@@ -32,9 +32,10 @@ def score_orders(raw: RawTables) -> DataFrame:
     """
     orders = materialize(_order_facts(raw))
     hot = hot_keys_by_column(orders, "product", "customer_id")
-    shop = orders.agg(*_norms(), F.count("order_date").alias("dated")).first()
-    products = orders.groupBy("product").agg(*_norms()).where(F.col("orders") >= _MIN_PRODUCT_ORDERS).drop("orders")
-    traffic = orders.groupBy("order_date").agg((F.count("*") / max(shop.dated, 1)).alias("day_share"))
+    products = materialize(_product_norms(orders))
+    shop = _shop_norms(products)
+    dated = orders.where(F.col("order_date").isNotNull())
+    traffic = dated.groupBy("order_date").agg((F.count("*") / max(dated.count(), 1)).alias("day_share"))
 
     known = spread_join(orders, products, "product", hot_left=hot["product"])
     known = spread_join(known, _accounts(orders, raw.customers), "customer_id", hot_left=hot["customer_id"])
@@ -91,14 +92,30 @@ def _order_facts(raw: RawTables) -> DataFrame:
     return orders.join(rates, "order_id", "left").withColumn("log_price", log_price)
 
 
-def _norms() -> list[Column]:
-    """A group's ``usual`` value and ``spread`` of each measure, hardly moved by the outliers in it."""
-    norms = [F.count("*").alias("orders")]
+def _product_norms(orders: DataFrame) -> DataFrame:
+    """Each product's ``usual`` value and ``spread`` of every measure."""
+    norms = []
     for name in _LEAST_SPREAD:
-        # In a normal distribution, these lie one standard deviation to either side of the median.
-        quantiles = F.percentile_approx(F.col(name).cast("double"), [0.16, 0.5, 0.84], 1000)
-        norms += [quantiles[1].alias(f"usual_{name}"), ((quantiles[2] - quantiles[0]) / 2).alias(f"spread_{name}")]
-    return norms
+        usual, spread = _centre_and_spread(name)
+        norms += [usual.alias(f"usual_{name}"), spread.alias(f"spread_{name}")]
+    products = orders.groupBy("product").agg(F.count("*").alias("orders"), *norms)
+    return products.where(F.col("orders") >= _MIN_PRODUCT_ORDERS).drop("orders")
+
+
+def _shop_norms(products: DataFrame) -> Row:
+    """The norms of the typical product, with a spread that also covers how products differ."""
+    norms = []
+    for name in _LEAST_SPREAD:
+        (usual, between), (within, _) = _centre_and_spread(f"usual_{name}"), _centre_and_spread(f"spread_{name}")
+        norms += [usual.alias(f"usual_{name}"), F.hypot(between, within).alias(f"spread_{name}")]
+    return products.agg(*norms).first()
+
+
+def _centre_and_spread(column: str) -> tuple[Column, Column]:
+    """A group's median and standard deviation, estimated so that its outliers hardly move them."""
+    # In a normal distribution, these lie one standard deviation to either side of the median.
+    quantiles = F.percentile_approx(F.col(column).cast("double"), [0.16, 0.5, 0.84], 500)
+    return quantiles[1], (quantiles[2] - quantiles[0]) / 2
 
 
 def _accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 
+# Keys are counted in a sample that holds about this many rows of the smallest hot key.
+_SAMPLED_HOT_ROWS = 100
 _SALT = "_salt"
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
@@ -29,17 +31,21 @@ def hot_keys(rows: DataFrame, column: str) -> list:
 
 
 def hot_keys_by_column(rows: DataFrame, *columns: str) -> dict[str, list]:
-    """The hot values of several columns, from one scan through a frequent-items sketch.
+    """The hot values of several columns, estimated from one scan of just these columns.
 
-    Nothing is shuffled but the sketches. A value is hot if it alone is half a partition's fair
-    share. At most ``MAX_HOT_KEYS`` come back per column, so any value left out has under a
-    thousandth of the rows.
+    A value is hot if it alone is half a partition's fair share. At most ``MAX_HOT_KEYS`` come back
+    per column, so any value left out has under a thousandth of the rows.
     """
+    fraction = min(1.0, _SAMPLED_HOT_ROWS / MIN_HOT_ROWS)
+    groups = rows.select(*columns).sample(fraction, seed=0).groupingSets([[name] for name in columns] + [[]], *columns)
+    counts = groups.agg(F.array(*map(F.grouping, columns)).alias("summed_over"), F.count("*").alias("rows"))
+    frequent = counts.where(F.col("rows") >= MIN_HOT_ROWS * fraction)
+    found = frequent.orderBy(F.desc("rows")).take(len(columns) * MAX_HOT_KEYS + 1)
+
+    # The largest count is the one over all rows.
     share = max(0.5 / shuffle_partitions(rows.sparkSession), 1 / MAX_HOT_KEYS)
-    sketches = [F.expr(f"approx_top_k(`{name}`, {int(1 / share)})").alias(name) for name in columns]
-    found = rows.agg(F.count("*").alias("_rows"), *sketches).first()
-    enough = max(MIN_HOT_ROWS, share * found["_rows"])
-    return {name: [item for item, count in found[name] if count >= enough] for name in columns}
+    hot = [group for group in found if group.rows >= share * found[0].rows]
+    return {name: [group[name] for group in hot if not group.summed_over[i]] for i, name in enumerate(columns)}
 
 
 def spread_join(

@@ -24,19 +24,29 @@ def with_running_totals(
 
     Totals restart for every ``by`` group. ``order`` must tell the rows of a group apart.
     """
-    # Range bounds come from a sample, so the cut is stored: both uses below must see the same one.
+    # Range bounds come from a sample, so the cut is stored: every use below must see the same one.
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
-    shifts = _shifts(ranged, amounts, by)
-    shifted = join_null_safe(ranged, F.broadcast(shifts), [_RANGE, *by], "left")
+    ranges = (ranged.agg(F.max(_RANGE)).first()[0] or 0) + 1
 
     part = Window.partitionBy(_RANGE, *by).orderBy(*order)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {}
     for name, amount in amounts.items():
-        totals[name] = F.sum(amount).over(so_far) + or_zero(f"_before_{name}")
-        totals[f"{name}_total"] = F.coalesce(f"_all_{name}", F.sum(amount).over(whole))
-    return shifted.withColumns(totals).select(*rows.columns, *totals)
+        totals |= {name: F.sum(amount).over(so_far), f"{name}_total": F.sum(amount).over(whole)}
+    # One task per range; hashing the range numbers would put several in one.
+    summed = ranged.repartitionById(ranges, _RANGE).withColumns(totals)
+
+    if ranges > 1:
+        summed = join_null_safe(summed, F.broadcast(_shifts(ranged, amounts, by)), [_RANGE, *by], "left")
+        for name in amounts:
+            summed = summed.withColumns(
+                {
+                    name: F.col(name) + or_zero(f"_before_{name}"),
+                    f"{name}_total": F.coalesce(f"_all_{name}", f"{name}_total"),
+                }
+            )
+    return summed.select(*rows.columns, *totals)
 
 
 def _shifts(ranged: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def backfill(
 ) -> DataFrame:
     """Store the gold tables of every load date in the zone, or of the named ones, and report on each.
 
-    A date fails if one of its three drops is absent or has files that differ in header. It then
+    A date fails if one of its three drops is absent or would be rejected for its headers. It then
     writes nothing and doesn't stop the others. Dates that are not replayed keep their rows.
     """
     drops = _drops(zone, load_dates)
@@ -50,15 +50,16 @@ def _drops(zone: LandingZone, load_dates: Iterable[date] | None) -> dict[date, l
 
 
 def _complete_dates(zone: LandingZone, drops: dict[date, list[str]]) -> set[date]:
-    """The dates on which each of the three tables has exactly one header across its files."""
+    """The dates on which each table's files share one header, without blank or repeated names."""
     paths = [path for files in drops.values() for path in files]
     if not paths:
         return set()
     table = F.split_part("source_file", F.lit("/"), F.lit(2))
-    headers = file_headers(zone.spark, paths).groupBy("load_date", table).agg(
-        (F.min("header") == F.max("header")).alias("agree")
-    )
-    days = headers.where("agree").groupBy("load_date").count().where(F.col("count") == len(TABLE_NAMES))
+    header = F.min("header")
+    names = F.array_remove(F.array_distinct(F.transform(header, lambda name: F.lower(name))), "")
+    is_sound = (header == F.max("header")) & (F.size(names) == F.size(header))
+    headers = file_headers(zone.spark, paths).groupBy("load_date", table).agg(is_sound.alias("is_sound"))
+    days = headers.where("is_sound").groupBy("load_date").count().where(F.col("count") == len(TABLE_NAMES))
     return {date.fromisoformat(row.load_date) for row in days.collect()}
 
 

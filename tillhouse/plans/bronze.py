@@ -35,7 +35,8 @@ def ingest(
             # Spark gives its header check no error class of its own.
             if "CSV header" not in str(error):
                 raise
-            raise DropRejected(f"the {name} files of {load_date} differ in header") from error
+            fault = "differ in header, or have a blank or repeated column name"
+            raise DropRejected(f"the {name} files of {load_date} {fault}") from error
 
     for name, version in zip(tables, in_parallel(zone.spark, stage, tables)):
         warehouse.table("bronze", name).publish(version)

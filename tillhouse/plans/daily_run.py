@@ -31,9 +31,9 @@ def run_day(
     """Store the ten tables for ``load_date``, and return the layer and name of those written.
 
     Every table is replaced in one step and marked with the run that wrote it. With ``resume``, a
-    run of the same date that stopped halfway is finished from these marks alone. ``stop_before``
-    ends the run ahead of one of the ``STEPS``. A missing or rejected drop raises ``DropRejected``
-    before any table changes.
+    run of the same date that stopped halfway is finished from these marks alone; if there is none,
+    a new one starts. ``stop_before`` ends the run ahead of one of the ``STEPS``. A missing or
+    rejected drop raises ``DropRejected`` before any table changes.
     """
     run = _unfinished_run(warehouse, load_date) if resume else None
     run = run or {"load_date": str(load_date), "run": uuid.uuid4().hex}
@@ -50,9 +50,9 @@ def run_day(
 
 
 def _unfinished_run(warehouse: Warehouse, load_date: date) -> dict | None:
-    """The mark of the newest run, if it is for this date. Every run writes the same table first."""
-    mark = warehouse.table(*STEPS[0]).notes
-    return mark if mark.get("load_date") == str(load_date) else None
+    """The mark of the newest run, if it is for this date and never reached the last table."""
+    first, last = (warehouse.table(*step).notes for step in (STEPS[0], STEPS[-1]))
+    return first if first.get("load_date") == str(load_date) and first != last else None
 
 
 def _tables_of(layer: str, steps: Iterable[tuple[str, str]]) -> list[str]:

@@ -27,6 +27,9 @@ def weighted_fact(raw: RawTables, *details: str) -> DataFrame:
         F.count("*").alias("sale_rows"), F.sum("discount").alias("discount")
     )
     accounts = customers.groupBy("customer_id", *details).agg(F.count("*").alias("customer_rows"))
+    if not details:
+        # Then only repeated ids change anything, and they are few enough to spare a shuffle more often.
+        accounts = accounts.where(F.col("customer_rows") > 1)
 
     in_orders, in_customers = together(
         orders.sparkSession,

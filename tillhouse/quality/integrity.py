@@ -45,7 +45,7 @@ def join_fanout(raw: RawTables) -> DataFrame:
     accounts = raw.customers.groupBy("customer_id").agg(F.count("*").alias("customer_rows"))
     copies = F.coalesce("customer_rows", F.lit(1))
     per_order = (
-        spread_join(orders, accounts, "customer_id")
+        spread_join(orders, accounts.where(F.col("customer_rows") > 1), "customer_id")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("order_rows"),

@@ -15,7 +15,8 @@ from tillhouse.runtime import stack
 # 2^14 registers: a standard error of 0.8%, in about 8 kB a day.
 _SKETCH_BITS = 14
 # A quantile's place among the sorted values is off by at most their number divided by this.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
+_MERGE_TASKS = 500
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -54,14 +55,21 @@ def order_value_quantiles(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def frequent_customers(orders: DataFrame, share: float = 0.001) -> DataFrame:
-    """The ids with more than ``share`` of the order rows, from one scan through a frequent-items sketch.
+    """The ids with more than ``share`` of the order rows, from frequent-items sketches.
 
     Counts are off by less than a quarter of that share, so cutting at three quarters of it misses
     no such id, and admits none with under half of it.
     """
-    candidates, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    sketch = orders.where(F.col("customer_id").isNotNull()).agg(
-        F.expr(f"approx_top_k(customer_id, {candidates}, {tracked})").alias("top"), F.count("*").alias("total_rows")
+    reported, tracked = math.ceil(10 / share), math.ceil(40 / share)
+    known = orders.where(F.col("customer_id").isNotNull())
+    # Every task makes a sketch. They are merged in groups, so that no task receives them all.
+    tops = known.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
+        F.expr(f"approx_top_k(customer_id, {reported}, {tracked})").alias("top")
+    )
+    counted = (
+        tops.select(F.inline("top").alias("customer_id", "rows"))
+        .groupBy("customer_id")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .withColumn("total_rows", known.agg(F.count("*")).scalar())
     )
-    counted = sketch.select(F.inline("top").alias("customer_id", "estimated_rows"), "total_rows")
     return counted.where(F.col("estimated_rows") > 0.75 * share * F.col("total_rows"))

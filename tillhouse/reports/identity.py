@@ -13,6 +13,7 @@ from tillhouse.runtime import materialize
 
 # Texts beyond this many bytes are shuffled as their SHA-256, which is longer and so never clashes with one.
 _LONGEST_PLAIN_KEY = 48
+_BLOCK = 64
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
@@ -86,20 +87,12 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
 def _typo_neighbours(names: DataFrame) -> DataFrame:
     """For each name: the accounts of all names one edit away, and the least id among them.
 
-    Every name is filed under itself (gap 0) and under what remains without each of its characters
-    (gap 1 to n). Names filed together with the same gap differ by one replacement, and a name at
-    gap 0 is one deletion away from the others. The alphabet bounds how many names share a gap.
+    Names filed together with the same gap differ by one replacement, and a name at gap 0 is one
+    deletion away from the others. The alphabet bounds how many names share a gap.
     """
-    name, gap = F.col("name"), F.col("gap")
-    remainder = F.when(gap == 0, name).otherwise(F.overlay(name, F.lit(""), gap, F.lit(1)))
-    # Deleting any letter of a run such as "LL" leaves the same text, so only its first counts.
-    starts_run = (gap == 1) | ((gap > 1) & (name.substr(gap, F.lit(1)) != name.substr(gap - 1, F.lit(1))))
-    filed = names.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name)))).select(
-        "country", _key(remainder).alias("remainder"), "gap", starts_run.alias("starts_run"), "name_id", "accounts"
-    )
-
-    together = Window.partitionBy("country", "remainder")
-    same_gap = Window.partitionBy("country", "remainder", "gap").orderBy("name_id")
+    filed, gap = _filed(names), F.col("gap")
+    together = Window.partitionBy("country", "head", "middle", "tail")
+    same_gap = Window.partitionBy("country", "head", "middle", "tail", "gap").orderBy("name_id")
     whole_gap = same_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     least = F.min("name_id").over(whole_gap)
     least_other = F.when(F.col("name_id") == least, F.lead("name_id").over(same_gap)).otherwise(least)
@@ -121,5 +114,42 @@ def _typo_neighbours(names: DataFrame) -> DataFrame:
     )
 
 
+def _filed(names: DataFrame) -> DataFrame:
+    """Every name filed under itself (gap 0), and under what remains without each of its characters.
+
+    This is done block by block, with the text before and behind the block as digests, so that a long
+    name is not copied once for every character. Most names are a single block.
+    """
+    name, start, gap = F.col("name"), F.col("start"), F.col("gap")
+
+    def part(first: Column, length: Column | int) -> Column:
+        return name.substr(first, F.lit(length))
+
+    blocks = names.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(name), F.lit(_BLOCK)))).select(
+        "country",
+        "name_id",
+        "accounts",
+        _key(part(F.lit(1), start)).alias("head"),
+        F.when(start > 0, part(start, 1)).alias("before"),
+        # One character more than a block, which moves up when another is deleted.
+        part(start + 1, _BLOCK + 1).alias("block"),
+        _key(part(start + _BLOCK + 1, F.length(name))).alias("whole_tail"),
+        _key(part(start + _BLOCK + 2, F.length(name))).alias("short_tail"),
+    )
+    block = F.col("block")
+    # Deleting any letter of a run such as "LL" leaves the same text, so only its first counts.
+    previous = F.when(gap == 1, F.col("before")).otherwise(block.substr(gap - 1, F.lit(1)))
+    return blocks.withColumn("gap", F.explode(F.sequence(F.lit(0), F.least(F.length(block), F.lit(_BLOCK))))).select(
+        "country",
+        "head",
+        F.when(gap == 0, block.substr(1, _BLOCK)).otherwise(F.overlay(block, F.lit(""), gap, 1)).alias("middle"),
+        F.when(gap == 0, F.col("whole_tail")).otherwise(F.col("short_tail")).alias("tail"),
+        "gap",
+        ((gap > 0) & ~block.substr(gap, F.lit(1)).eqNullSafe(previous)).alias("starts_run"),
+        "name_id",
+        "accounts",
+    )
+
+
 def _key(text: Column) -> Column:
     return F.when(F.octet_length(text) <= _LONGEST_PLAIN_KEY, text).otherwise(F.sha2(text, 256))

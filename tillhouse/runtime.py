@@ -41,6 +41,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -49,7 +53,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         root = context.getCheckpointDir()

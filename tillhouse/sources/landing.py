@@ -30,7 +30,7 @@ _CSV_DIALECT = {
 
 
 class DropRejected(Exception):
-    """A drop is missing, or its files disagree on their header."""
+    """A drop is missing, or its files do not share one usable header."""
 
 
 class LandingZone:

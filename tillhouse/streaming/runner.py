@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.runtime import default_settings
+from tillhouse.runtime import default_settings, is_local
 from tillhouse.sources.warehouse import Table, Warehouse
 
 BATCHES_PER_PARTITION = 200
@@ -77,11 +77,13 @@ def drain(queries: Sequence[StreamingQuery]) -> None:
 
 def _state_settings(spark: SparkSession) -> dict[str, object]:
     """State grows with the number of orders or sales, so it is kept on disk and not on the heap."""
-    return {
+    settings = {
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the stored keys costs a lookup before every write.
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        # Adaptive execution does not merge state partitions, and each one is committed in every batch.
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
     }
+    if is_local(spark):
+        # Every state partition is committed in every batch, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    return settings
