@@ -21,10 +21,14 @@ def skewed(spark, name: str, hot: int, count: int):
     return spark.range(count, numPartitions=8).select(key.alias("key"), F.col("id").alias(name))
 
 
+def with_shares(keys: list) -> dict:
+    return {key: 0.5**place for place, key in enumerate(keys, 1)}
+
+
 def test_hot_keys_include_null_and_nothing_rare(spark):
     rows = skewed(spark, "a", 1, 3000).union(spark.range(900).select(F.lit(None), "id"))
     assert set(hot_keys(rows, "key")) == {1, None}
-    assert hot_keys(rows, "a") == []
+    assert hot_keys(rows, "a") == {}
 
 
 def test_hot_keys_of_several_columns_are_found_in_a_sample(spark, monkeypatch):
@@ -32,7 +36,8 @@ def test_hot_keys_of_several_columns_are_found_in_a_sample(spark, monkeypatch):
     rows = skewed(spark, "a", 1, 200_000).withColumn("day", F.when(F.col("a") % 2 == 0, "sale day"))
     found = hot_keys_by_column(rows, "key", "a", "day")
     assert {name: set(values) for name, values in found.items()} == {"key": {1}, "a": set(), "day": {"sale day", None}}
-    assert hot_keys(rows.limit(0), "key") == []
+    assert found["key"][1] == pytest.approx(1 / 3, abs=0.05)
+    assert hot_keys(rows.limit(0), "key") == {}
 
 
 @pytest.mark.parametrize(
@@ -48,7 +53,7 @@ def test_hot_keys_of_several_columns_are_found_in_a_sample(spark, monkeypatch):
 def test_spread_join_equals_the_plain_join_whatever_the_hints(spark, how, hot_left, hot_right):
     left = skewed(spark, "a", 1, 300).union(small_frame(spark, [(99, 0), (99, 0)], "key bigint, a bigint"))
     right = skewed(spark, "b", 2, 60)
-    spread = spread_join(left, right, "key", how, hot_left=hot_left, hot_right=hot_right)
+    spread = spread_join(left, right, "key", how, hot_left=with_shares(hot_left), hot_right=with_shares(hot_right))
     assert rows_of(spread) == rows_of(left.join(right, "key", how))
 
 
@@ -56,7 +61,7 @@ def test_spread_join_equals_the_plain_join_whatever_the_hints(spark, how, hot_le
 def test_identical_rows_of_a_hot_key_reach_several_tasks(spark, hot_side):
     copies, single = spark.range(8000, numPartitions=8).select(F.lit(1).alias("key")), spark.range(3).toDF("key")
     stored = [side.checkpoint() for side in ((copies, single) if hot_side == "hot_left" else (single, copies))]
-    joined = spread_join(*stored, "key", **{"hot_left": [], hot_side: [1]}).where(F.col("key") == 1)
+    joined = spread_join(*stored, "key", **{"hot_left": {}, hot_side: {1: 1.0}}).where(F.col("key") == 1)
     tasks = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 8000 and max(tasks) < 8000
 
@@ -68,6 +73,13 @@ def test_distinct_rows_of_a_hot_key_fill_the_tasks_evenly(spark):
     assert len(tasks) == 4 and max(tasks) < 2 * 8000 / 4
 
 
+def test_many_hot_keys_do_not_multiply_the_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 5000)
+    partners = spark.range(500).toDF("key")
+    repeated = joins._salted(partners, "key", scattered={}, repeated=dict.fromkeys(range(500), 1 / 500))
+    assert repeated.count() <= 2 * joins._SALTS_PER_PARTITION * 5000
+
+
 def test_broadcast_depends_on_the_counted_size(spark):
     def is_broadcast(rows: int) -> bool:
         joined = spark.range(50).join(broadcast_if_small(spark.range(rows), max_rows=10), "id")

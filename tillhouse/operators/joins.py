@@ -5,15 +5,21 @@ shuffle, and never the right side of a left join. Most joins here have an aggreg
 few hot keys are found first and salted. All other keys take the plain join.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import shuffle_partitions
 
+# Each hot key with its share of the rows.
+HotKeys = Mapping[Any, float]
+
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
@@ -25,12 +31,12 @@ _SALT = "_salt"
 _SALTS_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, column: str) -> list:
+def hot_keys(rows: DataFrame, column: str) -> HotKeys:
     """The values of a column that would overload a shuffle partition. Null can be one."""
     return hot_keys_by_column(rows, column)[column]
 
 
-def hot_keys_by_column(rows: DataFrame, *columns: str) -> dict[str, list]:
+def hot_keys_by_column(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
     """The hot values of several columns, estimated from one scan of just these columns.
 
     A value is hot if it alone is half a partition's fair share. At most ``MAX_HOT_KEYS`` come back
@@ -42,10 +48,15 @@ def hot_keys_by_column(rows: DataFrame, *columns: str) -> dict[str, list]:
     frequent = counts.where(F.col("rows") >= MIN_HOT_ROWS * fraction)
     found = frequent.orderBy(F.desc("rows")).take(len(columns) * MAX_HOT_KEYS + 1)
 
-    # The largest count is the one over all rows.
-    share = max(0.5 / shuffle_partitions(rows.sparkSession), 1 / MAX_HOT_KEYS)
-    hot = [group for group in found if group.rows >= share * found[0].rows]
-    return {name: [group[name] for group in hot if not group.summed_over[i]] for i, name in enumerate(columns)}
+    least_share = max(0.5 / shuffle_partitions(rows.sparkSession), 1 / MAX_HOT_KEYS)
+    hot = {name: {} for name in columns}
+    for group in found:
+        # The largest count is the one over all rows.
+        share = group.rows / found[0].rows
+        for name, summed_over in zip(columns, group.summed_over):
+            if share >= least_share and not summed_over:
+                hot[name][group[name]] = share
+    return hot
 
 
 def spread_join(
@@ -54,17 +65,16 @@ def spread_join(
     key: str,
     how: str = "left",
     *,
-    hot_left: Sequence | None = None,
-    hot_right: Sequence = (),
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
     condition: Column | None = None,
 ) -> DataFrame:
-    """``left.join(right, key, how)``, with the rows of each hot key spread over all partitions.
+    """``left.join(right, key, how)``, with the rows of each hot key spread over many partitions.
 
-    ``hot_left`` and ``hot_right`` list the hot keys of either side. That side's rows are scattered,
-    and their partners are repeated for every salt. The lists only steer the work: wrong or stale
-    ones give the same rows. Without ``hot_left``, the left side is scanned for it, so where that
-    side is costly, pass the hot keys of the table it comes from. ``condition`` is a further join
-    condition.
+    The rows of a key in ``hot_left`` or ``hot_right`` are scattered over salts, and their partners
+    on the other side are repeated for each salt. Hot keys only steer the work: wrong or stale ones
+    give the same rows. Without ``hot_left`` the left side is scanned for them, so where that side is
+    costly, pass those of the table it comes from. ``condition`` is a further join condition.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type: {how}")
@@ -72,16 +82,17 @@ def spread_join(
         raise ValueError("hot_right needs an inner join, or a left join without a further condition")
 
     hot_left = hot_keys(left, key) if hot_left is None else hot_left
-    hot_right = [value for value in hot_right if value is not None and value not in hot_left]
+    hot_right = {value: share for value, share in _non_null(hot_right or {}).items() if value not in hot_left}
     if hot_right and how == "left":
         # Repeated left rows that meet no partner are dropped below. That is right only for keys
         # which have a partner under some salt.
-        hot_right = [row[0] for row in right.where(_among(key, hot_right)).select(key).distinct().collect()]
+        partnered = right.where(_among(key, hot_right)).select(key).distinct()
+        hot_right = {value: hot_right[value] for (value,) in partnered.collect()}
 
     compared = [key]
     if hot_left or hot_right:
         left = _salted(left, key, scattered=hot_left, repeated=hot_right)
-        right = _salted(right, key, scattered=hot_right, repeated=[v for v in hot_left if v is not None])
+        right = _salted(right, key, scattered=hot_right, repeated=_non_null(hot_left))
         compared.append(_SALT)
 
     partner = {name: f"_partner_{name}" for name in compared}
@@ -95,27 +106,44 @@ def spread_join(
     return joined.select(key, *map(column_named, others))
 
 
-def _among(key: str, values: Sequence) -> Column:
+def _non_null(hot: HotKeys) -> HotKeys:
+    return {value: share for value, share in hot.items() if value is not None}
+
+
+def _among(key: str, values: Collection) -> Column:
     """Whether the key is one of the values, which may include null. Never null itself."""
     known = [value for value in values if value is not None]
     return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(known))
 
 
-def _salted(rows: DataFrame, key: str, scattered: Sequence, repeated: Sequence) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+def _salted(rows: DataFrame, key: str, scattered: HotKeys, repeated: HotKeys) -> DataFrame:
+    partitions = shuffle_partitions(rows.sparkSession)
     salt = F.lit(0)
     if scattered:
         # The first other column, usually an id, parts the rows evenly, and the input partition parts
         # even identical ones. Both are the same when a lost task runs again; a random salt is not.
         other = [column_named(name) for name in rows.columns if name != key][:1]
-        drawn = F.pmod(F.hash(F.spark_partition_id(), *other), F.lit(salts))
-        salt = F.when(_among(key, scattered), drawn).otherwise(0)
+        drawn = F.pmod(F.hash(F.spark_partition_id(), *other), _salt_count(key, scattered, partitions))
+        salt = F.coalesce(drawn, salt)
     if repeated:
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        salt = F.explode(F.when(_among(key, repeated), every_salt).otherwise(F.array(salt)))
+        every_salt = F.sequence(F.lit(0), _salt_count(key, repeated, partitions) - 1)
+        salt = F.explode(F.coalesce(every_salt, F.array(salt)))
     return rows.withColumn(_SALT, salt)
 
 
+def _salt_count(key: str, hot: HotKeys, partitions: int) -> Column:
+    """The salts of a row's key, in proportion to its share; null unless it is hot.
+
+    Shares add up to one, so the repeated rows are bounded by the number of partitions, however many
+    keys are hot. Counts are powers of two, which leaves only a few sets of keys to look through.
+    """
+    keys_by_count = defaultdict(list)
+    for value, share in hot.items():
+        wanted = math.ceil(share * partitions * _SALTS_PER_PARTITION)
+        keys_by_count[1 << (wanted - 1).bit_length()].append(value)
+    return F.coalesce(*(F.when(_among(key, values), count) for count, values in keys_by_count.items()))
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark the rows for broadcast if a count shows that they are few; else leave a shuffle join."""
     return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows

@@ -35,11 +35,11 @@ def weighted_fact(raw: RawTables, *details: str) -> DataFrame:
         orders.sparkSession,
         lambda: hot_keys_by_column(orders, "order_id", "customer_id"),
         # Without details an account is a single row, and cannot be hot.
-        lambda: hot_keys(customers, "customer_id") if details else [],
+        lambda: hot_keys(customers, "customer_id") if details else {},
     )
-    billed = spread_join(sales, orders, "order_id", hot_left=[], hot_right=in_orders["order_id"])
-    # Sales without an order share the null customer, however few orders do.
-    hot_buyers = [None, *in_orders["customer_id"]]
+    billed = spread_join(sales, orders, "order_id", hot_left={}, hot_right=in_orders["order_id"])
+    # Any number of sales may lack an order, and so a customer. Spreading nulls repeats no partner.
+    hot_buyers = {**in_orders["customer_id"], None: 1.0}
     fact = spread_join(billed, accounts, "customer_id", hot_left=hot_buyers, hot_right=in_customers)
     customer_rows = F.coalesce("customer_rows", F.lit(1))
     return fact.select(

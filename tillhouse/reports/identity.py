@@ -102,9 +102,13 @@ def _typo_neighbours(names: DataFrame) -> DataFrame:
         longer, whole = (aggregate(F.when(side, F.col(value))).over(together) for side in (is_longer, is_whole))
         return F.when(is_whole, longer).when(is_longer, whole)
 
-    near = filed.withColumns(
-        {"resized_accounts": other_length(F.sum, "accounts"), "resized_id": other_length(F.min, "name_id")}
-    ).select(
+    neighbours = {
+        "filed_together": F.count("*").over(together),
+        "resized_accounts": other_length(F.sum, "accounts"),
+        "resized_id": other_length(F.min, "name_id"),
+    }
+    shared = filed.withColumns(neighbours).where(F.col("filed_together") > 1)
+    near = shared.select(
         "name_id",
         (F.sum("accounts").over(whole_gap) - F.col("accounts") + or_zero("resized_accounts")).alias("accounts"),
         F.least(least_other, "resized_id").alias("id"),
