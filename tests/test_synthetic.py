@@ -1,6 +1,6 @@
 import uuid
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -56,6 +56,11 @@ def test_rows_depend_on_the_seed_and_not_on_partitioning(spark, as_if_large):
     assert len(once) == 300
 
 
+def test_each_day_has_order_ids_of_its_own(spark):
+    today, tomorrow = (Generator(day).drop(spark).orders for day in (TODAY, TODAY + timedelta(days=1)))
+    assert today.join(tomorrow, "order_id").isEmpty()
+
+
 def test_children_need_parents(spark):
     with pytest.raises(ValueError, match="no rows"):
         Generator(TODAY).orders(Generator(TODAY).customers(spark, 0), 1)

@@ -21,5 +21,10 @@ def each_day(first: Column | date, last: Column | date) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
+def days_until(day: date | str, column: Column | str) -> Column:
+    """The days from a date column to a fixed day, which may be given as ISO text."""
+    return F.datediff(F.lit(str(day)).cast("date"), column)
+
+
 def year_bounds(year: int) -> tuple[date, date]:
     return date(year, 1, 1), date(year, 12, 31)

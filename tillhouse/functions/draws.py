@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Draws:
-    """Values that depend only on a seed, a table, a tag and the row's number.
+    """Values that depend only on a seed, a tag and the row's number.
 
     Unlike ``rand(seed)``, they come out the same under any partitioning and after any task retry.
     """
 
-    seed: int
-    table: str
+    seed: str
     row_number: Column
 
     def integer(self, tag: str, low: int, high: int) -> Column:
@@ -37,4 +36,4 @@ class Draws:
         return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
 
     def _label(self, tag: str) -> Column:
-        return F.lit(f"{self.seed}:{self.table}:{tag}")
+        return F.lit(f"{self.seed}:{tag}")

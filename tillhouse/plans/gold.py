@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import lifetime_value, total
+from tillhouse.functions.money import TOTAL, lifetime_value, total
 from tillhouse.operators.joins import with_products
 from tillhouse.operators.ranking import with_rank
 from tillhouse.plans.fact import as_weighted, mean_price, order_count, revenue
@@ -40,6 +40,7 @@ def with_days_active(metrics: DataFrame) -> DataFrame:
 
 
 def customer_ltv(fact: DataFrame) -> DataFrame:
+    """Customer metrics with the days active and ``clv``, the revenue over one more than the orders."""
     return with_days_active(customer_metrics(fact)).withColumn("clv", lifetime_value("total_revenue", "total_orders"))
 
 
@@ -132,7 +133,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             # Back in cents, the sum does not depend on the order of the rows.
-            F.sum(F.col(revenue_column).cast("decimal(38,2)")).cast("double").alias("revenue"),
+            F.sum(F.col(revenue_column).cast(TOTAL)).cast("double").alias("revenue"),
             F.coalesce(F.sum(orders_column), F.lit(0)).alias("order_count"),
         )
         for name, (revenue_column, orders_column) in GOLD_TABLES.items()

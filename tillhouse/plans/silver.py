@@ -5,13 +5,14 @@ figures are defined on that; ``quality.integrity.join_fanout`` shows how much it
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, LINEAGE, ORDERS, SALES, TABLE_NAMES, Entity, RawTables
-from tillhouse.operators.joins import column_named, hot_keys, spread_join
-from tillhouse.runtime import in_parallel
+from tillhouse.operators.joins import HotKeys, column_named, hot_keys, hot_keys_by_column, spread_join
+from tillhouse.runtime import in_parallel, together
 from tillhouse.sources.warehouse import Warehouse
 
 CUSTOMER_DETAILS = ("customer_name", "customer_email", "country", "signup_date")
@@ -55,7 +56,18 @@ def enrich_sales(sales: DataFrame, orders: DataFrame) -> DataFrame:
 
 def wide_fact(raw: RawTables) -> DataFrame:
     """Silver sales straight from raw tables, without storing the steps between."""
-    return enrich_sales(raw.sales, enrich_orders(raw.orders, clean_customers(raw.customers)))
+    customers = customer_details(clean_customers(raw.customers))
+    orders, sales = _prepared(raw.orders, ORDERS), _prepared(raw.sales, SALES)
+    in_customers, in_orders, in_sales = together(
+        sales.sparkSession,
+        lambda: hot_keys(customers, "customer_id"),
+        lambda: hot_keys_by_column(orders, "order_id", "customer_id"),
+        lambda: hot_keys(sales, "order_id"),
+    )
+    enriched = _attach(orders, customers, CUSTOMERS, (in_orders["customer_id"], in_customers))
+    # Looking at the joined orders costs a join, and is only needed if a hot customer multiplies them.
+    hot_orders = hot_keys(enriched, "order_id") if in_customers else in_orders["order_id"]
+    return _attach(sales, enriched, ORDERS, (in_sales, hot_orders))
 
 
 def build_silver(warehouse: Warehouse, tables: Sequence[str] = TABLE_NAMES, notes: dict | None = None) -> None:
@@ -86,8 +98,8 @@ def _prefixed(rows: DataFrame, entity: Entity, taken: Sequence[str]) -> DataFram
     return rows.withColumnsRenamed(clashes) if clashes else rows
 
 
-def _attach(children: DataFrame, parents: DataFrame, entity: Entity) -> DataFrame:
+def _attach(children: DataFrame, parents: DataFrame, entity: Entity, hot: Sequence[HotKeys] = ()) -> DataFrame:
     """Left-join the parents by their key. An unknown column that both sides bring keeps both values."""
     key, parents = entity.key, _prefixed(parents, entity, children.columns)
-    hot_left, hot_right = in_parallel(children.sparkSession, lambda rows: hot_keys(rows, key), (children, parents))
+    hot_left, hot_right = hot or in_parallel(parents.sparkSession, partial(hot_keys, column=key), (children, parents))
     return spread_join(children, parents, key, hot_left=hot_left, hot_right=hot_right)

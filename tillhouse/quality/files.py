@@ -1,6 +1,6 @@
 """Check landed files before they are ingested."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES
@@ -41,7 +41,7 @@ def _file_shapes(lines: DataFrame) -> DataFrame:
     filled = F.col("width").isNotNull()
     header = F.min(F.when(filled, F.struct("first", "width"))).over(Window.partitionBy("file_path"))
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("lines"))))
 
     return (

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
@@ -85,5 +85,5 @@ def rfm_scores(orders: DataFrame, year: int) -> DataFrame:
     return customers.withColumns(scores)
 
 
-def _by_revenue() -> list:
+def _by_revenue() -> list[Column]:
     return [F.desc("total_revenue"), F.asc_nulls_last("customer_id"), F.asc_nulls_last("customer_name")]

@@ -1,5 +1,7 @@
 """Find the accounts that belong to one person: by shared emails, and by nearly equal names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillhouse.runtime import materialize
 
 # Texts beyond this many bytes are shuffled as their SHA-256, which is longer and so never clashes with one.
 _LONGEST_PLAIN_KEY = 48
+# Names are searched for typos this many characters at a time.
 _BLOCK = 64
 
 
@@ -98,7 +101,7 @@ def _typo_neighbours(names: DataFrame) -> DataFrame:
     least_other = F.when(F.col("name_id") == least, F.lead("name_id").over(same_gap)).otherwise(least)
     is_whole, is_longer = gap == 0, F.col("starts_run")
 
-    def other_length(aggregate, value: str) -> Column:
+    def other_length(aggregate: Callable[[Column], Column], value: str) -> Column:
         longer, whole = (aggregate(F.when(side, F.col(value))).over(together) for side in (is_longer, is_whole))
         return F.when(is_whole, longer).when(is_longer, whole)
 

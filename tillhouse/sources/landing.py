@@ -34,6 +34,8 @@ class DropRejected(Exception):
 
 
 class LandingZone:
+    """Reads and writes the drops under a root folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.files = Files(spark, root)
@@ -48,6 +50,7 @@ class LandingZone:
         return [day for day in days if day]
 
     def drop_files(self, table: str, load_date: date) -> list[str]:
+        """The paths of a drop's files; none if it has not landed."""
         folder = self.folder(table, load_date)
         return [f"{folder}/{name}" for name in self.files.files_in(folder) if name.endswith(".csv")]
 

@@ -1,7 +1,7 @@
 """Made-up customers, orders and sales of any size, for trial runs and load tests.
 
-Every value follows from the seed and the row's number, so the same arguments give the same rows on
-any cluster.
+Every value follows from the seed, the date and the row's number, so the same arguments give the
+same rows on any cluster.
 """
 
 from dataclasses import dataclass
@@ -77,8 +77,12 @@ class Generator:
             _rows(spark, sales).select(*_named(self._sale(number, order(number % max(orders, 1))))),
         )
 
+    def _draws(self, table: str, number: Column) -> Draws:
+        # The date is part of the seed, so that each day's drop has ids of its own.
+        return Draws(f"{self.seed}:{self.today}:{table}", number)
+
     def _customer(self, number: Column) -> dict[str, Column]:
-        draw = Draws(self.seed, "customers", number)
+        draw = self._draws("customers", number)
         unique_id = number + ACCOUNT_NUMBERS[0]
         mailbox = F.concat(F.lower(draw.choice("mailbox", _GIVEN_NAMES)), draw.integer("suffix", 1, 10**9))
         return {
@@ -90,10 +94,10 @@ class Generator:
         }
 
     def _buyer(self, number: Column, customer_count: int) -> Column:
-        return Draws(self.seed, "orders", number).integer("buyer", 0, customer_count - 1)
+        return self._draws("orders", number).integer("buyer", 0, customer_count - 1)
 
     def _order(self, number: Column, customer_id: Column) -> dict[str, Column]:
-        draw = Draws(self.seed, "orders", number)
+        draw = self._draws("orders", number)
         cents = draw.integer("price", *(100 * bound for bound in PRICE_RANGE))
         return {
             "order_id": draw.uuid("id"),
@@ -106,7 +110,7 @@ class Generator:
         }
 
     def _sale(self, number: Column, order: dict[str, Column]) -> dict[str, Column]:
-        draw = Draws(self.seed, "sales", number)
+        draw = self._draws("sales", number)
         basis_points = draw.integer("discount", 0, int(MAX_DISCOUNT_RATE * 10_000))
         amounts = sale_amounts(order["quantity"] * order["price"], basis_points.cast(MONEY) / 10_000)
         return {"sale_id": draw.uuid("id"), "order_id": order["order_id"], "sale_date": order["order_date"]} | amounts

@@ -42,6 +42,7 @@ class Version:
         return spark.read.schema(StructType.fromJson(self.schema)).parquet(*folders)
 
     def only(self, *partitions: str) -> "Version":
+        """Without the other partitions. One that does not exist has no rows."""
         return replace(self, folders={label: self.folders[label] for label in self.folders.keys() & set(partitions)})
 
     def labelled(self, label: str) -> "Version":
@@ -49,6 +50,7 @@ class Version:
         return replace(self, folders={label: self.folders[_UNPARTITIONED]})
 
     def without(self, column: str) -> "Version":
+        """With a column hidden from readers, though it stays in the files."""
         fields = [kept for kept in self.schema["fields"] if kept["name"] != column]
         return replace(self, schema=self.schema | {"fields": fields})
 
@@ -81,9 +83,7 @@ class Warehouse:
 
     def tables(self) -> list["Table"]:
         """Every table that is stored under the root."""
-        found = (
-            self.table(layer, name) for layer in LAYERS for name in self.files.folders_in(f"{self.root}/{layer}")
-        )
+        found = (self.table(layer, name) for layer in LAYERS for name in self.files.folders_in(f"{self.root}/{layer}"))
         return [table for table in found if table.exists]
 
     def register_all(self) -> None:
@@ -136,9 +136,9 @@ class Table:
         """Replace the labelled partitions by ``rows``, leaving the files of the others alone."""
         self._publish_over(self.stage(rows, partition, notes), set(labels))
 
-    def append(self, rows: DataFrame, label: str, notes: dict | None = None) -> None:
+    def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows as one partition. Appending a label again replaces it, so retries are safe."""
-        self._publish_over(self.stage(rows, notes=notes).labelled(label), {label})
+        self._publish_over(self.stage(rows).labelled(label), {label})
 
     def fold(self, labels: set[str], into: str) -> None:
         """Rewrite several partitions as one. The table's rows and notes stay the same."""
@@ -163,6 +163,7 @@ class Table:
         return Version(rows.schema.toNullable().jsonValue(), folders, notes or {})
 
     def publish(self, version: Version) -> None:
+        """Make a staged version the table, in one step."""
         self.warehouse.files.write_line(self._pointer(self._newest_number() + 1), json.dumps(asdict(version)))
         self.register(version)
 

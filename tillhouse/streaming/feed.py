@@ -12,6 +12,8 @@ ANY_FILE_AGE = "36500d"
 
 
 class Feed:
+    """One side delivers rows, and a streaming query reads each delivery once."""
+
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark, self.schema = spark, schema
         self.files = Files(spark, folder)

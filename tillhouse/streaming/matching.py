@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import SALES
+from tillhouse.functions.dates import days_until
 from tillhouse.operators.joins import hot_keys, spread_join
 from tillhouse.runtime import in_parallel, stack
 from tillhouse.sources.warehouse import Warehouse
@@ -21,6 +22,7 @@ MATCH_DAYS = 7
 
 _SALE = ("sale_id", "order_id", "final_amount", "sale_load_date")
 _ORDER = ("customer_id", "order_status", "order_load_date")
+# Sales and orders travel in one stream. A row is whichever of the two it has a load date for.
 _SIDES = ("sale_load_date", "order_load_date")
 
 
@@ -44,14 +46,15 @@ def start_order_match(runner: Runner, sales: DataFrame, orders: DataFrame) -> li
         if notes:
             rows = stack([rows, window.read().withColumn("is_new", F.lit(False))])
 
-        given_up = _days_behind("sale_load_date", reached["order_load_date"]) > MATCH_DAYS
+        sales_reached, orders_reached = reached.values()
+        given_up = days_until(orders_reached, "sale_load_date") > MATCH_DAYS
         append_batch(matched, _outcomes(rows, given_up), number)
 
         # An order is kept while a sale that waits, or one yet to come, can still be in its reach.
-        in_reach = (_days_behind("order_load_date", reached["order_load_date"]) <= 2 * MATCH_DAYS) | (
-            _days_behind("order_load_date", reached["sale_load_date"]) <= MATCH_DAYS
-        )
-        window.replace(rows.where(~given_up | in_reach).drop("is_new"), notes={"batch": number, **reached})
+        for_waiting_sales = days_until(orders_reached, "order_load_date") <= 2 * MATCH_DAYS
+        for_later_sales = days_until(sales_reached, "order_load_date") <= MATCH_DAYS
+        kept = rows.where(~given_up | for_waiting_sales | for_later_sales)
+        window.replace(kept.drop("is_new"), notes={"batch": number, **reached})
 
     both = stack(
         [
@@ -84,7 +87,3 @@ def _outcomes(rows: DataFrame, given_up: Column) -> DataFrame:
     order_days = orders.select("order_id", "order_load_date").distinct()
     alone = spread_join(sales.where(given_up), order_days, "order_id", "anti", hot_left=hot_sales, condition=near)
     return stack([pairs.where(F.col("new_sale") | F.col("is_new")), alone]).select(*_SALE, *_ORDER)
-
-
-def _days_behind(column: str, day: str) -> Column:
-    return F.datediff(F.lit(day).cast("date"), column)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import CUSTOMERS, ORDERS
+from tillhouse.functions.dates import days_until
 from tillhouse.functions.money import lifetime_value, or_zero, total
 from tillhouse.functions.parsing import MONEY, folded, is_cancelled, parse
 from tillhouse.operators.joins import hot_keys, spread_join, with_products
@@ -30,12 +31,13 @@ def start_enrichment(
             "customer_id", F.upper("name").alias("customer_name"), "country", F.lit(True).alias("known_customer")
         )
     )
-    arriving = ORDERS.typed(orders).select("order_id", "customer_id", "order_date", "price", "load_date", "product")
+    passed_on = ("order_id", "customer_id", "order_date", "price", "load_date")
+    arriving = ORDERS.typed(orders).select(*passed_on, "product")
 
     def enriched(batch: DataFrame) -> DataFrame:
         hot = hot_keys(batch, "customer_id")
         return spread_join(with_products(batch, products), details, "customer_id", hot_left=hot).select(
-            *batch.columns[:-1],
+            *passed_on,
             "product_id",
             "customer_name",
             "country",
@@ -83,6 +85,7 @@ def _revisions(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
 
 
 def _contribution(revisions: DataFrame, version: str, sign: int) -> DataFrame:
+    """What one version of each order adds to its customer, or with a sign of -1 takes back."""
     order = F.col(version)
     return revisions.where(order.customer_id.isNotNull() & ~is_cancelled(order.order_status)).select(
         order.customer_id.alias("customer_id"),
@@ -125,6 +128,9 @@ def start_stall_alerts(runner: Runner, orders: DataFrame, days_to_close: int = D
     milestones = ("first_load_date", "shipped_on", "closed_on")
     due = F.date_add("first_load_date", days_to_close)
 
+    def by_due_date(milestone: str) -> Column:
+        return (F.col(milestone) <= due).eqNullSafe(True)
+
     def raise_alerts(batch: DataFrame, number: int) -> None:
         # Read first and in any case: Spark saves the state only of a batch that was read through.
         updates, notes = materialize(batch), watched.notes
@@ -133,17 +139,14 @@ def start_stall_alerts(runner: Runner, orders: DataFrame, days_to_close: int = D
         before = date.fromisoformat(notes["today"]) if notes else date.min
         today = max(before, updates.agg(F.max("last_load_date")).first()[0] or before)
 
-        still_open = updates.where(F.col("order_id").isNotNull() & (F.datediff(due, _day(before)) >= 0))
-        merged = stack([still_open, *([watched.read()] if notes else [])]).groupBy("order_id")
+        unchecked = updates.where(F.col("order_id").isNotNull() & (days_until(before, due) <= 0))
+        merged = stack([unchecked, *([watched.read()] if notes else [])]).groupBy("order_id")
         pending = materialize(merged.agg(*(F.min(name).alias(name) for name in milestones)))
-        stalled = pending.where((due < _day(today)) & ~(F.col("closed_on") <= due).eqNullSafe(True))
-        was_shipped = (F.col("shipped_on") <= due).eqNullSafe(True)
-        due_now = stalled.select("order_id", "first_load_date", due.alias("due_date"), was_shipped.alias("was_shipped"))
-        append_batch(alerts, due_now, number)
-        watched.replace(pending.where(due >= _day(today)), notes={"batch": number, "today": today.isoformat()})
+        is_overdue = days_until(today, due) > 0
+        stalled = pending.where(is_overdue & ~by_due_date("closed_on")).select(
+            "order_id", "first_load_date", due.alias("due_date"), by_due_date("shipped_on").alias("was_shipped")
+        )
+        append_batch(alerts, stalled, number)
+        watched.replace(pending.where(~is_overdue), notes={"batch": number, "today": today.isoformat()})
 
     return [runner.start(alerts.name, progress, raise_alerts, "update")]
-
-
-def _day(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
