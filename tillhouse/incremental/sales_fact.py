@@ -40,9 +40,8 @@ def refresh_sales_fact(warehouse: Warehouse, raw: RawTables) -> None:
     revision = notes[REVISION] + 1
     applied = {name: sorted(notes["applied"][name] + pending[name]) for name in TABLE_NAMES}
     notes = notes | {REVISION: revision, "applied": applied}
-    marked = RawTables(
-        *(rows.withColumn(_IS_NEW[entity.name], _loaded_on(pending[entity.name])) for entity, rows in raw)
-    )
+    is_new = {name: F.lit(True) if revision == 1 else _loaded_on(days) for name, days in pending.items()}
+    marked = RawTables(*(rows.withColumn(_IS_NEW[entity.name], is_new[entity.name]) for entity, rows in raw))
     settled = f"settled-{revision:06d}"
     partition = F.when(F.col("is_waiting"), _WAITING).otherwise(settled)
 
