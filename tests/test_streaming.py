@@ -120,6 +120,22 @@ def test_matching_when_one_stream_runs_ahead(spark, awkward, runner, crash_after
     assert_as_stated(runner.warehouse.read("silver", "matched_sales"), "stream_sales_order_match", awkward)
 
 
+def test_a_running_job_picks_up_new_deliveries_and_leaves_the_session_as_it_was(spark, awkward, warehouse):
+    raw, settings = Export(spark, awkward).sales, spark.conf.getAll
+    feed = feed_of(raw)
+    queries = sales.start_daily_totals(Runner(warehouse, every="1 second"), feed.stream())
+    try:
+        for wave in IN_ORDER:
+            feed.deliver(raw.where(wave))
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert_as_stated(warehouse.read("gold", "live_daily_sales").drop("open_through"), "stream_daily_sales", awkward)
+    assert spark.conf.getAll == settings
+
+
 def test_files_are_ingested_once_also_from_earlier_dates(zone, runner, crash_after):
     drain(start_bronze_ingest(runner, zone))
     assert runner.warehouse.read("bronze", "streamed_orders").isEmpty()
