@@ -1,3 +1,10 @@
 """Commerce analytics on Spark: from daily CSV drops to gold tables, reports, streams and models."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Steps that run in Python workers travel with their tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

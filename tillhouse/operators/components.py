@@ -1,6 +1,7 @@
 """Connected components of a graph of any size and shape."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import spread_join
 from tillhouse.runtime import materialize
 
+_BATCHES_PER_MERGE = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with a ``component``, which is the id of one member.
@@ -41,29 +44,29 @@ def _roots(edges: DataFrame, seed: int) -> DataFrame:
     ranked = both_ways.hint("rebalance", "a").select(
         "a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in "ab")
     )
-    local = ranked.mapInArrow(_local_merge(), "node bigint, local_root bigint")
+    local = ranked.sortWithinPartitions("a").mapInArrow(_merge_batches, "node bigint, local_root bigint")
     by_rank = Window.partitionBy("node").orderBy(F.xxhash64("local_root", F.lit(seed)), "local_root")
     return local.withColumns(
         {"root": F.first("local_root").over(by_rank), "is_first": F.row_number().over(by_rank) == 1}
     )
 
 
-def _local_merge() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    # A nested function is sent to the executors by value, so they need not have this package.
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        a, b, a_rank, b_rank = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-        by_rank = np.argsort(np.concatenate([a_rank, b_rank])[first], kind="stable")
-        nodes, (left, right) = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge a bounded number of edges at a time, however many the task has."""
+    while held := list(islice(batches, _BATCHES_PER_MERGE)):
+        nodes, roots = merge_nodes(*(column.to_numpy() for column in pa.Table.from_batches(held).columns))
+        yield pa.record_batch({"node": nodes, "local_root": roots})
+
 
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "local_root": nodes[root]})
+def merge_nodes(a: np.ndarray, b: np.ndarray, a_rank: np.ndarray, b_rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges in memory, and for each the lowest-ranking node that it is connected to."""
+    nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+    by_rank = np.argsort(np.concatenate([a_rank, b_rank])[first], kind="stable")
+    nodes, (left, right) = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
 
-    return merge
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return nodes, nodes[root]

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -41,6 +41,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(name)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free a job's shuffle files as soon as it ends. For blocks whose jobs store their results."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
@@ -60,13 +65,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tillhouse-{context.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared scratch space and read them back.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the rows to a new folder, by default in shared scratch space, and read them back.
 
     For results that are used more than once. Unlike a cache, the copy outlives any executor, and
     the optimizer learns its true size.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
+    folder = folder or scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
