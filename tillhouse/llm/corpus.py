@@ -1,6 +1,6 @@
 """What the text operators share: the corpus tables, held-out splits, and blocks of bounded size."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda computed: body(computed))[0]
+
+
 def is_held_out(folds: int) -> Column:
     """Whether a document is in the one of ``folds`` parts that is never learned from. False without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(_HELD_OUT_FOLD)

@@ -1,10 +1,28 @@
 """Each operator applied to the whole tables of a corpus folder, as ``name(spark, folder)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import exact_dedup, lm_scoring, packing, simhash, tokenizing
-from tillhouse.llm.corpus import is_held_out, read_documents
+from tillhouse.llm import (
+    exact_dedup,
+    html_extraction,
+    language_id,
+    lm_scoring,
+    mixing,
+    packing,
+    pii,
+    simhash,
+    tokenizing,
+    warc,
+)
+from tillhouse.llm.corpus import is_held_out, read_documents, read_pages
+from tillhouse.llm.pii_candidates import BASE
+from tillhouse.runtime import materialize, scratch_folder
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, as plain text."""
+    return html_extraction.extract_main_text(read_pages(spark, folder))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,13 +35,74 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return lm_scoring.score_documents(read_documents(spark, folder), is_held_out(folds=7))
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, as learned from the labels of three quarters of the corpus."""
+    docs, held_out = read_documents(spark, folder), is_held_out(folds=4)
+    model = language_id.learn(docs.where(~held_out))
+    guessed = docs.select("doc_id", held_out.alias("held_out"), model.guess("text").alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_documents(spark, folder))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's calibrated probability, and whether it is drawn into the training mix."""
+    return mixing.draw_mix(read_documents(spark, folder)).drop("text_hash")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document goes in the training sequences, with a checksum of its ids."""
     pieces = tokenizing.token_pieces(read_documents(spark, folder))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files, and report every capture as it is read back from them."""
+    archives = scratch_folder(spark, "archives")
+    warc.write_archives(read_pages(spark, folder), archives)
+    return capture_report(warc.read_records(spark, archives))
+
+
+def capture_report(records: DataFrame) -> DataFrame:
+    """Per capture: its page, the size and digest of the payload as stored, and the page that a revisit refers to."""
+    page_id = F.regexp_extract(F.col("payload").cast("string"), r"(?m)^page-id: (-?\d+)", 1).try_cast("bigint")
+    stored = F.col("type") == "response"
+    measured = records.select(
+        *("record_id", "type", "target_uri", "concurrent_to", "refers_to"),
+        F.when(F.col("type") == "metadata", page_id).alias("page_id"),
+        F.when(stored, F.length("payload").cast("bigint")).alias("payload_bytes"),
+        F.when(stored, warc.payload_digest("payload")).alias("payload_digest"),
+    )
+    captures = warc.with_originals(materialize(warc.assemble_captures(measured)))
+    return captures.select(
+        F.get("metadata.page_id", 0).alias("page_id"),
+        F.coalesce("response.payload_bytes", "original.response.payload_bytes").alias("payload_bytes"),
+        F.coalesce("response.payload_digest", "original.response.payload_digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.get("original.metadata.page_id", 0).alias("refers_to"),
+        F.col("request.target_uri").alias("url"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those in a strict format."""
+    return span_report(pii.with_spans(read_documents(spark, folder), pii.default_model(spark)))
+
+
+def span_report(found: DataFrame) -> DataFrame:
+    """Spans are written as ``kind:start:end``, joined by commas."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def how_many(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.base)
+    counts = (how_many(generator.kind) for generator in BASE)
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
