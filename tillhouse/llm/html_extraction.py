@@ -56,6 +56,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Browsers flatten deeper nesting too. The text of such elements goes to their ancestor.
 _MAX_DEPTH = 256
 _LINK_LIST_SHARE = 0.7
+_LAYOUT_SHARE = 0.9
 # The least density sum of a further part of the article, as a share of the greatest.
 _FURTHER_PART_SHARE = 0.3
 
@@ -243,7 +244,11 @@ def _weigh(nodes: list[_Node]) -> None:
 
 def _content(nodes: list[_Node]) -> list[_Node]:
     """The subtrees of the article, in page order."""
-    best = nodes[0].densest
+    body = nodes[0]
+    best, regions = body.densest, [child for child in body.elements() if child.densest]
+    # A body that only lays out regions adds up all of them, wanted or not. The threshold tells them apart.
+    if best is body and sum(region.chars for region in regions) > _LAYOUT_SHARE * body.chars:
+        best = max((region.densest for region in regions), key=lambda node: node.density_sum)
     path = best.path()
     # A short article can lose to its parent, which adds up the article's density and that of stray text.
     if not best.in_article and len(articles := [child for child in best.elements() if child.in_article]) == 1:
@@ -267,7 +272,7 @@ def _content(nodes: list[_Node]) -> list[_Node]:
             if node.densest and node.densest.density_sum >= least_sum:
                 yield node.densest
 
-    return list(parts(nodes[0]))
+    return list(parts(body))
 
 
 def _text(node: _Node) -> str:
