@@ -96,10 +96,43 @@ def test_a_cluster_must_name_its_scratch_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
 
 
-def test_landed_text_survives_the_round_trip(spark, zone):
+def test_an_ordinary_publish_never_drops_the_catalog_name(spark, warehouse, monkeypatch):
+    flat, parted = warehouse.table("gold", "flat"), warehouse.table("gold", "parted")
+    flat.replace(spark.range(1))
+    parted.append(spark.range(1), "a")
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    flat.replace(spark.range(5, 7))
+    parted.append(spark.range(1, 2), "b")
+    parted.append(spark.range(3, 4), "a")
+
+    assert not [text for text in statements if text.startswith(("DROP TABLE", "CREATE TABLE"))]
+    assert [ids(spark.table(f"{warehouse.name}_gold.{name}")) for name in ("flat", "parted")] == [[5, 6], [1, 3]]
+
+
+def test_a_value_with_a_line_break_is_refused_before_the_drop_is_replaced(spark, zone):
+    zone.land_drop("customers", raw_rows(spark, CUSTOMERS, {"name": "one line"}), MONDAY)
+    with pytest.raises((Py4JJavaError, PySparkException), match="line break"):
+        zone.land_drop("customers", raw_rows(spark, CUSTOMERS, {"name": "two\nlines"}), MONDAY)
+    assert rows_of(zone.read_drop("customers", MONDAY).select("name")) == [("one line",)]
+
+
+def test_headers_are_compared_exactly_and_unusable_names_go_by_position(zone):
+    put_file(zone, "sales", MONDAY, "a,,A,b.`c`\n1,2,3,4\n")
+    put_file(zone, "sales", MONDAY, '\ufeff\n \n"a",,A,b.`c`\r\n5,6,7,8\r\n', "b.csv")
+    drop = zone.read_drop("sales", MONDAY)
+    assert drop.columns[:4] == ["a", "_c1", "_c2", "b.`c`"] and [row[:4] for row in rows_of(drop)][1] == tuple("5678")
+
+    put_file(zone, "sales", MONDAY, "A,,A,b.`c`\n", "c.csv")
+    with pytest.raises(DropRejected, match="2 different headers"):
+        zone.read_drop("sales", MONDAY)
+
+
+def test_landed_text_survives_the_round_trip(spark, tmp_path):
+    zone = LandingZone(spark, str(tmp_path), multi_line=True)
     names = ["a,b", 'say "hi"', '"', "  padded ", "Zoë 😀", "back\\slash\\", "#hash", "null", "two\nlines"]
     zone.land_drop("customers", raw_rows(spark, CUSTOMERS, *({"name": name} for name in [*names, "", None])), MONDAY)
-    landed = zone.read_table("customers", CUSTOMERS.columns).select("name")
+    landed = zone.read_drop("customers", MONDAY).select("name")
     assert rows_of(landed) == in_order((name,) for name in [*names, None, None])
 
 

@@ -11,8 +11,8 @@ from tillhouse.plans.fact import revenue, weighted_fact
 from tillhouse.plans.gold import store_gold
 from tillhouse.plans.silver import with_id
 from tillhouse.runtime import in_parallel, materialize, small_frame, stack
-from tillhouse.sources.landing import LandingZone, file_headers
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.sources.landing import DropRejected, LandingZone
+from tillhouse.sources.warehouse import Table, Version, Warehouse
 
 _REPORT = (
     "load_date date, succeeded boolean, customer_rows bigint, order_rows bigint, sale_rows bigint,"
@@ -28,12 +28,14 @@ def backfill(
     A date fails if one of its three drops is absent or would be rejected for its headers. It then
     writes nothing and doesn't stop the others. Dates that are not replayed keep their rows.
     """
-    drops = _drops(zone, load_dates)
-    complete = _complete_dates(zone, drops)
-    report = [
-        (day, True, *_replay(zone, warehouse, products, day)) if day in complete else (day, False, *[None] * 5)
-        for day in sorted(drops)
-    ]
+    days = sorted(_landed_dates(zone) if load_dates is None else set(load_dates))
+    # The dates run side by side. A table takes one writer at a time, so they are published in turn.
+    replays = in_parallel(zone.spark, lambda day: _replay(zone, warehouse, products, day), days)
+    report = []
+    for day, (staged, totals) in zip(days, replays):
+        for name, version in staged.items():
+            gold_history(warehouse, name).publish_partition(version, str(day))
+        report.append((day, bool(staged), *totals))
     return small_frame(zone.spark, report, _REPORT)
 
 
@@ -42,39 +44,27 @@ def gold_history(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table("gold", f"{name}_by_load_date")
 
 
-def _drops(zone: LandingZone, load_dates: Iterable[date] | None) -> dict[date, list[str]]:
-    """The drop files of each date. A date that was asked for is kept even if it has none."""
-    days = {day for table in TABLE_NAMES for day in zone.load_dates(table)} if load_dates is None else load_dates
-    drops = {day: [path for table in TABLE_NAMES for path in zone.drop_files(table, day)] for day in days}
-    return {day: paths for day, paths in drops.items() if paths or load_dates is not None}
+def _landed_dates(zone: LandingZone) -> set[date]:
+    return {day for table in TABLE_NAMES for day in zone.load_dates(table) if zone.drop_files(table, day)}
 
 
-def _complete_dates(zone: LandingZone, drops: dict[date, list[str]]) -> set[date]:
-    """The dates on which each table's files share one header, without blank or repeated names."""
-    paths = [path for files in drops.values() for path in files]
-    if not paths:
-        return set()
-    table = F.split_part("source_file", F.lit("/"), F.lit(2))
-    header = F.min("header")
-    names = F.array_remove(F.array_distinct(F.transform(header, lambda name: F.lower(name))), "")
-    is_sound = (header == F.max("header")) & (F.size(names) == F.size(header))
-    headers = file_headers(zone.spark, paths).groupBy("load_date", table).agg(is_sound.alias("is_sound"))
-    days = headers.where("is_sound").groupBy("load_date").count().where(F.col("count") == len(TABLE_NAMES))
-    return {date.fromisoformat(row.load_date) for row in days.collect()}
-
-
-def _replay(zone: LandingZone, warehouse: Warehouse, products: DataFrame, load_date: date) -> tuple:
-    """Store one date's gold tables. Returns its customer, order, sale and fact rows, and its revenue."""
+def _replay(
+    zone: LandingZone, warehouse: Warehouse, products: DataFrame, load_date: date
+) -> tuple[dict[str, Version], tuple]:
+    """One date's staged gold tables, and its customer, order, sale and fact rows and its revenue."""
+    try:
+        drops = [zone.read_drop(name, load_date) for name in TABLE_NAMES]
+    except DropRejected:
+        return {}, (None,) * 5
     # The drops and the fact are each read several times, so the CSV is parsed and joined only once.
-    raw = RawTables(*in_parallel(zone.spark, lambda name: materialize(zone.read_drop(name, load_date)), TABLE_NAMES))
+    raw = RawTables(*in_parallel(zone.spark, materialize, drops))
     fact = materialize(weighted_fact(raw, "customer_name"))
-    label = str(load_date)
-    store_gold(
-        fact,
-        products,
-        lambda name, rows: gold_history(warehouse, name).append(rows.withColumn("load_date", F.lit(load_date)), label),
-        lambda: gold_history(warehouse, "customer_ltv").read([label]),
-    )
+    staged = {}
+
+    def stage(name: str, rows: DataFrame) -> None:
+        staged[name] = gold_history(warehouse, name).stage(rows.withColumn("load_date", F.lit(load_date)))
+
+    store_gold(fact, products, stage, lambda: staged["customer_ltv"].read(zone.spark))
     tables = {"customers": with_id(raw.customers), "orders": raw.orders, "sales": raw.sales}
     parts = [rows.select(F.lit(name).alias("part")) for name, rows in tables.items()]
     totals = stack([*parts, fact.select("copies", "price")]).agg(
@@ -82,4 +72,4 @@ def _replay(zone: LandingZone, warehouse: Warehouse, products: DataFrame, load_d
         F.coalesce(F.sum("copies"), F.lit(0)),
         revenue().cast("double"),
     )
-    return tuple(totals.first())
+    return staged, tuple(totals.first())

@@ -10,6 +10,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._io = spark._jvm.java.io
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root = self._system.makeQualified(self._path(root)).toString().rstrip("/")
 
@@ -35,6 +36,11 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove_folder(self, folder: str) -> None:
+        """Delete a folder for good. Only for one that the caller itself made in this run."""
+        if not self._system.delete(self._path(folder), True):
+            raise OSError(f"could not remove {folder}")
+
     def read_line(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -42,6 +48,15 @@ class Files:
         finally:
             stream.close()
 
+    def first_filled_line(self, path: str) -> str | None:
+        """The first line of a UTF-8 file that is not blank. Only the file's start is fetched."""
+        reader = self._io.BufferedReader(self._io.InputStreamReader(self._system.open(self._path(path)), "UTF-8"))
+        try:
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next((line for line in lines if max(line, default=" ") > " "), None)
+        finally:
+            reader.close()
+
     def write_line(self, path: str, line: str) -> None:
         """Create a file of one ASCII line, which appears whole or not at all."""
         folder, _, name = path.rpartition("/")

@@ -3,17 +3,20 @@
 A table's *drop* for a load date is the files ending in ``.csv`` directly in that date's folder.
 """
 
+import csv
 import re
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.entities import LINEAGE, TABLE_NAMES, Entity, RawTables
-from tillhouse.functions.csv_text import fields, is_blank
 from tillhouse.functions.parsing import parse
+from tillhouse.operators.joins import column_named
 from tillhouse.runtime import default_settings, in_parallel
 from tillhouse.sources.files import Files, without_wildcards
 
@@ -30,14 +33,22 @@ _CSV_DIALECT = {
 
 
 class DropRejected(Exception):
-    """A drop is missing, or its files do not share one usable header."""
+    """A drop is missing, or its files do not share one header."""
+
+
+Header = tuple[str, ...]
 
 
 class LandingZone:
-    """Reads and writes the drops under a root folder."""
+    """Reads and writes the drops under a root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A record is one line, which lets many tasks share a long file, and landing a value with a line
+    break fails. With ``multi_line`` such values are written and read back, one task per file.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, multi_line: bool = False):
         self.spark = spark
+        self.multi_line = multi_line
         self.files = Files(spark, root)
         self.root = self.files.root
 
@@ -54,29 +65,46 @@ class LandingZone:
         folder = self.folder(table, load_date)
         return [f"{folder}/{name}" for name in self.files.files_in(folder) if name.endswith(".csv")]
 
+    def headers(self, paths: Sequence[str]) -> dict[str, Header | None]:
+        """Each file's column names, exactly as written; None if all its lines are blank."""
+        with ThreadPoolExecutor() as pool:
+            lines = pool.map(self.files.first_filled_line, paths)
+        return {path: line and tuple(next(csv.reader([line]))) for path, line in zip(paths, lines)}
+
     def read_drop(self, table: str, load_date: date) -> DataFrame:
-        """One drop as text columns with lineage. Raises ``DropRejected`` if it is missing or headless."""
+        """One drop as text columns with lineage.
+
+        Raises ``DropRejected`` unless it has a header, and the same in all its files, case included.
+        """
         paths = self.drop_files(table, load_date)
         if not paths:
             raise DropRejected(f"no {table} files in {self.folder(table, load_date)}")
-        records = read_records(self.spark, paths)
-        if not records.columns:
-            raise DropRejected(f"the {table} files of {load_date} have no header")
-        return with_lineage(records)
-
-    def read_table(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """Every drop of a table that was landed from here, with line breaks inside values kept."""
-        reader = self.spark.read.options(**_CSV_DIALECT, multiLine=True, lineSep="\n", pathGlobFilter="*.csv")
-        folders = [without_wildcards(self.folder(table, day)) for day in self.load_dates(table)]
+        headers = set(self.headers(paths).values()) - {None}
+        if len(headers) != 1:
+            raise DropRejected(f"the {table} files of {load_date} have {len(headers)} different headers")
+        return self.read_files(paths, *headers)
+
+    def read_table(self, table: str, header: Sequence[str]) -> DataFrame:
+        """Every drop of a table whose files are known to have this header."""
+        folders = [self.folder(table, day) for day in self.load_dates(table)]
         # By default Spark starts a task for every folder that it lists.
         tasks = self.spark.sparkContext.defaultParallelism
         with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return with_lineage(reader.schema(text_schema(columns)).csv(folders))
+            return self.read_files(folders, header)
+
+    def read_files(self, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+        """The records of files with this header, all as text, with lineage.
+
+        Empty fields are null, short records are padded and long ones cut.
+        """
+        lines = {"multiLine": True, "lineSep": "\n"} if self.multi_line else {}
+        reader = self.spark.read.options(**_CSV_DIALECT, **lines, pathGlobFilter="*.csv")
+        return with_lineage(reader.schema(text_schema(header)).csv([without_wildcards(path) for path in paths]))
 
     def land_drop(self, table: str, rows: DataFrame, load_date: date) -> None:
         """Write all rows as the drop of one date, in place of that date's earlier files."""
         incoming = self.incoming_folder()
-        rows.drop(*LINEAGE).write.csv(incoming, emptyValue="", **_CSV_DIALECT)
+        self._readable(rows.drop(*LINEAGE)).write.csv(incoming, emptyValue="", **_CSV_DIALECT)
         self._swap_in(table, {str(load_date): incoming})
 
     def land_day(self, raw: RawTables, load_date: date) -> None:
@@ -92,7 +120,7 @@ class LandingZone:
         def land(table: tuple[Entity, DataFrame]) -> None:
             entity, rows = table
             incoming = self.incoming_folder()
-            by_date = rows.drop("source_file").hint("rebalance", "load_date")
+            by_date = self._readable(rows.drop("source_file")).hint("rebalance", "load_date")
             by_date.write.partitionBy("load_date").csv(incoming, emptyValue="", **_CSV_DIALECT)
             written = self.files.folders_in(incoming)
             self._swap_in(entity.name, {name.removeprefix("load_date="): f"{incoming}/{name}" for name in written})
@@ -103,6 +131,14 @@ class LandingZone:
         """A new hidden folder, for files that are still being written."""
         return f"{self.root}/_incoming/{uuid.uuid4().hex}"
 
+    def _readable(self, rows: DataFrame) -> DataFrame:
+        """The rows, but writing them fails, ahead of any swap, if a record would not read back as one."""
+        if self.multi_line:
+            return rows
+        text = F.concat_ws("", *(column_named(name) for name, kind in rows.dtypes if kind == "string"))
+        is_one_line = ~(text.contains("\n") | text.contains("\r"))
+        return rows.where(F.assert_true(is_one_line, "a value holds a line break; use a multi_line zone").isNull())
+
     def _swap_in(self, table: str, drops: dict[str, str]) -> None:
         """Move finished folders into place, each whole. The files they replace go to ``replaced/``."""
         landed = set(self.files.folders_in(f"{self.root}/raw/{table}"))
@@ -112,18 +148,6 @@ class LandingZone:
             self.files.move(folder, self.folder(table, day))
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """The records of CSV files, all as text. Column names come from the header unless given.
-
-    Empty fields are null, short records are padded and long ones cut. Every task checks its file's
-    header as it opens it, so a file with other columns fails the read instead of shifting values.
-    """
-    reader = spark.read.options(**_CSV_DIALECT, enforceSchema=False)
-    if columns is not None:
-        reader = reader.schema(text_schema(columns))
-    return reader.csv([without_wildcards(path) for path in paths])
-
-
 def with_lineage(records: DataFrame) -> DataFrame:
     """Add ``load_date`` and ``source_file``, as text, to a scan of drop files."""
     return records.withColumns(_lineage())
@@ -135,18 +159,6 @@ def with_drop(files: DataFrame, path: Column) -> DataFrame:
     return files.withColumns(parts).withColumn("load_date", parse("load_date", "date"))
 
 
-def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``header`` of each drop file as an array of names; null if all its lines are blank."""
-    lines = spark.read.text([without_wildcards(path) for path in paths]).select(
-        "value",
-        "_metadata",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    )
-    first_line = F.min_by("value", F.when(~is_blank(F.col("value")), F.col("place")))
-    files = lines.groupBy(F.col("_metadata.file_path").alias("path")).agg(first_line.alias("line"))
-    return files.withColumns(_lineage(F.col("path"))).select(*LINEAGE, fields(F.col("line")).alias("header"))
-
-
 def parse_day(text: str) -> date | None:
     """The day that a folder name spells as ``YYYY-MM-DD``, or None."""
     try:
@@ -155,13 +167,19 @@ def parse_day(text: str) -> date | None:
         return None
 
 
-def text_schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in columns)
+def text_schema(header: Sequence[str]) -> StructType:
+    """Text columns under a header's names. One that is blank, or taken in any case, is named by its position."""
+    names = {}
+    for position, name in enumerate(header):
+        while not name.strip() or name.lower() in names:
+            name = f"_c{position}" if f"_c{position}" not in names else f"_{name}_"
+        names[name.lower()] = name
+    return StructType([StructField(name, StringType()) for name in names.values()])
 
 
-def _lineage(uri: Column | None = None) -> dict[str, Column]:
+def _lineage() -> dict[str, Column]:
     # Spark reports the file as a URI, in which a plus sign stands for itself and not for a space.
-    below_root = F.substring_index(F.col("_metadata.file_path") if uri is None else uri, "/", -4)
+    below_root = F.substring_index(F.col("_metadata.file_path"), "/", -4)
     decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
     return {
         "load_date": F.substring(F.substring_index(below_root, "/", -2), 1, 10),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import is_blank
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import in_parallel, scratch_folder
 from tillhouse.sources.landing import LandingZone
 
 LINES_PER_PIECE = 250_000
@@ -38,7 +38,8 @@ def restore(lines: DataFrame, zone: LandingZone, lines_per_piece: int = LINES_PE
         .option("maxRecordsPerFile", 0)
         .text(incoming, compression="none")
     )
-    for file_folder in zone.files.folders_in(incoming):
+
+    def move_into_place(file_folder: str) -> None:
         path = unquote(file_folder.removeprefix("file_path="))
         for piece_folder in zone.files.folders_in(f"{incoming}/{file_folder}"):
             written = f"{incoming}/{file_folder}/{piece_folder}"
@@ -46,6 +47,8 @@ def restore(lines: DataFrame, zone: LandingZone, lines_per_piece: int = LINES_PE
             piece = int(piece_folder.removeprefix("piece="))
             zone.files.move(f"{written}/{part}", f"{zone.root}/{_stored_path(path, piece)}")
 
+    in_parallel(zone.spark, move_into_place, zone.files.folders_in(incoming))
+
 
 def restore_to_scratch(lines: DataFrame, load_dates: Iterable[date] | None = None) -> LandingZone:
     """A new landing zone in scratch space with the archive's files, or those of some load dates."""

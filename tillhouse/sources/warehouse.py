@@ -10,7 +10,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,7 @@ LAYERS = ("bronze", "silver", "gold")
 PARTITION = "table_part"
 
 _UNPARTITIONED = ""
+_POINTER = "tillhouse.pointer"
 
 
 class TableNotFound(LookupError):
@@ -62,7 +63,9 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root
-        self.name = _identifier(name)
+        self.name = plain_name(name)
+        # The data folders that this object made, which are the only ones that it may ever remove.
+        self.written: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -71,12 +74,12 @@ class Warehouse:
 
     def create_layer(self, layer: str) -> str:
         """Create the layer's namespace if it is missing, and return its name."""
-        namespace = f"{self.name}_{_identifier(layer)}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(f'{self.root}/{layer}')}")
+        namespace = f"{self.name}_{plain_name(layer)}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {quoted(f'{self.root}/{layer}')}")
         return namespace
 
     def table(self, layer: str, name: str) -> "Table":
-        return Table(self, _identifier(layer), _identifier(name))
+        return Table(self, plain_name(layer), plain_name(name))
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
@@ -138,7 +141,11 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows as one partition. Appending a label again replaces it, so retries are safe."""
-        self._publish_over(self.stage(rows).labelled(label), {label})
+        self.publish_partition(self.stage(rows), label)
+
+    def publish_partition(self, staged: Version, label: str) -> None:
+        """Make an unpartitioned staged version one partition of the table."""
+        self._publish_over(staged.labelled(label), {label})
 
     def fold(self, labels: set[str], into: str) -> None:
         """Rewrite several partitions as one. The table's rows and notes stay the same."""
@@ -153,6 +160,7 @@ class Table:
     def stage(self, rows: DataFrame, partition: Column | None = None, notes: dict | None = None) -> Version:
         """Write the rows to a new folder. Readers see nothing of them until ``publish``."""
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        self.warehouse.written.add(folder)
         if partition is None:
             rows.write.parquet(folder)
             folders = {_UNPARTITIONED: folder}
@@ -164,28 +172,36 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Make a staged version the table, in one step."""
-        self.warehouse.files.write_line(self._pointer(self._newest_number() + 1), json.dumps(asdict(version)))
-        self.register(version)
-
-    def register(self, version: Version | None = None) -> None:
-        """Point the catalog's external table at the current folders."""
-        spark, version = self.warehouse.spark, version or self._current()
-        name = f"{self.warehouse.create_layer(self.layer)}.{self.name}"
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"the catalog's {name} does not belong to this warehouse")
-            spark.sql(f"DROP TABLE {name}")
-        create = f"CREATE TABLE {name} ({StructType.fromJson(version.schema).toDDL()}) USING parquet"
-        if _UNPARTITIONED in version.folders:
-            spark.sql(f"{create} LOCATION {_quoted(version.folders[_UNPARTITIONED])}")
-            return
-        spark.sql(f"{create} PARTITIONED BY ({PARTITION} STRING) LOCATION {_quoted(self.path)}")
-        if version.folders:
-            places = (
-                f"PARTITION ({PARTITION} = {_quoted(label)}) LOCATION {_quoted(folder)}"
-                for label, folder in version.folders.items()
-            )
-            spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
+        number = self._newest_number() + 1
+        self.warehouse.files.write_line(self._pointer(number), json.dumps(asdict(version)))
+        self.register(number)
+
+    def register(self, number: int | None = None) -> None:
+        """Point the catalog's external table at the current folders.
+
+        Its name stays readable throughout. It is created anew only for other columns or partitioning.
+        """
+        spark, number = self.warehouse.spark, number or self._newest_number()
+        name, version = f"{self.warehouse.create_layer(self.layer)}.{self.name}", self._version(number)
+        shown = self._registered(name)
+        is_flat = _UNPARTITIONED in version.folders
+        if not shown or shown.schema != version.schema or (_UNPARTITIONED in shown.folders) != is_flat:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            layout = "" if is_flat else f"PARTITIONED BY ({PARTITION} STRING)"
+            location = quoted(version.folders.get(_UNPARTITIONED, self.path))
+            columns = StructType.fromJson(version.schema).toDDL()
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
+            shown = version.only(_UNPARTITIONED)
+        for change in _alterations(shown.folders, version.folders):
+            spark.sql(f"ALTER TABLE {name} {change}")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_POINTER}' = {quoted(self._pointer(number))})")
+
+    def purge(self) -> list[str]:
+        """Delete the unused folders that this warehouse object wrote, and return the other unused ones."""
+        unused = self.unused_folders()
+        for folder in self.warehouse.written.intersection(unused):
+            self.warehouse.files.remove_folder(folder)
+        return [folder for folder in unused if folder not in self.warehouse.written]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or stopped writes, which a retention job may remove between runs."""
@@ -204,9 +220,23 @@ class Table:
         kept = {label: folder for label, folder in kept.items() if label not in replaced}
         self.publish(replace(staged, folders=kept | staged.folders))
 
+    def _registered(self, name: str) -> Version | None:
+        """The version that the catalog shows under this name, if it shows one of this table."""
+        spark = self.warehouse.spark
+        if not spark.catalog.tableExists(name):
+            return None
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"the catalog's {name} does not belong to this warehouse")
+        pointer = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_POINTER, "")
+        is_ours = pointer.startswith(f"{self.path}/") and self.warehouse.files.exists(pointer)
+        return Version(**json.loads(self.warehouse.files.read_line(pointer))) if is_ours else None
+
     def _current(self) -> Version | None:
         number = self._newest_number()
-        return Version(**json.loads(self.warehouse.files.read_line(self._pointer(number)))) if number else None
+        return self._version(number) if number else None
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self.warehouse.files.read_line(self._pointer(number))))
 
     def _newest_number(self) -> int:
         """Pointers are numbered without gaps, so the last is found by bisection and not by listing."""
@@ -223,11 +253,26 @@ class Table:
         return f"{self.path}/pointers/{number:09d}.json"
 
 
-def _identifier(name: str) -> str:
+def _alterations(shown: dict[str, str], folders: dict[str, str]) -> Iterator[str]:
+    """The ``ALTER TABLE`` clauses that lead from some partitions' folders to others. Each may be repeated."""
+
+    def partition(label: str) -> str:
+        return f"PARTITION ({PARTITION} = {quoted(label)})" if label != _UNPARTITIONED else ""
+
+    if added := [f"{partition(label)} LOCATION {quoted(folders[label])}" for label in folders.keys() - shown.keys()]:
+        yield f"ADD IF NOT EXISTS {' '.join(added)}"
+    for label in folders.keys() & shown.keys():
+        if folders[label] != shown[label]:
+            yield f"{partition(label)} SET LOCATION {quoted(folders[label])}"
+    if dropped := shown.keys() - folders.keys():
+        yield f"DROP IF EXISTS {', '.join(map(partition, dropped))}"
+
+
+def plain_name(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"not a plain name: {name!r}")
     return name
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

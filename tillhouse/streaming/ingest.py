@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.entities import LINEAGE, ORDERS, Entity
-from tillhouse.runtime import materialize
+from tillhouse.runtime import small_frame
 from tillhouse.sources.files import without_wildcards
-from tillhouse.sources.landing import LandingZone, file_headers, read_records, text_schema, with_drop, with_lineage
+from tillhouse.sources.landing import LandingZone, text_schema, with_drop
 from tillhouse.streaming.feed import ANY_FILE_AGE
 from tillhouse.streaming.runner import Runner, append_batch
 
 FILES_PER_BATCH = 10_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_REJECTED_SCHEMA = "load_date string, source_file string, header array<string>"
 
 
 def start_bronze_ingest(runner: Runner, zone: LandingZone, entity: Entity = ORDERS) -> list[StreamingQuery]:
@@ -27,18 +27,21 @@ def start_bronze_ingest(runner: Runner, zone: LandingZone, entity: Entity = ORDE
     spark = zone.spark
     accepted = runner.warehouse.table("bronze", f"streamed_{entity.name}")
     rejected = runner.warehouse.table("bronze", f"rejected_{entity.name}_files")
-    accepted.create(StructType.fromDDL(text_schema([*entity.columns, *LINEAGE])))
+    accepted.create(text_schema([*entity.columns, *LINEAGE]))
 
     def ingest(new_files: DataFrame, number: int) -> None:
-        paths = [path for (path,) in new_files.collect()]
+        paths = [f"{zone.root}/{path}" for (path,) in new_files.collect()]
         if not paths:
             return
-        headers = materialize(file_headers(spark, paths))
-        as_expected = F.col("header").eqNullSafe(F.lit(entity.columns))
-        append_batch(rejected, headers.where(~as_expected), number)
-        sound = [f"{zone.root}/{path}" for (path,) in headers.where(as_expected).select("source_file").collect()]
+        headers = zone.headers(paths)
+        sound = [path for path in paths if headers[path] == tuple(entity.columns)]
+        set_aside = [
+            (path.split("/")[-2], path.removeprefix(f"{zone.root}/"), headers[path] and list(headers[path]))
+            for path in sorted(set(paths) - set(sound))
+        ]
+        append_batch(rejected, small_frame(spark, set_aside, _REJECTED_SCHEMA), number)
         if sound:
-            append_batch(accepted, with_lineage(read_records(spark, sound, entity.columns)), number)
+            append_batch(accepted, zone.read_files(sound, entity.columns), number)
 
     watched = (
         spark.readStream.format("binaryFile")
@@ -46,5 +49,6 @@ def start_bronze_ingest(runner: Runner, zone: LandingZone, entity: Entity = ORDE
         .options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=ANY_FILE_AGE)
         .load(f"{without_wildcards(zone.root)}/raw/{entity.name}/*")
     )
-    placed = with_drop(watched, F.substring("path", len(zone.root) + 2, F.length("path")))
-    return [runner.start(accepted.name, placed.where(F.col("load_date").isNotNull()).select("path"), ingest)]
+    below_root = F.substring("path", len(zone.root) + 2, F.length("path"))
+    placed = with_drop(watched, below_root).where(F.col("load_date").isNotNull())
+    return [runner.start(accepted.name, placed.select(below_root), ingest)]
