@@ -20,9 +20,10 @@ from tillhouse.runtime import shuffle_partitions
 # Each hot key with its share of the rows.
 HotKeys = Mapping[Any, float]
 
-MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
+# For tables of nothing but ids.
+MAX_BROADCAST_KEYS = 2_000_000
 
 # Keys are counted in a sample that holds about this many rows of the smallest hot key.
 _SAMPLED_HOT_ROWS = 100
@@ -39,22 +40,22 @@ def hot_keys(rows: DataFrame, column: str) -> HotKeys:
 def hot_keys_by_column(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
     """The hot values of several columns, estimated from one scan of just these columns.
 
-    A value is hot if it alone is half a partition's fair share. At most ``MAX_HOT_KEYS`` come back
-    per column, so any value left out has under a thousandth of the rows.
+    A value is hot if it alone is half a partition's fair share. So a column has at most twice as
+    many hot values as there are partitions, and no value that is left out can double a task.
     """
     fraction = min(1.0, _SAMPLED_HOT_ROWS / MIN_HOT_ROWS)
     groups = rows.select(*columns).sample(fraction, seed=0).groupingSets([[name] for name in columns] + [[]], *columns)
     counts = groups.agg(F.array(*map(F.grouping, columns)).alias("summed_over"), F.count("*").alias("rows"))
     frequent = counts.where(F.col("rows") >= MIN_HOT_ROWS * fraction)
-    found = frequent.orderBy(F.desc("rows")).take(len(columns) * MAX_HOT_KEYS + 1)
+    most_hot = 2 * shuffle_partitions(rows.sparkSession)
+    found = frequent.orderBy(F.desc("rows")).take(len(columns) * most_hot + 1)
 
-    least_share = max(0.5 / shuffle_partitions(rows.sparkSession), 1 / MAX_HOT_KEYS)
     hot = {name: {} for name in columns}
     for group in found:
         # The largest count is the one over all rows.
         share = group.rows / found[0].rows
         for name, summed_over in zip(columns, group.summed_over):
-            if share >= least_share and not summed_over:
+            if share >= 1 / most_hot and not summed_over:
                 hot[name][group[name]] = share
     return hot
 
@@ -120,10 +121,10 @@ def _salted(rows: DataFrame, key: str, scattered: HotKeys, repeated: HotKeys) ->
     partitions = shuffle_partitions(rows.sparkSession)
     salt = F.lit(0)
     if scattered:
-        # The first other column, usually an id, parts the rows evenly, and the input partition parts
+        # The first other column, usually an id, parts the rows evenly, and their place in the input parts
         # even identical ones. Both are the same when a lost task runs again; a random salt is not.
         other = [column_named(name) for name in rows.columns if name != key][:1]
-        drawn = F.pmod(F.hash(F.spark_partition_id(), *other), _salt_count(key, scattered, partitions))
+        drawn = F.pmod(F.hash(*_place_in_input(rows), *other), _salt_count(key, scattered, partitions))
         salt = F.coalesce(drawn, salt)
     if repeated:
         every_salt = F.sequence(F.lit(0), _salt_count(key, repeated, partitions) - 1)
@@ -131,6 +132,13 @@ def _salted(rows: DataFrame, key: str, scattered: HotKeys, repeated: HotKeys) ->
     return rows.withColumn(_SALT, salt)
 
 
+def _place_in_input(rows: DataFrame) -> list[Column]:
+    """A row's partition, and its position in its file where the rows still come straight from one Parquet scan."""
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    has_position = hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString()
+    return [F.spark_partition_id(), *([F.col("_metadata.row_index")] if has_position else [])]
+
+
 def _salt_count(key: str, hot: HotKeys, partitions: int) -> Column:
     """The salts of a row's key, in proportion to its share; null unless it is hot.
 
@@ -146,13 +154,26 @@ def _salt_count(key: str, hot: HotKeys, partitions: int) -> Column:
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark the rows for broadcast if a count shows that they are few; else leave a shuffle join."""
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+    return F.broadcast(rows) if _has_at_most(rows, max_rows) else rows
+
+
+def lookup_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join without shuffling ``left`` if a count shows that ``right`` is small; else spread its hot keys."""
+    if _has_at_most(right, max_rows):
+        return left.join(F.broadcast(right), key, how)
+    return spread_join(left, right, key, how)
+
+
+def _has_at_most(rows: DataFrame, max_rows: int) -> bool:
+    return rows.limit(max_rows + 1).count() <= max_rows
 
 
 def with_products(rows: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
     """Add ``product_id`` and ``category`` from the product list, by exact product name."""
     listed = products.select("product", "product_id", "category")
-    return rows.drop("product_id", "category").join(broadcast_if_small(listed), "product", how)
+    return lookup_join(rows.drop("product_id", "category"), listed, "product", how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

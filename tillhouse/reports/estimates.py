@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ORDERS
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import TOTAL, or_zero, order_value
-from tillhouse.operators.joins import with_products
+from tillhouse.operators.joins import broadcast_if_small, join_null_safe, with_products
 from tillhouse.operators.latest import current
-from tillhouse.runtime import stack
+from tillhouse.runtime import materialize, stack
 
 # 2^14 registers: a standard error of 0.8%, in about 8 kB a day.
 _SKETCH_BITS = 14
@@ -45,13 +45,18 @@ def unique_customers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The median and upper percentiles of quantity times price, per category and month."""
     valued = current(orders, ORDERS).withColumn("value", order_value()).where(F.col("value").isNotNull())
-    groups = with_products(valued, products).groupBy("category", month_of("order_date").alias("order_month"))
-    estimated = groups.agg(
-        F.count("*").alias("order_count"),
-        F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
+    group = ["category", "order_month"]
+    listed = with_products(valued, products).withColumn("order_month", month_of("order_date"))
+    values = materialize(listed.select(*group, "value"))
+    rough = F.col("value").cast("double")
+    estimated = values.groupBy(*group).agg(F.percentile_approx(rough, list(QUANTILES.values()), _QUANTILE_ACCURACY))
+    estimated = broadcast_if_small(materialize(estimated.toDF(*group, "quantiles")))
+    # The sketch holds doubles, which lose the cents of large amounts. Each estimate is looked up again.
+    exact = (
+        F.min(F.when(rough == F.col("quantiles")[place], F.col("value"))).cast(TOTAL).alias(name)
+        for place, name in enumerate(QUANTILES)
     )
-    picked = {name: F.col("quantiles")[place].cast(TOTAL) for place, name in enumerate(QUANTILES)}
-    return estimated.withColumns(picked).drop("quantiles")
+    return join_null_safe(values, estimated, group).groupBy(*group).agg(F.count("*").alias("order_count"), *exact)
 
 
 def frequent_customers(orders: DataFrame, share: float = 0.001) -> DataFrame:

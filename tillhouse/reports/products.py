@@ -15,7 +15,7 @@ from tillhouse.functions.arrays import elements_after
 from tillhouse.functions.dates import month_of, year_bounds
 from tillhouse.functions.money import TOTAL, or_zero, order_value, ratio
 from tillhouse.functions.parsing import is_cancelled
-from tillhouse.operators.joins import broadcast_if_small, with_products
+from tillhouse.operators.joins import lookup_join, with_products
 from tillhouse.operators.latest import current
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.plans.fact import revenue_or_zero
@@ -129,11 +129,11 @@ def frequent_sets(
     # A stored basket is small next to its pairs and triples, so the baskets are spread out first.
     spread = kinds.repartition(shuffle_partitions(orders.sparkSession), "basket")
     pairs = materialize(pair_counts(spread).where(is_frequent))
-    partners = broadcast_if_small(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")), max_rows=2000)
+    partners = materialize(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")))
 
     def extended(rows: DataFrame, by: str) -> DataFrame:
         """Pick each next product from ``basket``, and keep in it only that product's partners."""
-        picked = rows.withColumn(by, F.explode("basket")).join(partners.toDF(by, "partners"), by)
+        picked = lookup_join(rows.withColumn(by, F.explode("basket")), partners.toDF(by, "partners"), by, "inner", 2000)
         return picked.withColumn("basket", F.array_intersect("partners", "basket")).drop("partners")
 
     triples = (
