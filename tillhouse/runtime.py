@@ -76,6 +76,15 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, kept on the executors for the length of a block. For streams, whose batches must leave no files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on a handful of items at once, so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -83,7 +83,10 @@ def _outcomes(rows: DataFrame, given_up: Column) -> DataFrame:
     orders = rows.where(F.col("order_load_date").isNotNull()).select("order_id", *_ORDER, "is_new")
     hot_sales, hot_orders = in_parallel(rows.sparkSession, lambda side: hot_keys(side, "order_id"), (sales, orders))
     near = F.abs(F.datediff("sale_load_date", "order_load_date")) <= MATCH_DAYS
-    pairs = spread_join(sales, orders, "order_id", "inner", hot_left=hot_sales, hot_right=hot_orders, condition=near)
+    # Two old rows met in an earlier batch.
+    sides = ((sales.where("new_sale"), orders), (sales.where("NOT new_sale"), orders.where("is_new")))
+    hot = {"hot_left": hot_sales, "hot_right": hot_orders}
+    pairs = [spread_join(left, right, "order_id", "inner", **hot, condition=near) for left, right in sides]
     order_days = orders.select("order_id", "order_load_date").distinct()
     alone = spread_join(sales.where(given_up), order_days, "order_id", "anti", hot_left=hot_sales, condition=near)
-    return stack([pairs.where(F.col("new_sale") | F.col("is_new")), alone]).select(*_SALE, *_ORDER)
+    return stack([*pairs, alone]).select(*_SALE, *_ORDER)

@@ -13,7 +13,7 @@ from tillhouse.functions.parsing import MONEY, folded, is_cancelled, parse
 from tillhouse.operators.joins import hot_keys, spread_join, with_products
 from tillhouse.operators.latest import latest_rows, recency
 from tillhouse.plans.gold import TOP_CUSTOMERS
-from tillhouse.runtime import materialize, small_frame, stack
+from tillhouse.runtime import cached, materialize, small_frame, stack
 from tillhouse.streaming.runner import Runner, append_batch, batch_label
 
 DAYS_TO_CLOSE = 14
@@ -132,21 +132,21 @@ def start_stall_alerts(runner: Runner, orders: DataFrame, days_to_close: int = D
         return (F.col(milestone) <= due).eqNullSafe(True)
 
     def raise_alerts(batch: DataFrame, number: int) -> None:
-        # Read first and in any case: Spark saves the state only of a batch that was read through.
-        updates, notes = materialize(batch), watched.notes
-        if notes.get("batch") == number:
-            return
-        before = date.fromisoformat(notes["today"]) if notes else date.min
-        today = max(before, updates.agg(F.max("last_load_date")).first()[0] or before)
-
-        unchecked = updates.where(F.col("order_id").isNotNull() & (days_until(before, due) <= 0))
-        merged = stack([unchecked, *([watched.read()] if notes else [])]).groupBy("order_id")
-        pending = materialize(merged.agg(*(F.min(name).alias(name) for name in milestones)))
+        with cached(batch) as updates:
+            # Read first and in any case: Spark saves the state only of a batch that was read through.
+            newest, notes = updates.agg(F.max("last_load_date")).first()[0], watched.notes
+            if notes.get("batch") != number:
+                before = date.fromisoformat(notes["today"]) if notes else date.min
+                unchecked = updates.where(F.col("order_id").isNotNull() & (days_until(before, due) <= 0))
+                check(stack([unchecked, *([watched.read()] if notes else [])]), max(before, newest or before), number)
+
+    def check(waiting: DataFrame, today: date, number: int) -> None:
         is_overdue = days_until(today, due) > 0
-        stalled = pending.where(is_overdue & ~by_due_date("closed_on")).select(
-            "order_id", "first_load_date", due.alias("due_date"), by_due_date("shipped_on").alias("was_shipped")
-        )
-        append_batch(alerts, stalled, number)
-        watched.replace(pending.where(~is_overdue), notes={"batch": number, "today": today.isoformat()})
+        with cached(waiting.groupBy("order_id").agg(*(F.min(name).alias(name) for name in milestones))) as pending:
+            stalled = pending.where(is_overdue & ~by_due_date("closed_on")).select(
+                "order_id", "first_load_date", due.alias("due_date"), by_due_date("shipped_on").alias("was_shipped")
+            )
+            append_batch(alerts, stalled, number)
+            watched.replace(pending.where(~is_overdue), notes={"batch": number, "today": today.isoformat()})
 
     return [runner.start(alerts.name, progress, raise_alerts, "update")]
