@@ -47,6 +47,7 @@ def write(folder: Path, seed: int = 1) -> str:
     lines = list(_landing_lines(draw, customers, orders, sales))
     draw.shuffle(lines)
     _write_static_tables(folder, lines)
+    _write_offers_and_reports(folder, *_offers_and_reports(draw, orders))
     return str(folder)
 
 
@@ -57,6 +58,7 @@ def write_without_rows(folder: Path) -> str:
         _write_table(folder, f"raw_{entity.name}", _raw_schema(entity), [])
         lines += [(f"raw/{entity.name}/2024-12-{day}/a.csv", 1, ",".join(entity.columns)) for day in (30, 31)]
     _write_static_tables(folder, lines)
+    _write_offers_and_reports(folder, [], [])
     return str(folder)
 
 
@@ -139,6 +141,19 @@ def _landing_lines(draw: random.Random, customers: list, orders: list, sales: li
         yield from file(path, ORDERS.columns, records(orders, 3))
 
 
+def _offers_and_reports(draw: random.Random, orders: list) -> tuple[list, list]:
+    choices = ([7, 3, 11, 404, None], ["spring", "autumn", None], ["100", *_BAD_MONEY], [0, 10, 20, None], [0, 2, None])
+    offers = [(number, *map(draw.choice, choices)) for number in range(300)]
+    return offers + offers[:9], [(number, draw.choice(orders)[0]) for number in range(20)]
+
+
+def _write_offers_and_reports(folder: Path, offers: list, reports: list) -> None:
+    text, number, count = pa.string(), pa.int64(), pa.int32()
+    offer = {"offer_id": number, "product_id": number, "campaign": text, "list_price": text}
+    _write_table(folder, "discount_offers", pa.schema(offer | {"discount_pct": count, "units": count}), offers)
+    _write_table(folder, "fraud_reports", pa.schema({"report_id": number, "order_id": text}), reports)
+
+
 def _raw_schema(entity: Entity) -> pa.Schema:
     fields = [(name, pa.int64() if name == "customer_id" else pa.string()) for name in entity.columns]
     return pa.schema([*fields, ("load_date", pa.date32()), ("source_file", pa.string())])

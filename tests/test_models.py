@@ -13,11 +13,13 @@ from tests.builders import raw_rows
 from tests.comparison import assert_same_rows, exact, rows_of
 from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
 from tillhouse.models import cancellations, daily_forecast, next_quarter, publish, queries, recommendations
-from tillhouse.models.discounts import discount_effects
+from tillhouse.models.discounts import discount_effects, offer_effects
+from tillhouse.models.regression import fit_logistic, rank_correlation
 from tillhouse.models.unusual_orders import score_orders
 from tillhouse.operators.latest import latest_rows
 from tillhouse.periods import FORECAST_CUTOFF, TRAINING_CUTOFF
 from tillhouse.reports.products import purchases
+from tillhouse.runtime import small_frame
 from tillhouse.sources.export import Export
 from tillhouse.sources.synthetic import default_products
 
@@ -190,6 +192,49 @@ def test_a_planted_discount_effect_is_found_and_a_sale_day_is_not_mistaken_for_o
         assert abs(found[product].lift) < 0.1 and found[product].verdict != "pays"
 
 
+def test_offers_show_the_true_effect_though_reluctant_audiences_get_deeper_discounts(spark):
+    draw, offers = random.Random(3), []
+    for number in range(12_000):
+        campaign, eagerness, depths = draw.choice([("keen", 0.4, (0, 5, 10)), ("reluctant", 0.1, (10, 15, 20))])
+        product, depth = draw.choice((1, 2)), draw.choice(depths)
+        taken = draw.random() < eagerness + (product == 1) * depth / 100
+        offers.append((number, product, campaign, "100", depth, int(taken)))
+
+    schema = "offer_id bigint, product_id bigint, campaign string, list_price string, discount_pct int, units int"
+    effects = offer_effects(small_frame(spark, offers + offers[:99], schema), default_products(spark))
+    found = {row.product_id: row for row in effects.collect()}
+    assert sum(row.offer_count for row in found.values()) == 12_000
+    # Ten points of discount add a tenth of a unit to a mean of 0.35.
+    assert found[1].lift_low < 0.1 / 0.35 < found[1].lift_high and found[2].lift_low < 0 < found[2].lift_high
+
+
+def test_recommendations_take_a_product_list_of_any_length(spark):
+    products = spark.range(6000).toDF("product_id")
+    baskets = [(number, [number % 40, 5000 + number % 40]) for number in range(200)] + [(900, [7]), (901, [5999])]
+    customers = small_frame(spark, baskets, "customer_id bigint, basket array<bigint>")
+    rows = recommendations.recommend(customers, products).collect()
+    assert sorted(row[:2] for row in rows) == [(number, rank) for number, _ in baskets for rank in range(1, 6)]
+    assert {row.customer_id: row.product_id for row in rows if row.rec_rank == 1}[900] == 5007
+    assert not any(row.product_id in dict(baskets)[row.customer_id] for row in rows)
+
+
+def test_a_handful_of_rows_is_fitted_too(spark):
+    rows = small_frame(spark, [(x, x % 5 > 2 or x > 6) for x in range(10)], "x int, outcome boolean")
+    assert fit_logistic(rows, {"x": F.col("x")}, F.col("outcome")).weights["x"] > 0
+
+
+def test_rank_correlation_averages_ties(spark):
+    pairs = pd.DataFrame({"x": [1, 1, 2, 5, 5, 5, 9], "y": [3, 1, 1, 4, 8, 4, 7]})
+    rows = small_frame(spark, pairs.to_numpy().tolist(), "x int, y int")
+    assert rank_correlation(rows, "x", "y") == pytest.approx(pairs.rank().corr().x.y)
+
+
+def test_the_most_unusual_orders_hold_more_reported_fraud(spark, shop):
+    bands = queries.fraud_review_yield(spark, shop).orderBy("least_score").collect()
+    assert (bands[0].recall, bands[0].lift) == (1, 1)
+    assert next(band for band in bands if band.least_score >= 3).lift > 2
+
+
 def test_planted_oddities_score_highest_for_the_right_reason(spark):
     draw, orders, sales = random.Random(4), [], []
 
@@ -216,6 +261,11 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
 @pytest.mark.parametrize("name", MODELS)
 def test_awkward_rows_give_finite_results(spark, awkward, name):
     result = getattr(queries, name)(spark, awkward).toPandas()
+    if "lift_low" in result:
+        # A product without any rows has no means of its own, but still an estimate.
+        unseen = result[result.filter(like="_count").sum(axis=1) == 0]
+        assert len(result) == len(awkward_export.PRODUCTS) and len(unseen) and unseen.lift.notna().all()
+        result = result.drop(unseen.index)
     numbers = result.select_dtypes("float").drop(columns=["own_lift", "own_error", "customer_id"], errors="ignore")
     assert len(result) and np.isfinite(numbers.to_numpy()).all()
 
@@ -224,4 +274,5 @@ def test_awkward_rows_give_finite_results(spark, awkward, name):
 def test_no_rows_are_no_error(spark, tmp_path, name):
     result = getattr(queries, name)(spark, awkward_export.write_without_rows(tmp_path))
     categories = {category for *_, category in awkward_export.PRODUCTS}
-    assert result.count() == (len(categories) * 28 if name == "daily_revenue_forecast" else 0)
+    per_product = dict.fromkeys(("discount_demand_effect", "offer_discount_effect"), len(awkward_export.PRODUCTS))
+    assert result.count() == (per_product | {"daily_revenue_forecast": len(categories) * 28}).get(name, 0)

@@ -9,12 +9,11 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.entities import ORDERS
 from tillhouse.functions.money import or_zero
 from tillhouse.reports.revenue import USUAL_WEEKS, category_days
 from tillhouse.runtime import materialize
 
-HISTORY_WEEKS = 26
-
 # A faster change than this, per day, is taken for a step and is not carried into the future.
 _MAX_GROWTH = 0.003
 
@@ -27,12 +26,14 @@ def forecast_days(orders: DataFrame, products: DataFrame, cutoff: date, horizon_
     weekday pattern, and carries that forward at the shop's rate of growth. Once the orders are
     summed per category and day, every group here is bounded by the length of the history.
     """
-    first, last = cutoff - timedelta(weeks=HISTORY_WEEKS, days=-1), cutoff + timedelta(days=horizon_days)
+    earliest = ORDERS.typed(orders).agg(F.min("order_date")).first()[0] or cutoff
+    first, last = min(earliest, cutoff - timedelta(weeks=USUAL_WEEKS)), cutoff + timedelta(days=horizon_days)
     age = F.datediff(F.lit(cutoff), "order_date")
     days = materialize(category_days(orders, products, first, last).withColumn("age", age))
     earned, weekday = F.col("revenue").cast("double"), F.pmod("age", F.lit(7))
     history = days.where(F.col("age") >= 0)
-    pattern, growth = _shop_trend(dict(history.groupBy("age").agg(F.sum("revenue").cast("double")).collect()))
+    by_day = history.groupBy("age").agg(F.sum("revenue").cast("double").alias("revenue"))
+    pattern, growth = _shop_trend(dict(by_day.where("revenue > 0").collect()))
 
     weekday_weight, recent_days = F.get(F.lit(pattern), weekday), 7 * USUAL_WEEKS
     levels = (
@@ -70,11 +71,13 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
 def _shop_trend(revenue_by_age: dict[int, float]) -> tuple[list[float], float]:
     """The shop's usual revenue on each weekday, counted back from the cut-off, and its growth per day.
 
-    Growth compares every day of the later half of the history with the same day of the earlier half.
+    All open days count. Growth compares each in the later half of a weekday's history with its
+    counterpart in the earlier half.
     """
-    open_days = {age: revenue for age, revenue in revenue_by_age.items() if revenue > 0}
-    pattern = [median([open_days[age] for age in open_days if age % 7 == weekday] or [0.0]) for weekday in range(7)]
-    half = 7 * (HISTORY_WEEKS // 2)
-    ratios = [revenue / open_days[age + half] for age, revenue in open_days.items() if age + half in open_days]
-    growth = median(ratios or [1.0]) ** (1 / half) - 1
-    return pattern, max(-_MAX_GROWTH, min(_MAX_GROWTH, growth))
+    pattern, rates = [], []
+    for weekday in range(7):
+        days = sorted((age, revenue) for age, revenue in revenue_by_age.items() if age % 7 == weekday)
+        pattern.append(median([revenue for _, revenue in days] or [0.0]))
+        pairs = zip(days, days[(len(days) + 1) // 2 :])
+        rates += [(later / earlier) ** (1 / (old - new)) - 1 for (new, later), (old, earlier) in pairs]
+    return pattern, max(-_MAX_GROWTH, min(_MAX_GROWTH, median(rates or [0.0])))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import QUANTITY_RANGE
 from tillhouse.functions.money import or_zero, ratio, total
-from tillhouse.functions.parsing import is_cancelled
-from tillhouse.operators.joins import broadcast_if_small, with_products
+from tillhouse.functions.parsing import MONEY, is_cancelled, parse
+from tillhouse.operators.joins import lookup_join, with_products
 from tillhouse.reports.revenue import sales_with_orders
 from tillhouse.runtime import materialize
 
@@ -14,7 +14,8 @@ from tillhouse.runtime import materialize
 # depth / (1 - depth).
 DEPTH = 0.1
 _BREAK_EVEN = DEPTH / (1 - DEPTH)
-_MIN_SALES = 10
+# A product's unexplained variance is mixed with this many rows' worth of that of all products.
+_PRIOR_ROWS = 10
 _Z_95 = 1.96
 
 
@@ -39,10 +40,35 @@ def discount_effects(sales: DataFrame, orders: DataFrame, products: DataFrame) -
         & ~is_cancelled()
     )
     listed = with_products(usable, products, "inner")
-    observed = materialize(listed.select("product_id", "order_date", "quantity", "discount", rate.alias("rate")))
-    days = observed.groupBy("order_date").agg(F.avg("rate").alias("day_rate"), F.avg("quantity").alias("day_quantity"))
-    x, y = F.col("rate") - F.col("day_rate"), F.col("quantity") - F.col("day_quantity")
-    fits = observed.join(broadcast_if_small(days), "order_date").groupBy("product_id").agg(
+    observed = listed.withColumns({"stratum": F.col("order_date"), "rate": rate})
+    return _effects(observed.select("product_id", "stratum", "quantity", "discount", "rate"), products)
+
+
+def offer_effects(offers: DataFrame, products: DataFrame) -> DataFrame:
+    """Per listed product, the relative rise in units per mailed offer that a 10% discount brings.
+
+    Offers that nobody took count with no units, so this includes the buyers that a discount attracts.
+    Discounts are random only within a campaign, so an offer is compared only with those of its own.
+    The columns are those of ``discount_effects``, with offers counted in place of sales.
+    """
+    rate = F.col("discount_pct") / 100
+    usable = offers.dropDuplicates(["offer_id"]).dropna(subset=["campaign", "product_id", "discount_pct", "units"])
+    observed = usable.select(
+        "product_id",
+        F.col("campaign").alias("stratum"),
+        F.col("units").alias("quantity"),
+        (parse("list_price", MONEY) * F.col("units") * F.col("discount_pct") / 100).cast(MONEY).alias("discount"),
+        rate.alias("rate"),
+    )
+    return _effects(observed, products).withColumnRenamed("sale_count", "offer_count")
+
+
+def _effects(observed: DataFrame, products: DataFrame) -> DataFrame:
+    """The slope of ``quantity`` on ``rate`` within strata. A product without any rows gets the overall effect."""
+    observed = materialize(observed)
+    means = observed.groupBy("stratum").agg(*(F.avg(name).alias(f"usual_{name}") for name in ("rate", "quantity")))
+    x, y = F.col("rate") - F.col("usual_rate"), F.col("quantity") - F.col("usual_quantity")
+    fits = lookup_join(observed, means, "stratum", "inner").groupBy("product_id").agg(
         F.count("*").alias("sale_count"),
         F.avg("rate").alias("mean_discount_rate"),
         F.avg("quantity").alias("mean_quantity"),
@@ -51,28 +77,25 @@ def discount_effects(sales: DataFrame, orders: DataFrame, products: DataFrame) -
         F.var_pop(y).alias("y_variance"),
         F.covar_pop(x, y).alias("covariance"),
     )
-    estimates = materialize(_own_estimates(fits))
-    effects = _with_verdict(_shrunk(estimates))
-    return effects.join(products, "product_id").select(
-        "product_id", "product", "category", *estimates.columns[1:], "lift", "lift_low", "lift_high", "verdict"
-    )
+    listed = products.select("product_id", "product", "category").join(fits, "product_id", "left")
+    estimates = materialize(_own_estimates(materialize(listed.fillna(0, "sale_count"))))
+    return _with_verdict(_shrunk(estimates)).select(*estimates.columns, "lift", "lift_low", "lift_high", "verdict")
 
 
 def _own_estimates(fits: DataFrame) -> DataFrame:
-    """Each product's least-squares slope as a lift, with its standard error; null without enough data."""
+    """Each product's least-squares slope as a lift, with its standard error; null if its discount never varies."""
     x_variance, count = F.col("x_variance"), F.col("sale_count")
-    slope = F.col("covariance") / x_variance
-    unexplained = F.greatest(F.col("y_variance") - slope * F.col("covariance"), F.lit(1e-9))
-    as_lift = DEPTH / F.col("mean_quantity")
-    enough = (count >= _MIN_SALES) & (x_variance > 1e-9)
+    slope = F.when(x_variance > 1e-9, F.col("covariance") / x_variance)
+    squares = count * (F.col("y_variance") - slope * F.col("covariance"))
+    freedom = F.when(slope.isNotNull(), count - 2)
+    units = count * F.col("mean_quantity")
+    pooled, typical = fits.agg(ratio(F.sum(squares), F.sum(freedom)), ratio(F.sum(units), F.sum(count))).first()
+    unexplained = F.greatest((squares + _PRIOR_ROWS * F.lit(pooled)) / (freedom + _PRIOR_ROWS), F.lit(1e-9))
+    as_lift = F.try_divide(DEPTH * (count + _PRIOR_ROWS), units + _PRIOR_ROWS * F.lit(typical))
     return fits.select(
-        "product_id",
-        "sale_count",
-        "mean_discount_rate",
-        "mean_quantity",
-        "discount_given",
-        F.when(enough, slope * as_lift).alias("own_lift"),
-        F.when(enough, F.sqrt(unexplained / (count - 2) / x_variance) * as_lift).alias("own_error"),
+        *("product_id", "product", "category", "sale_count", "mean_discount_rate", "mean_quantity", "discount_given"),
+        (slope * as_lift).alias("own_lift"),
+        F.when(slope.isNotNull(), F.sqrt(unexplained / count / x_variance) * as_lift).alias("own_error"),
     )
 
 

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS
 from tillhouse.functions.money import ratio, total
-from tillhouse.models.regression import fit_logistic, fit_rate_factor, probability, roc_areas, squared_error
+from tillhouse.models.regression import (
+    fit_logistic,
+    fit_rate_factor,
+    probability,
+    rank_correlation,
+    roc_areas,
+    squared_error,
+)
 from tillhouse.operators.latest import current
-from tillhouse.runtime import materialize, stack
+from tillhouse.runtime import in_parallel, materialize, stack
 
 QUARTER_DAYS = 92
 
@@ -71,10 +78,17 @@ def forecast_revenue(orders: DataFrame, cutoff: date) -> DataFrame:
 
 
 def revenue_quality(forecasts: DataFrame, cutoff: date) -> DataFrame:
-    """Mean absolute error on the held-out quarter, next to that of an average past quarter."""
+    """Rank correlation and mean absolute error on the held-out quarter, next to those of an average past quarter."""
+    own, baseline = in_parallel(
+        forecasts.sparkSession,
+        lambda guess: rank_correlation(forecasts, guess, "actual_revenue"),
+        ("predicted_revenue", "past_revenue"),
+    )
     actual = F.col("actual_revenue").cast("double")
     return forecasts.agg(
         F.count("*").alias("customers"),
+        F.lit(own).cast("double").alias("rank_correlation"),
+        F.lit(baseline).cast("double").alias("baseline_rank_correlation"),
         F.avg(F.abs(F.col("predicted_revenue") - actual)).alias("absolute_error"),
         F.avg(F.abs(F.col("past_revenue") * 3 / cutoff.month - actual)).alias("baseline_absolute_error"),
         ratio(F.sum("predicted_revenue"), F.sum(actual)).alias("predicted_to_actual"),

@@ -27,7 +27,8 @@ def publish_clv_forecast(warehouse: Warehouse, orders: DataFrame, cutoff: date)
 def publish_recommendations(warehouse: Warehouse, orders: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     customers = recommendations.split_purchases(purchases(orders, products), cutoff)
     offered = recommendations.recommend(customers, products)
-    return _publish(warehouse, "product_recommendations", offered, partial(recommendations.hit_rates, customers))
+    measure = partial(recommendations.hit_rates, customers, products)
+    return _publish(warehouse, "product_recommendations", offered, measure)
 
 
 def publish_daily_forecast(warehouse: Warehouse, orders: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import publish
-from tillhouse.models.discounts import discount_effects
+from tillhouse.models.discounts import discount_effects, offer_effects
 from tillhouse.models.segments import segment_customers
-from tillhouse.models.unusual_orders import score_orders
+from tillhouse.models.unusual_orders import review_yield, score_orders
 from tillhouse.periods import FORECAST_CUTOFF, REPORT_YEAR, TRAINING_CUTOFF
 from tillhouse.sources.export import Export
 from tillhouse.sources.warehouse import Warehouse
@@ -54,6 +54,18 @@ def discount_demand_effect(spark: SparkSession, folder: str) -> DataFrame:
     return discount_effects(export.sales, export.orders, export.products)
 
 
+def offer_discount_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the extra units per mailed offer that a 10% discount causes, and whether they pay for it."""
+    export = Export(spark, folder)
+    return offer_effects(export.offers, export.products)
+
+
+def fraud_review_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """How much reported fraud a review of the most unusual orders would catch, for each cut-off score."""
+    export = Export(spark, folder)
+    return review_yield(score_orders(export.raw), export.fraud_reports)
+
+
 def unusual_order_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each order's price, quantity, discount and timing are, for fraud review."""
     return score_orders(Export(spark, folder).raw)

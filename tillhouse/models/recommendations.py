@@ -1,25 +1,24 @@
 """Recommend products from what else their buyers bought."""
 
-from collections.abc import Callable, Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.reports.products import distinct_baskets, pair_counts, single_counts
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, stack
 
-# The model is a square table over the product list, which every executor gets: 200 MB at this size.
-MAX_PRODUCTS = 5000
+# The model keeps the products most often bought along with each one. Any other is known by its popularity.
+NEIGHBOURS = 50
 
 # A product's own evidence is mixed with this many pairs' worth of overall popularity.
 _PRIOR_PAIRS = 30
-_BASKETS_AT_ONCE = 1000
-_RECOMMENDATION = "customer_id bigint, rec_rank int, product_id bigint, score double"
+# Keeps a product that nobody bought yet on offer.
+_UNSOLD_BUYERS = 0.1
+_MAX_BROADCAST_LISTS = 20_000
 
 
 def split_purchases(bought: DataFrame, cutoff: date) -> DataFrame:
@@ -32,75 +31,74 @@ def split_purchases(bought: DataFrame, cutoff: date) -> DataFrame:
     return materialize(customers.where(F.size("basket") > 0).withColumn("later", F.array_except("later", "basket")))
 
 
-def recommend(customers: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+def recommend(customers: DataFrame, products: DataFrame, k: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` best listed products outside each customer's ``basket``.
 
-    A product's score is the chance that it comes next to one picked from the basket. Every listed
-    product is scored for every customer.
+    A product's score is the chance that it comes next to one picked from the basket. Only the
+    basket's neighbours and the best sellers outside it can win, so only these are scored. The model
+    is a sparse table, and the product list may be of any length.
     """
-    listed = products.select("product_id").limit(MAX_PRODUCTS + 1).collect()
-    if len(listed) > MAX_PRODUCTS:
-        raise ValueError(f"recommendations support a product list of up to {MAX_PRODUCTS} products")
-    ids = np.array(sorted(row.product_id for row in listed), dtype=np.int64)
-    histories = customers.select("customer_id", "basket")
-    model = customers.sparkSession.sparkContext.broadcast((ids, _next_product_chances(histories, ids)))
-    return histories.mapInArrow(_best_unbought(model, k), _RECOMMENDATION)
-
-
-def hit_rates(customers: DataFrame, recommendations: DataFrame, k: int = 5) -> DataFrame:
+    kinds = materialize(distinct_baskets(customers))
+    popularity = _popularity(kinds, products)
+    picked = customers.select("customer_id", "basket", F.explode("basket").alias("a"))
+    known = lookup_join(picked, _neighbours(kinds, popularity, neighbours), "a", "left", _MAX_BROADCAST_LISTS)
+
+    size = F.size("basket")
+    alongside = known.select("customer_id", size.alias("size"), F.inline("neighbours"))
+    # A row for each product of the basket carries the weight that it leaves to popularity, and bars it.
+    prior = F.coalesce("prior", F.lit(1.0)) / size
+    owned = known.select("customer_id", F.col("a").alias("product_id"), prior.alias("prior"))
+    offers = stack([alongside, owned, _best_sellers(customers, popularity, k)]).groupBy("customer_id", "product_id")
+    chance = F.sum(F.col("chance") / F.col("size")).alias("chance")
+    summed = offers.agg(chance, F.max("share").alias("share"), F.max("prior").alias("prior"))
+    popular_part = F.sum("prior").over(Window.partitionBy("customer_id")) * F.col("share")
+    # Rounding lets equal scores tie, and so go by product id, whatever the order of the sums.
+    scored = summed.withColumn("score", F.round(F.coalesce("chance", F.lit(0.0)) + popular_part, 12))
+    order = [F.desc("score"), F.asc("product_id")]
+    best = top_per_group(scored.where("prior IS NULL"), "rec_rank", order, ["customer_id"], k)
+    return best.select("customer_id", "rec_rank", "product_id", "score")
+
+
+def hit_rates(customers: DataFrame, products: DataFrame, recommendations: DataFrame, k: int = 5) -> DataFrame:
     """The share of later buyers who bought a recommended product, and one of the ``k`` most popular."""
-    buyers = single_counts(customers.select("basket", F.lit(1).alias("owners")))
-    popular = [row.a for row in buyers.orderBy(F.desc("owners"), "a").collect()]
-    best_sellers = F.slice(F.array_except(F.lit(popular).cast("array<bigint>"), "basket"), 1, k)
+    tested = customers.where(F.size("later") > 0)
+    popular = _best_sellers(tested, _popularity(distinct_baskets(customers), products), k).groupBy("customer_id")
+    ranked = popular.agg(F.sort_array(F.collect_list(F.struct("popularity_rank", "product_id"))).alias("ranked"))
     offered = recommendations.groupBy("customer_id").agg(F.collect_list("product_id").alias("offered"))
-    tested = customers.where(F.size("later") > 0).join(offered, "customer_id")
-    return tested.agg(
+    best_sellers = F.slice("ranked.product_id", 1, k)
+    return tested.join(offered, "customer_id").join(ranked, "customer_id").agg(
         F.count("*").alias("customers"),
         ratio(F.count_if(F.arrays_overlap("later", "offered")), F.count("*")).alias("hit_rate"),
         ratio(F.count_if(F.arrays_overlap("later", best_sellers)), F.count("*")).alias("baseline_hit_rate"),
     )
 
 
-def _next_product_chances(histories: DataFrame, ids: np.ndarray) -> np.ndarray:
-    """Row a holds, for every product b, the chance that a product bought along with a is b."""
-    kinds = distinct_baskets(histories)
+def _popularity(kinds: DataFrame, products: DataFrame) -> DataFrame:
+    """Every listed product's ``share`` of all buyers, and its rank by that."""
+    sold = single_counts(kinds).toDF("product_id", "buyers")
+    counted = products.select("product_id").join(sold, "product_id", "left")
+    buyers = F.coalesce("buyers", F.lit(0)) + _UNSOLD_BUYERS
+    order = [F.desc_nulls_last("buyers"), F.asc("product_id")]
+    ranked = with_running_totals(counted, order, {"popularity_rank": F.lit(1), "sold": buyers})
+    return materialize(ranked.select("product_id", "popularity_rank", (buyers / F.col("sold_total")).alias("share")))
+
+
+def _best_sellers(customers: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+    """At least the ``k`` most popular products outside each basket."""
+    ranks = F.explode(F.sequence(F.lit(1).cast("bigint"), F.size("basket") + k)).alias("popularity_rank")
+    found = lookup_join(customers.select("customer_id", "basket", ranks), popularity, "popularity_rank", "inner")
+    return found.where(~F.array_contains("basket", F.col("product_id"))).drop("basket")
+
+
+def _neighbours(kinds: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
+    """For each product ``a``: the chances of its closest ``neighbours``, and the ``prior`` left to popularity."""
     # An account that buys everything says little about any one pair.
     damped = kinds.withColumn("owners", F.col("owners") / F.sqrt(F.greatest(F.size("basket") - 1, F.lit(1))))
-    singles = single_counts(kinds).select("a", F.col("a").alias("b"), F.col("owners").cast("double"))
-    a, b, weight = (column.to_numpy() for column in pair_counts(damped).unionByName(singles).toArrow().columns)
-
-    together = np.zeros((len(ids), len(ids)))
-    together[np.searchsorted(ids, a), np.searchsorted(ids, b)] = weight
-    buyers = together.diagonal() + 0.1
-    np.fill_diagonal(together, 0)
-    smoothed = together + together.T + _PRIOR_PAIRS * buyers / buyers.sum()
-    return smoothed / smoothed.sum(axis=1, keepdims=True)
-
-
-def _best_unbought(model: Broadcast, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    step = _BASKETS_AT_ONCE
-
-    # A nested function is sent to the executors by value, so they need not have this package.
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, chances = model.value
-        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            sizes = part["basket"].value_lengths().to_numpy()
-            owned = np.zeros((len(part), len(ids)))
-            owned[np.repeat(np.arange(len(part)), sizes), np.searchsorted(ids, part["basket"].flatten().to_numpy())] = 1
-            # Rounding lets equal scores tie, and so go by product id, whatever the order of the sums.
-            scores = np.where(owned > 0, -1.0, np.round(owned @ chances / sizes[:, None], 12))
-            best, best_scores = np.empty((len(part), k), dtype=np.int64), np.empty((len(part), k))
-            for place in range(k):
-                best[:, place], best_scores[:, place] = scores.argmax(axis=1), scores.max(axis=1)
-                scores[np.arange(len(part)), best[:, place]] = -1.0
-            rows, places = np.nonzero(best_scores >= 0)
-            yield pa.record_batch(
-                {
-                    "customer_id": part["customer_id"].take(rows),
-                    "rec_rank": (places + 1).astype(np.int32),
-                    "product_id": ids[best[rows, places]],
-                    "score": best_scores[rows, places],
-                }
-            )
-
-    return score
+    pairs = pair_counts(damped).selectExpr("stack(2, a, b, b, a) AS (a, product_id)", "owners")
+    # A product has at most one row for each other product, so the list bounds these windows.
+    weighed = pairs.withColumn("evidence", F.sum("owners").over(Window.partitionBy("a")) + _PRIOR_PAIRS)
+    closest = top_per_group(weighed, "place", [F.desc(F.round("owners", 9)), F.asc("product_id")], ["a"], neighbours)
+    neighbour = F.struct("product_id", (F.col("owners") / F.col("evidence")).alias("chance"), "share")
+    lists = lookup_join(materialize(closest), popularity, "product_id", "inner").groupBy("a")
+    prior = _PRIOR_PAIRS / F.max("evidence")
+    return materialize(lists.agg(F.collect_list(neighbour).alias("neighbours"), prior.alias("prior")))

@@ -9,8 +9,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# With fewer training rows than this, a model is just their mean.
-MIN_TRAINING_ROWS = 50
+from tillhouse.operators.joins import hot_keys, spread_join
+from tillhouse.operators.ranking import value_positions
+
 _RIDGE = 1e-3
 
 
@@ -25,10 +26,10 @@ class LinearModel:
 
 
 def fit_logistic(rows: DataFrame, features: Mapping[str, Column], outcome: Column) -> LinearModel:
-    """The log odds of a boolean outcome."""
+    """The log odds of a boolean outcome. Without both outcomes there is nothing to fit but a smoothed rate."""
     examples = _examples(rows, features, label=outcome)
     count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    if count < MIN_TRAINING_ROWS or positives in (0, count):
+    if positives in (0, count):
         return LinearModel(math.log((positives + 1) / (count - positives + 1)), {})
     return _fit(examples, features, family="binomial")
 
@@ -40,8 +41,7 @@ def fit_rate_factor(rows: DataFrame, features: Mapping[str, Column], events: Col
     """
     weight = F.least(F.lit(1.0), 10 / expected)
     examples = _examples(rows, features, label=events, offset=F.log(expected), weight=weight)
-    count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    if count < MIN_TRAINING_ROWS or not positives:
+    if examples.where(F.col("label") > 0).isEmpty():
         return LinearModel(0.0, {})
     return _fit(examples, features, family="poisson", offsetCol="offset", weightCol="weight")
 
@@ -72,6 +72,17 @@ def roc_areas(rows: DataFrame, outcome: str, *scores: str) -> DataFrame:
     return areas.agg(*(F.max(F.when(F.col("name") == name, F.col("area"))).alias(f"{name}_auc") for name in scores))
 
 
+def rank_correlation(rows: DataFrame, x: str, y: str) -> float | None:
+    """Spearman's correlation of two non-null columns, with tied values at their mean rank."""
+    ranked = rows.select(x, y)
+    for name in (x, y):
+        places = value_positions(rows, name, by=[])
+        ranks = places.select(name, ((F.col("first_place") + F.col("last_place")) / 2).alias(f"{name}_rank"))
+        ranked = spread_join(ranked, ranks, name, hot_left=hot_keys(rows, name))
+    a, b = F.col(f"{x}_rank"), F.col(f"{y}_rank")
+    return ranked.agg(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))).first()[0]
+
+
 def _examples(rows: DataFrame, features: Mapping[str, Column], **targets: Column) -> DataFrame:
     return rows.select(*(column.cast("double").alias(name) for name, column in {**features, **targets}.items()))
 

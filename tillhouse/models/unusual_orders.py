@@ -7,16 +7,18 @@ from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
 from tillhouse.functions.money import TOTAL, order_value, ratio, total
 from tillhouse.operators.joins import broadcast_if_small, hot_keys_by_column, spread_join
 from tillhouse.operators.latest import current
+from tillhouse.operators.ranking import with_running_totals
 from tillhouse.runtime import materialize
 
-# A product with fewer orders is compared with the typical product instead.
-_MIN_PRODUCT_ORDERS = 10
+# A product's norms lean toward the typical product's by this weight, against the square of its orders.
+_PRIOR_PRODUCT_WEIGHT = 4
 # A customer's usual quantity is mixed with this many orders' worth of the product's.
 _PRIOR_ORDERS = 3
 # No spread counts as smaller than this: 2% in price, half a unit, two points of discount.
 _LEAST_SPREAD = {"log_price": 0.02, "quantity": 0.5, "discount_rate": 0.02}
 # What an order before the account's signup adds, in standard deviations.
 _BEFORE_SIGNUP = 2.0
+_HIGHEST_BAND = 10.0
 
 
 def score_orders(raw: RawTables) -> DataFrame:
@@ -31,22 +33,29 @@ def score_orders(raw: RawTables) -> DataFrame:
     A signal is 0 where its values are missing. Guest accounts and sale days set their own norm.
     """
     orders = materialize(_order_facts(raw))
-    hot = hot_keys_by_column(orders, "product", "customer_id")
+    hot = hot_keys_by_column(orders.select("*", _account_day()), "product", "customer_id", "account_day")
     products = materialize(_product_norms(orders))
     shop = _shop_norms(products)
     dated = orders.where(F.col("order_date").isNotNull())
     traffic = dated.groupBy("order_date").agg((F.count("*") / max(dated.count(), 1)).alias("day_share"))
 
+    days = materialize(_account_days(orders))
     known = spread_join(orders, products, "product", hot_left=hot["product"])
-    known = spread_join(known, _accounts(orders, raw.customers), "customer_id", hot_left=hot["customer_id"])
+    known = spread_join(known, _accounts(days, raw.customers), "customer_id", hot_left=hot["customer_id"])
+    day_counts = days.select(_account_day(), F.col("orders").alias("orders_that_day")).dropna()
+    known = spread_join(known.select("*", _account_day()), day_counts, "account_day", hot_left=hot["account_day"])
     known = known.join(broadcast_if_small(traffic), "order_date", "left")
 
+    def norm(kind: str, name: str) -> Column:
+        typical, weight = F.lit(shop[f"{kind}_{name}"]), F.pow(f"orders_with_{name}", 2)
+        trust = weight / (weight + _PRIOR_PRODUCT_WEIGHT)
+        return F.coalesce(trust * F.col(f"{kind}_{name}") + (1 - trust) * typical, typical)
+
     def usual(name: str) -> Column:
-        return F.coalesce(f"usual_{name}", F.lit(shop[f"usual_{name}"]))
+        return norm("usual", name)
 
     def distance(name: str, centre: Column) -> Column:
-        spread = F.coalesce(f"spread_{name}", F.lit(shop[f"spread_{name}"]))
-        return (F.col(name) - centre) / F.greatest(spread, F.lit(_LEAST_SPREAD[name]))
+        return (F.col(name) - centre) / F.greatest(norm("spread", name), F.lit(_LEAST_SPREAD[name]))
 
     # The order itself is left out of its customer's habit, or it would explain itself.
     habit = F.try_divide(
@@ -54,7 +63,7 @@ def score_orders(raw: RawTables) -> DataFrame:
         F.col("account_counted") - 1 + _PRIOR_ORDERS,
     )
     discount = distance("discount_rate", usual("discount_rate"))
-    others_that_day = F.try_element_at("orders_by_day", F.col("order_date")) - 1
+    others_that_day = F.col("orders_that_day") - 1
     expected_that_day = (F.col("account_dated") - 1) * F.col("day_share")
     # The square root gives a Poisson count about the same spread at every size.
     burst = 2 * (F.sqrt(others_that_day + 0.375) - F.sqrt(expected_that_day + 0.375))
@@ -82,6 +91,23 @@ def score_orders(raw: RawTables) -> DataFrame:
     )
 
 
+def review_yield(scores: DataFrame, reports: DataFrame) -> DataFrame:
+    """What a review of all orders from each half point of score upward would catch of the reported fraud."""
+    reported = reports.select("order_id", F.lit(1).alias("reported")).distinct()
+    least_score = (F.floor(F.least("score", F.lit(_HIGHEST_BAND)) * 2) / 2).alias("least_score")
+    bands = scores.join(reported, "order_id", "left").groupBy(least_score)
+    counted = bands.agg(F.count("*").alias("orders"), F.count("reported").alias("frauds"))
+    amounts = {"reviewed": F.col("orders"), "caught": F.col("frauds")}
+    totals = with_running_totals(materialize(counted), [F.desc("least_score")], amounts)
+    precision, base_rate = ratio("caught", "reviewed"), ratio("caught_total", "reviewed_total")
+    return totals.select(
+        *("least_score", "reviewed", "caught"),
+        precision.alias("precision"),
+        ratio("caught", "caught_total").alias("recall"),
+        F.try_divide(precision, base_rate).alias("lift"),
+    )
+
+
 def _order_facts(raw: RawTables) -> DataFrame:
     """The latest row of each order, with the discount rate over its sales. Refunds are left out."""
     charged = current(raw.sales, SALES).where(F.col("total_amount") > 0)
@@ -97,9 +123,9 @@ def _product_norms(orders: DataFrame) -> DataFrame:
     norms = []
     for name in _LEAST_SPREAD:
         usual, spread = _centre_and_spread(name)
-        norms += [usual.alias(f"usual_{name}"), spread.alias(f"spread_{name}")]
-    products = orders.groupBy("product").agg(F.count("*").alias("orders"), *norms)
-    return products.where(F.col("orders") >= _MIN_PRODUCT_ORDERS).drop("orders")
+        counted = F.count(name).alias(f"orders_with_{name}")
+        norms += [usual.alias(f"usual_{name}"), spread.alias(f"spread_{name}"), counted]
+    return orders.groupBy("product").agg(*norms)
 
 
 def _shop_norms(products: DataFrame) -> Row:
@@ -118,17 +144,24 @@ def _centre_and_spread(column: str) -> tuple[Column, Column]:
     return quantiles[1], (quantiles[2] - quantiles[0]) / 2
 
 
-def _accounts(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each customer's units, signup date and orders per day. The calendar bounds that map."""
-    days = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_date").agg(
+def _account_day() -> Column:
+    """One key for a customer and an order date; null if either is."""
+    return F.concat(F.col("order_date").cast("string"), F.col("customer_id").cast("string")).alias("account_day")
+
+
+def _account_days(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_date").agg(
         F.count("*").alias("orders"), F.sum("quantity").alias("units"), F.count("quantity").alias("counted")
     )
+
+
+def _accounts(days: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer's units, dated orders and signup date."""
     dated = F.col("order_date").isNotNull()
     accounts = days.groupBy("customer_id").agg(
         F.sum("units").alias("account_units"),
         F.sum("counted").alias("account_counted"),
         F.sum(F.when(dated, F.col("orders"))).alias("account_dated"),
-        F.map_from_entries(F.collect_list(F.when(dated, F.struct("order_date", "orders")))).alias("orders_by_day"),
     )
     signups = CUSTOMERS.typed(customers).groupBy("customer_id").agg(F.min("signup_date").alias("signup_date"))
     return accounts.join(signups, "customer_id", "left")

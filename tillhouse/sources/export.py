@@ -8,6 +8,11 @@ from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
 
 PRODUCT_LIST_SCHEMA = "product_id bigint, product string, category string"
 LINE_ARCHIVE_SCHEMA = "file_path string, line_no bigint, line_text string"
+OFFER_SCHEMA = (
+    "offer_id bigint, customer_id bigint, product_id bigint, campaign string, offer_date date, list_price string,"
+    " discount_pct int, units int"
+)
+FRAUD_REPORT_SCHEMA = "report_id bigint, order_id string, report_date date, reported_by string"
 
 
 class Export:
@@ -15,7 +20,8 @@ class Export:
 
     ``raw_customers``, ``raw_orders`` and ``raw_sales`` hold every drop, with lineage.
     ``product_list`` gives products their ids and categories. ``landing_lines`` is a line archive of
-    files that are not ingested yet.
+    files that are not ingested yet, and ``export_lines`` one of a shop that sends its tables whole
+    each time. ``discount_offers`` has the mailed offers, taken or not, and ``fraud_reports`` the reported orders.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -49,5 +55,17 @@ class Export:
     def landing_lines(self) -> DataFrame:
         return self._read("landing_lines", LINE_ARCHIVE_SCHEMA)
 
+    @cached_property
+    def export_lines(self) -> DataFrame:
+        return self._read("export_lines", LINE_ARCHIVE_SCHEMA)
+
+    @cached_property
+    def offers(self) -> DataFrame:
+        return self._read("discount_offers", OFFER_SCHEMA)
+
+    @cached_property
+    def fraud_reports(self) -> DataFrame:
+        return self._read("fraud_reports", FRAUD_REPORT_SCHEMA)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
