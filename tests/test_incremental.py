@@ -10,6 +10,7 @@ from tests.comparison import assert_matches_sql
 from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
 from tillhouse.incremental import customers, orders
 from tillhouse.incremental.sales_fact import refresh_sales_fact
+from tillhouse.incremental.star import DIMENSIONS, load_star, sales_with_dimensions
 from tillhouse.incremental.summaries import refresh_all
 from tillhouse.plain_sql import statement
 from tillhouse.plans.silver import FACT_COLUMNS
@@ -45,6 +46,50 @@ def test_an_order_merge_leaves_other_months_alone(spark, warehouse):
     assert (merged.price, merged.last_load_date) == (5, MARCH)
 
 
+@pytest.mark.parametrize("name", MERGES)
+def test_a_one_day_merge_writes_only_that_day(spark, awkward, warehouse, name):
+    source, merge, read = MERGES[name]
+    drops, table = getattr(Export(spark, awkward), source), warehouse.table("silver", name)
+    days = [F.col("load_date") == day for day in (date(2024, 12, 31), date(2024, 3, 5))]
+    merge(table, drops.where(~days[0] & ~days[1]))
+    files = table.read().inputFiles()
+    merge(table, drops.where(days[0]))
+
+    assert table.read().inputFiles() == files
+    assert 0 < warehouse.read("silver", f"{name}_changes").count() <= drops.where(days[0]).count()
+    merge(table, drops.where(days[1]))
+    assert_matches_sql(read(table), statement(f"incremental/{name}"), awkward)
+    merge(table, drops)
+    assert warehouse.read("silver", f"{name}_changes").isEmpty()
+    assert_matches_sql(read(table), statement(f"incremental/{name}"), awkward)
+
+
+def test_a_second_file_of_an_applied_date_reaches_every_table(spark, warehouse):
+    order = {"order_id": "o", "customer_id": 1, "order_date": str(JANUARY), "price": "10"}
+    sales = [{"order_id": "o", "source_file": name} for name in ("a.csv", "b.csv")]
+    for landed in (sales[:1], sales):
+        raw = RawTables(raw_rows(spark, CUSTOMERS), raw_rows(spark, ORDERS, order), raw_rows(spark, SALES, *landed))
+        refresh_all(warehouse, raw)
+
+    assert warehouse.read("silver", "sales").count() == 2
+    assert warehouse.read("gold", "daily_sales_summary").first().daily_revenue == 20
+    assert warehouse.read("gold", "customer_ltv").first().total_revenue == 20
+
+
+def test_the_star_keeps_its_keys_and_repoints_its_facts(spark, awkward, warehouse):
+    export, early = Export(spark, awkward), F.month("load_date") < 7
+    raw = export.raw
+
+    def keys() -> set:
+        return {row[key] for name, key in DIMENSIONS.items() for row in warehouse.read("gold", name).collect()}
+
+    load_star(warehouse, RawTables(raw.customers.where(early), raw.orders.where(early), raw.sales), export.products)
+    given = keys()
+    load_star(warehouse, RawTables(raw.customers, raw.orders.where(~early), raw.sales.limit(0)), export.products)
+    assert given < keys()
+    assert_matches_sql(sales_with_dimensions(warehouse), statement("incremental/sales_star_schema"), awkward)
+
+
 def test_refreshing_tables_that_land_at_different_times(spark, awkward, warehouse):
     raw, month = Export(spark, awkward).raw, F.month("load_date")
     early_sales = raw.sales.where(month < 11)

@@ -3,6 +3,8 @@
 Drops may be merged in any order and any number of times; the tables come out the same.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillhouse.entities import CUSTOMERS, ORDERS
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import latest_rows, recency
-from tillhouse.operators.merge import key_bucket, merge
+from tillhouse.operators.merge import Merge, key_bucket
 from tillhouse.sources.warehouse import Table
 
 # A change in one of these starts a new version.
@@ -19,32 +21,33 @@ TRACKED = ("name", "email", "country")
 
 def upsert_customers(table: Table, drops: DataFrame) -> None:
     """Merge raw customer rows into a table of one row per id: its latest, nulls included."""
-
-    def with_details(rows: DataFrame) -> DataFrame:
-        # The raw row stays in ``latest``, because ties within a day are decided on raw values.
-        return rows.select(
-            "customer_id",
-            F.upper("latest.name").alias("name"),
-            "latest.email",
-            "latest.country",
-            parse("latest.signup_date", "date").alias("signup_date"),
-            "first_load_date",
-            F.col("latest.load_date").alias("last_load_date"),
-            "latest",
-        )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        ids = rows.groupBy("customer_id")
-        return with_details(ids.agg(F.max("latest").alias("latest"), F.min("first_load_date").alias("first_load_date")))
-
     changes = drops.where(F.col("customer_id").isNotNull()).select(
         "customer_id", recency(CUSTOMERS).alias("latest"), F.col("load_date").alias("first_load_date")
     )
-    merge(table, with_details(changes), key_bucket("customer_id"), combine)
+    _CURRENT.apply(table, _with_details(changes))
 
 
 def current_customers(table: Table) -> DataFrame:
-    return table.read().drop("latest")
+    return _CURRENT.read(table).drop("latest")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    ids = rows.groupBy("customer_id")
+    return _with_details(ids.agg(F.max("latest").alias("latest"), F.min("first_load_date").alias("first_load_date")))
+
+
+def _with_details(rows: DataFrame) -> DataFrame:
+    # The raw row stays in ``latest``, because ties within a day are decided on raw values.
+    return rows.select(
+        "customer_id",
+        F.upper("latest.name").alias("name"),
+        "latest.email",
+        "latest.country",
+        parse("latest.signup_date", "date").alias("signup_date"),
+        "first_load_date",
+        F.col("latest.load_date").alias("last_load_date"),
+        "latest",
+    )
 
 
 def merge_history(table: Table, drops: DataFrame) -> None:
@@ -61,12 +64,12 @@ def merge_history(table: Table, drops: DataFrame) -> None:
         F.lit(None).cast("date").alias("valid_to"),
         F.array("load_date").alias("seen_on"),
     )
-    merge(table, changes, key_bucket("customer_id"), _versions)
+    _HISTORY.apply(table, changes)
 
 
 def customer_history(table: Table) -> DataFrame:
     """The stored versions. ``valid_to`` is exclusive, and null for the current one."""
-    return table.read().drop("seen_on")
+    return _HISTORY.read(table).drop("seen_on")
 
 
 def _versions(rows: DataFrame) -> DataFrame:
@@ -89,6 +92,10 @@ def _versions(rows: DataFrame) -> DataFrame:
     )
 
 
+_CURRENT = Merge("customer_id", partial(key_bucket, "customer_id"), _latest)
+_HISTORY = Merge("customer_id", partial(key_bucket, "customer_id"), _versions)
+
+
 def orders_as_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order row with the customer details that had landed by its order date.
 

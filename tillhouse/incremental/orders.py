@@ -5,7 +5,7 @@ order's latest raw row in which every field is readable. ``{field}_patch`` is th
 rows in which that field is; for most orders all of these are null.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ORDERS
 from tillhouse.functions.dates import month_label
 from tillhouse.operators.latest import recency
-from tillhouse.operators.merge import merge
+from tillhouse.operators.merge import Merge
 from tillhouse.sources.warehouse import Table
 
 _PATCHES = {name: f"{name}_patch" for name in ORDERS.attributes}
@@ -25,7 +25,7 @@ def upsert_orders(table: Table, drops: DataFrame) -> None:
     """Merge raw order rows, in any batches and order. Each field takes its latest readable value.
 
     The table is partitioned by the month in which an order first landed. Orders are sent again
-    within weeks, so a daily merge rewrites the last few months and leaves the rest alone.
+    within weeks, so a compaction rewrites the last few months and leaves the rest alone.
     """
     values, row = ORDERS.values(drops), recency(ORDERS)
     readable = {name: values[name].isNotNull() for name in _PATCHES}
@@ -37,11 +37,11 @@ def upsert_orders(table: Table, drops: DataFrame) -> None:
         F.when(is_complete, row).alias("complete"),
         *(F.when(~is_complete & readable[name], row).alias(patch) for name, patch in _PATCHES.items()),
     )
-    merge(table, _with_fields(changes), month_label("first_load_date"), _combine, look_up="order_id")
+    _MERGE.apply(table, _with_fields(changes))
 
 
 def current_orders(table: Table) -> DataFrame:
-    return table.read().drop(*_ORIGINS)
+    return _MERGE.read(table).drop(*_ORIGINS)
 
 
 def _combine(rows: DataFrame) -> DataFrame:
@@ -59,3 +59,6 @@ def _with_fields(rows: DataFrame) -> DataFrame:
         return F.greatest("complete", _PATCHES[name])[name].alias(name)
 
     return ORDERS.typed(rows.select("order_id", *map(latest, _PATCHES), "first_load_date", "last_load_date", *_ORIGINS))
+
+
+_MERGE = Merge("order_id", partial(month_label, "first_load_date"), _combine, key_gives_partition=False)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental import customers, orders
 from tillhouse.incremental.sales_fact import refresh_sales_fact
+from tillhouse.incremental.star import load_star, sales_with_dimensions
 from tillhouse.incremental.summaries import CUSTOMER_LTV, DAILY_SUMMARY, Summary, refresh_summary
 from tillhouse.periods import FIRST_MERGE_THROUGH, LAST_MONTH_CLOSE
 from tillhouse.plans.silver import FACT_COLUMNS
@@ -58,6 +59,14 @@ def customer_ltv_refresh(spark: SparkSession, folder: str, first_load: date = LA
     return _refreshed(Export(spark, folder), first_load, CUSTOMER_LTV).read("gold", CUSTOMER_LTV.name)
 
 
+def sales_star_schema(spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE) -> DataFrame:
+    """Keep a sales fact with customer, product and date dimensions, and return it joined to them."""
+    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
+    for landed in (F.col("load_date") <= first_load, F.col("load_date") > first_load):
+        load_star(warehouse, export.raw.where(landed), export.products)
+    return sales_with_dimensions(warehouse)
+
+
 def _merged(name: str, merge: Callable[[Table, DataFrame], None], drops: DataFrame, first_load: date) -> Table:
     table = Warehouse.scratch(drops.sparkSession).table("silver", name)
     merge(table, drops.where(F.col("load_date") <= first_load))

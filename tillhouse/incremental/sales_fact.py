@@ -4,17 +4,18 @@ Raw rows are only ever added. So a fact row that has found its order and its cus
 it never changes, and goes to a partition that is never written again. Only the few rows that are
 *waiting* for an order or a customer can be replaced, and they share one partition.
 
-The table records the drops it has applied in the same step as its rows, so a refresh can be
-repeated or resumed at any point. A drop is one table's rows of one load date, and arrives whole.
+``silver.sales_files`` lists the files that each revision applied, so one that is added to an earlier
+date is found too; a file arrives whole. The fact records its revision in the same step as its rows,
+so a refresh can be repeated or resumed at any point.
 """
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import TABLE_NAMES, RawTables
-from tillhouse.operators.joins import hot_keys, hot_keys_by_column, spread_join
+from tillhouse.entities import LINEAGE, TABLE_NAMES, RawTables
+from tillhouse.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small, lookup_join
 from tillhouse.plans.silver import wide_fact
 from tillhouse.runtime import in_parallel, materialize, stack, together
 from tillhouse.sources.warehouse import Warehouse
@@ -28,20 +29,22 @@ _IS_NEW = {name: f"new_in_{name}" for name in TABLE_NAMES}
 
 
 def refresh_sales_fact(warehouse: Warehouse, raw: RawTables) -> None:
-    """Apply the drops in ``raw`` that the stored fact lacks. ``raw`` holds all drops so far."""
-    table = warehouse.table("silver", "sales")
-    notes = table.notes
-    if REVISION not in notes:
-        notes = {REVISION: 0, "applied": dict.fromkeys(TABLE_NAMES, []), "history": uuid.uuid4().hex}
-    pending = _pending_drops(raw, notes["applied"])
-    if notes[REVISION] and not any(pending.values()):
+    """Apply the files in ``raw`` that the stored fact lacks. ``raw`` holds all files so far."""
+    table, files = warehouse.table("silver", "sales"), warehouse.table("silver", "sales_files")
+    notes = table.notes if REVISION in table.notes else {REVISION: 0, "history": uuid.uuid4().hex}
+    revision = notes[REVISION] + 1
+    notes = notes | {REVISION: revision}
+
+    landed = stack(rows.select(F.lit(entity.name).alias("table_name"), *LINEAGE) for entity, rows in raw).distinct()
+    applied = files.read(map(_label, range(1, revision))) if revision > 1 else landed.limit(0)
+    staged = files.stage(landed.subtract(applied))
+    pending = staged.read(warehouse.spark)
+    if revision > 1 and pending.isEmpty():
         return
+    # Listed first: should the refresh stop, the next one takes the same revision and replaces the list.
+    files.publish_partition(staged, _label(revision))
 
-    revision = notes[REVISION] + 1
-    applied = {name: sorted(notes["applied"][name] + pending[name]) for name in TABLE_NAMES}
-    notes = notes | {REVISION: revision, "applied": applied}
-    is_new = {name: F.lit(True) if revision == 1 else _loaded_on(days) for name, days in pending.items()}
-    marked = RawTables(*(rows.withColumn(_IS_NEW[entity.name], is_new[entity.name]) for entity, rows in raw))
+    marked = _marked(raw, pending if revision > 1 else None)
     settled = f"settled-{revision:06d}"
     partition = F.when(F.col("is_waiting"), _WAITING).otherwise(settled)
 
@@ -52,39 +55,49 @@ def refresh_sales_fact(warehouse: Warehouse, raw: RawTables) -> None:
     added, still_waiting = together(
         warehouse.spark,
         lambda: _added_rows(touched, revision),
-        lambda: spread_join(table.read([_WAITING]), touched_ids, "order_id", "anti"),
+        lambda: _having(table.read([_WAITING]), touched_ids, "anti"),
     )
     table.replace_partitions(stack([added, still_waiting]), partition, [_WAITING, settled], notes)
 
 
-def _pending_drops(raw: RawTables, applied: dict[str, list[str]]) -> dict[str, list[str]]:
-    """Each table's load dates that are not applied yet: at most three rows for every calendar day."""
-    drops = stack(rows.select(F.lit(entity.name).alias("table"), "load_date") for entity, rows in raw)
-    landed = drops.distinct().collect()
-    return {name: sorted({str(day) for table, day in landed if table == name} - set(applied[name])) for name in applied}
+def _label(revision: int) -> str:
+    return f"revision-{revision:06d}"
 
 
-def _loaded_on(days: list[str]) -> Column:
-    """A plain list of dates, so that the scan can skip the files of all other days."""
-    return F.expr(f"load_date IN ({', '.join(f'DATE {day!r}' for day in days)})") if days else F.lit(False)
+def _marked(raw: RawTables, pending: DataFrame | None) -> RawTables:
+    """The raw tables with a column that tells the rows of the pending files; without a list, all rows are new."""
+    if pending is None:
+        return RawTables(*(rows.withColumn(_IS_NEW[entity.name], F.lit(True)) for entity, rows in raw))
+    # A plain list of dates, which the calendar bounds, lets the scan skip the files of all other days.
+    on_pending_day = F.col("load_date").isin([day for (day,) in pending.select("load_date").distinct().collect()])
+    listed = broadcast_if_small(pending, MAX_BROADCAST_KEYS)
+
+    def mark(name: str, rows: DataFrame) -> DataFrame:
+        found = rows.join(listed.where(F.col("table_name") == name), list(LINEAGE), "left")
+        return found.select(*rows.columns, (on_pending_day & F.col("table_name").isNotNull()).alias(_IS_NEW[name]))
+
+    return RawTables(*(mark(entity.name, rows) for entity, rows in raw))
 
 
 def _touched(marked: RawTables) -> tuple[DataFrame, RawTables]:
-    """The ids of the orders that new rows bear on, and the raw rows needed to join just these."""
+    """The ids of the orders that new rows bear on, and the raw rows needed to join just these.
+
+    While the ids are few enough to broadcast, the history is only scanned and never shuffled.
+    """
+
+    def ids_in(key: str, *parts: DataFrame) -> DataFrame:
+        return materialize(stack(part.select(key) for part in parts).dropna().distinct())
+
     new = {entity.name: rows.where(_IS_NEW[entity.name]) for entity, rows in marked}
-    in_orders, in_sales = together(
-        marked.orders.sparkSession,
-        lambda: hot_keys_by_column(marked.orders, "order_id", "customer_id"),
-        lambda: hot_keys(marked.sales, "order_id"),
-    )
-    changed_customers = new["customers"].select("customer_id").distinct()
-    of_changed = spread_join(marked.orders, changed_customers, "customer_id", "semi", hot_left=in_orders["customer_id"])
-    ids = materialize(stack([of_changed, new["orders"], new["sales"]]).select("order_id").dropna().distinct())
-
-    orders = spread_join(marked.orders, ids, "order_id", "semi", hot_left=in_orders["order_id"])
-    sales = spread_join(marked.sales, ids, "order_id", "semi", hot_left=in_sales)
-    sales = sales.unionByName(new["sales"].where(F.col("order_id").isNull()))
-    return ids, RawTables(marked.customers, *in_parallel(ids.sparkSession, materialize, (orders, sales)))
+    of_changed = _having(marked.orders, ids_in("customer_id", new["customers"]))
+    ids = ids_in("order_id", of_changed, new["orders"], new["sales"])
+    sales = stack([_having(marked.sales, ids), new["sales"].where(F.col("order_id").isNull())])
+    orders, sales = in_parallel(ids.sparkSession, materialize, (_having(marked.orders, ids), sales))
+    return ids, RawTables(materialize(_having(marked.customers, ids_in("customer_id", orders))), orders, sales)
+
+
+def _having(rows: DataFrame, ids: DataFrame, how: str = "semi") -> DataFrame:
+    return lookup_join(rows, ids, ids.columns[0], how, MAX_BROADCAST_KEYS)
 
 
 def _added_rows(marked: RawTables, revision: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keep gold tables equal to a full rebuild, recomputing only the groups that the sales fact changed.
 
-A table copies the fact's notes, with the drops applied, in the same step as its rows.
+A table copies the fact's notes, with its revision, in the same step as its rows.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import RawTables
 from tillhouse.functions.dates import month_label
 from tillhouse.incremental.sales_fact import REVISION, refresh_sales_fact
-from tillhouse.operators.joins import spread_join
+from tillhouse.operators.joins import MAX_BROADCAST_KEYS, lookup_join
 from tillhouse.operators.merge import clustered, key_bucket, partition_labels
 from tillhouse.plans import gold
 from tillhouse.plans.fact import as_weighted
@@ -51,7 +51,7 @@ def refresh_summary(warehouse: Warehouse, summary: Summary) -> None:
     has_key = F.col(key).isNotNull()
     changed = materialize(fact.where(has_key & (F.col(REVISION) > seen[REVISION])).select(key).distinct())
     touched = partition_labels(changed.union(small_frame(warehouse.spark, [(None,)], changed.schema)), partition)
-    rows = spread_join(fact.where(has_key), changed, key, "semi")
+    rows = lookup_join(fact.where(has_key), changed, key, "semi", MAX_BROADCAST_KEYS)
     fresh = summary.compute(as_weighted(rows.unionByName(fact.where(~has_key))))
     kept = table.read(touched).where(has_key).join(changed, key, "anti")
     table.replace_partitions(clustered(fresh.unionByName(kept), partition), partition, touched, notes)

@@ -1,12 +1,18 @@
-"""Merge changes into a stored, partitioned table."""
+"""Merge changes into a stored, partitioned table, at a cost that follows the changes and not the table."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import MAX_BROADCAST_KEYS, lookup_join
+from tillhouse.runtime import materialize, stack
 from tillhouse.sources.warehouse import Table
 
+# Changes wait until they are this share of the table, or this many batches.
+COMPACT_AT_SHARE = 0.2
+COMPACT_AT_BATCHES = 60
 KEY_BUCKETS = 16
 
 
@@ -25,26 +31,65 @@ def clustered(rows: DataFrame, partition: Column) -> DataFrame:
     return rows.withColumn("_label", partition).hint("rebalance", "_label").drop("_label")
 
 
-def merge(
-    table: Table,
-    changes: DataFrame,
-    partition: Column,
-    combine: Callable[[DataFrame], DataFrame],
-    look_up: str | None = None,
-) -> None:
-    """Insert new keys and update known ones, rewriting only the partitions that hold a changed key.
+@dataclass(frozen=True)
+class Merge:
+    """How a table is merged.
 
-    ``changes`` has the table's columns. ``combine`` reduces such rows to the ones to store, key by
-    key. It must give the same result in any order and on repeats, which makes the merge safe to run
-    again. Where a row's partition does not follow from its key, ``look_up`` names the key by which
-    stored rows are found, and a combined row must stay in the partition of one that it came from.
+    ``combine`` reduces rows with the table's columns to the ones to store, key by key. It must give
+    the same result in any order and on repeats, which makes every step safe to run again. Unless
+    ``key_gives_partition``, stored rows are looked up by key, and a combined row must stay in the
+    partition of one that it came from.
+
+    A small batch is only appended to the table ``{name}_changes``, and ``read`` applies it. Once
+    enough has gathered there, the partitions that it touches are rewritten. Until then the table
+    itself, as SQL sees it, is as of the last such compaction.
     """
-    if not table.exists:
-        table.replace(clustered(combine(changes), partition), partition)
-        return
-    affected = changes
-    if look_up:
-        affected = changes.unionByName(table.read().join(changes.select(look_up).distinct(), look_up, "semi"))
-    if touched := partition_labels(affected, partition):
-        merged = combine(table.read(touched).unionByName(changes))
-        table.replace_partitions(clustered(merged, partition), partition, touched)
+
+    key: str
+    partition: Callable[[], Column]
+    combine: Callable[[DataFrame], DataFrame]
+    key_gives_partition: bool = True
+
+    def apply(self, table: Table, changes: DataFrame) -> None:
+        if not table.exists:
+            table.replace(clustered(self.combine(changes), self.partition()), self.partition())
+            return
+        log = _change_log(table)
+        waiting = stack([changes, log.read()]) if log.partitions else changes
+        if len(log.partitions) >= COMPACT_AT_BATCHES or waiting.count() >= COMPACT_AT_SHARE * table.read().count():
+            self.compact(table, changes)
+        else:
+            log.append(self.combine(changes), f"batch-{len(log.partitions):03d}")
+
+    def compact(self, table: Table, *changes: DataFrame) -> None:
+        """Rewrite the partitions that the waiting changes and any further ones touch, and no others."""
+        log, partition = _change_log(table), self.partition()
+        if not (parts := [*changes, *([log.read()] if log.partitions else [])]):
+            return
+        affected = waiting = stack(parts)
+        if not self.key_gives_partition:
+            affected = stack([waiting, self._having(table.read(), self._keys(waiting), "semi")])
+        if touched := partition_labels(affected, partition):
+            merged = self.combine(stack([table.read(touched), waiting]))
+            table.replace_partitions(clustered(merged, partition), partition, touched)
+        if log.partitions:
+            log.replace_partitions(log.read([]), partition, log.partitions)
+
+    def read(self, table: Table) -> DataFrame:
+        """The table with its waiting changes applied. Only the rows of changed keys are shuffled."""
+        log, stored = _change_log(table), table.read()
+        if not log.partitions:
+            return stored
+        keys = self._keys(log.read())
+        changed = self.combine(stack([self._having(stored, keys, "semi"), log.read()]))
+        return stack([changed, self._having(stored, keys, "anti")])
+
+    def _keys(self, changes: DataFrame) -> DataFrame:
+        return materialize(changes.select(self.key).distinct())
+
+    def _having(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, keys, self.key, how, MAX_BROADCAST_KEYS)
+
+
+def _change_log(table: Table) -> Table:
+    return table.warehouse.table(table.layer, f"{table.name}_changes")
