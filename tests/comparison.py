@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame
 
 from tillhouse.plain_sql import with_typed_tables
 
-EXPORT_TABLES = ("raw_customers", "raw_orders", "raw_sales", "landing_lines", "product_list")
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with an export's tables as views."""
     connection = duckdb.connect()
-    for table in EXPORT_TABLES:
-        path = Path(folder) / f"{table}.parquet"
+    for path in Path(folder).glob("*.parquet"):
+        table = path.stem
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 

@@ -17,11 +17,15 @@ from tillhouse.plans import queries as plans
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.bronze import ingest
 from tillhouse.plans.daily_run import run_day
+from tillhouse.plans.erasure import dormant_customers, erase_customers
+from tillhouse.plans.from_catalog import build_layers, layer_report
 from tillhouse.plans.gold import control_totals
 from tillhouse.quality import queries as quality
+from tillhouse.quality.changes import log_changes
 from tillhouse.reports import queries as reports
 from tillhouse.runtime import session
 from tillhouse.sources import queries as sources
+from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import DropRejected, LandingZone
 from tillhouse.sources.synthetic import ACCOUNT_NUMBERS, Generator, default_products
@@ -61,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _generate(options: argparse.Namespace) -> None:
     """Land made-up customers, orders and sales as one day's drops."""
     generator = Generator(options.date, options.seed, None if options.unique_ids else ACCOUNT_NUMBERS)
-    raw = generator.drop(session(), options.customers, options.orders, options.sales)
+    raw = generator.selling(_products(options)).drop(session(), options.customers, options.orders, options.sales)
     _zone(options).land_day(raw, options.date)
 
 
@@ -78,7 +82,8 @@ def _ingest(options: argparse.Namespace) -> None:
 def _run_day(options: argparse.Namespace) -> None:
     """Take one day's drops through bronze and silver to gold."""
     warehouse = _warehouse(options)
-    written = run_day(_zone(options), warehouse, options.date, _products(options), options.resume)
+    products = None if options.sent_ids else _products(options)
+    written = run_day(_zone(options), warehouse, options.date, products, options.resume)
     log.info("stored %s", ", ".join(".".join(step) for step in written))
     control_totals(warehouse).show(truncate=False)
 
@@ -96,6 +101,26 @@ def _refresh(options: argparse.Namespace) -> None:
     refresh_all(_warehouse(options), Export(session(), options.export).raw)
 
 
+def _from_catalog(options: argparse.Namespace) -> None:
+    """Build silver and gold from bronze tables that are already in the catalog."""
+    catalog = Catalog(session(), options.catalog, options.prefix, options.format)
+    build_layers(catalog, _products(options))
+    layer_report(catalog).show(truncate=False)
+
+
+def _changes(options: argparse.Namespace) -> None:
+    """Log what each full export inserts, changes and deletes, in silver.export_changes."""
+    log_changes(_zone(options), _warehouse(options).table("silver", "export_changes"), options.dates)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the names and emails of dormant or listed customers, and print the earlier folders to remove."""
+    warehouse = _warehouse(options)
+    ids = session().read.parquet(options.ids) if options.ids else dormant_customers(warehouse, options.dormant_since)
+    for folder in erase_customers(warehouse, ids, _products(options)):
+        print(folder)
+
+
 def _watch(options: argparse.Namespace) -> None:
     """Append a table's landed files to bronze as they appear."""
     entity = ENTITIES[TABLE_NAMES.index(options.table)]
@@ -156,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **shared[option])
         return subparser
 
-    generate = command("generate", _generate, "landing", "date")
+    generate = command("generate", _generate, "landing", "date", "products")
     for table, count in zip(TABLE_NAMES, (1000, 5000, 5000)):
         generate.add_argument(f"--{table}", type=int, default=count, help=f"number of {table}")
     generate.add_argument("--seed", type=int, default=42)
@@ -166,11 +191,20 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "landing", "warehouse", "name", "date").add_argument(
         "--tables", nargs="+", default=TABLE_NAMES
     )
-    command("run-day", _run_day, "landing", "warehouse", "name", "date", "products").add_argument(
-        "--resume", action="store_true", help="finish this date's stopped run instead of starting over"
-    )
+    daily = command("run-day", _run_day, "landing", "warehouse", "name", "date", "products")
+    daily.add_argument("--resume", action="store_true", help="finish this date's stopped run instead of starting over")
+    daily.add_argument("--sent-ids", action="store_true", help="identify products by the ids that the orders bring")
     command("backfill", _backfill, "landing", "warehouse", "name", "dates", "products")
     command("refresh", _refresh, "export", "warehouse", "name")
+    command("changes", _changes, "landing", "warehouse", "name", "dates")
+
+    from_catalog = command("from-catalog", _from_catalog, "products")
+    for option, default in (("catalog", "spark_catalog"), ("prefix", "commercial"), ("format", "parquet")):
+        from_catalog.add_argument(f"--{option}", default=default, help=f"by default {default}")
+
+    whom = command("erase", _erase, "warehouse", "name", "products").add_mutually_exclusive_group(required=True)
+    whom.add_argument("--dormant-since", type=date.fromisoformat, help="those of whom nothing landed from this day on")
+    whom.add_argument("--ids", help="Parquet table with a customer_id column")
 
     watch = command("watch", _watch, "landing", "warehouse", "name")
     watch.add_argument("--table", choices=TABLE_NAMES, default="orders")

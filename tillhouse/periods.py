@@ -12,6 +12,9 @@ PREVIOUS_LOAD_DATE = date(REPORT_YEAR, 12, 30)
 FIRST_MERGE_THROUGH = date(REPORT_YEAR, 6, 30)
 LAST_MONTH_CLOSE = date(REPORT_YEAR, 11, 30)
 
+# Customers of whom nothing has landed since this day are dormant.
+DORMANT_CUTOFF = date(REPORT_YEAR, 7, 1)
+
 # The last day that customer models and the daily forecast may learn from.
 TRAINING_CUTOFF = date(REPORT_YEAR, 9, 30)
 FORECAST_CUTOFF = date(REPORT_YEAR, 12, 3)

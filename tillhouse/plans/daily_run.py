@@ -24,7 +24,7 @@ def run_day(
     zone: LandingZone,
     warehouse: Warehouse,
     load_date: date,
-    products: DataFrame,
+    products: DataFrame | None,
     resume: bool = False,
     stop_before: tuple[str, str] | None = None,
 ) -> list[tuple[str, str]]:
@@ -33,7 +33,8 @@ def run_day(
     Every table is replaced in one step and marked with the run that wrote it. With ``resume``, a
     run of the same date that stopped halfway is finished from these marks alone; if there is none,
     a new one starts. ``stop_before`` ends the run ahead of one of the ``STEPS``. A missing or
-    rejected drop raises ``DropRejected`` before any table changes.
+    rejected drop raises ``DropRejected`` before any table changes. Without ``products``, the ids
+    that the orders bring identify the products.
     """
     run = _unfinished_run(warehouse, load_date) if resume else None
     run = run or {"load_date": str(load_date), "run": uuid.uuid4().hex}

@@ -1,4 +1,8 @@
-"""Gold: four summary tables of the sales fact. Null is a group like any other throughout."""
+"""Gold: four summary tables of the sales fact. Null is a group like any other throughout.
+
+Products get their ids from a product list. Where that is None, they go by the ``product_id`` that
+the shop sent with its orders.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -10,6 +14,7 @@ from tillhouse.operators.joins import with_products
 from tillhouse.operators.ranking import with_rank
 from tillhouse.plans.fact import as_weighted, mean_price, order_count, revenue
 from tillhouse.runtime import in_parallel, stack
+from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.warehouse import Warehouse
 
 # Each gold table with its revenue column and its order count column.
@@ -22,7 +27,7 @@ GOLD_TABLES = {
 TOP_CUSTOMERS = 20
 
 
-def customer_metrics(fact: DataFrame) -> DataFrame:
+def customer_metrics(fact: DataFrame, product: str = "product") -> DataFrame:
     """Revenue, orders, first and last order day and products per customer id and name."""
     return fact.groupBy("customer_id", "customer_name").agg(
         revenue().cast("double").alias("total_revenue"),
@@ -30,7 +35,7 @@ def customer_metrics(fact: DataFrame) -> DataFrame:
         order_count().alias("total_orders"),
         F.max("order_date").alias("last_order_date"),
         F.min("order_date").alias("first_order_date"),
-        F.count_distinct("product").alias("unique_products_bought"),
+        F.count_distinct(product).alias("unique_products_bought"),
     )
 
 
@@ -39,23 +44,24 @@ def with_days_active(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("days_customer_active", F.datediff("last_order_date", "first_order_date").cast("bigint"))
 
 
-def customer_ltv(fact: DataFrame) -> DataFrame:
+def customer_ltv(fact: DataFrame, product: str = "product") -> DataFrame:
     """Customer metrics with the days active and ``clv``, the revenue over one more than the orders."""
-    return with_days_active(customer_metrics(fact)).withColumn("clv", lifetime_value("total_revenue", "total_orders"))
+    metrics = with_days_active(customer_metrics(fact, product))
+    return metrics.withColumn("clv", lifetime_value("total_revenue", "total_orders"))
 
 
-def product_metrics(fact: DataFrame, products: DataFrame) -> DataFrame:
+def product_metrics(fact: DataFrame, products: DataFrame | None) -> DataFrame:
     """Revenue, orders, mean price and discounts per exact product text. Unlisted ones have no id."""
-    metrics = fact.groupBy("product").agg(
+    metrics = fact.groupBy(*(["product_id"] if products is None else []), "product").agg(
         revenue().cast("double").alias("total_revenue"),
         order_count().alias("order_count"),
         mean_price().alias("avg_sale_price"),
         total("discount").cast("double").alias("total_discounts"),
     )
-    return with_products(metrics, products).select("product_id", *metrics.columns)
+    return metrics if products is None else with_products(metrics, products).select("product_id", *metrics.columns)
 
 
-def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
+def product_performance(fact: DataFrame, products: DataFrame | None) -> DataFrame:
     """Product metrics ranked by order count. Product text is free, so the rows are not assumed few."""
     order = [F.desc("order_count"), F.asc_nulls_last("product_id"), F.asc_nulls_last("product")]
     return with_rank(product_metrics(fact, products), "popularity_rank", order)
@@ -89,7 +95,7 @@ def high_value_customers(ltv: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
 
 def store_gold(
     fact: DataFrame,
-    products: DataFrame,
+    products: DataFrame | None,
     store: Callable[[str, DataFrame], None],
     stored_ltv: Callable[[], DataFrame],
     tables: Sequence[str] = tuple(GOLD_TABLES),
@@ -98,8 +104,10 @@ def store_gold(
 
     The top customers come last, from ``stored_ltv``, which saves aggregating the fact again.
     """
+    if products is None and "product_id" not in fact.columns:
+        fact = fact.withColumn("product_id", F.lit(None).cast("bigint"))
     summaries = {
-        "customer_ltv": lambda: customer_ltv(fact),
+        "customer_ltv": lambda: customer_ltv(fact, "product_id" if products is None else "product"),
         "product_performance": lambda: product_performance(fact, products),
         "daily_sales_summary": lambda: daily_metrics(fact),
     }
@@ -109,8 +117,8 @@ def store_gold(
 
 
 def publish_gold(
-    warehouse: Warehouse,
-    products: DataFrame,
+    warehouse: Warehouse | Catalog,
+    products: DataFrame | None,
     tables: Sequence[str] = tuple(GOLD_TABLES),
     notes: dict | None = None,
     measure: str = "price",

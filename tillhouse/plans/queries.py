@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, LINEAGE, ORDERS, TABLE_NAMES, Entity
 from tillhouse.operators.joins import column_named
-from tillhouse.periods import LOAD_DATE, PREVIOUS_LOAD_DATE
+from tillhouse.periods import DORMANT_CUTOFF, LOAD_DATE, PREVIOUS_LOAD_DATE
 from tillhouse.plans import gold
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.billing import bill_orders
 from tillhouse.plans.bronze import adopt_export, ingest
 from tillhouse.plans.daily_run import run_day
+from tillhouse.plans.erasure import dormant_customers, erase_customers, erasure_report
 from tillhouse.plans.fact import weighted_fact
 from tillhouse.plans.silver import CUSTOMER_DETAILS, FACT_COLUMNS, build_silver, clean_customers, enrich_orders
-from tillhouse.runtime import scratch_folder, stack
+from tillhouse.runtime import in_parallel, scratch_folder, stack
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.line_archive import archived_path, restore_to_scratch
@@ -151,6 +152,13 @@ def landing_to_gold(spark: SparkSession, folder: str, load_date: date = LOAD_DAT
     return warehouse.read("gold", "customer_ltv")
 
 
+def landing_to_gold_sent_ids(spark: SparkSession, folder: str, load_date: date = LOAD_DATE) -> DataFrame:
+    """Run a day for a shop whose orders bring their own product ids, and return the stored product table."""
+    warehouse = Warehouse.scratch(spark)
+    run_day(restore_to_scratch(Export(spark, folder).export_lines, [load_date]), warehouse, load_date, products=None)
+    return warehouse.read("gold", "product_performance")
+
+
 def landing_to_gold_restart(
     spark: SparkSession, folder: str, previous: date = PREVIOUS_LOAD_DATE, load_date: date = LOAD_DATE
 ) -> DataFrame:
@@ -171,6 +179,16 @@ def backfill_load_dates(spark: SparkSession, folder: str) -> DataFrame:
     return backfill(restore_to_scratch(export.landing_lines), Warehouse.scratch(spark), export.products)
 
 
+def customer_erasure(spark: SparkSession, folder: str, cutoff: date = DORMANT_CUTOFF) -> DataFrame:
+    """Store all ten tables, erase the dormant customers' names and emails, and count what remains."""
+    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
+    in_parallel(spark, lambda table: warehouse.table("bronze", table[0].name).replace(table[1]), export.raw)
+    build_silver(warehouse)
+    gold.publish_gold(warehouse, export.products)
+    erase_customers(warehouse, dormant_customers(warehouse, cutoff), export.products)
+    return erasure_report(warehouse)
+
+
 def _stored(layer: str, name: str, rows: DataFrame) -> DataFrame:
     table = Warehouse.scratch(rows.sparkSession).table(layer, name)
     table.replace(rows)

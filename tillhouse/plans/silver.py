@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, LINEAGE, ORDERS, SALES, TABLE_NAMES, Entity, RawTables
+from tillhouse.functions.parsing import parse
 from tillhouse.operators.joins import HotKeys, column_named, hot_keys, hot_keys_by_column, spread_join
 from tillhouse.runtime import in_parallel, together
+from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.warehouse import Warehouse
 
 CUSTOMER_DETAILS = ("customer_name", "customer_email", "country", "signup_date")
@@ -70,7 +72,9 @@ def wide_fact(raw: RawTables) -> DataFrame:
     return _attach(sales, enriched, ORDERS, (in_sales, hot_orders))
 
 
-def build_silver(warehouse: Warehouse, tables: Sequence[str] = TABLE_NAMES, notes: dict | None = None) -> None:
+def build_silver(
+    warehouse: Warehouse | Catalog, tables: Sequence[str] = TABLE_NAMES, notes: dict | None = None
+) -> None:
     """Replace the silver tables from the stored bronze ones. Each builds on the one stored before it."""
     warehouse.create_layer("silver")
     builders = {
@@ -83,6 +87,8 @@ def build_silver(warehouse: Warehouse, tables: Sequence[str] = TABLE_NAMES, note
 
 
 def _prepared(rows: DataFrame, entity: Entity) -> DataFrame:
+    if entity is ORDERS and ("product_id", "string") in rows.dtypes:
+        rows = rows.withColumn("product_id", parse("product_id", "bigint"))
     return _prefixed(_known_first(without_lineage(entity.typed(rows)), entity), entity, FACT_COLUMNS)
 
 

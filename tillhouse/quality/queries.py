@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import LAST_MONTH_CLOSE
 from tillhouse.quality import arrivals, drift, integrity, quarantine
+from tillhouse.quality.changes import log_changes
 from tillhouse.quality.files import check_files
 from tillhouse.quality.profile import profile_columns
 from tillhouse.sources.export import Export
+from tillhouse.sources.line_archive import restore_to_scratch
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -17,6 +19,13 @@ def landing_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return check_files(Export(spark, folder).landing_lines)
 
 
+def export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the rows that each full export inserts, changes or deletes, and list them without their values."""
+    log = Warehouse.scratch(spark).table("silver", "export_changes")
+    log_changes(restore_to_scratch(Export(spark, folder).export_lines), log)
+    return log.read().drop("old_values", "new_values")
+
+
 def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store sound and faulty raw rows apart, and list each faulty cell with its reason."""
     warehouse = Warehouse.scratch(spark)

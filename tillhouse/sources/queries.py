@@ -73,9 +73,10 @@ def generate_customers(spark: SparkSession, folder: str, today: date = LOAD_DATE
 
 
 def generate_orders(spark: SparkSession, folder: str, today: date = LOAD_DATE) -> DataFrame:
-    """As many made-up orders as the export has real ones, placed by its real customers."""
+    """As many made-up orders as the export has real ones, for its real customers and products."""
     export = Export(spark, folder)
-    return Generator(today).orders(export.customers.where(F.col("customer_id").isNotNull()), export.orders.count())
+    customers = export.customers.where(F.col("customer_id").isNotNull())
+    return Generator(today).selling(export.products).orders(customers, export.orders.count())
 
 
 def generate_sales(spark: SparkSession, folder: str, today: date = LOAD_DATE) -> DataFrame:
@@ -86,7 +87,8 @@ def generate_sales(spark: SparkSession, folder: str, today: date = LOAD_DATE) ->
 
 def land_dataset(spark: SparkSession, folder: str, today: date = LOAD_DATE) -> DataFrame:
     """Land a made-up twin of the export as one day's drops, and count the records read back."""
-    export, generator = Export(spark, folder), Generator(today)
+    export = Export(spark, folder)
+    generator = Generator(today).selling(export.products)
     customers = generator.stand_ins(export.customers.where(F.col("customer_id").isNotNull()))
     orders = materialize(generator.orders(customers, export.orders.count()))
     twin = RawTables(customers, orders, generator.sales(orders, export.sales.count()))

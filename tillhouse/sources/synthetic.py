@@ -4,7 +4,7 @@ Every value follows from the seed, the date and the row's number, so the same ar
 same rows on any cluster.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +39,12 @@ class Generator:
     today: date
     seed: int = 42
     account_numbers: tuple[int, int] | None = ACCOUNT_NUMBERS
+    products: tuple[str, ...] = PRODUCTS
+
+    def selling(self, product_list: DataFrame) -> "Generator":
+        """With orders for the products of a configured list, unless that is empty."""
+        names = tuple(name for (name,) in product_list.orderBy("product_id").select("product").collect())
+        return replace(self, products=names or self.products)
 
     def customers(self, spark: SparkSession, count: int) -> DataFrame:
         return _rows(spark, count).select(*_named(self._customer(F.col("row_number"))))
@@ -103,7 +109,7 @@ class Generator:
             "order_id": draw.uuid("id"),
             "customer_id": customer_id,
             "order_date": draw.day_this_year("date", self.today),
-            "product": draw.choice("product", PRODUCTS),
+            "product": draw.choice("product", self.products),
             "quantity": draw.integer("quantity", *QUANTITY_RANGE).cast("int"),
             "price": (cents.cast(MONEY) / 100).cast(MONEY),
             "order_status": draw.choice("status", STATUSES),
