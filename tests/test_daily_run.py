@@ -144,8 +144,10 @@ def test_a_backfill_replaces_only_the_dates_it_replays(spark, zone, warehouse):
         return dict(history.groupBy("load_date").agg(F.sum("total_revenue")).collect())
 
     put_day(zone, MARCH_1, orders=None)
-    put_day(zone, MARCH_5, sales=SALES_CSV.replace("tax", "Discount"))
-    put_day(zone, DAY)
+    put_day(zone, MARCH_5)
+    put_file(zone, "sales", MARCH_5, SALES_CSV.replace("tax", "TAX"), "b.csv")
+    # A repeated and a blank column name are no fault, as long as a drop's files agree.
+    put_day(zone, DAY, sales=SALES_CSV.replace("tax", "Discount").replace("final_amount", "final_amount,"))
     put_day(zone, NEXT_DAY)
     report = backfill(zone, warehouse, default_products(spark))
     assert [tuple(row) for row in report.collect()] == [

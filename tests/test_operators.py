@@ -31,6 +31,13 @@ def test_hot_keys_include_null_and_nothing_rare(spark):
     assert hot_keys(rows, "a") == {}
 
 
+def test_identical_rows_of_one_file_are_spread_evenly(spark, tmp_path):
+    spark.range(4000, numPartitions=1).selectExpr("1 AS key", "'same' AS a").write.parquet(str(tmp_path / "copies"))
+    copies, partner = spark.read.parquet(str(tmp_path / "copies")), spark.range(2).selectExpr("int(id) AS key")
+    tasks = spread_join(copies, partner, "key").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 4 and max(rows for _, rows in tasks) < 2 * 1000
+
+
 def test_hot_keys_of_several_columns_are_found_in_a_sample(spark, monkeypatch):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10_000)
     rows = skewed(spark, "a", 1, 200_000).withColumn("day", F.when(F.col("a") % 2 == 0, "sale day"))

@@ -18,7 +18,9 @@ def plan_of(frame) -> str:
 
 
 def columns_read(plan: str) -> set[frozenset]:
-    return {frozenset(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)}
+    """The stored columns of each scan. A row's position, which salts hot keys, is counted and not read."""
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    return {frozenset(re.findall(r"(\w+):", schema)) - {"_tmp_metadata_row_index"} for schema in schemas}
 
 
 @pytest.mark.parametrize(
