@@ -41,7 +41,8 @@ def test_an_article_in_parts_passes_the_threshold_and_a_short_aside_does_not():
 
 
 def test_references_are_decoded_and_inline_tags_split_no_word():
-    assert main_text("<p>Fish\n &amp;\t<i>chi</i>ps&nbsp;&#x1F600; &lt;b&gt;</p><p>two</p>") == "Fish & chips 😀 <b> two"
+    page = "<p>Fish\n &amp;\t<i>chi</i>ps&nbsp;&#x1F600; &lt;b&gt;</p><p>two</p>"
+    assert main_text(page) == "Fish & chips 😀 <b> two"
 
 
 @pytest.mark.parametrize("broken", ["<div>" * 5000 + "deep", "<![bogus[ x ]]>deep", "</p></div></body>deep<"])

@@ -85,6 +85,7 @@ def test_the_corpus_matches_plain_sql_and_beats_unigrams_on_held_out_text(spark,
     held_out = [row for row in scores if zlib.crc32(str(row.doc_id).encode()) % 7 == 2]
     with duckdb.connect() as connection:
         ids = [row.doc_id for row in held_out]
-        connection.execute(f"CREATE VIEW documents AS SELECT *, doc_id IN {ids} AS held_out FROM '{shop}/documents.parquet'")
+        split = f"SELECT *, doc_id IN {ids} AS held_out FROM '{shop}/documents.parquet'"
+        connection.execute(f"CREATE VIEW documents AS {split}")
         assert_same_rows([row[:6] for row in scores], connection.execute(UNIGRAM_SCORES_SQL).fetchall())
     assert sum(row.score for row in held_out) > 0.95 * sum(row.base_score for row in held_out)

@@ -83,5 +83,6 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_every_page_is_read_back(spark, shop):
-    expected = [(row.page_id, *digest(row.html), "response", None, row.url) for row in read_pages(spark, shop).collect()]
+    rows = read_pages(spark, shop).collect()
+    expected = [(row.page_id, *digest(row.html), "response", None, row.url) for row in rows]
     assert_same_rows(rows_of(queries.archived_pages(spark, shop)), expected)
