@@ -65,8 +65,10 @@ def test_documents_come_back_whole_from_their_sequences(spark, name):
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     spacing = ["a  b \n\n c\n", " 's  <|endoftext|> it's\t   x ", "ends ", "x"]
+    draw = random.Random(0)
+    spacing += ["".join(draw.choices([*"ab'st.,!1 \n\té漢\xad\x85\u2003", "'ll", "  "], k=60)) for _ in range(100)]
     rows = [*ODD_ROWS, *enumerate(spacing, 20)]
-    packed = pack(token_pieces(documents(spark, rows, clashing=True), path, max_tokens=500), 500, group_pieces=5)
+    packed = pack(token_pieces(documents(spark, rows, clashing=True), path, max_tokens=500), 500, group_pieces=40)
 
     pieces = packed.collect()
     expected = []

@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -18,12 +19,22 @@ SEQUENCE_TOKENS = 2048
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _BLOCK_BYTES = 8 << 20
-_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1_000_000
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_ASCII_SPACE = b"\t\n\v\f\r "
-# Bytes that may begin white space in UTF-8: ASCII's, its separators, and the lead bytes of Unicode's.
-_MAYBE_SPACE = _ASCII_SPACE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
+_SPACE, _MAYBE_SPACE, _LETTER, _PUNCTUATION, _OTHER = range(5)
+_BYTES_OF_KIND = {
+    _SPACE: string.whitespace.encode(),
+    # The ASCII separators, and the bytes with which Unicode's further white space begins in UTF-8.
+    _MAYBE_SPACE: b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3",
+    _LETTER: string.ascii_letters.encode(),
+    _PUNCTUATION: string.punctuation.encode(),
+}
+_BYTE_KINDS = bytes(next((kind for kind, of in _BYTES_OF_KIND.items() if byte in of), _OTHER) for byte in range(256))
+
+# Byte-level vocabularies spell a visible byte as its Latin-1 character, and the others from U+0100 on.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLING = {byte: byte for byte in range(256)} | {byte: 256 + n for n, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 def token_pieces(
@@ -68,7 +79,7 @@ def _cut(definition: str, max_tokens: int, end_id: int, batches: Iterator[pa.Rec
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word of a block only once, where that gives the same ids."""
+    """A tokenizer that remembers the ids of the words that it has seen, where that gives the same ids."""
 
     def __init__(self, definition: str):
         # Spark already runs a task per core.
@@ -87,10 +98,10 @@ class _Encoder:
             and not settings["normalizer"]
             and all(token["special"] for token in settings["added_tokens"])
         )
-        # A byte-level token is spelled with one character per byte.
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where those of each text end."""
@@ -99,37 +110,42 @@ class _Encoder:
             ids = pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:].astype(np.int64)
         words, word_ends = _words(texts)
-        distinct = words.dictionary_encode()
-        ids = self._encode_words(distinct.dictionary).take(distinct.indices)
+        if len(self.known_words) > _REMEMBERED_WORDS:
+            self._forget()
+        # Known words come first, so they keep their numbers.
+        distinct = pa.concat_arrays([self.known_words, words]).dictionary_encode()
+        n_known, self.known_words = len(self.known_words), distinct.dictionary
+        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_words(distinct.dictionary[n_known:])])
+        ids = self.known_ids.take(distinct.indices[n_known:])
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[word_ends].astype(np.int64)
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
-        ids = [np.empty(0, np.uint32)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            (encoding,) = self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-        ids = np.concatenate(ids)
-        offsets = np.searchsorted(np.cumsum(self.token_bytes[ids]), _offsets(words), side="right")
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        merge, encode = self.tokenizer.model.tokenize, self.tokenizer.encode
 
+        def ids_of(word: str) -> list[int]:
+            # A run of letters is never split any further, so it can go straight to the merges.
+            if word.removeprefix(" ").isalpha():
+                return [token.id for token in merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+            return encode(word, add_special_tokens=False).ids
 
-def _offsets(texts: pa.LargeStringArray) -> np.ndarray:
-    return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        return pa.array(map(ids_of, words.to_pylist()), pa.list_(pa.uint32()), size=len(words))
 
 
 def _words(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """The texts cut before the last white space ahead of each word, and the number of parts up to each text's end.
+    """The texts cut into words, and the number of words up to each text's end.
 
+    Cuts lie before the last white space ahead of a word, and between a letter and punctuation.
     Byte-level tokenizers always split there themselves, whatever stands on either side.
     """
     texts = texts.cast(pa.large_string())
-    bounds, content = _offsets(texts), texts.buffers()[2]
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content or b"", np.uint8)[: bounds[-1]]
-    is_space, maybe_space = (np.isin(np.arange(256), list(kind)) for kind in (_ASCII_SPACE, _MAYBE_SPACE))
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: max(len(data) - 1, 0)] = is_space[data[:-1]] & ~maybe_space[data[1:]]
+    is_cut[: max(len(data) - 1, 0)] = (kinds[:-1] == _SPACE) & (kinds[1:] > _MAYBE_SPACE)
+    is_cut[1 : len(data)] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
     # White space at the end of a text is followed by another text, not by a word.
     is_cut[np.maximum(bounds - 1, 0)] = False
     is_cut[: bounds[0]] = False
