@@ -19,6 +19,16 @@ def test_generated_data_reaches_gold(spark, tmp_path, capsys):
     assert main(["watch", *landing, *stored, "--table", "sales"]) == 0
     assert Warehouse(spark, stored[1]).read("bronze", "streamed_sales").count() == 700
 
+    assert main(["generate", *landing, "--date", "2024-05-08", "--unique-ids", "--sales", "10"]) == 0
+    assert main(["changes", *landing, *stored]) == 0
+    changed = "SELECT count(*) FROM from_cli_silver.export_changes WHERE table_name = 'sales'"
+    assert spark.sql(changed).first()[0] == 700 + 10
+
+    capsys.readouterr()
+    assert main(["erase", *stored, "--dormant-since", "2024-06-01"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 6
+    assert spark.sql("SELECT count(customer_name) FROM from_cli_silver.sales").first()[0] == 0
+
 
 def test_a_query_writes_its_result(spark, awkward, tmp_path):
     assert main(["query", "monthly_customer_flow", "--export", awkward, "--out", str(tmp_path / "flow")]) == 0

@@ -15,6 +15,11 @@ from tillhouse.sources.synthetic import PRODUCTS, Generator
 TODAY = date(2024, 2, 10)
 
 
+def test_generated_orders_are_for_the_listed_products(spark, awkward):
+    listed = {row.product for row in Export(spark, awkward).products.collect()}
+    assert {order.product for order in queries.generate_orders(spark, awkward).collect()} == listed
+
+
 def test_a_drop_keeps_to_the_shop_s_rules(spark):
     raw = Generator(TODAY).drop(spark, customers=1000, orders=2000, sales=2500)
     customers, orders, sales = (rows.collect() for _, rows in raw)
