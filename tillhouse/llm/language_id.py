@@ -86,7 +86,8 @@ def learn(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Language
     """Count the n-grams of all rows that have ``text`` and ``lang``, repeated rows each time, and fill a filter.
 
     Only the filter reaches the driver and the tasks, and it has at most ``max_filter_bytes``. A larger
-    corpus fills it more densely, which the correction allows for. No rows give a filter without languages.
+    corpus fills it more densely, which the correction allows for. No rows give a filter without languages,
+    and over ``MAX_LANGUAGES`` different labels raise ``ValueError``.
     """
     labelled = docs.select("lang", "text").dropna()
     partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram bigint, count bigint")
