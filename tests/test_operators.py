@@ -37,6 +37,11 @@ def test_identical_rows_of_one_file_are_spread_evenly(spark, tmp_path):
     tasks = spread_join(copies, partner, "key").groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == 4 and max(rows for _, rows in tasks) < 2 * 1000
 
+    # Rows whose position in the file is out of reach are still joined.
+    passed_on = copies.mapInArrow(lambda batches: batches, copies.schema)
+    for elsewhere in (passed_on, copies.withColumn("_metadata", F.lit(0))):
+        assert spread_join(elsewhere, partner, "key").count() == 4000
+
 
 def test_hot_keys_of_several_columns_are_found_in_a_sample(spark, monkeypatch):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10_000)

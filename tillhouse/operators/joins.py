@@ -134,8 +134,12 @@ def _salted(rows: DataFrame, key: str, scattered: HotKeys, repeated: HotKeys) ->
 
 def _place_in_input(rows: DataFrame) -> list[Column]:
     """A row's partition, and its position in its file where the rows still come straight from one Parquet scan."""
-    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
-    has_position = hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString()
+    source = rows._jdf.queryExecution().analyzed()
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    hidden = source.metadataOutput() if source.nodeName() == "LogicalRelation" else None
+    has_position = hidden and hidden.nonEmpty() and "row_index" in hidden.head().dataType().catalogString()
+    has_position = has_position and "_metadata" not in rows.columns
     return [F.spark_partition_id(), *([F.col("_metadata.row_index")] if has_position else [])]
 
 
