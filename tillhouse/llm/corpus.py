@@ -44,9 +44,9 @@ def text_hash() -> Column:
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``kept``, each once, with all columns."""
-    # A struct equals another even where both hold nulls, and the window reuses the join's partitioning.
-    rows = docs.select(F.struct("doc_id", text_hash().alias("text_hash")).alias("key"), F.struct("*").alias("row"))
-    found = rows.join(kept.select(F.struct("doc_id", "text_hash").alias("key")), "key", "semi")
+    # One key that is never null, so that the window reuses the join's partitioning and texts are shuffled once.
+    rows = docs.select(F.concat_ws(":", "doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
+    found = rows.join(kept.select(F.concat_ws(":", "doc_id", "text_hash").alias("key")), "key", "semi")
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return found.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
