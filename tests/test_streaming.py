@@ -1,18 +1,20 @@
 """Streams must give the same tables after a crash, and whichever way their rows are batched."""
 
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import ORDERS_CSV, put_file
+from tests.builders import ORDERS_CSV, put_file, raw_rows
 from tests.comparison import assert_matches_sql, rows_of
+from tillhouse.entities import ORDERS, SALES
 from tillhouse.plain_sql import statement
 from tillhouse.runtime import scratch_folder
 from tillhouse.sources.export import Export
 from tillhouse.sources.warehouse import Table
-from tillhouse.streaming import matching, orders, sales
+from tillhouse.streaming import matching, orders, sales, top_customers
 from tillhouse.streaming.feed import Feed
 from tillhouse.streaming.ingest import start_bronze_ingest
 from tillhouse.streaming.runner import Runner, drain
@@ -80,17 +82,62 @@ def test_daily_totals_and_rows_set_aside_account_for_every_row(spark, awkward, r
 def test_top_customers_when_old_rows_arrive_last(spark, awkward, runner, crash_after):
     waves = [IN_ORDER[1], IN_ORDER[2], "true"]
     run_with_crashes(
-        partial(orders.start_top_customers, runner),
+        partial(top_customers.start_top_customers, runner),
         Export(spark, awkward).orders,
         waves,
         crash_after,
-        "order_revisions",
+        "customer_changes",
         "live_customer_totals",
     )
     top = runner.warehouse.read("gold", "live_top_customers")
     assert_as_stated(top, "stream_high_value_customers", awkward)
 
 
+def test_top_customers_reads_all_totals_only_when_the_leaders_cannot_decide(spark, runner, crash_after, monkeypatch):
+    feed, read, read_whole = Feed(spark, scratch_folder(spark, "feed"), ORDERS.raw_schema), Table.read, []
+
+    def note_and_read(table: Table, partitions=None):
+        read_whole.extend([table.name] * (partitions is None))
+        return read(table, partitions)
+
+    def top_after(day: int, *sent: tuple) -> tuple[list[tuple], bool]:
+        names = ("order_id", "customer_id", "price", "order_status")
+        rows = ({"load_date": date(2024, 1, day), **dict(zip(names, order))} for order in sent)
+        feed.deliver(raw_rows(spark, ORDERS, *rows))
+        read_whole.clear()
+        drain(top_customers.start_top_customers(runner, feed.stream(), k=1, leaders_per_place=2))
+        settled = bool(read_whole)
+        top = runner.warehouse.read("gold", "live_top_customers")
+        return rows_of(top.select("customer_id", "total_revenue")), settled
+
+    monkeypatch.setattr(Table, "read", note_and_read)
+    assert top_after(1, ("a", 1, "100"), ("b", 2, "90"), ("c", 3, "20"), ("d", 4, "10"))[0] == [(1, 100)]
+    # The first leader loses an order to the second, and an outsider gains too little to matter.
+    assert top_after(2, ("a", 2, "5"), ("e", 4, "30")) == ([(2, 95)], False)
+    crash_after("live_customer_totals")
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        top_after(3, ("b", 2, "90", "CANCELLED"))
+    # An outdated row changes nothing.
+    assert top_after(1, ("b", 2, "999")) == ([(4, 40)], False)
+    assert top_after(4, ("f", 5, "41")) == ([(5, 41)], True)
+
+
+def test_a_matching_batch_writes_only_its_own_day(spark, runner):
+    feeds = [Feed(spark, scratch_folder(spark, "feed"), entity.raw_schema) for entity in (SALES, ORDERS)]
+    window = runner.warehouse.table("silver", "match_window")
+
+    def files_after(day: int) -> set[str]:
+        for feed, entity in zip(feeds, (SALES, ORDERS)):
+            feed.deliver(raw_rows(spark, entity, {"order_id": "o", "load_date": date(2024, 1, day)}))
+        drain(matching.start_order_match(runner, *(feed.stream() for feed in feeds)))
+        return set(window.read().inputFiles())
+
+    assert files_after(1) < files_after(8)
+    files_after(16)
+    assert window.partitions == {"orders_2024-01-08", "orders_2024-01-16", "sales_2024-01-16"}
+    assert runner.warehouse.read("silver", "matched_sales").count() == 5
+
+
 def test_each_stalled_order_is_alerted_once(spark, awkward, runner, crash_after):
     run_with_crashes(
         partial(orders.start_stall_alerts, runner),

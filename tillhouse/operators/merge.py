@@ -73,7 +73,7 @@ class Merge:
             merged = self.combine(stack([table.read(touched), waiting]))
             table.replace_partitions(clustered(merged, partition), partition, touched)
         if log.partitions:
-            log.replace_partitions(log.read([]), partition, log.partitions)
+            log.drop_partitions(log.partitions)
 
     def read(self, table: Table) -> DataFrame:
         """The table with its waiting changes applied. Only the rows of changed keys are shuffled."""

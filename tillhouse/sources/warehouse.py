@@ -147,6 +147,10 @@ class Table:
         """Make an unpartitioned staged version one partition of the table."""
         self._publish_over(staged.labelled(label), {label})
 
+    def drop_partitions(self, labels: Iterable[str], notes: dict | None = None) -> None:
+        """Take partitions out of the table without reading or writing a row."""
+        self._publish_over(replace(self._current(), folders={}, notes=notes or {}), set(labels))
+
     def fold(self, labels: set[str], into: str) -> None:
         """Rewrite several partitions as one. The table's rows and notes stay the same."""
         self._publish_over(self.stage(self.read(labels), notes=self.notes).labelled(into), labels | {into})

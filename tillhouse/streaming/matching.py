@@ -2,7 +2,8 @@
 
 Spark's stream-stream join keeps all rows of a key in one task, and pays a state store lookup for
 each row. Here the last two weeks wait in the table ``silver.match_window`` instead, and every batch
-is an ordinary join that can spread its hot keys.
+is an ordinary join that can spread its hot keys. The table has a partition for each side and load
+date: a batch writes only its own days, and days out of reach are dropped unread.
 """
 
 from datetime import date
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.entities import SALES
 from tillhouse.functions.dates import days_until
 from tillhouse.operators.joins import hot_keys, spread_join
+from tillhouse.operators.merge import clustered, partition_labels
 from tillhouse.runtime import in_parallel, stack
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import Runner, append_batch
@@ -23,7 +25,7 @@ MATCH_DAYS = 7
 _SALE = ("sale_id", "order_id", "final_amount", "sale_load_date")
 _ORDER = ("customer_id", "order_status", "order_load_date")
 # Sales and orders travel in one stream. A row is whichever of the two it has a load date for.
-_SIDES = ("sale_load_date", "order_load_date")
+_SIDES = {"sales": "sale_load_date", "orders": "order_load_date"}
 
 
 def start_order_match(runner: Runner, sales: DataFrame, orders: DataFrame) -> list[StreamingQuery]:
@@ -40,21 +42,19 @@ def start_order_match(runner: Runner, sales: DataFrame, orders: DataFrame) -> li
         notes = window.notes
         if notes.get("batch") == number:
             return
-        newest = batch.agg(*map(F.max, _SIDES)).first()
-        reached = {side: max(notes.get(side, ""), str(day or date.min)) for side, day in zip(_SIDES, newest)}
+        label = _side_and_day()
+        landed = partition_labels(batch, label)
+        reached = {side: max([notes.get(side, str(date.min)), *_days_of(side, landed)]) for side in _SIDES}
         rows = batch.withColumn("is_new", F.lit(True))
         if notes:
             rows = stack([rows, window.read().withColumn("is_new", F.lit(False))])
-
-        sales_reached, orders_reached = reached.values()
-        given_up = days_until(orders_reached, "sale_load_date") > MATCH_DAYS
+        given_up = days_until(reached["orders"], "sale_load_date") > MATCH_DAYS
         append_batch(matched, _outcomes(rows, given_up), number)
 
-        # An order is kept while a sale that waits, or one yet to come, can still be in its reach.
-        for_waiting_sales = days_until(orders_reached, "order_load_date") <= 2 * MATCH_DAYS
-        for_later_sales = days_until(sales_reached, "order_load_date") <= MATCH_DAYS
-        kept = rows.where(~given_up | for_waiting_sales | for_later_sales)
-        window.replace(kept.drop("is_new"), notes={"batch": number, **reached})
+        expired = {name for name in window.partitions | landed if not _is_in_reach(name, reached)}
+        fresh = landed - expired
+        kept = stack([batch.where(label.isin(*fresh)), *([window.read(fresh)] if notes else [])])
+        window.replace_partitions(clustered(kept, label), label, fresh | expired, {"batch": number, **reached})
 
     both = stack(
         [
@@ -74,7 +74,26 @@ def close_order_match(warehouse: Warehouse) -> None:
     rows = window.read()
     alone = _outcomes(rows.withColumn("is_new", F.lit(False)), given_up=F.lit(True))
     warehouse.table("silver", "matched_sales").append(alone, f"closing-{notes['batch']}")
-    window.replace(rows.where(F.col("sale_load_date").isNull()), notes=notes | {"closed": True})
+    window.drop_partitions({name for name in window.partitions if name.startswith("sales_")}, notes | {"closed": True})
+
+
+def _side_and_day() -> Column:
+    """A row's partition in the window, such as ``orders_2024-03-05``."""
+    return F.coalesce(*(F.concat(F.lit(f"{side}_"), F.col(day).cast("string")) for side, day in _SIDES.items()))
+
+
+def _days_of(side: str, labels: set[str]) -> list[str]:
+    return [label.removeprefix(f"{side}_") for label in labels if label.startswith(f"{side}_")]
+
+
+def _is_in_reach(label: str, reached: dict[str, str]) -> bool:
+    """Whether a partition's rows can still be matched, once the streams have reached these load dates."""
+    side, day = label.split("_")
+    behind = {stream: (date.fromisoformat(newest) - date.fromisoformat(day)).days for stream, newest in reached.items()}
+    if side == "sales":
+        return behind["orders"] <= MATCH_DAYS
+    # An order is kept while a sale that waits, or one yet to come, can still be in its reach.
+    return behind["orders"] <= 2 * MATCH_DAYS or behind["sales"] <= MATCH_DAYS
 
 
 def _outcomes(rows: DataFrame, given_up: Column) -> DataFrame:

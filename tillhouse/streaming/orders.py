@@ -1,4 +1,4 @@
-"""Streams of raw orders: enrichment, a live top list, and alerts for orders that stall."""
+"""Streams of raw orders: enrichment, and alerts for orders that stall."""
 
 from datetime import date
 
@@ -8,13 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.entities import CUSTOMERS, ORDERS
 from tillhouse.functions.dates import days_until
-from tillhouse.functions.money import lifetime_value, or_zero, total
-from tillhouse.functions.parsing import MONEY, folded, is_cancelled, parse
+from tillhouse.functions.parsing import folded
 from tillhouse.operators.joins import hot_keys, spread_join, with_products
-from tillhouse.operators.latest import latest_rows, recency
-from tillhouse.plans.gold import TOP_CUSTOMERS
-from tillhouse.runtime import cached, materialize, small_frame, stack
-from tillhouse.streaming.runner import Runner, append_batch, batch_label
+from tillhouse.operators.latest import latest_rows
+from tillhouse.runtime import cached, materialize, stack
+from tillhouse.streaming.runner import Runner, append_batch
 
 DAYS_TO_CLOSE = 14
 
@@ -47,63 +45,6 @@ def start_enrichment(
     return [runner.append_to(runner.warehouse.table("silver", "live_orders"), arriving, enriched)]
 
 
-def start_top_customers(runner: Runner, orders: DataFrame, k: int = TOP_CUSTOMERS) -> list[StreamingQuery]:
-    """Keep ``gold.live_top_customers``, taking revenue back when an order is corrected or cancelled.
-
-    Each batch logs the rows that become their order's latest, next to the rows they replace. Only
-    the difference between the two is added to the stored totals. Rows may arrive in any order.
-    """
-    log = runner.warehouse.table("silver", "order_revisions")
-    totals = runner.warehouse.table("gold", "live_customer_totals")
-    top = runner.warehouse.table("gold", "live_top_customers")
-
-    def update(batch: DataFrame, number: int) -> None:
-        label = batch_label(number)
-        if totals.notes.get("batch") != number:
-            earlier = log.read(log.partitions - {label}) if log.exists else None
-            append_batch(log, _revisions(batch, earlier), number)
-            revisions = log.read([label])
-            changes = [_contribution(revisions, "latest", 1), _contribution(revisions, "replaced", -1)]
-            summed = stack([*changes, *([totals.read()] if totals.exists else [])]).groupBy("customer_id").agg(
-                total("total_revenue").alias("total_revenue"), F.sum("total_orders").alias("total_orders")
-            )
-            totals.replace(summed.where(F.col("total_orders") > 0), notes={"batch": number})
-        top.replace(_ranked(totals.read(), k))
-
-    arriving = orders.where(F.col("order_id").isNotNull()).select("order_id", recency(ORDERS).alias("latest"))
-    return [runner.start(top.name, arriving, update)]
-
-
-def _revisions(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The batch's rows that are newer than all earlier ones of their order, with the row each replaces."""
-    sent = batch.withColumn("replaced", F.lit(None).cast(batch.schema["latest"].dataType))
-    if earlier is not None:
-        known = earlier.join(batch.select("order_id").distinct(), "order_id", "semi")
-        sent = stack([sent, known.select("order_id", F.col("latest").alias("replaced"))])
-    orders = sent.groupBy("order_id").agg(F.max("latest").alias("latest"), F.max("replaced").alias("replaced"))
-    return orders.where(F.col("replaced").isNull() | (F.col("latest") > F.col("replaced")))
-
-
-def _contribution(revisions: DataFrame, version: str, sign: int) -> DataFrame:
-    """What one version of each order adds to its customer, or with a sign of -1 takes back."""
-    order = F.col(version)
-    return revisions.where(order.customer_id.isNotNull() & ~is_cancelled(order.order_status)).select(
-        order.customer_id.alias("customer_id"),
-        (or_zero(parse(f"{version}.price", MONEY)) * sign).alias("total_revenue"),
-        F.lit(sign).alias("total_orders"),
-    )
-
-
-def _ranked(totals: DataFrame, k: int) -> DataFrame:
-    best = totals.orderBy(F.desc("total_revenue"), "customer_id").limit(k).collect()
-    ranked = small_frame(
-        totals.sparkSession,
-        [(rank, row.customer_id, row.total_revenue, row.total_orders) for rank, row in enumerate(best, 1)],
-        "revenue_rank int, customer_id bigint, total_revenue decimal(38,2), total_orders bigint",
-    )
-    return ranked.withColumn("clv", lifetime_value("total_revenue", "total_orders")).coalesce(1)
-
-
 def start_stall_alerts(runner: Runner, orders: DataFrame, days_to_close: int = DAYS_TO_CLOSE) -> list[StreamingQuery]:
     """Append to ``silver.stalled_orders`` each order that is not delivered or cancelled by its due date.
 

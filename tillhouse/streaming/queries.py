@@ -17,7 +17,7 @@ from tillhouse.sources.export import Export
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.line_archive import archived_path, restore
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import matching, orders, sales
+from tillhouse.streaming import matching, orders, sales, top_customers
 from tillhouse.streaming.feed import Feed
 from tillhouse.streaming.ingest import start_bronze_ingest
 from tillhouse.streaming.runner import Runner, drain
@@ -68,7 +68,7 @@ def stream_orders_enriched(spark: SparkSession, folder: str, pause_after: date =
 
 def stream_high_value_customers(spark: SparkSession, folder: str, pause_after: date = FIRST_MERGE_THROUGH) -> DataFrame:
     """Keep a live top twenty of customers, taking back corrected and cancelled orders."""
-    warehouse = _replay(orders.start_top_customers, [Export(spark, folder).orders], pause_after)
+    warehouse = _replay(top_customers.start_top_customers, [Export(spark, folder).orders], pause_after)
     return warehouse.read("gold", "live_top_customers")
 
 

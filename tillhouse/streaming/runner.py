@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.runtime import default_settings, is_local
 from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.streaming.feed import Feed
 
 BATCHES_PER_PARTITION = 200
 
@@ -46,6 +47,19 @@ class Runner:
         """Append every batch exactly once, after passing it through ``finish``."""
         return self.start(table.name, rows, lambda batch, number: append_batch(table, finish(batch), number), mode)
 
+    def relay(
+        self, name: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+    ) -> tuple[StreamingQuery, DataFrame]:
+        """Pass every batch through ``reduce`` into a new stream, at least once. Returns the query and that stream.
+
+        A runner that runs only once waits for the query, so that the next one finds all its rows.
+        """
+        feed = Feed(rows.sparkSession, f"{self.warehouse.root}/feeds/{name}", reduce(rows).schema)
+        query = self.start(name, rows, lambda batch, _: feed.deliver(reduce(batch)))
+        if not self.every:
+            drain([query])
+        return query, feed.stream()
+
 
 def batch_label(number: int) -> str:
     return f"batch-{number:09d}"
