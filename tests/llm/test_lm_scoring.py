@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tillhouse.llm import queries
+from tillhouse.llm import lm_scoring, queries
 from tillhouse.llm.lm_scoring import UNIGRAM_SCORES_SQL, fit, score_documents
 
 HELD_OUT = "doc_id % 5 = 0"
@@ -49,7 +49,12 @@ def brute_force(rows: list[tuple], weights: np.ndarray) -> list[tuple]:
     return expected
 
 
-def test_scores_match_brute_force_on_odd_rows_in_many_blocks(spark):
+@pytest.mark.parametrize("through_relays", [False, True])
+def test_scores_match_brute_force_on_odd_rows_in_many_blocks(spark, monkeypatch, through_relays):
+    if through_relays:
+        monkeypatch.setattr(lm_scoring, "TOKENS_PER_SHARD", 300)
+        monkeypatch.setattr(lm_scoring, "MAX_FAN_OUT", 2)
+        monkeypatch.setattr(lm_scoring, "_MAX_TASKS", 4)
     rows = [*ODD_ROWS, *((n, prose(n % 30, 50).title()) for n in range(10, 70))]
     model = fit(documents(spark, rows, clashing=True), F.expr(HELD_OUT), block_bytes=2000)
 

@@ -10,6 +10,11 @@ Nothing is pruned, so the counts grow with the corpus and are never broadcast. T
 stored in blocks. A block sends each of its distinct n-grams once, as a 64-bit hash with its count, to
 the shard that owns the hash, and gets the corpus totals back in the same order. A very frequent word
 thus costs one entry per block.
+
+Blocks and shards both grow with the corpus, so the messages between them would grow with its square.
+Beyond ``MAX_FAN_OUT`` shards they go through relays, each of which merges one hash range of some
+blocks. Every sender and receiver then has about the square root of the shards as partners, and a very
+frequent word costs one entry per relay of its range. The totals are the same either way.
 """
 
 import math
@@ -22,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import or_empty, scramble, text_blocks
@@ -31,6 +36,7 @@ from tillhouse.runtime import materialize, releasing_shuffles, shuffle_partition
 MAX_ORDER = 5
 BLOCK_BYTES = 4 << 20
 TOKENS_PER_SHARD = 1 << 20
+MAX_FAN_OUT = 1 << 13
 
 # No word holds white space, so these stand for no word.
 _START, _END = xxhash.xxh3_64_intdigest(b"\t"), xxhash.xxh3_64_intdigest(b"\n")
@@ -38,6 +44,7 @@ _BUCKETS_PER_ORDER = 64
 # Held-out tokens are counted by how many halvings each estimate lies below the token's best one.
 _STEP_BITS, _MAX_STEPS, _ZERO_STEPS = 5, 24, 31
 _EM_ROUNDS = 200
+_MAX_TASKS = 1 << 17
 
 _BLOCKS = (
     "block bigint, doc_ids array<bigint>, train array<boolean>, lengths binary, words binary, vocabulary binary, "
@@ -131,9 +138,26 @@ def fit(docs: DataFrame, held_out: Column, order: int = 3, block_bytes: int = BL
 
 
 def _count(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    counts = blocks.mapInArrow(partial(_count_in_blocks, n, shards), _COUNTS)
-    owned = counts.repartitionById(shards, "shard").groupBy("shard")
-    return owned.applyInArrow(lambda rows: _add_up(n, rows), _TOTALS)
+    """The corpus totals of each block's n-grams, in parts that follow each other by ``shard``."""
+
+    def sent_to(owners: int) -> DataFrame:
+        return blocks.mapInArrow(partial(_count_in_blocks, n, owners), _COUNTS)
+
+    def answered(counts: DataFrame) -> DataFrame:
+        return _spread(counts, "shard", shards).applyInArrow(lambda rows: _add_up(n, rows), _TOTALS)
+
+    if shards <= MAX_FAN_OUT:
+        return answered(sent_to(shards))
+    ranges = math.isqrt(shards)
+    relay = F.col("shard") * ranges + F.pmod(F.xxhash64("block"), F.lit(ranges)).cast("int")
+    relays = _spread(sent_to(ranges).withColumn("relay", relay), "relay", ranges**2)
+    answers = materialize(answered(relays.applyInArrow(lambda rows: _pass_on(shards, rows), _COUNTS)))
+    returned = _spread(answers.withColumn("relay", F.col("block").cast("int")), "relay", ranges**2)
+    return relays.cogroup(returned).applyInArrow(lambda rows, replies: _pass_back(n, rows, replies), _TOTALS)
+
+
+def _spread(rows: DataFrame, owner: str, owners: int) -> GroupedData:
+    return rows.repartitionById(min(owners, _MAX_TASKS), owner).groupBy(owner)
 
 
 def _learn_weights(corpus: Corpus, blocks: DataFrame, totals: DataFrame) -> np.ndarray:
@@ -180,8 +204,7 @@ class _Block:
 
     def training_counts(self, n: int, replies: pa.Table, deleted: bool) -> np.ndarray:
         """How often training has the n-gram that ends at each token; if ``deleted``, in other documents."""
-        parts = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")["totals"].to_pylist()
-        totals = np.concatenate([_unpack(part) for part in parts]).astype(np.int64)
+        totals = _joined_totals(replies.filter(pc.equal(replies["n"], n)))
         _, numbers = np.unique(self.ngrams(n), return_inverse=True)
         if not deleted:
             return totals[numbers]
@@ -215,41 +238,68 @@ def _tokenize(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _count_in_blocks(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block's distinct n-grams with their training counts, cut into one hash range per shard."""
-    first_keys = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
     for block in (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
         ngrams = block.ngrams(n)
         keys, counts = np.unique(ngrams, return_counts=True)
         held_keys, held_counts = np.unique(ngrams[~np.repeat(block.train, block.lengths)], return_counts=True)
         counts[np.searchsorted(keys, held_keys)] -= held_counts
+        yield _messages(block.id, keys, counts, shards)
 
-        cuts = np.append(np.searchsorted(keys, first_keys), len(keys))
-        owners = np.flatnonzero(np.diff(cuts))
-        ranges = [slice(cuts[owner], cuts[owner + 1]) for owner in owners]
-        yield pa.record_batch(
+
+def _messages(sender: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Ascending keys with their counts, as a row for each shard that owns some."""
+    owners = (keys >> np.uint64(1)) // np.uint64(2**63 // shards + 1)
+    cuts = np.flatnonzero(owners[1:] != owners[:-1]) + 1
+    return pa.record_batch(
+        {
+            "shard": owners[np.append(0, cuts)].astype(np.int32),
+            "block": np.full(len(cuts) + 1, sender),
+            "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
+            "counts": [_pack(part) for part in np.split(counts, cuts)],
+        }
+    )
+
+
+class _Inbox:
+    """Messages merged: their distinct ``keys`` in ascending order, and the summed ``counts`` of these."""
+
+    def __init__(self, rows: pa.Table):
+        sent = [np.cumsum(_unpack(gaps), dtype=np.uint64) for gaps in rows["keys"].to_pylist()]
+        self.rows, self.cuts = rows, np.cumsum([len(part) for part in sent])[:-1]
+        self.keys, self.numbers = np.unique(np.concatenate(sent), return_inverse=True)
+        counts = np.concatenate([_unpack(part) for part in rows["counts"].to_pylist()])
+        self.counts = np.bincount(self.numbers, counts).astype(np.int64)
+
+    def answers(self, n: int, totals: np.ndarray, distinct: int) -> pa.Table:
+        """For each sender the totals of its keys. The first answer also carries a number of distinct n-grams."""
+        return pa.table(
             {
-                "shard": owners.astype(np.int32),
-                "block": np.full(len(owners), block.id),
-                "keys": [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in ranges],
-                "counts": [_pack(counts[part]) for part in ranges],
+                "shard": self.rows["shard"],
+                "block": self.rows["block"],
+                "n": np.full(len(self.rows), n, np.int32),
+                "totals": [_pack(answer) for answer in np.split(totals[self.numbers], self.cuts)],
+                "distinct": [distinct] + [0] * (len(self.rows) - 1),
             }
         )
 
 
 def _add_up(n: int, rows: pa.Table) -> pa.Table:
-    """Answer each block with the totals of its keys. The first answer also counts the shard's n-grams."""
-    keys = [np.cumsum(_unpack(gaps), dtype=np.uint64) for gaps in rows["keys"].to_pylist()]
-    _, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(numbers, np.concatenate([_unpack(part) for part in rows["counts"].to_pylist()]))
-    answers = np.split(totals.astype(np.int64)[numbers], np.cumsum([len(part) for part in keys])[:-1])
-    return pa.table(
-        {
-            "shard": rows["shard"],
-            "block": rows["block"],
-            "n": np.full(len(rows), n, np.int32),
-            "totals": [_pack(answer) for answer in answers],
-            "distinct": [int(np.count_nonzero(totals))] + [0] * (len(rows) - 1),
-        }
-    )
+    inbox = _Inbox(rows)
+    return inbox.answers(n, inbox.counts, int(np.count_nonzero(inbox.counts)))
+
+
+def _pass_on(shards: int, rows: pa.Table) -> pa.Table:
+    """A relay writes to the shards as if it were a block."""
+    inbox = _Inbox(rows)
+    return pa.table(_messages(rows["relay"][0].as_py(), inbox.keys, inbox.counts, shards))
+
+
+def _pass_back(n: int, rows: pa.Table, replies: pa.Table) -> pa.Table:
+    return _Inbox(rows).answers(n, _joined_totals(replies), pc.sum(replies["distinct"]).as_py())
+
+
+def _joined_totals(replies: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpack(part) for part in replies.sort_by("shard")["totals"].to_pylist()]).astype(np.int64)
 
 
 def _estimates(corpus: Corpus, block: _Block, replies: pa.Table, deleted: bool) -> tuple[np.ndarray, ...]:
