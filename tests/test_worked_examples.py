@@ -9,7 +9,9 @@ import pytest
 from tests.builders import raw_rows
 from tests.comparison import assert_same_rows, rows_of
 from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
-from tillhouse.quality import integrity
+from tillhouse.plans.fact import weighted_fact
+from tillhouse.quality import arrivals, integrity
+from tillhouse.quality.profile import profile_columns
 from tillhouse.reports import customer_activity, customer_value, estimates, products, revenue, statuses
 from tillhouse.sources.synthetic import default_products
 
@@ -110,6 +112,125 @@ def test_unbilled_orders(raw):
     )
 
 
+def test_revenue_ranking(raw):
+    check(
+        customer_value.revenue_ranking(weighted_fact(raw, "customer_name")),
+        (1, "ANN", *money(260), 1, 260 / 540),
+        (2, "BO", *money(140), 2, 400 / 540),
+        (2, "BOB", *money(140), 3, 1.0),
+        (None, None, *money(0), 4, 1.0),
+    )
+
+
+def test_top_customers_by_country(raw):
+    check(
+        customer_value.top_customers_by_country(weighted_fact(raw, "customer_name", "country")),
+        (" pt ", 1, 1, "ANN", *money(260), 3, 1.0),
+        ("CL", 1, 2, "BO", *money(140), 2, 1.0),
+        ("cl", 1, 2, "BOB", *money(140), 2, 1.0),
+        (None, 1, None, None, *money(0), 1, None),
+    )
+
+
+def test_rfm_scores(raw):
+    scores = (1, 266, 4, *money(420), 3, 3, 3), (2, 334, 1, *money(70), 1, 1, 1)
+    check(customer_value.rfm_scores(raw.orders, 2024), *scores)
+
+
+def test_monthly_product_ranks(spark, raw):
+    check(
+        products.monthly_ranks(weighted_fact(raw), default_products(spark)),
+        (day(1, 1), 1, 2, *money(210), 1, None, None),
+        (day(1, 1), 2, 1, *money(50), 2, None, None),
+        (day(2, 1), 2, 4, *money(280), 1, 2, 1),
+    )
+
+
+def test_the_cube_by_month_and_in_total(spark, raw):
+    check(
+        revenue.revenue_cube(weighted_fact(raw, "country"), default_products(spark)).where("rolled_up >= 6"),
+        (6, None, None, day(1, 1), *money(260, 20), 3, 1),
+        (6, None, None, day(2, 1), *money(280, 0), 4, 1),
+        (6, None, None, None, *money(0, 0), 1, 0),
+        (7, None, None, None, *money(540, 20), 8, 2),
+    )
+
+
+def test_rolling_revenue_at_the_edges_of_its_windows(raw):
+    series = {row[0]: row[1:] for row in rows_of(revenue.rolling_revenue(weighted_fact(raw), 2024))}
+    assert len(series) == 366
+    assert series[day(1, 16)] == (*money(0, 260, 260, 260), 1, None)
+    assert series[day(1, 17)] == (*money(0, 0, 260, 260), 1, -1.0)
+    assert series[day(2, 6)] == (*money(0, 280, 540, 540), 2, None)
+    assert series[day(2, 7)] == (*money(0, 280, 280, 540), 1, None)
+
+
+def test_discount_bands(spark, raw):
+    check(
+        revenue.discount_bands(raw.sales, raw.orders, default_products(spark)),
+        ("Laptop", 5, 1, *money(110, 10), 1.0),
+        ("Phone", 0, 2, *money(170, 0), 1.5),
+        (None, 0, 1, *money(10, 0), None),
+    )
+
+
+def test_status_mix(raw):
+    check(
+        statuses.status_mix(raw.orders),
+        ("Laptop", 1, 1, 0, 0, 0, 0.0, *money(0)),
+        ("Phone", 1, 0, 1, 1, 0, 1 / 3, *money(50)),
+        ("Tablet", 0, 0, 0, 0, 1, 0.0, *money(0)),
+    )
+
+
+def test_signup_conversion_counts_the_thirtieth_day(spark, raw):
+    signups = [(1, "2023-12-11"), (1, "2024-01-05"), (2, "2023-12-31"), (3, "2023-12-01"), (9, "2024-01-01"), (4, "?")]
+    customers = raw_rows(spark, CUSTOMERS, *({"customer_id": key, "signup_date": text} for key, text in signups))
+    december, january = (date(2023, 12, 1), 3, 1, 0, 1, 1, 1 / 3), (day(1, 1), 1, 1, 0, 0, 0, 0.0)
+    check(customer_activity.signup_conversion(customers, raw.orders), december, january)
+
+
+def test_only_the_refund_fails_reconciliation(raw):
+    check(integrity.mismatched_sales(raw.sales, raw.orders), ("s4", "o5", day(2, 2), False, False, True, True, False))
+
+
+def test_prices_at_half_and_twice_the_median_are_no_outliers(spark):
+    prices = ("10", "12.5", "20", "30", "50", "61")
+    orders = raw_rows(spark, ORDERS, *({"order_id": price, "product": "Phone", "price": price} for price in prices))
+    check(integrity.price_outliers(orders), ("10", "Phone", *money(10), 25.0, 6), ("61", "Phone", *money(61), 25.0, 6))
+
+
+def test_arrival_lags_go_by_the_first_arrival(spark, raw):
+    landed = [("a", day(1, 4)), ("b", day(1, 8)), ("b", day(3, 1)), ("c", day(1, 8)), (None, day(1, 9))]
+    rows = ({"order_id": key, "order_date": "2024-01-05", "load_date": on} for key, on in landed)
+    lags = ("orders", -1, 1, 1 / 3), ("orders", 3, 2, 1.0), ("sales", 0, 5, 1.0)
+    check(arrivals.arrival_lags(raw_rows(spark, ORDERS, *rows), raw.sales), *lags)
+
+
+def test_drop_completeness_shows_gaps_and_repeats(spark):
+    sent = [("a", 1, "a.csv"), ("a", 1, "b.csv"), ("a", 3, "c.csv"), ("b", 3, "c.csv")]
+    rows = ({"order_id": key, "load_date": day(1, on), "source_file": name} for key, on, name in sent)
+    drops = RawTables(raw_rows(spark, CUSTOMERS), raw_rows(spark, ORDERS, *rows), raw_rows(spark, SALES))
+    check(
+        arrivals.drop_completeness(drops),
+        ("orders", day(1, 1), 2, 2, 1, 1, False),
+        ("orders", day(1, 2), 0, 0, 0, 0, True),
+        ("orders", day(1, 3), 1, 2, 1, 1, False),
+        *((table, day(1, on), 0, 0, 0, 0, True) for table in ("customers", "sales") for on in (1, 2, 3)),
+    )
+
+
+def test_the_profile_of_customers(raw):
+    check(
+        profile_columns(raw).where("table_name = 'customers'").drop("table_name"),
+        ("customer_id", 3, 0, 2, 1, "2", 2),
+        ("name", 3, 0, 3, 3, "Bob", 1),
+        ("email", 3, 3, 0, None, None, 0),
+        ("country", 3, 0, 3, 4, " pt ", 1),
+        ("signup_date", 3, 3, 0, None, None, 0),
+    )
+
+
 def test_a_quantile_keeps_the_cents_of_a_huge_value(spark):
     order = raw_rows(spark, ORDERS, {"order_id": "o", "quantity": "3", "price": "1234567890123456.78"})
     quantiles = estimates.order_value_quantiles(order, default_products(spark))
