@@ -62,6 +62,12 @@ def test_scores_match_brute_force_on_odd_rows_in_many_blocks(spark, monkeypatch,
     assert_same_rows(rows_of(model.scores().drop("perplexity")), brute_force(rows, model.weights))
 
 
+def test_hashes_that_differ_only_in_their_lowest_bits_are_told_apart():
+    hashes = np.array([2**63 + 1, 5, 2**63, 4, 5, 2**63 + 1, 4], np.uint64)
+    order, is_first = lm_scoring._runs(hashes)
+    assert order.tolist() == [3, 6, 1, 4, 2, 0, 5] and np.flatnonzero(is_first).tolist() == [0, 2, 4, 5]
+
+
 def test_the_weights_follow_the_order_that_made_the_text(spark):
     draw = random.Random(0)
 

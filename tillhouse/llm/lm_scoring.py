@@ -18,6 +18,7 @@ frequent word costs one entry per relay of its range. The totals are the same ei
 """
 
 import math
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -45,6 +46,8 @@ _BUCKETS_PER_ORDER = 64
 _STEP_BITS, _MAX_STEPS, _ZERO_STEPS = 5, 24, 31
 _EM_ROUNDS = 200
 _MAX_TASKS = 1 << 17
+# Before packed integers: how many there are, and the bytes of each.
+_HEADER = "<IB"
 
 _BLOCKS = (
     "block bigint, doc_ids array<bigint>, train array<boolean>, lengths binary, words binary, vocabulary binary, "
@@ -187,7 +190,7 @@ class _Block:
         self.train = row["train"][0].values.to_numpy(zero_copy_only=False)
         self.lengths = _unpack(row["lengths"][0].as_py()).astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.tokens = _unpack(row["vocabulary"][0].as_py())[_unpack(row["words"][0].as_py())]
+        self.tokens = _unpack(row["vocabulary"][0].as_py()).astype(np.uint64)[_unpack(row["words"][0].as_py())]
 
     @cached_property
     def documents(self) -> np.ndarray:
@@ -205,11 +208,34 @@ class _Block:
     def training_counts(self, n: int, replies: pa.Table, deleted: bool) -> np.ndarray:
         """How often training has the n-gram that ends at each token; if ``deleted``, in other documents."""
         totals = _joined_totals(replies.filter(pc.equal(replies["n"], n)))
-        _, numbers = np.unique(self.ngrams(n), return_inverse=True)
-        if not deleted:
-            return totals[numbers]
-        _, places, own = np.unique(self.documents * len(totals) + numbers, return_inverse=True, return_counts=True)
-        return totals[numbers] - own[places] * self.train[self.documents]
+        order, is_first = _runs(self.ngrams(n))
+        counts = totals[np.cumsum(is_first) - 1]
+        if deleted:
+            # Within the run of an n-gram, the occurrences in one document are neighbours.
+            documents = self.documents[order]
+            is_first[1:] |= documents[1:] != documents[:-1]
+            own = np.diff(np.flatnonzero(is_first), append=len(order))
+            counts -= np.repeat(own * self.train[documents[is_first]], own)
+        return _unsorted(counts, order)
+
+
+def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts the hashes, and for each place in it whether a new value starts there."""
+    # Numbers sort several times faster than indices, so each position travels in its hash's lowest bits.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        # Some hashes differ in those bits only.
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    return order, np.append(True, ordered[1:] != ordered[:-1])
+
+
+def _unsorted(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    restored = np.empty_like(values)
+    restored[order] = values
+    return restored
 
 
 def _tokenize(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,7 +292,9 @@ class _Inbox:
     def __init__(self, rows: pa.Table):
         sent = [np.cumsum(_unpack(gaps), dtype=np.uint64) for gaps in rows["keys"].to_pylist()]
         self.rows, self.cuts = rows, np.cumsum([len(part) for part in sent])[:-1]
-        self.keys, self.numbers = np.unique(np.concatenate(sent), return_inverse=True)
+        keys = np.concatenate(sent)
+        order, is_first = _runs(keys)
+        self.keys, self.numbers = keys[order[is_first]], _unsorted(np.cumsum(is_first) - 1, order)
         counts = np.concatenate([_unpack(part) for part in rows["counts"].to_pylist()])
         self.counts = np.bincount(self.numbers, counts).astype(np.int64)
 
@@ -366,12 +394,13 @@ def _score_block(corpus: Corpus, weights: np.ndarray, block: _Block, replies: pa
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Non-negative integers, compressed. Bytes of equal rank go together, as the high ones are mostly zero."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return len(numbers).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """Non-negative integers in as few bytes each as the largest needs, compressed with bytes of equal rank together."""
+    width = next(size for size in (1, 2, 4, 8) if int(numbers.max()) < 256**size)
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return struct.pack(_HEADER, len(numbers), width) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    size = int.from_bytes(packed[:4], "little")
-    planes = np.frombuffer(pa.decompress(packed[4:], 8 * size, "zstd"), np.uint8).reshape(8, size)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+    (size, width), body = struct.unpack_from(_HEADER, packed), packed[struct.calcsize(_HEADER) :]
+    planes = np.frombuffer(pa.decompress(body, size * width, "zstd"), np.uint8).reshape(width, size)
+    return np.stack(planes, axis=1).view(f"<u{width}").ravel()
