@@ -203,10 +203,11 @@ class _Pieces:
         for length in others:
             several |= (several | singles) << length
             singles |= 1 << length
-        replaceable = 1 | singles | several
-        exceeding = 0
-        for gain in range(1, waste + 1):
-            exceeding |= replaceable << gain
+        # What can be replaced, plus any gain from 1 to the waste. Each pass doubles the gains covered.
+        exceeding, covered = (1 | singles | several) << 1 if waste else 0, 1
+        while covered < waste:
+            exceeding |= exceeding << min(covered, waste - covered)
+            covered *= 2
         return bool(outside & (several | exceeding))
 
 

@@ -3,6 +3,7 @@
 import json
 import os
 import string
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -34,7 +35,9 @@ _BYTE_KINDS = bytes(next((kind for kind, of in _BYTES_OF_KIND.items() if byte in
 
 # Byte-level vocabularies spell a visible byte as its Latin-1 character, and the others from U+0100 on.
 _INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_SPELLING = {byte: byte for byte in range(256)} | {byte: 256 + n for n, byte in enumerate(_INVISIBLE_BYTES)}
+_BYTE_SPELLING = "".join(
+    chr(256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256)
+)
 
 
 def token_pieces(
@@ -125,7 +128,7 @@ class _Encoder:
         def ids_of(word: str) -> list[int]:
             # A run of letters is never split any further, so it can go straight to the merges.
             if word.removeprefix(" ").isalpha():
-                return [token.id for token in merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+                return [token.id for token in merge(charmap_decode(word.encode(), "strict", _BYTE_SPELLING)[0])]
             return encode(word, add_special_tokens=False).ids
 
         return pa.array(map(ids_of, words.to_pylist()), pa.list_(pa.uint32()), size=len(words))
