@@ -1,10 +1,11 @@
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents
-from tillhouse.llm import mixing, queries
+from tillhouse.llm import mixing, queries, raking
 from tillhouse.runtime import small_frame
 
 
@@ -13,7 +14,11 @@ def cells(spark, *rows: tuple):
 
 
 def drawn(mix: mixing.Mix) -> dict:
-    return dict(zip(mix.cells, mix.tokens * mix.probabilities))
+    return {tuple(json.loads(row.cell)): row.tokens * row.probability for row in mix.cells.collect()}
+
+
+def probabilities(mix: mixing.Mix) -> list[float]:
+    return [row.probability for row in mix.cells.collect()]
 
 
 def test_raking_meets_both_margins_and_keeps_the_odds_ratio(spark):
@@ -26,7 +31,7 @@ def test_raking_meets_both_margins_and_keeps_the_odds_ratio(spark):
 def test_without_a_budget_the_mix_is_the_largest_that_repeats_nothing(spark):
     table = cells(spark, ("a", "en", 800), ("a", "fr", 100), ("b", "en", 200), ("b", "fr", 100))
     mix = mixing.calibrate(table, F.col("tokens"), {"source": {"a": 1, "b": 1}, "lang": {"en": 1, "fr": 1}})
-    assert mix.probabilities.max() <= 1 and mix.error < 1e-3
+    assert max(probabilities(mix)) <= 1 and mix.error < 1e-3
     assert sum(drawn(mix).values()) == pytest.approx(400, rel=0.02)
 
 
@@ -39,13 +44,42 @@ def test_values_without_a_target_and_targets_without_tokens(spark):
 def test_targets_that_contradict_each_other_are_reported(spark):
     table = cells(spark, ("a", "en", 100), ("b", "fr", 100))
     mix = mixing.calibrate(table, F.col("tokens"), {"source": {"a": 9, "b": 1}, "lang": {"en": 1, "fr": 1}})
-    assert mix.error == pytest.approx(0.4) and 0 < mix.probabilities.min() <= mix.probabilities.max() <= 1
+    assert mix.error == pytest.approx(0.4) and 0 < min(probabilities(mix)) <= max(probabilities(mix)) <= 1
 
 
-def test_tempered_targets_pool_the_small_values_and_ask_no_more_than_there_is(spark):
+def test_tempered_targets_name_every_value_and_ask_no_more_than_there_is(spark):
     table = cells(spark, ("a", "en", 9000), ("b", "en", 1000), ("c", "en", 1), (None, "en", 3))
-    targets = mixing.tempered_targets(table, F.col("tokens"), {"source": 0.0}, keep=0.5, named=2)
-    assert targets["source"] == pytest.approx({"a": 3998, "b": 1000, mixing.OTHER: 4})
+    targets = mixing.tempered_targets(table, F.col("tokens"), {"source": 0.0}, keep=0.5)
+    assert dict(targets["source"].collect()) == pytest.approx({"a": 3998, "b": 1000, "c": 1, mixing.OTHER: 3})
+
+
+def test_every_source_of_a_long_tail_gets_its_own_share(spark):
+    large = [(f"large{n}", "en", 1_000_000) for n in range(200)]
+    table = cells(spark, *large, *((f"small{n}", "en", 1000) for n in range(10_000)))
+    targets = mixing.tempered_targets(table, F.col("tokens"), {"source": 0.5, "lang": 0.7})
+    # Of the 168 million tokens that stay, the small sources give all their 10 and the large ones 158.
+    expected = {(f"large{n}", "en"): 790_000 for n in range(200)} | {(f"small{n}", "en"): 1000 for n in range(10_000)}
+    assert drawn(mixing.calibrate(table, F.col("tokens"), targets)) == pytest.approx(expected)
+
+
+def test_documents_of_equal_sources_are_equally_likely(spark):
+    sizes = [99] * 150 + [0] * 300
+    docs = documents(spark, [(n, "word " * size, "en", f"site{n}") for n, size in enumerate(sizes)])
+    found = {row.doc_id: row.probability for row in mixing.draw_mix(docs).collect()}
+    assert found == pytest.approx({n: 0.796 if size else 1 for n, size in enumerate(sizes)})
+
+
+def test_a_table_too_large_for_memory_is_raked_to_the_same_mix(spark, monkeypatch):
+    table = cells(spark, ("a", "en", 800), ("a", "fr", 100), ("b", "en", 100), ("b", "fr", 100), ("c", "en", 9))
+    targets = {"source": {"a": 3, "b": 1}, "lang": {"en": 3, "fr": 1}}
+    # The two ways agree step by step, so a few steps show it.
+    monkeypatch.setattr(raking, "_RAKING_ROUNDS", 2)
+    monkeypatch.setattr(raking, "_HALVINGS", 2)
+    in_memory = mixing.calibrate(table, F.col("tokens"), targets, budget=620)
+    monkeypatch.setattr(raking, "IN_MEMORY_CELLS", 0)
+    in_spark = mixing.calibrate(table, F.col("tokens"), targets, budget=620)
+    assert drawn(in_spark) == pytest.approx(drawn(in_memory), rel=1e-9)
+    assert in_spark.error == pytest.approx(in_memory.error, abs=1e-9) and max(probabilities(in_spark)) <= 1
 
 
 def test_topics_need_whole_words(spark):

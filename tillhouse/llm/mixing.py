@@ -5,13 +5,12 @@ raked: scaled to the targets of one column after another, until all hold at once
 over its tokens is the probability with which each of its documents is drawn. No document is
 repeated, so no probability passes 1, and the mix is the largest for which the targets can be met.
 
-Cells are made only of the values that the targets name; all other values of a column, and null,
-count as ``OTHER``. So the table that is raked is bounded by the targets, not by the corpus.
+Targets and cells are DataFrames, so every value of a column has its own target, however many
+there are. Null counts as the value ``OTHER``.
 """
 
-import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -20,19 +19,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm import raking
 from tillhouse.llm.corpus import keep_rows, let, or_empty, text_hash
+from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime import in_parallel, materialize, small_frame
 
 OTHER = "(other)"
-MAX_CELLS = 1_000_000
 # Damp the large sources and languages, and keep the topics as they are.
 EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 1.0}
 KEEP = 0.8
 
-# For each column, the weight of each of its values. Weights need not add up to one.
-Targets = Mapping[str, Mapping[str, float]]
-# For each column: the number of every cell's value, and every value's target share.
-_Margins = list[tuple[np.ndarray, np.ndarray]]
+# The weights of a column's values, which need not add up to one: a row of ``value`` and ``weight`` for
+# each, or a mapping, in which ``OTHER`` stands for all values that it does not name.
+Weights = DataFrame | Mapping[str, float]
+Targets = Mapping[str, Weights]
 
 # Whole words that give a text its topic; the first topic with a match wins.
 TOPIC_KEYWORDS = {
@@ -43,23 +43,17 @@ TOPIC_KEYWORDS = {
 }
 GENERAL_TOPIC = "general"
 
-_RAKING_ROUNDS = 200
-_HALVINGS = 14
-_TOLERANCE = 1e-4
-
 
 @dataclass(frozen=True)
 class Mix:
-    """Each cell, as its values in the order of ``targets``, with its tokens and its calibrated probability.
+    """``cells`` has each ``cell``, a JSON list in the order of ``targets``, with ``tokens`` and ``probability``.
 
-    ``error`` is the largest gap between a target share and the expected one. It is next to 0 unless
-    the corpus lacks the combinations that the targets need.
+    ``error`` is the largest share of the expected mix that would have to change its value to meet a
+    column's targets. It is next to 0 unless the corpus lacks the combinations that the targets need.
     """
 
     targets: Targets
-    cells: Sequence[tuple[str, ...]]
-    tokens: np.ndarray
-    probabilities: np.ndarray
+    cells: DataFrame
     error: float
 
 
@@ -103,30 +97,18 @@ def sample_mix(docs: DataFrame, exponents: Mapping[str, float] = EXPONENTS, seed
     return keep_rows(docs, draw_mix(docs, exponents, seed).where("sampled"))
 
 
-def tempered_targets(
-    docs: DataFrame, tokens: Column, exponents: Mapping[str, float], keep: float = KEEP, named: int = 99
-) -> Targets:
-    """Targets in proportion to a power of each value's tokens: 1 keeps a column's mix, 0 levels it.
+def tempered_targets(docs: DataFrame, tokens: Column, exponents: Mapping[str, float], keep: float = KEEP) -> Targets:
+    """A target for every value, in proportion to a power of its tokens: 1 keeps a column's mix, 0 levels it.
 
     No value is asked for more than it could give to a mix of ``keep`` of all tokens, or a tiny source
-    would shrink the whole mix. The ``named`` largest values of a column get their own target, and the
-    rest share that of ``OTHER``.
+    would shrink the whole mix.
     """
 
-    def of_column(column: str) -> dict[str, float]:
-        sums = docs.groupBy(F.col(column).cast("string").alias("value")).agg(F.sum(tokens).alias("tokens"))
-        weighed = sums.where("tokens > 0").withColumn("weight", F.pow("tokens", exponents[column]))
-        largest = weighed.where(F.col("value") != OTHER).orderBy(F.desc("tokens"), "value").take(named)
-        rest = weighed.where(_category("value", [row.value for row in largest]) == OTHER)
-        values = [*largest, *rest.groupBy(F.lit(OTHER)).agg(F.sum("tokens"), F.sum("weight")).collect()]
-
-        # Values run out in the order of their tokens per weight, and the others share what is still wanted.
-        wanted, weight_left = keep * sum(row[1] for row in values), sum(row[2] for row in values)
-        targets = {}
-        for value, available, weight in sorted(values, key=lambda row: row[1] / row[2]):
-            targets[value] = min(available, wanted * weight / weight_left)
-            wanted, weight_left = wanted - targets[value], weight_left - weight
-        return targets
+    def of_column(column: str) -> DataFrame:
+        sums = docs.groupBy(_value(column).alias("value")).agg(F.sum(tokens).alias("tokens"))
+        sums = materialize(sums.where("tokens > 0"))
+        tempered = F.pow("tokens", exponents[column]) * _level(sums, exponents[column], keep)
+        return sums.select("value", F.least("tokens", tempered).alias("weight"))
 
     return dict(zip(exponents, in_parallel(docs.sparkSession, of_column, exponents)))
 
@@ -137,25 +119,15 @@ def calibrate(docs: DataFrame, tokens: Column, targets: Targets, budget: float |
     A value without a target, or with 0, is never drawn. The target of a value that has no tokens is
     shared out among the others. Null or negative tokens count as 0.
     """
-    if math.prod(len({*weights, OTHER}) for weights in targets.values()) > MAX_CELLS:
-        raise ValueError(f"the targets name over {MAX_CELLS} combinations")
-    sums = docs.groupBy(_cell(targets).alias("cell")).agg(F.sum(F.greatest(tokens, F.lit(0))).alias("tokens"))
-    rows = sorted(sums.collect())
-    cells, available = [tuple(row.cell) for row in rows], np.array([row.tokens for row in rows], float)
-
-    usable = available.copy()
-    for place, weights in enumerate(targets.values()):
-        usable *= [weights.get(cell[place], 0) > 0 for cell in cells]
-    if not usable.any():
-        return Mix(targets, cells, available, np.zeros(len(cells)), 0.0)
-
-    margins = []
-    for place, weights in enumerate(targets.values()):
-        values, numbers = np.unique([cell[place] for cell in cells], return_inverse=True)
-        shares = np.array([weights.get(value, 0) for value in values]) * (np.bincount(numbers, usable) > 0)
-        margins.append((numbers, shares / shares.sum()))
-    drawn = _largest_mix(usable, margins, budget)
-    return Mix(targets, cells, available, drawn / np.maximum(available, 1), _error(drawn, margins))
+    sums = docs.groupBy(_cell(targets).alias("values")).agg(F.sum(F.greatest(tokens, F.lit(0))).alias("tokens"))
+    cells = sums.withColumn("cell", F.to_json("values"))
+    margins = [(f"value_{place}", f"target_{place}") for place in range(len(targets))]
+    for place, ((value, target), weights) in enumerate(zip(margins, targets.values())):
+        if not isinstance(weights, DataFrame):
+            weights = small_frame(docs.sparkSession, weights.items(), "value string, weight double")
+        wanted = weights.select("value", F.col("weight").cast("double")).toDF(value, target)
+        cells = cells.withColumn(value, F.col("values")[place]).join(wanted, value, "left").fillna(0.0, target)
+    return Mix(targets, *raking.rake(materialize(cells.drop("values")), margins, budget))
 
 
 def with_draws(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
@@ -165,58 +137,33 @@ def with_draws(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     so it is the same in every run, for repeated rows, and when a lost task runs again. Null ids are
     drawn like any other, and a row of a cell that the mix does not know has probability 0.
     """
-    records = zip(map(list, mix.cells), mix.probabilities.tolist())
-    table = small_frame(docs.sparkSession, records, "cell array<string>, probability double")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 11) / 2**53
-    rows = docs.select(F.struct("*").alias("row"), _cell(mix.targets).alias("cell"), draw.alias("draw"))
-    rated = rows.join(F.broadcast(table), "cell", "left").fillna(0.0, "probability")
+    rows = docs.select(draw.alias("draw"), F.struct("*").alias("row"), F.to_json(_cell(mix.targets)).alias("cell"))
+    rated = lookup_join(rows, mix.cells.select("cell", "probability"), "cell").fillna(0.0, "probability")
     row = F.col("row").withField("probability", F.col("probability"))
     return rated.select(row.withField("sampled", F.col("draw") < F.col("probability")).alias("row")).select("row.*")
 
 
-def _category(column: str, named: Iterable[str]) -> Column:
-    value = F.col(column).cast("string")
-    return F.when(value.isin(list(named)), value).otherwise(OTHER)
+def _value(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(OTHER))
+
+
+def _category(column: str, weights: Weights) -> Column:
+    value = _value(column)
+    return value if isinstance(weights, DataFrame) else F.when(value.isin(list(weights)), value).otherwise(OTHER)
 
 
 def _cell(targets: Targets) -> Column:
     return F.array(*(_category(column, weights) for column, weights in targets.items()))
 
 
-def _largest_mix(available: np.ndarray, margins: _Margins, budget: float | None) -> np.ndarray:
-    """The tokens to draw per cell. The total is found by bisection between one that fits and one that cannot."""
-    free = _rake(available, margins, 1.0, ceiling=np.inf)
-    low = np.min(available[free > 0] / free[free > 0])
-    high = min(np.min(np.bincount(numbers, available)[shares > 0] / shares[shares > 0]) for numbers, shares in margins)
-    high = high if budget is None else min(high, budget)
-    if high <= low:
-        return np.minimum(free * high, available)
-
-    best, allowed, total = np.minimum(free * low, available), _error(free, margins) + _TOLERANCE, high
-    for _ in range(_HALVINGS):
-        drawn = _rake(available, margins, total, ceiling=available)
-        if _error(drawn, margins) <= allowed:
-            best, low = drawn, total
-        else:
-            high = total
-        if low == high:
-            break
-        total = (low + high) / 2
-    return best
-
-
-def _rake(available: np.ndarray, margins: _Margins, total: float, ceiling: np.ndarray | float) -> np.ndarray:
-    """Scale the weights to each margin in turn. A cell gives no more than its ceiling, so others make up for it."""
-    weights = available * total / available.sum()
-    for _ in range(_RAKING_ROUNDS):
-        for numbers, shares in margins:
-            reached = np.bincount(numbers, np.minimum(weights, ceiling))
-            weights *= np.divide(shares * total, reached, out=np.zeros(len(shares)), where=reached > 0)[numbers]
-        if _error(np.minimum(weights, ceiling), margins) < _TOLERANCE / 100:
-            break
-    return np.minimum(weights, ceiling)
-
-
-def _error(drawn: np.ndarray, margins: _Margins) -> float:
-    total = drawn.sum() or 1.0
-    return max(float(np.abs(np.bincount(numbers, drawn) / total - shares).max()) for numbers, shares in margins)
+def _level(sums: DataFrame, exponent: float, keep: float) -> float:
+    """The factor on the powers of the values' ``tokens`` with which they give ``keep`` of all tokens."""
+    # Values of one size go together, and n tokens make fewer than sqrt(2 n) different sizes.
+    counted = sums.groupBy("tokens").count().toArrow()
+    sizes, counts = (column.to_numpy().astype(float) for column in counted.columns)
+    order = np.lexsort([sizes, sizes ** (1 - exponent)])
+    available, weights = (sizes * counts)[order], (sizes**exponent * counts)[order]
+    # Values run out in the order of their tokens per weight, and the others share what is still wanted.
+    wanted = keep * available.sum() - (np.cumsum(available) - available)
+    return float(np.max(wanted / np.cumsum(weights[::-1])[::-1], initial=0.0))
