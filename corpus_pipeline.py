@@ -15,7 +15,7 @@ from tillhouse.runtime import materialize, releasing_shuffles
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the labelled languages, and label those that have no label."""
-    return language_id.keep_identified(docs, language_id.learn(docs))
+    return language_id.keep_confirmed(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

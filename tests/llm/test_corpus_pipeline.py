@@ -32,6 +32,15 @@ def test_each_stage_drops_only_what_it_should(spark):
     assert sum(row.piece == 0 for row in pieces) == len(ids[4]) and {row.doc_id for row in pieces} == set(ids[4])
 
 
+def test_a_label_does_not_let_a_text_vouch_for_itself(spark):
+    # Made up for the test: a wrongly labelled text with a copy, gibberish, and a language of a single text.
+    foreign, greek = "это не один из известных языков", "αυτό είναι ένα ελληνικό κείμενο"
+    wrong = [(300, foreign, "en"), (301, f" {foreign.upper()}", "en"), (302, "qxjv zkqp vvxq jjzk pqzx", "fr")]
+    docs = documents(spark, [*CLEAN, *wrong, (303, greek, "el"), (304, prose(1, 40, "de"), None)])
+    kept = {row.doc_id: row.lang for row in corpus_pipeline.identify_languages(spark, docs, "unused").collect()}
+    assert kept == {doc_id: lang for doc_id, _, lang, _ in CLEAN} | {303: "el", 304: "de"}
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN], ids=["no rows", "clean rows"])
 def test_a_whole_run(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

@@ -8,6 +8,7 @@ Labelled web text quotes other languages. An n-gram therefore belongs to a langu
 not much rarer there than in the language where it is most common.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import or_empty, scramble, text_blocks
-from tillhouse.runtime import materialize, small_frame
+from tillhouse.runtime import materialize, small_frame, together
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.25
@@ -92,6 +93,37 @@ def learn(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Language
     labelled = docs.select("lang", "text").dropna()
     partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram bigint, count bigint")
     counts = materialize(partial_counts.groupBy("ngram", "lang").agg(F.sum("count").alias("count")))
+    return _fill(counts, max_filter_bytes)
+
+
+def keep_confirmed(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """``keep_identified`` for rows that are their own training data: no text is judged by its own n-grams.
+
+    A labelled text is judged by the n-grams that two different texts of a language have, which for
+    its own language are just those that another text has. Copies that differ only in case or white
+    space are one text. The only text of a label has none to be held against, and defines its language.
+    Texts without a label teach nothing, and are judged by all n-grams.
+    """
+    schema = "lang string, ngram bigint, count bigint, first bigint, last bigint"
+    partial_counts = docs.select("lang", "text").dropna().mapInArrow(_count_witnessed_ngrams, schema)
+    witnesses = F.min("first").alias("first"), F.max("last").alias("last")
+    counts = materialize(partial_counts.groupBy("ngram", "lang").agg(F.sum("count").alias("count"), *witnesses))
+    has_one_text = counts.groupBy("lang").agg((F.min("first") == F.max("last")).alias("alone"))
+    confirmed, whole = together(
+        docs.sparkSession,
+        lambda: _fill(counts.join(has_one_text, "lang"), MAX_FILTER_BYTES, F.expr("alone OR first < last")),
+        lambda: _fill(counts, MAX_FILTER_BYTES),
+    )
+    if not whole.languages:
+        return keep_identified(docs, whole, min_score)
+    # Both filters are run on every row, so each gets only the texts that it is to judge.
+    labelled = F.col("lang").isNotNull()
+    guess = F.when(labelled, confirmed.guess(F.when(labelled, F.col("text"))))
+    return _keep_guessed(docs, guess.otherwise(whole.guess(F.when(~labelled, F.col("text")))), min_score)
+
+
+def _fill(counts: DataFrame, max_filter_bytes: int, eligible: Column | None = None) -> LanguageFilter:
+    """A filter of the counted n-grams, or of the ``eligible`` ones. Rates are shares of all that were counted."""
     per_language = counts.groupBy("lang").agg(F.sum("count").alias("total"), F.count("*").alias("distinct"))
     sizes = per_language.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -102,8 +134,9 @@ def learn(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Language
     n_slots = 1 << min(wanted.bit_length(), (max_filter_bytes // width).bit_length() - 1)
 
     numbers = [(size.lang, number, size.total) for number, size in enumerate(sizes)]
-    numbered = F.broadcast(small_frame(docs.sparkSession, numbers, "lang string, number int, total bigint"))
-    rated = counts.join(numbered, "lang").withColumn("rate", F.col("count") / F.col("total"))
+    numbered = F.broadcast(small_frame(counts.sparkSession, numbers, "lang string, number int, total bigint"))
+    candidates = counts if eligible is None else counts.where(eligible)
+    rated = candidates.join(numbered, "lang").withColumn("rate", F.col("count") / F.col("total"))
     highest = F.max("rate").over(Window.partitionBy("ngram"))
     members = rated.withColumn("highest", highest).where(F.col("rate") >= _MIN_RELATIVE_RATE * F.col("highest"))
 
@@ -124,7 +157,11 @@ def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = M
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    guessed = docs.select(F.struct("*").alias("row"), model.guess("text").alias("guess"))
+    return _keep_guessed(docs, model.guess("text"), min_score)
+
+
+def _keep_guessed(docs: DataFrame, guess: Column, min_score: float) -> DataFrame:
+    guessed = docs.select(F.struct("*").alias("row"), guess.alias("guess"))
     # Below a generator, the optimizer cannot copy the filter's guess and compute it twice.
     judged = guessed.select("row", F.inline(F.array("guess")))
     kept = judged.where((F.col("lang") != UNDETERMINED) & (F.col("score") >= min_score))
@@ -182,6 +219,32 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return sums.select(["lang", "ngram", "count_sum"]).rename_columns(["lang", "ngram", "count"]).to_batches()
 
 
+def _count_witnessed_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counts, each with the least and greatest hash of the texts that have the n-gram."""
+    held, n_held = [], 0
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        for lang in block["lang"].unique():
+            texts = block["text"].filter(pc.equal(block["lang"], lang))
+            hashes = np.array([zlib.crc32("".join(text.casefold().split()).encode()) for text in texts.to_pylist()])
+            for ngrams, owners in _ngrams(texts):
+                seen, witness = ngrams.view(np.int64), hashes[owners]
+                rows = pa.table({"ngram": seen, "count": np.ones_like(seen), "first": witness, "last": witness})
+                merged = _merged([rows], ["ngram"])
+                held.append(merged.add_column(0, "lang", pa.repeat(lang, len(merged))))
+                n_held += len(merged)
+        if n_held > _MAX_HELD_NGRAMS // 2:
+            yield from _merged(held, ["lang", "ngram"]).to_batches()
+            held, n_held = [], 0
+    if held:
+        yield from _merged(held, ["lang", "ngram"]).to_batches()
+
+
+def _merged(counts: list[pa.Table], keys: list[str]) -> pa.Table:
+    measures = {"count": "sum", "first": "min", "last": "max"}
+    merged = pa.concat_tables(counts).group_by(keys, use_threads=False).aggregate(list(measures.items()))
+    return merged.select([*keys, *map("_".join, measures.items())]).rename_columns([*keys, *measures])
+
+
 def _set_bits(n_slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         byte, bit = np.divmod(batch["number"].to_numpy(), 8)
