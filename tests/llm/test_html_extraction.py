@@ -40,6 +40,17 @@ def test_an_article_in_parts_passes_the_threshold_and_a_short_aside_does_not():
     assert main_text(f"{parts}<div><p>Short note.</p></div>") == f"{A} {B} {C} {A}"
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [(f"<div><p>{C}</p></div>", C), (f"<p>{C}</p>", C), (f"<div><div>{C}</div><div>{B}</div></div>", f"{C} {B}")],
+    ids=["small part", "bare paragraph", "several containers"],
+)
+def test_a_part_that_reaches_the_threshold_is_kept_whole_however_small(part, text):
+    largest = f"<div>{f'<p>{A}</p>' * 12}</div>"
+    page = f"<div><ul>{LINKS * 3}</ul></div>{largest}{part}<div><p>Short note.</p></div>"
+    assert main_text(page) == " ".join([*[A] * 12, text])
+
+
 def test_references_are_decoded_and_inline_tags_split_no_word():
     page = "<p>Fish\n &amp;\t<i>chi</i>ps&nbsp;&#x1F600; &lt;b&gt;</p><p>two</p>"
     assert main_text(page) == "Fish & chips 😀 <b> two"

@@ -57,8 +57,6 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _MAX_DEPTH = 256
 _LINK_LIST_SHARE = 0.7
 _LAYOUT_SHARE = 0.9
-# The least density sum of a further part of the article, as a share of the greatest.
-_FURTHER_PART_SHARE = 0.3
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -258,7 +256,6 @@ def _content(nodes: list[_Node]) -> list[_Node]:
         return [article]
 
     threshold = min(node.density for node in path)
-    least_sum = _FURTHER_PART_SHARE * best.density_sum
 
     def parts(node: _Node) -> Iterator[_Node]:
         if node is best:
@@ -269,8 +266,8 @@ def _content(nodes: list[_Node]) -> list[_Node]:
         elif node.parent is best.parent and node.tag in ("h1", "header") and not best.headline:
             yield node
         elif node.in_article == best.in_article and node.density >= threshold:
-            if node.densest and node.densest.density_sum >= least_sum:
-                yield node.densest
+            if node.tag in _BLOCKS or node.densest:
+                yield node
 
     return list(parts(body))
 
