@@ -218,6 +218,17 @@ def test_recommendations_take_a_product_list_of_any_length(spark):
     assert not any(row.product_id in dict(baskets)[row.customer_id] for row in rows)
 
 
+def test_recommendations_count_the_evidence_of_every_pair(spark):
+    # Products 0 and 1 have sixty closer partners each, but only product 2 goes with both.
+    pairs = [[a, 100 * (a + 1) + n] for a in (0, 1) for n in range(60)] * 3 + [[0, 2], [1, 2]] * 2
+    customers = small_frame(spark, enumerate([[0, 1], *pairs]), "customer_id bigint, basket array<bigint>")
+    rows = recommendations.recommend(customers, spark.range(300).toDF("product_id")).where("customer_id = 0")
+    best = rows.orderBy("rec_rank").collect()
+    assert [row.product_id for row in best] == [2, 100, 101, 102, 103]
+    # Each of the two has 183 pairs and 30 of prior. Product 2 has 4 of 730 buyers, and each product 0.1 more.
+    assert best[0].score == pytest.approx(2 / 213 + 30 / 213 * 4.1 / 760)
+
+
 def test_a_handful_of_rows_is_fitted_too(spark):
     rows = small_frame(spark, [(x, x % 5 > 2 or x > 6) for x in range(10)], "x int, outcome boolean")
     assert fit_logistic(rows, {"x": F.col("x")}, F.col("outcome")).weights["x"] > 0

@@ -9,16 +9,13 @@ from tillhouse.functions.money import ratio
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.reports.products import distinct_baskets, pair_counts, single_counts
-from tillhouse.runtime import materialize, stack
-
-# The model keeps the products most often bought along with each one. Any other is known by its popularity.
-NEIGHBOURS = 50
+from tillhouse.runtime import materialize, shuffle_partitions, stack
 
 # A product's own evidence is mixed with this many pairs' worth of overall popularity.
 _PRIOR_PAIRS = 30
 # Keeps a product that nobody bought yet on offer.
 _UNSOLD_BUYERS = 0.1
-_MAX_BROADCAST_LISTS = 20_000
+_MAX_BROADCAST_PAIRS = 1_000_000
 
 
 def split_purchases(bought: DataFrame, cutoff: date) -> DataFrame:
@@ -31,32 +28,35 @@ def split_purchases(bought: DataFrame, cutoff: date) -> DataFrame:
     return materialize(customers.where(F.size("basket") > 0).withColumn("later", F.array_except("later", "basket")))
 
 
-def recommend(customers: DataFrame, products: DataFrame, k: int = 5, neighbours: int = NEIGHBOURS) -> DataFrame:
+def recommend(customers: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best listed products outside each customer's ``basket``.
 
-    A product's score is the chance that it comes next to one picked from the basket. Only the
-    basket's neighbours and the best sellers outside it can win, so only these are scored. The model
-    is a sparse table, and the product list may be of any length.
+    A product's score is the chance that it comes next to one picked from the basket. Only products
+    ever bought with one of the basket and the best sellers outside it can win, and all these are scored.
+    The model is the sparse table of all pairs, and the product list may be of any length.
     """
     kinds = materialize(distinct_baskets(customers))
     popularity = _popularity(kinds, products)
-    picked = customers.select("customer_id", "basket", F.explode("basket").alias("a"))
-    known = lookup_join(picked, _neighbours(kinds, popularity, neighbours), "a", "left", _MAX_BROADCAST_LISTS)
-
-    size = F.size("basket")
-    alongside = known.select("customer_id", size.alias("size"), F.inline("neighbours"))
-    # A row for each product of the basket carries the weight that it leaves to popularity, and bars it.
-    prior = F.coalesce("prior", F.lit(1.0)) / size
-    owned = known.select("customer_id", F.col("a").alias("product_id"), prior.alias("prior"))
-    offers = stack([alongside, owned, _best_sellers(customers, popularity, k)]).groupBy("customer_id", "product_id")
-    chance = F.sum(F.col("chance") / F.col("size")).alias("chance")
-    summed = offers.agg(chance, F.max("share").alias("share"), F.max("prior").alias("prior"))
-    popular_part = F.sum("prior").over(Window.partitionBy("customer_id")) * F.col("share")
-    # Rounding lets equal scores tie, and so go by product id, whatever the order of the sums.
-    scored = summed.withColumn("score", F.round(F.coalesce("chance", F.lit(0.0)) + popular_part, 12))
-    order = [F.desc("score"), F.asc("product_id")]
-    best = top_per_group(scored.where("prior IS NULL"), "rec_rank", order, ["customer_id"], k)
-    return best.select("customer_id", "rec_rank", "product_id", "score")
+    pairs, priors = _pair_chances(kinds, popularity)
+
+    # Each product of a basket leaves some of its weight to popularity.
+    picked = customers.select("customer_id", F.explode("basket").alias("a"))
+    leaves = lookup_join(picked, priors, "a").fillna(1.0, "prior").groupBy("customer_id")
+    weighed = materialize(leaves.agg(F.collect_list("a").alias("basket"), F.avg("prior").alias("prior")))
+
+    # With a customer's rows in one task, broadcast pairs are summed and ranked without a shuffle.
+    spread = weighed.repartition(shuffle_partitions(customers.sparkSession), "customer_id")
+    items = spread.select("customer_id", "prior", F.size("basket").alias("size"), F.explode("basket").alias("a"))
+    offers = lookup_join(items, pairs, "a", "inner", _MAX_BROADCAST_PAIRS).groupBy("customer_id", "product_id")
+    popular_part = F.col("prior") * F.col("share")
+    score = (F.sum(F.col("chance") / F.col("size")) + F.max(popular_part)).alias("score")
+    summed = offers.agg(score, F.bool_or(F.col("a") == F.col("product_id")).alias("owned"))
+    alongside = _best(summed.where(~F.col("owned")), k)
+
+    # Popularity alone understates a best seller with pairs, but one that can win has its full score above.
+    popular = _best_sellers(weighed, popularity, k).withColumn("score", popular_part)
+    candidates = stack([alongside, popular]).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    return _best(candidates, k)
 
 
 def hit_rates(customers: DataFrame, products: DataFrame, recommendations: DataFrame, k: int = 5) -> DataFrame:
@@ -83,22 +83,32 @@ def _popularity(kinds: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(ranked.select("product_id", "popularity_rank", (buyers / F.col("sold_total")).alias("share")))
 
 
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    # Rounding lets equal scores tie, and so go by product id, whatever the order of the sums.
+    rounded = scored.select("customer_id", "product_id", F.round("score", 12).alias("score"))
+    best = top_per_group(rounded, "rec_rank", [F.desc("score"), F.asc("product_id")], ["customer_id"], k)
+    return best.select("customer_id", "rec_rank", "product_id", "score")
+
+
 def _best_sellers(customers: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """At least the ``k`` most popular products outside each basket."""
     ranks = F.explode(F.sequence(F.lit(1).cast("bigint"), F.size("basket") + k)).alias("popularity_rank")
-    found = lookup_join(customers.select("customer_id", "basket", ranks), popularity, "popularity_rank", "inner")
+    found = lookup_join(customers.select("*", ranks), popularity, "popularity_rank", "inner")
     return found.where(~F.array_contains("basket", F.col("product_id"))).drop("basket")
 
 
-def _neighbours(kinds: DataFrame, popularity: DataFrame, neighbours: int) -> DataFrame:
-    """For each product ``a``: the chances of its closest ``neighbours``, and the ``prior`` left to popularity."""
+def _pair_chances(kinds: DataFrame, popularity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``chance`` of every product ever bought with ``a``, and the ``prior`` that ``a`` leaves to popularity.
+
+    A product that has pairs is also paired with itself, at no chance, which shows that a basket holds it.
+    """
     # An account that buys everything says little about any one pair.
     damped = kinds.withColumn("owners", F.col("owners") / F.sqrt(F.greatest(F.size("basket") - 1, F.lit(1))))
     pairs = pair_counts(damped).selectExpr("stack(2, a, b, b, a) AS (a, product_id)", "owners")
     # A product has at most one row for each other product, so the list bounds these windows.
-    weighed = pairs.withColumn("evidence", F.sum("owners").over(Window.partitionBy("a")) + _PRIOR_PAIRS)
-    closest = top_per_group(weighed, "place", [F.desc(F.round("owners", 9)), F.asc("product_id")], ["a"], neighbours)
-    neighbour = F.struct("product_id", (F.col("owners") / F.col("evidence")).alias("chance"), "share")
-    lists = lookup_join(materialize(closest), popularity, "product_id", "inner").groupBy("a")
-    prior = _PRIOR_PAIRS / F.max("evidence")
-    return materialize(lists.agg(F.collect_list(neighbour).alias("neighbours"), prior.alias("prior")))
+    weighed = materialize(pairs.withColumn("evidence", F.sum("owners").over(Window.partitionBy("a")) + _PRIOR_PAIRS))
+    priors = materialize(weighed.groupBy("a").agg((_PRIOR_PAIRS / F.max("evidence")).alias("prior")))
+    others = weighed.select("a", "product_id", (F.col("owners") / F.col("evidence")).alias("chance"))
+    itself = priors.select("a", F.col("a").alias("product_id"), F.lit(0.0).alias("chance"))
+    chances = lookup_join(stack([others, itself]), popularity.select("product_id", "share"), "product_id", "inner")
+    return materialize(chances), priors
