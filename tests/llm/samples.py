@@ -59,3 +59,14 @@ ODD_ROWS = [
     (None, prose(8, 40), None, None),
     (-(2**63), "one"),
 ]
+
+
+def vectors(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of an id and integer components, with columns named like those that the vector operators use."""
+    made = small_frame(spark, list(rows), "vec_id bigint, vector array<bigint>")
+    return with_clashing_columns(made, *"tile block shard hits rank query_id planes cluster distance".split())
+
+
+def random_vectors(count: int, size: int, bound: int, seed: int = 0) -> list[tuple]:
+    draw = random.Random(seed)
+    return [(number, [draw.randint(-bound - 1, bound) for _ in range(size)]) for number in range(count)]

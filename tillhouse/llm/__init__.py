@@ -1,6 +1,6 @@
 """Preparing text for training language models: extraction, filters, deduplication, mixing and packing.
 
-The operators take DataFrames of documents (``doc_id``, ``text``) or pages (``page_id``, ``url``,
-``html``). They read only the columns that they name, so other columns may be called anything.
+The operators take DataFrames of documents (``doc_id``, ``text``), pages (``page_id``, ``url``, ``html``)
+or vectors (``vec_id``, ``vector``). They read only the columns that they name, so others may be called anything.
 ``queries`` applies each of them to the tables of a corpus folder.
 """

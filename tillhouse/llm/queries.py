@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import (
+    clustering,
     exact_dedup,
     html_extraction,
     language_id,
@@ -13,10 +14,12 @@ from tillhouse.llm import (
     pii,
     simhash,
     tokenizing,
+    top_k_search,
     warc,
 )
 from tillhouse.llm.corpus import is_held_out, read_documents, read_pages
 from tillhouse.llm.pii_candidates import BASE
+from tillhouse.llm.vectors import quantize, read_embeddings
 from tillhouse.runtime import materialize, scratch_folder
 
 
@@ -106,3 +109,33 @@ def span_report(found: DataFrame) -> DataFrame:
     counts = (how_many(generator.kind) for generator in BASE)
     digest = F.sha2(listed(base), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
+def run_report(collapsed: DataFrame) -> DataFrame:
+    """For the rows of ``collapse_runs``: the number of runs, the longest, and digests of all runs and of the text.
+
+    Of equally long runs the first counts, and then that with the shortest period.
+    """
+    longest = F.array_min(F.transform("runs", lambda run: F.struct((-run.length).alias("rank"), run.alias("run")))).run
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return collapsed.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest inner product."""
+    vectors = quantize(read_embeddings(spark, folder), scale=64)
+    return top_k_search.search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among forty, with its distance and the spread of its cluster."""
+    found = clustering.cluster(quantize(read_embeddings(spark, folder), scale=256), k=40, rounds=5, seed=2)
+    described = found.members.join(F.broadcast(found.summary()), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
