@@ -80,7 +80,8 @@ def test_distances_beyond_64_bits_are_null(spark):
 
 
 def test_the_embeddings_of_a_corpus(spark, shop):
-    rows = [(row.vec_id, [math.floor(256 * x) for x in row.embedding]) for row in read_embeddings(spark, shop).collect()]
+    embeddings = read_embeddings(spark, shop).collect()
+    rows = [(row.vec_id, [math.floor(256 * x) for x in row.embedding]) for row in embeddings]
     centroids, members = brute_force(rows, k=40, rounds=5, seed=2)
     inertias = [sum(distance for _, own, distance in members if own == number) for number in range(40)]
     digests = [sha256(",".join(map(str, centroid))) for centroid in centroids]

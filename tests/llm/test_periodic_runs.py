@@ -92,7 +92,8 @@ def test_nested_and_overlapping_runs_under_any_tiling(spark, min_length, layout)
 def test_tiles_overlap_and_grow_with_their_octave(spark):
     rows = small_frame(spark, [("d", prose(1, 1000))], "document string, text string")
     cut = tiles(rows, tile_words=100).collect()
-    assert Counter(tile.lowest_period for tile in cut) == {1: 10, 2: 10, 4: 10, 8: 10, 16: 10, 32: 8, 64: 4, 128: 2, 256: 1}
+    per_octave = dict.fromkeys((1, 2, 4, 8, 16), 10) | {32: 8, 64: 4, 128: 2, 256: 1}
+    assert Counter(tile.lowest_period for tile in cut) == per_octave
     (tile,) = (tile for tile in cut if (tile.lowest_period, tile.first_owned) == (16, 300))
     assert (tile.first_held, len(tile.words) // 4) == (284, 164)
 

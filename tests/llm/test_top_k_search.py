@@ -57,7 +57,8 @@ def test_quantizing_rounds_down_and_leaves_out_broken_embeddings(spark):
 
 
 def test_the_embeddings_of_a_corpus(spark, shop):
-    corpus = [(row.vec_id, [math.floor(64 * x) for x in row.embedding]) for row in read_embeddings(spark, shop).collect()]
+    embeddings = read_embeddings(spark, shop).collect()
+    corpus = [(row.vec_id, [math.floor(64 * x) for x in row.embedding]) for row in embeddings]
     found = queries.best_matches(spark, shop)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert sorted(map(tuple, found.collect())) == brute_force([row for row in corpus if row[0] % 20 == 0], corpus, 20)

@@ -80,7 +80,7 @@ def cluster(vectors: DataFrame, k: int, rounds: int, dimensions: int = 64, seed:
 
 
 def assign(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """``vec_id``, ``cluster`` and ``distance`` of further vectors, by the rules of ``cluster``. No centroids: no rows."""
+    """The ``members`` that further vectors would be, by the rules of ``cluster``. No centroids give no rows."""
     rows = _of_size(vectors, centroids.shape[1]).where(F.lit(len(centroids) > 0))
     return _members(rows.mapInArrow(partial(_pack, centroids.shape[1]), _PACKED), centroids)
 
