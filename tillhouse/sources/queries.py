@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import LINEAGE, ORDERS, TABLE_NAMES, RawTables
+from tillhouse.entities import LINEAGE, ORDERS, TABLE_NAMES
 from tillhouse.periods import LOAD_DATE
-from tillhouse.runtime import materialize, scratch_folder, stack
+from tillhouse.runtime import scratch_folder, stack
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.line_archive import archived_path, restore_to_scratch
@@ -87,14 +87,8 @@ def generate_sales(spark: SparkSession, folder: str, today: date = LOAD_DATE) ->
 
 def land_dataset(spark: SparkSession, folder: str, today: date = LOAD_DATE) -> DataFrame:
     """Land a made-up twin of the export as one day's drops, and count the records read back."""
-    export = Export(spark, folder)
-    generator = Generator(today).selling(export.products)
-    customers = generator.stand_ins(export.customers.where(F.col("customer_id").isNotNull()))
-    orders = materialize(generator.orders(customers, export.orders.count()))
-    twin = RawTables(customers, orders, generator.sales(orders, export.sales.count()))
-
-    zone = LandingZone(spark, scratch_folder(spark, "landing"))
-    zone.land_day(twin, today)
+    export, zone = Export(spark, folder), LandingZone(spark, scratch_folder(spark, "landing"))
+    zone.land_day(Generator(today).selling(export.products).twin(export.raw), today)
     return stack(
         zone.read_drop(name, today).agg(
             F.lit(name).alias("table_name"), F.lit(today).alias("load_date"), F.count("*").alias("row_count")

@@ -4,6 +4,7 @@ Every value follows from the seed, the date and the row's number, so the same ar
 same rows on any cluster.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -14,8 +15,9 @@ from tillhouse.entities import ORDERS, PRICE_RANGE, QUANTITY_RANGE, STATUSES, Ra
 from tillhouse.functions.draws import Draws
 from tillhouse.functions.money import MAX_DISCOUNT_RATE, sale_amounts
 from tillhouse.functions.parsing import MONEY
+from tillhouse.operators.joins import MAX_BROADCAST_ROWS
 from tillhouse.operators.ranking import with_rank
-from tillhouse.runtime import small_frame
+from tillhouse.runtime import materialize, small_frame
 from tillhouse.sources.export import PRODUCT_LIST_SCHEMA
 
 # What the shop sells, and the account numbers it gives out.
@@ -28,7 +30,7 @@ _FAMILY_NAMES = "Abara Berg Costa Dubois Endo Farouk Greco Haas Ito Jovic Khan L
 _COUNTRIES = ("Brazil", "Canada", "Ghana", "India", "Japan", "Korea, Republic of", "Norway", "Spain")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Generator:
     """Makes rows dated from the first of January up to ``today``.
 
@@ -39,12 +41,11 @@ class Generator:
     today: date
     seed: int = 42
     account_numbers: tuple[int, int] | None = ACCOUNT_NUMBERS
-    products: tuple[str, ...] = PRODUCTS
+    product_list: DataFrame | None = None
 
-    def selling(self, product_list: DataFrame) -> "Generator":
-        """With orders for the products of a configured list, unless that is empty."""
-        names = tuple(name for (name,) in product_list.orderBy("product_id").select("product").collect())
-        return replace(self, products=names or self.products)
+    def selling(self, product_list: DataFrame | None) -> "Generator":
+        """With orders for the products of a list of any length. Without one, or with an empty one, for ``PRODUCTS``."""
+        return replace(self, product_list=product_list)
 
     def customers(self, spark: SparkSession, count: int) -> DataFrame:
         return _rows(spark, count).select(*_named(self._customer(F.col("row_number"))))
@@ -56,33 +57,49 @@ class Generator:
 
     def orders(self, customers: DataFrame, count: int) -> DataFrame:
         """``count`` orders, each from a customer row drawn with replacement."""
-        parents, size = _numbered(customers.select("customer_id"), count)
-        rows = _rows(customers.sparkSession, count)
-        drawn = rows.withColumn("parent", self._buyer(F.col("row_number"), size)).join(parents, "parent")
-        return drawn.select(*_named(self._order(F.col("row_number"), F.col("customer_id"))))
+        number = F.col("row_number")
+        drawn = _children(customers.select("customer_id"), count, lambda size: self._buyer(number, size))
+        return self._placed(drawn, F.col("customer_id"))
 
     def sales(self, orders: DataFrame, count: int) -> DataFrame:
         """``count`` sales that cycle through the typed orders: fewer leave some unsold, more wrap."""
-        parents, size = _numbered(orders.select("order_id", "order_date", "quantity", "price"), count)
-        rows = _rows(orders.sparkSession, count)
-        drawn = rows.withColumn("parent", F.col("row_number") % size).join(parents, "parent")
-        return drawn.select(*_named(self._sale(F.col("row_number"), {name: F.col(name) for name in ORDERS.columns})))
+        number = F.col("row_number")
+        sold = orders.select("order_id", "order_date", "quantity", "price")
+        drawn = _children(sold, count, lambda size: number % size)
+        return drawn.select(*_named(self._sale(number, {name: F.col(name) for name in ORDERS.columns})))
 
     def drop(self, spark: SparkSession, customers: int = 1000, orders: int = 5000, sales: int = 5000) -> RawTables:
-        """Three consistent tables without any shuffle: a row recomputes its parent instead of joining it."""
+        """Three consistent tables. A row recomputes its parent instead of joining it; only a product list is joined."""
         if (orders and not customers) or (sales and not orders):
             raise ValueError("orders need customers, and sales need orders")
 
-        def order(number: Column) -> dict[str, Column]:
-            return self._order(number, self._customer(self._buyer(number, max(customers, 1)))["customer_id"])
+        def buyer(number: Column) -> Column:
+            return self._customer(self._buyer(number, max(customers, 1)))["customer_id"]
 
         number = F.col("row_number")
+        sold = number % max(orders, 1)
         return RawTables(
             self.customers(spark, customers),
-            _rows(spark, orders).select(*_named(order(number))),
-            _rows(spark, sales).select(*_named(self._sale(number, order(number % max(orders, 1))))),
+            self._placed(_rows(spark, orders), buyer(number)),
+            _rows(spark, sales).select(*_named(self._sale(number, self._order(sold, buyer(sold))))),
         )
 
+    def twin(self, raw: RawTables) -> RawTables:
+        """Made-up tables of the size of real ones: a stand-in for each customer with an id, who place the orders."""
+        customers = self.stand_ins(raw.customers.where(F.col("customer_id").isNotNull()))
+        orders = materialize(self.orders(customers, raw.orders.count()))
+        return RawTables(customers, orders, self.sales(orders, raw.sales.count()))
+
+    def _placed(self, rows: DataFrame, customer_id: Column) -> DataFrame:
+        """An order for each numbered row. It draws its product's place in the list, and is joined to that."""
+        number = F.col("row_number")
+        order = self._order(number, customer_id)
+        if self.product_list is not None and (size := self.product_list.count()):
+            place = self._draws("orders", number).integer("product", 0, size - 1)
+            rows = _join_by_place(rows, place, self.product_list.select("product_id", "product"), size)
+            order["product"] = F.col("product")
+        return rows.select(*_named(order))
+
     def _draws(self, table: str, number: Column) -> Draws:
         # The date is part of the seed, so that each day's drop has ids of its own.
         return Draws(f"{self.seed}:{self.today}:{table}", number)
@@ -109,7 +126,7 @@ class Generator:
             "order_id": draw.uuid("id"),
             "customer_id": customer_id,
             "order_date": draw.day_this_year("date", self.today),
-            "product": draw.choice("product", self.products),
+            "product": draw.choice("product", PRODUCTS),
             "quantity": draw.integer("quantity", *QUANTITY_RANGE).cast("int"),
             "price": (cents.cast(MONEY) / 100).cast(MONEY),
             "order_status": draw.choice("status", STATUSES),
@@ -137,12 +154,21 @@ def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def _numbered(parents: DataFrame, children: int) -> tuple[DataFrame, int]:
-    """The rows numbered from 0 as ``parent``, in the order of their values, and their count."""
-    # Identical rows are interchangeable. Telling them apart only keeps them out of a single range.
-    order = [*map(F.asc, parents.columns), F.asc("_origin")]
-    ranked = with_rank(parents.withColumn("_origin", F.spark_partition_id()), "parent", order)
-    size = parents.count()
-    if children and not size:
+def _children(parents: DataFrame, count: int, place_among: Callable[[int], Column]) -> DataFrame:
+    """``count`` numbered rows, each with the parent whose place ``place_among(number of parents)`` gives."""
+    rows, size = _rows(parents.sparkSession, count), parents.count()
+    if count and not size:
         raise ValueError("there are no rows to draw from")
-    return ranked.drop("_origin").withColumn("parent", F.col("parent") - 1), max(size, 1)
+    return _join_by_place(rows, place_among(max(size, 1)), parents, size)
+
+
+def _join_by_place(rows: DataFrame, place: Column, options: DataFrame, size: int) -> DataFrame:
+    """Add to each row the one of the ``size`` options at its ``place``, from 0 in the order of their values.
+
+    Places are drawn evenly. So only few options could make hot keys, and these are broadcast.
+    """
+    # Identical rows are interchangeable. Telling them apart only keeps them out of a single range.
+    order = [*map(F.asc, options.columns), F.asc("_origin")]
+    ranked = with_rank(options.withColumn("_origin", F.spark_partition_id()), "_rank", order).drop("_origin")
+    ranked = F.broadcast(ranked) if size <= MAX_BROADCAST_ROWS else ranked
+    return rows.withColumn("_rank", place + 1).join(ranked, "_rank").drop("_rank")
