@@ -15,6 +15,7 @@ from tillhouse.incremental.summaries import refresh_all
 from tillhouse.plain_sql import statement
 from tillhouse.plans.silver import FACT_COLUMNS
 from tillhouse.sources.export import Export
+from tillhouse.sources.synthetic import default_products
 
 MERGES = {
     "customers_upsert": ("customers", customers.upsert_customers, customers.current_customers),
@@ -47,21 +48,26 @@ def test_an_order_merge_leaves_other_months_alone(spark, warehouse):
 
 
 @pytest.mark.parametrize("name", MERGES)
-def test_a_one_day_merge_writes_only_that_day(spark, awkward, warehouse, name):
+def test_a_one_day_merge_writes_only_that_day(spark, awkward, warehouse, monkeypatch, name):
+    # In this tiny export, two days are more than the usual share.
+    monkeypatch.setattr("tillhouse.operators.merge.COMPACT_AT_SHARE", 0.6)
     source, merge, read = MERGES[name]
     drops, table = getattr(Export(spark, awkward), source), warehouse.table("silver", name)
     days = [F.col("load_date") == day for day in (date(2024, 12, 31), date(2024, 3, 5))]
     merge(table, drops.where(~days[0] & ~days[1]))
-    files = table.read().inputFiles()
+    folders = table.version.folders
     merge(table, drops.where(days[0]))
 
-    assert table.read().inputFiles() == files
-    assert 0 < warehouse.read("silver", f"{name}_changes").count() <= drops.where(days[0]).count()
+    version = table.version
+    assert folders.items() < version.folders.items()
+    assert 0 < version.only(*version.waiting).stored(spark).count() <= drops.where(days[0]).count()
     merge(table, drops.where(days[1]))
-    assert_matches_sql(read(table), statement(f"incremental/{name}"), awkward)
+    assert len(table.version.waiting) == 2
+    for rows in (read(table), spark.table(table.sql_name)):
+        assert_matches_sql(rows, statement(f"incremental/{name}"), awkward)
     merge(table, drops)
-    assert warehouse.read("silver", f"{name}_changes").isEmpty()
-    assert_matches_sql(read(table), statement(f"incremental/{name}"), awkward)
+    assert not table.version.waiting
+    assert_matches_sql(spark.table(table.sql_name), statement(f"incremental/{name}"), awkward)
 
 
 def test_a_second_file_of_an_applied_date_reaches_every_table(spark, warehouse):
@@ -90,6 +96,21 @@ def test_the_star_keeps_its_keys_and_repoints_its_facts(spark, awkward, warehous
     assert_matches_sql(sales_with_dimensions(warehouse), statement("incremental/sales_star_schema"), awkward)
 
 
+def test_a_late_drop_that_moves_or_joins_versions_loses_no_key(spark, warehouse):
+    def load(*sent: tuple[str, date]) -> dict:
+        rows = ({"customer_id": 1, "name": name, "load_date": day} for name, day in sent)
+        accounts = raw_rows(spark, CUSTOMERS, *rows)
+        orders = raw_rows(spark, ORDERS, {"order_id": "o", "customer_id": 1})
+        sales = raw_rows(spark, SALES, {"sale_id": "s", "order_id": "o", "sale_date": str(MARCH)})
+        load_star(warehouse, RawTables(accounts, orders, sales), default_products(spark))
+        members = warehouse.read("gold", "dim_customer").where("customer_id = 1").collect()
+        return {row.customer_key: (row.name, row.valid_from) for row in members}
+
+    given = load(("b", FEBRUARY), ("a", MARCH))
+    assert len(given) == 2 and load(("b", JANUARY), ("b", MARCH)) == dict.fromkeys(given, ("b", JANUARY))
+    assert [row.version_no for row in sales_with_dimensions(warehouse).collect()] == [1]
+
+
 def test_refreshing_tables_that_land_at_different_times(spark, awkward, warehouse):
     raw, month = Export(spark, awkward).raw, F.month("load_date")
     early_sales = raw.sales.where(month < 11)
@@ -102,9 +123,9 @@ def test_refreshing_tables_that_land_at_different_times(spark, awkward, warehous
     for name in ("daily_sales_summary", "customer_ltv", "high_value_customers"):
         assert_matches_sql(warehouse.read("gold", name), statement(f"plans/{name}"), awkward)
 
-    files = [table.read().inputFiles() for table in warehouse.tables()]
+    versions = [table.version for table in warehouse.tables()]
     refresh_all(warehouse, raw)
-    assert [table.read().inputFiles() for table in warehouse.tables()] == files
+    assert [table.version for table in warehouse.tables()] == versions
 
 
 def test_waiting_rows_are_repaired_and_settled_ones_are_not_rewritten(spark, warehouse):

@@ -88,7 +88,7 @@ def test_distinct_rows_of_a_hot_key_fill_the_tasks_evenly(spark):
 def test_many_hot_keys_do_not_multiply_the_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 5000)
     partners = spark.range(500).toDF("key")
-    repeated = joins._salted(partners, "key", scattered={}, repeated=dict.fromkeys(range(500), 1 / 500))
+    repeated = joins.salted(partners, "key", scattered={}, repeated=dict.fromkeys(range(500), 1 / 500))
     assert repeated.count() <= 2 * joins._SALTS_PER_PARTITION * 5000
 
 

@@ -20,9 +20,12 @@ _SHAPES = {
 
 def parse(column: str, data_type: str) -> Column:
     """The value that a text column spells, or null. Money is rounded to cents, half away from zero."""
-    if data_type == "string":
-        return F.col(column)
-    return F.expr(rf"if({column} rlike r'\A *{_SHAPES[data_type]} *\z', try_cast({column} AS {data_type}), NULL)")
+    return F.col(column) if data_type == "string" else F.expr(parse_sql(column, data_type))
+
+
+def parse_sql(text: str, data_type: str) -> str:
+    """``parse`` as SQL, for a type other than text."""
+    return rf"if({text} rlike r'\A *{_SHAPES[data_type]} *\z', try_cast({text} AS {data_type}), NULL)"
 
 
 def folded(text: Column | str) -> Column:

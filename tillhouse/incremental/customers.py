@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ORDERS
-from tillhouse.functions.parsing import parse
+from tillhouse.functions.parsing import parse_sql
 from tillhouse.operators.joins import spread_join
 from tillhouse.operators.latest import latest_rows, recency
 from tillhouse.operators.merge import Merge, key_bucket
@@ -18,36 +18,50 @@ from tillhouse.sources.warehouse import Table
 # A change in one of these starts a new version.
 TRACKED = ("name", "email", "country")
 
+# The raw row stays in ``latest``, because ties within a day are decided on raw values.
+_LATEST = f"""
+    SELECT
+        customer_id, upper(latest.name) AS name, latest.email, latest.country,
+        {parse_sql("latest.signup_date", "date")} AS signup_date,
+        first_load_date, latest.load_date AS last_load_date, latest
+    FROM (SELECT customer_id, max(latest) AS latest, min(first_load_date) AS first_load_date FROM sent GROUP BY 1)
+"""
+# In ``days`` a customer has at most one row a day, so the calendar bounds the windows.
+_VERSIONS = f"""
+    WITH days AS (
+        SELECT customer_id, load_date, max(struct({", ".join(TRACKED)})) AS details
+        FROM (SELECT *, explode(seen_on) AS load_date FROM sent) GROUP BY customer_id, load_date
+    ),
+    compared AS (
+        SELECT *, NOT details <=> lag(details) OVER (PARTITION BY customer_id ORDER BY load_date) AS differs FROM days
+    ),
+    numbered AS (
+        SELECT *, int(count_if(differs) OVER (PARTITION BY customer_id ORDER BY load_date)) AS version_no FROM compared
+    ),
+    versions AS (
+        SELECT customer_id, version_no, details, min(load_date) AS valid_from, collect_list(load_date) AS seen_on
+        FROM numbered GROUP BY customer_id, version_no, details
+    )
+    SELECT
+        customer_id, version_no, details.*, valid_from,
+        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version_no) AS valid_to, sort_array(seen_on) AS seen_on
+    FROM versions
+"""
+_BY_ID = partial(Merge, "customer_id", partial(key_bucket, "customer_id"))
+_CURRENT = _BY_ID(_LATEST, "SELECT * EXCEPT (latest) FROM merged")
+_HISTORY = _BY_ID(_VERSIONS, "SELECT * EXCEPT (seen_on) FROM merged")
+
 
 def upsert_customers(table: Table, drops: DataFrame) -> None:
     """Merge raw customer rows into a table of one row per id: its latest, nulls included."""
     changes = drops.where(F.col("customer_id").isNotNull()).select(
         "customer_id", recency(CUSTOMERS).alias("latest"), F.col("load_date").alias("first_load_date")
     )
-    _CURRENT.apply(table, _with_details(changes))
+    _CURRENT.apply(table, changes)
 
 
 def current_customers(table: Table) -> DataFrame:
-    return _CURRENT.read(table).drop("latest")
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    ids = rows.groupBy("customer_id")
-    return _with_details(ids.agg(F.max("latest").alias("latest"), F.min("first_load_date").alias("first_load_date")))
-
-
-def _with_details(rows: DataFrame) -> DataFrame:
-    # The raw row stays in ``latest``, because ties within a day are decided on raw values.
-    return rows.select(
-        "customer_id",
-        F.upper("latest.name").alias("name"),
-        "latest.email",
-        "latest.country",
-        parse("latest.signup_date", "date").alias("signup_date"),
-        "first_load_date",
-        F.col("latest.load_date").alias("last_load_date"),
-        "latest",
-    )
+    return table.read()
 
 
 def merge_history(table: Table, drops: DataFrame) -> None:
@@ -57,43 +71,14 @@ def merge_history(table: Table, drops: DataFrame) -> None:
     out of order can split it.
     """
     changes = drops.where(F.col("customer_id").isNotNull()).select(
-        "customer_id",
-        F.lit(1).alias("version_no"),
-        *TRACKED,
-        F.col("load_date").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        F.array("load_date").alias("seen_on"),
+        "customer_id", *TRACKED, F.array("load_date").alias("seen_on")
     )
     _HISTORY.apply(table, changes)
 
 
 def customer_history(table: Table) -> DataFrame:
     """The stored versions. ``valid_to`` is exclusive, and null for the current one."""
-    return _HISTORY.read(table).drop("seen_on")
-
-
-def _versions(rows: DataFrame) -> DataFrame:
-    days = (
-        rows.withColumn("load_date", F.explode("seen_on"))
-        .groupBy("customer_id", "load_date")
-        .agg(F.max(F.struct(*TRACKED)).alias("details"))
-    )
-    # A customer now has at most one row a day, so the calendar bounds these windows.
-    by_day = Window.partitionBy("customer_id").orderBy("load_date")
-    changed = ~F.col("details").eqNullSafe(F.lag("details").over(by_day))
-    versions = (
-        days.withColumn("version_no", F.count_if(changed).over(by_day).cast("int"))
-        .groupBy("customer_id", "version_no", "details")
-        .agg(F.min("load_date").alias("valid_from"), F.sort_array(F.collect_list("load_date")).alias("seen_on"))
-    )
-    valid_to = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("version_no"))
-    return versions.withColumn("valid_to", valid_to).select(
-        "customer_id", "version_no", "details.*", "valid_from", "valid_to", "seen_on"
-    )
-
-
-_CURRENT = Merge("customer_id", partial(key_bucket, "customer_id"), _latest)
-_HISTORY = Merge("customer_id", partial(key_bucket, "customer_id"), _versions)
+    return table.read()
 
 
 def orders_as_of(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ rows in which that field is; for most orders all of these are null.
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS
 from tillhouse.functions.dates import month_label
+from tillhouse.functions.parsing import parse_sql
 from tillhouse.operators.latest import recency
 from tillhouse.operators.merge import Merge
 from tillhouse.sources.warehouse import Table
@@ -37,28 +38,26 @@ def upsert_orders(table: Table, drops: DataFrame) -> None:
         F.when(is_complete, row).alias("complete"),
         *(F.when(~is_complete & readable[name], row).alias(patch) for name, patch in _PATCHES.items()),
     )
-    _MERGE.apply(table, _with_fields(changes))
+    _MERGE.apply(table, changes)
 
 
 def current_orders(table: Table) -> DataFrame:
-    return _MERGE.read(table).drop(*_ORIGINS)
+    return table.read()
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    return _with_fields(
-        rows.groupBy("order_id").agg(
-            F.min("first_load_date").alias("first_load_date"),
-            F.max("last_load_date").alias("last_load_date"),
-            *(F.max(origin).alias(origin) for origin in _ORIGINS),
-        )
-    )
-
-
-def _with_fields(rows: DataFrame) -> DataFrame:
-    def latest(name: str) -> Column:
-        return F.greatest("complete", _PATCHES[name])[name].alias(name)
+def _field(name: str, data_type: str) -> str:
+    sent = f"greatest(complete, {_PATCHES[name]}).{name}"
+    return f"{sent if data_type == 'string' else parse_sql(f'string({sent})', data_type)} AS {name}"
 
-    return ORDERS.typed(rows.select("order_id", *map(latest, _PATCHES), "first_load_date", "last_load_date", *_ORIGINS))
 
-
-_MERGE = Merge("order_id", partial(month_label, "first_load_date"), _combine, key_gives_partition=False)
+_COMBINE = f"""
+    SELECT order_id, {", ".join(_field(name, ORDERS.types[name]) for name in _PATCHES)}, * EXCEPT (order_id)
+    FROM (
+        SELECT
+            order_id, min(first_load_date) AS first_load_date, max(last_load_date) AS last_load_date,
+            {", ".join(f"max({origin}) AS {origin}" for origin in _ORIGINS)}
+        FROM sent GROUP BY order_id
+    )
+"""
+_SHOWN = f"SELECT * EXCEPT ({', '.join(_ORIGINS)}) FROM merged"
+_MERGE = Merge("order_id", partial(month_label, "first_load_date"), _COMBINE, _SHOWN, key_gives_partition=False)

@@ -1,12 +1,13 @@
 """Sales as a star for dashboards: one fact, and customer, product and date dimensions.
 
-A surrogate key is a digest of the member's natural key, so every load gives a member the same key
-and no task needs a counter. Whatever a sale cannot find points to the member ``UNKNOWN``.
+A surrogate key is a digest of the member's natural key, so no task needs a counter. That of a
+customer's version is made of the id and a day on which it is valid: its first, when the key is given
+out. Members are only added or updated, never removed. Whatever a sale cannot find points to ``UNKNOWN``.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ORDERS, SALES, Entity, RawTables
@@ -15,7 +16,7 @@ from tillhouse.functions.parsing import parse
 from tillhouse.incremental.customers import customer_history, merge_history
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS, lookup_join, spread_join
 from tillhouse.operators.latest import recency
-from tillhouse.operators.merge import Merge
+from tillhouse.operators.merge import Merge, key_bucket, newest_by
 from tillhouse.runtime import in_parallel, materialize, small_frame, stack, together
 from tillhouse.sources.warehouse import Warehouse
 
@@ -26,8 +27,9 @@ DIMENSIONS = {"dim_customer": "customer_key", "dim_product": "product_key", "dim
 def load_star(warehouse: Warehouse, drops: RawTables, products: DataFrame) -> None:
     """Load further drops into the star in gold. They may come in any order, and more than once.
 
-    Of the stored facts, only those are pointed anew whose sale, order or customer is in the drops.
-    Raises ``ValueError`` if afterwards a key of the fact does not find exactly one member.
+    Only the members in the drops are merged, and only those stored facts are pointed anew whose sale,
+    order or customer is in the drops. Raises ``ValueError``, before the fact changes, if one of the
+    new keys does not find exactly one member.
     """
     spark, fact = warehouse.spark, warehouse.table("gold", "fact_sales")
     history, orders = warehouse.table("silver", "star_customers"), warehouse.table("silver", "star_orders")
@@ -38,27 +40,29 @@ def load_star(warehouse: Warehouse, drops: RawTables, products: DataFrame) -> No
     )
     sales = _sent(drops.sales, SALES)
     if fact.exists:
-        sales = stack([sales, *_affected(fact.read(), drops)]).select(*sales.columns)
-    sales = materialize(_latest_by(SALES).combine(sales))
-    _store_dimensions(warehouse, customer_history(history), products, sales)
-
-    load = warehouse.table("gold", "dim_date").notes["load"]
-    pointed = materialize(_pointed(warehouse, sales, _latest_by(ORDERS).read(orders)).withColumn("load", F.lit(load)))
-    merge = Merge("sale_id", _first_month, _last_pointed, key_gives_partition=False)
-    # Dashboards read the fact by SQL, so no change is left waiting.
-    (merge.compact if fact.exists else merge.apply)(fact, pointed)
-    if faults := unresolved_keys(warehouse):
+        sales = sales.unionByName(_affected(fact.read(), drops).select(*sales.columns))
+    sales = materialize(_latest_by(SALES).combined(sales))
+
+    load = 1 + max(warehouse.table("gold", name).notes.get("load", 0) for name in DIMENSIONS)
+    versions = _keyed_versions(warehouse, customer_history(history), drops.customers)
+    _merge_dimensions(warehouse, versions, products, sales, load)
+
+    pointed = materialize(_pointed(warehouse, sales, orders.read()).withColumn("load", F.lit(load)))
+    if faults := unresolved_keys(warehouse, pointed):
         raise ValueError(f"keys of the sales fact without exactly one member: {faults}")
+    Merge("sale_id", _first_month, newest_by("load", "sale_id"), key_gives_partition=False).apply(fact, pointed)
 
 
-def unresolved_keys(warehouse: Warehouse) -> dict[str, int]:
-    """For each dimension with a fault, the number of the fact's keys that find no member or several."""
+def unresolved_keys(warehouse: Warehouse, facts: DataFrame | None = None) -> dict[str, int]:
+    """For each dimension with a fault, how many keys of the facts, by default all, find no member or several."""
+    facts = warehouse.read("gold", "fact_sales") if facts is None else facts
 
     def count(name: str) -> int:
         key = DIMENSIONS[name]
-        used = warehouse.read("gold", "fact_sales").select(key, F.lit(0).alias("members"))
-        both = stack([used, warehouse.read("gold", name).select(key, F.lit(1).alias("members"))])
-        return both.groupBy(key).agg(F.sum("members").alias("members")).where("members != 1").count()
+        used = materialize(facts.select(key).distinct())
+        found = _having(warehouse.read("gold", name).select(key), used).withColumn("is_member", F.lit(True))
+        per_key = stack([used, found]).groupBy(key).agg(F.count("is_member").alias("members"))
+        return per_key.where("members != 1").count()
 
     return {name: faults for name, faults in zip(DIMENSIONS, in_parallel(warehouse.spark, count, DIMENSIONS)) if faults}
 
@@ -81,20 +85,23 @@ def _sent(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _latest_by(entity: Entity) -> Merge:
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(entity.key).agg(
-            F.max("latest").alias("latest"), F.min("first_load_date").alias("first_load_date")
-        )
-
+    measures = "max(latest) AS latest, min(first_load_date) AS first_load_date"
+    combine = f"SELECT {entity.key}, {measures} FROM sent GROUP BY {entity.key}"
     return Merge(entity.key, _first_month, combine, key_gives_partition=False)
 
 
-def _affected(fact: DataFrame, drops: RawTables) -> list[DataFrame]:
-    """The stored facts whose sale, order or buyer was sent again."""
+def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup_join(rows, keys, keys.columns[0], "semi", MAX_BROADCAST_KEYS)
+
+
+def _affected(fact: DataFrame, drops: RawTables) -> DataFrame:
+    """The stored facts whose sale, order or buyer was sent again, from one scan."""
     buyers = drops.customers.withColumnRenamed("customer_id", "buyer_id")
     sent = {"sale_id": drops.sales, "order_id": drops.orders, "buyer_id": buyers}
-    having = partial(lookup_join, fact, how="semi", max_rows=MAX_BROADCAST_KEYS)
-    return [having(materialize(rows.select(key).distinct()), key) for key, rows in sent.items()]
+    for key, rows in sent.items():
+        keys = materialize(rows.select(key, F.lit(True).alias(f"sent_{key}")).distinct())
+        fact = lookup_join(fact, keys, key, "left", MAX_BROADCAST_KEYS)
+    return fact.where(" OR ".join(f"sent_{key}" for key in sent))
 
 
 def _key(*natural: Column | str) -> Column:
@@ -102,13 +109,31 @@ def _key(*natural: Column | str) -> Column:
     return F.when(F.isnotnull(natural[0]), F.md5(F.concat_ws("|", *natural)))
 
 
-def _store_dimensions(warehouse: Warehouse, versions: DataFrame, products: DataFrame, sales: DataFrame) -> None:
-    """A product or date that was a member stays one, since stored facts may point to it."""
+def _keyed_versions(warehouse: Warehouse, history: DataFrame, sent: DataFrame) -> DataFrame:
+    """The members for the versions of the sent customers.
+
+    A version keeps every key whose ``key_date`` it covers, so a late drop that moves its start changes no key.
+    Where versions have grown into one, facts point to the earliest key and the others stay as aliases.
+    """
+    ids, table = materialize(sent.select("customer_id").distinct()), warehouse.table("gold", "dim_customer")
+    versions, day = _having(history, ids), F.col("key_date")
+    if table.exists:
+        given = _having(table.read(), ids).select(F.col("customer_id").alias("given_to"), day)
+        covers = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+        versions = versions.join(given, (F.col("customer_id") == F.col("given_to")) & covers, "left").drop("given_to")
+    dated = versions.withColumn("key_date", F.coalesce(day, "valid_from") if table.exists else F.col("valid_from"))
+    is_alias = day > F.min(day).over(Window.partitionBy("customer_id", "version_no"))
+    return dated.select(_key("customer_id", day).alias("customer_key"), "*", is_alias.alias("is_alias"))
+
+
+def _merge_dimensions(
+    warehouse: Warehouse, versions: DataFrame, products: DataFrame, sales: DataFrame, load: int
+) -> None:
     day = F.col("sale_date")
     days = sales.select(parse("latest.sale_date", "date").alias("sale_date")).dropna().distinct()
     calendar = (F.year(day).alias("year"), F.quarter(day).alias("quarter"), F.month(day).alias("month"))
     members = {
-        "dim_customer": versions.select(_key("customer_id", "valid_from").alias("customer_key"), "*"),
+        "dim_customer": versions,
         "dim_product": products.select(_key("product_id").alias("product_key"), "product_id", "product", "category"),
         "dim_date": days.select(_key(day).alias("date_key"), day, *calendar, F.weekday(day).alias("weekday")),
     }
@@ -116,9 +141,9 @@ def _store_dimensions(warehouse: Warehouse, versions: DataFrame, products: DataF
     def store(name: str) -> None:
         table, key = warehouse.table("gold", name), DIMENSIONS[name]
         rows = stack([members[name], small_frame(warehouse.spark, [(UNKNOWN,)], f"{key} string")])
-        if table.exists and name != "dim_customer":
-            rows = stack([rows, table.read().join(rows, key, "anti")])
-        table.replace(rows, notes={"load": table.notes.get("load", 0) + 1})
+        partition = partial(key_bucket, key) if name == "dim_customer" else partial(F.lit, "all")
+        merge = Merge(key, partition, newest_by("load", key), "SELECT * EXCEPT (load) FROM merged")
+        merge.apply(table, rows.withColumn("load", F.lit(load)), {"load": load})
 
     in_parallel(warehouse.spark, store, members)
 
@@ -132,7 +157,7 @@ def _pointed(warehouse: Warehouse, sales: DataFrame, orders: DataFrame) -> DataF
     day, valid_from = F.col("sale_date"), F.col("valid_from")
     in_version = (valid_from <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     before_first = (F.col("version_no") == 1) & (day.isNull() | (day < valid_from))
-    versions = warehouse.read("gold", "dim_customer").selectExpr(
+    versions = warehouse.read("gold", "dim_customer").where("NOT is_alias").selectExpr(
         "customer_id AS buyer_id", "customer_key", "version_no", "valid_from", "valid_to"
     )
     rows = spread_join(materialize(rows), versions, "buyer_id", condition=in_version | before_first)
@@ -141,8 +166,3 @@ def _pointed(warehouse: Warehouse, sales: DataFrame, orders: DataFrame) -> DataF
     measures = ("quantity", "total_amount", "discount", "tax", "final_amount")
     kept = ("order_id", "buyer_id", "latest", "first_load_date")
     return rows.withColumn("date_key", _key(day)).select("sale_id", *keys, *measures, *kept)
-
-
-def _last_pointed(rows: DataFrame) -> DataFrame:
-    row = F.struct(*(name for name in rows.columns if name != "sale_id"))
-    return rows.groupBy("sale_id").agg(F.max_by(row, "load").alias("row")).select("sale_id", "row.*")

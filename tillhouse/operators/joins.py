@@ -20,6 +20,7 @@ from tillhouse.runtime import shuffle_partitions
 # Each hot key with its share of the rows.
 HotKeys = Mapping[Any, float]
 
+SALT = "_salt"
 MIN_HOT_ROWS = 10_000
 MAX_BROADCAST_ROWS = 100_000
 # For tables of nothing but ids.
@@ -27,7 +28,6 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 # Keys are counted in a sample that holds about this many rows of the smallest hot key.
 _SAMPLED_HOT_ROWS = 100
-_SALT = "_salt"
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
@@ -92,9 +92,9 @@ def spread_join(
 
     compared = [key]
     if hot_left or hot_right:
-        left = _salted(left, key, scattered=hot_left, repeated=hot_right)
-        right = _salted(right, key, scattered=hot_right, repeated=_non_null(hot_left))
-        compared.append(_SALT)
+        left = salted(left, key, scattered=hot_left, repeated=hot_right)
+        right = salted(right, key, scattered=hot_right, repeated=_non_null(hot_left))
+        compared.append(SALT)
 
     partner = {name: f"_partner_{name}" for name in compared}
     tests = [F.col(name) == F.col(partner[name]) for name in compared]
@@ -117,8 +117,9 @@ def _among(key: str, values: Collection) -> Column:
     return F.when(F.col(key).isNull(), None in values).otherwise(F.col(key).isin(known))
 
 
-def _salted(rows: DataFrame, key: str, scattered: HotKeys, repeated: HotKeys) -> DataFrame:
-    partitions = shuffle_partitions(rows.sparkSession)
+def salted(rows: DataFrame, key: str, scattered: HotKeys, repeated: HotKeys, partitions: int = 0) -> DataFrame:
+    """Add ``SALT``: one of its key's salts to a row of a scattered key, each to one of a repeated key, else 0."""
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     salt = F.lit(0)
     if scattered:
         # The first other column, usually an id, parts the rows evenly, and their place in the input parts
@@ -129,7 +130,7 @@ def _salted(rows: DataFrame, key: str, scattered: HotKeys, repeated: HotKeys) ->
     if repeated:
         every_salt = F.sequence(F.lit(0), _salt_count(key, repeated, partitions) - 1)
         salt = F.explode(F.coalesce(every_salt, F.array(salt)))
-    return rows.withColumn(_SALT, salt)
+    return rows.withColumn(SALT, salt)
 
 
 def _place_in_input(rows: DataFrame) -> list[Column]:

@@ -1,14 +1,14 @@
 """Merge changes into a stored, partitioned table, at a cost that follows the changes and not the table."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS, lookup_join
-from tillhouse.runtime import materialize, stack
-from tillhouse.sources.warehouse import Table
+from tillhouse.runtime import materialize, query_over, stack, together
+from tillhouse.sources.warehouse import CHANGES, Table, Version
 
 # Changes wait until they are this share of the table, or this many batches.
 COMPACT_AT_SHARE = 0.2
@@ -31,65 +31,75 @@ def clustered(rows: DataFrame, partition: Column) -> DataFrame:
     return rows.withColumn("_label", partition).hint("rebalance", "_label").drop("_label")
 
 
+def newest_by(order: str, *keys: str) -> str:
+    """A ``combine`` that keeps, of the rows with equal ``keys``, the one with the greatest ``order``."""
+    return f"SELECT newest.* FROM (SELECT max_by(struct(*), {order}) AS newest FROM sent GROUP BY {', '.join(keys)})"
+
+
 @dataclass(frozen=True)
 class Merge:
     """How a table is merged.
 
-    ``combine`` reduces rows with the table's columns to the ones to store, key by key. It must give
-    the same result in any order and on repeats, which makes every step safe to run again. Unless
-    ``key_gives_partition``, stored rows are looked up by key, and a combined row must stay in the
-    partition of one that it came from.
+    ``combine`` is SQL that reduces the rows of ``sent``, which has the table's columns, to the ones to
+    store, key by key and with the same result in any order. Unless ``key_gives_partition``, stored rows
+    are looked up by key, and a combined row must stay in the partition of one that it came from.
+    ``shown`` is SQL for what readers see of the ``merged`` rows.
 
-    A small batch is only appended to the table ``{name}_changes``, and ``read`` applies it. Once
-    enough has gathered there, the partitions that it touches are rewritten. Until then the table
-    itself, as SQL sees it, is as of the last such compaction.
+    A small batch is only appended, as waiting changes. The table is published as a view that applies
+    them, so every reader, in SQL too, sees them at once. When enough have gathered, the partitions
+    that they touch are rewritten. Either way a merge takes effect in one step, together with its notes.
     """
 
     key: str
     partition: Callable[[], Column]
-    combine: Callable[[DataFrame], DataFrame]
+    combine: str
+    shown: str = "SELECT * FROM merged"
     key_gives_partition: bool = True
 
-    def apply(self, table: Table, changes: DataFrame) -> None:
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return query_over(self.combine, sent=rows)
+
+    def start(self, table: Table, rows: DataFrame, notes: dict | None = None) -> None:
+        """Make the table of just these rows."""
+        table.publish(self._staged(table, rows, notes))
+
+    def apply(self, table: Table, changes: DataFrame, notes: dict | None = None) -> None:
         if not table.exists:
-            table.replace(clustered(self.combine(changes), self.partition()), self.partition())
+            self.start(table, changes, notes)
             return
-        log = _change_log(table)
-        waiting = stack([changes, log.read()]) if log.partitions else changes
-        if len(log.partitions) >= COMPACT_AT_BATCHES or waiting.count() >= COMPACT_AT_SHARE * table.read().count():
-            self.compact(table, changes)
+        spark, version = changes.sparkSession, table.version
+        waiting = stack([changes, version.only(*version.waiting).stored(spark)])
+        waiting_rows, settled_rows = together(spark, waiting.count, _settled(version).stored(spark).count)
+        if len(version.waiting) >= COMPACT_AT_BATCHES or waiting_rows >= COMPACT_AT_SHARE * settled_rows:
+            self._compact(table, waiting, notes)
         else:
-            log.append(self.combine(changes), f"batch-{len(log.partitions):03d}")
+            staged = replace(table.stage(self.combined(changes), notes=notes), view=self._view_of_changes())
+            table.publish_partition(staged, f"{CHANGES}{len(version.waiting):03d}")
 
-    def compact(self, table: Table, *changes: DataFrame) -> None:
-        """Rewrite the partitions that the waiting changes and any further ones touch, and no others."""
-        log, partition = _change_log(table), self.partition()
-        if not (parts := [*changes, *([log.read()] if log.partitions else [])]):
-            return
-        affected = waiting = stack(parts)
+    def _compact(self, table: Table, waiting: DataFrame, notes: dict | None) -> None:
+        """Rewrite the partitions that the waiting changes touch, and no others."""
+        spark, version, affected = waiting.sparkSession, table.version, waiting
         if not self.key_gives_partition:
-            affected = stack([waiting, self._having(table.read(), self._keys(waiting), "semi")])
-        if touched := partition_labels(affected, partition):
-            merged = self.combine(stack([table.read(touched), waiting]))
-            table.replace_partitions(clustered(merged, partition), partition, touched)
-        if log.partitions:
-            log.drop_partitions(log.partitions)
-
-    def read(self, table: Table) -> DataFrame:
-        """The table with its waiting changes applied. Only the rows of changed keys are shuffled."""
-        log, stored = _change_log(table), table.read()
-        if not log.partitions:
-            return stored
-        keys = self._keys(log.read())
-        changed = self.combine(stack([self._having(stored, keys, "semi"), log.read()]))
-        return stack([changed, self._having(stored, keys, "anti")])
-
-    def _keys(self, changes: DataFrame) -> DataFrame:
-        return materialize(changes.select(self.key).distinct())
-
-    def _having(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, keys, self.key, how, MAX_BROADCAST_KEYS)
-
-
-def _change_log(table: Table) -> Table:
-    return table.warehouse.table(table.layer, f"{table.name}_changes")
+            keys = materialize(waiting.select(self.key).distinct())
+            known = lookup_join(_settled(version).stored(spark), keys, self.key, "semi", MAX_BROADCAST_KEYS)
+            affected = stack([waiting, known])
+        touched = partition_labels(affected, self.partition())
+        rows = stack([version.only(*touched).stored(spark), waiting])
+        table.publish_over(self._staged(table, rows, notes), touched | version.waiting)
+
+    def _staged(self, table: Table, rows: DataFrame, notes: dict | None) -> Version:
+        staged = table.stage(clustered(self.combined(rows), self.partition()), self.partition(), notes)
+        return replace(staged, view=f"WITH merged AS (SELECT * FROM stored) {self.shown}")
+
+    def _view_of_changes(self) -> str:
+        """Only the rows of changed keys are combined. Spark broadcasts those keys while they are few."""
+        changed = f"JOIN (SELECT DISTINCT {self.key} FROM waiting) changed ON stored.{self.key} <=> changed.{self.key}"
+        return f"""
+            WITH sent AS (SELECT * FROM stored SEMI {changed} UNION ALL SELECT * FROM waiting),
+            merged AS (SELECT * FROM stored ANTI {changed} UNION ALL SELECT * FROM ({self.combine}))
+            {self.shown}
+        """
+
+
+def _settled(version: Version) -> Version:
+    return version.only(*version.folders.keys() - version.waiting)

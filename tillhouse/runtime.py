@@ -112,3 +112,10 @@ def small_frame(spark: SparkSession, records: Iterable[tuple], schema: StructTyp
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, by column name; null where a frame lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def query_over(sql: str, **frames: DataFrame) -> DataFrame:
+    """The result of a query in which each frame is a table of its name."""
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
+    literal = sql.replace("{", "{{").replace("}", "}}")
+    return next(iter(frames.values())).sparkSession.sql(f"WITH {named} SELECT * FROM ({literal})", **frames)

@@ -4,26 +4,36 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist. So
 a new folder, and a small pointer file then names the folders that make up the table. A write that
 stops leaves the previous table readable, and a job may read the table that it replaces.
 Each table expects one writer at a time.
+
+In the catalog, every version is an external table that never changes, and the table's name is a view
+of the newest. One ``ALTER VIEW`` switches rows, columns and partitions, so the name is never absent.
 """
 
+import hashlib
 import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.runtime import scratch_folder
+from tillhouse.operators.joins import SALT
+from tillhouse.runtime import query_over, scratch_folder
 from tillhouse.sources.files import Files, without_wildcards
 
 LAYERS = ("bronze", "silver", "gold")
 PARTITION = "table_part"
+# Partitions whose labels start like this hold changes that a table's view applies to its other rows.
+CHANGES = "changes-"
+# A query that has resolved a table's name may take this many further writes to start running.
+REGISTERED_VERSIONS = 8
 
 _UNPARTITIONED = ""
-_POINTER = "tillhouse.pointer"
+_VIEW_COMMENT = "Published by tillhouse"
 
 
 class TableNotFound(LookupError):
@@ -32,13 +42,32 @@ class TableNotFound(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """A table's schema, the folder of each partition, and the notes of the job that wrote it."""
+    """A table's schema, the folder of each partition, and the notes of the job that wrote it.
+
+    ``view`` is SQL that gives the table's rows from the relations ``stored`` and ``waiting``; see
+    ``operators.merge``. ``buckets`` has the ``key`` and ``count`` of a ``sources.bucketed`` table.
+    ``totals`` are what was observed while the rows were written, as text.
+    """
 
     schema: dict
     folders: dict[str, str]
     notes: dict = field(default_factory=dict)
+    view: str | None = None
+    buckets: dict | None = None
+    totals: dict[str, str | None] = field(default_factory=dict)
+
+    @property
+    def waiting(self) -> set[str]:
+        return {label for label in self.folders if label.startswith(CHANGES)}
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not self.view:
+            return self.stored(spark)
+        settled, waiting = self.only(*self.folders.keys() - self.waiting), self.only(*self.waiting)
+        return query_over(self.view, stored=settled.stored(spark), waiting=waiting.stored(spark))
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The rows as they lie in the files, without any view."""
         folders = [without_wildcards(folder) for _, folder in sorted(self.folders.items())]
         return spark.read.schema(StructType.fromJson(self.schema)).parquet(*folders)
 
@@ -78,6 +107,12 @@ class Warehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {quoted(f'{self.root}/{layer}')}")
         return namespace
 
+    def create_version_space(self) -> str:
+        """The namespace of the external tables behind the names, created if it is missing."""
+        namespace = f"{self.name}_versions"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {quoted(f'{self.root}/_versions')}")
+        return namespace
+
     def table(self, layer: str, name: str) -> "Table":
         return Table(self, plain_name(layer), plain_name(name))
 
@@ -117,6 +152,18 @@ class Table:
         version = self._current()
         return set(version.folders) if version else set()
 
+    @property
+    def version(self) -> Version:
+        """The newest version. Raises ``TableNotFound`` if there is none."""
+        version = self._current()
+        if version is None:
+            raise TableNotFound(f"{self.layer}.{self.name} is not stored under {self.warehouse.root}")
+        return version
+
+    @property
+    def sql_name(self) -> str:
+        return f"{self.warehouse.name}_{self.layer}.{self.name}"
+
     def create(self, schema: StructType) -> None:
         """Publish the table without rows, unless it exists."""
         if not self.exists:
@@ -124,20 +171,36 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or only some partitions. Later writes don't change the result."""
-        version = self._current()
-        if version is None:
-            raise TableNotFound(f"{self.layer}.{self.name} is not stored under {self.warehouse.root}")
-        return (version if partitions is None else version.only(*partitions)).read(self.warehouse.spark)
-
-    def replace(self, rows: DataFrame, partition: Column | None = None, notes: dict | None = None) -> None:
+        return (self.version if partitions is None else self.version.only(*partitions)).read(self.warehouse.spark)
+
+    def laid_out(self) -> DataFrame:
+        """The stored rows with their partition labels and salts, read so that Spark knows of their buckets."""
+        return self.warehouse.spark.table(self._register_version(self._newest_number(), self.version))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partition: Column | None = None,
+        notes: dict | None = None,
+        totals: Mapping[str, Column] | None = None,
+    ) -> None:
         """Replace the rows and the schema. ``partition`` labels each row with a short plain text."""
-        self.publish(self.stage(rows, partition, notes))
+        self.publish(self.stage(rows, partition, notes, totals))
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the stored rows through ``change``, which may alter values but no key, column or total.
+
+        The table keeps its partitions, buckets, view and notes.
+        """
+        version, rows = self.version, change(self.laid_out())
+        partition = F.col(PARTITION) if PARTITION in rows.columns else None
+        self.publish(replace(version, folders=self.stage(rows, partition, buckets=version.buckets).folders))
 
     def replace_partitions(
         self, rows: DataFrame, partition: Column, labels: Iterable[str], notes: dict | None = None
     ) -> None:
         """Replace the labelled partitions by ``rows``, leaving the files of the others alone."""
-        self._publish_over(self.stage(rows, partition, notes), set(labels))
+        self.publish_over(self.stage(rows, partition, notes), set(labels))
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows as one partition. Appending a label again replaces it, so retries are safe."""
@@ -145,15 +208,15 @@ class Table:
 
     def publish_partition(self, staged: Version, label: str) -> None:
         """Make an unpartitioned staged version one partition of the table."""
-        self._publish_over(staged.labelled(label), {label})
+        self.publish_over(staged.labelled(label), {label})
 
     def drop_partitions(self, labels: Iterable[str], notes: dict | None = None) -> None:
         """Take partitions out of the table without reading or writing a row."""
-        self._publish_over(replace(self._current(), folders={}, notes=notes or {}), set(labels))
+        self.publish_over(replace(self._current(), folders={}, notes=notes or {}), set(labels))
 
     def fold(self, labels: set[str], into: str) -> None:
         """Rewrite several partitions as one. The table's rows and notes stay the same."""
-        self._publish_over(self.stage(self.read(labels), notes=self.notes).labelled(into), labels | {into})
+        self.publish_over(self.stage(self.read(labels), notes=self.notes).labelled(into), labels | {into})
 
     def adopt(self, path: str) -> None:
         """Make Parquet files that lie elsewhere the table's rows, without copying them."""
@@ -161,18 +224,47 @@ class Table:
         schema = spark.read.parquet(path).schema
         self.publish(Version(schema.jsonValue(), {_UNPARTITIONED: Files(spark, path).root}))
 
-    def stage(self, rows: DataFrame, partition: Column | None = None, notes: dict | None = None) -> Version:
-        """Write the rows to a new folder. Readers see nothing of them until ``publish``."""
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+    def stage(
+        self,
+        rows: DataFrame,
+        partition: Column | None = None,
+        notes: dict | None = None,
+        totals: Mapping[str, Column] | None = None,
+        buckets: dict | None = None,
+    ) -> Version:
+        """Write the rows to a new folder. Readers see nothing of them until ``publish``.
+
+        ``totals`` are aggregates, which the writing tasks compute on the side. Spark counts each such task
+        once, however often it has to run.
+        """
+        folder, observation = f"{self.path}/data/{uuid.uuid4().hex}", Observation()
         self.warehouse.written.add(folder)
-        if partition is None:
-            rows.write.parquet(folder)
-            folders = {_UNPARTITIONED: folder}
+        outgoing = rows if partition is None else rows.withColumn(PARTITION, partition)
+        if buckets:
+            outgoing = outgoing.repartition(buckets["count"], buckets["key"], SALT)
+        if totals:
+            as_text = (total.cast("string").alias(name) for name, total in totals.items())
+            outgoing = outgoing.observe(observation, *as_text)
+
+        writer = outgoing.write.format("parquet").option("path", folder)
+        writer = writer if partition is None else writer.partitionBy(PARTITION)
+        if buckets:
+            # Spark writes buckets only under a name. Dropping an external table leaves its files.
+            name = f"{self.warehouse.create_version_space()}.staged_{uuid.uuid4().hex}"
+            writer.bucketBy(buckets["count"], buckets["key"], SALT).sortBy(buckets["key"], SALT).saveAsTable(name)
+            self.warehouse.spark.sql(f"DROP TABLE {name}")
         else:
-            rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(folder)
-            written = self.warehouse.files.folders_in(folder)
-            folders = {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in written}
-        return Version(rows.schema.toNullable().jsonValue(), folders, notes or {})
+            writer.save()
+
+        written = [] if partition is None else self.warehouse.files.folders_in(folder)
+        folders = {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in written}
+        return Version(
+            (rows.drop(SALT) if buckets else rows).schema.toNullable().jsonValue(),
+            {_UNPARTITIONED: folder} if partition is None else folders,
+            notes or {},
+            buckets=buckets,
+            totals=dict(observation.get) if totals else {},
+        )
 
     def publish(self, version: Version) -> None:
         """Make a staged version the table, in one step."""
@@ -180,25 +272,32 @@ class Table:
         self.warehouse.files.write_line(self._pointer(number), json.dumps(asdict(version)))
         self.register(number)
 
-    def register(self, number: int | None = None) -> None:
-        """Point the catalog's external table at the current folders.
+    def publish_over(self, staged: Version, replaced: set[str]) -> None:
+        """Make a staged version the table, together with the present partitions that are not ``replaced``."""
+        version = self._current()
+        kept = {} if version is None else version.folders
+        if _UNPARTITIONED in kept:
+            raise ValueError(f"{self.layer}.{self.name} is not partitioned")
+        if strays := staged.folders.keys() - replaced:
+            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
+        kept = {label: folder for label, folder in kept.items() if label not in replaced}
+        self.publish(replace(staged, folders=kept | staged.folders, totals={}))
 
-        Its name stays readable throughout. It is created anew only for other columns or partitioning.
-        """
+    def register(self, number: int | None = None) -> None:
+        """Point the table's name in the catalog at the current version."""
         spark, number = self.warehouse.spark, number or self._newest_number()
-        name, version = f"{self.warehouse.create_layer(self.layer)}.{self.name}", self._version(number)
-        shown = self._registered(name)
-        is_flat = _UNPARTITIONED in version.folders
-        if not shown or shown.schema != version.schema or (_UNPARTITIONED in shown.folders) != is_flat:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            layout = "" if is_flat else f"PARTITIONED BY ({PARTITION} STRING)"
-            location = quoted(version.folders.get(_UNPARTITIONED, self.path))
-            columns = StructType.fromJson(version.schema).toDDL()
-            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
-            shown = version.only(_UNPARTITIONED)
-        for change in _alterations(shown.folders, version.folders):
-            spark.sql(f"ALTER TABLE {name} {change}")
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_POINTER}' = {quoted(self._pointer(number))})")
+        self.warehouse.create_layer(self.layer)
+        version = self._version(number)
+        query = _view_text(version, self._register_version(number, version))
+        if not spark.catalog.tableExists(self.sql_name):
+            spark.sql(f"CREATE VIEW {self.sql_name} COMMENT {quoted(_VIEW_COMMENT)} AS {query}")
+        elif spark.catalog.getTable(self.sql_name).description == _VIEW_COMMENT:
+            # CREATE OR REPLACE VIEW would drop the name before it creates it again.
+            spark.sql(f"ALTER VIEW {self.sql_name} AS {query}")
+        else:
+            raise ValueError(f"the catalog's {self.sql_name} does not belong to this warehouse")
+        if (outdated := number - REGISTERED_VERSIONS) > 0:
+            spark.sql(f"DROP TABLE IF EXISTS {self._version_name(outdated, self._version(outdated))}")
 
     def purge(self) -> list[str]:
         """Delete the unused folders that this warehouse object wrote, and return the other unused ones."""
@@ -214,26 +313,28 @@ class Table:
         written = (f"{data}/{name}" for name in self.warehouse.files.folders_in(data))
         return [folder for folder in written if not any(path.startswith(folder) for path in used)]
 
-    def _publish_over(self, staged: Version, replaced: set[str]) -> None:
-        version = self._current()
-        kept = {} if version is None else version.folders
-        if _UNPARTITIONED in kept:
-            raise ValueError(f"{self.layer}.{self.name} is not partitioned")
-        if strays := staged.folders.keys() - replaced:
-            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
-        kept = {label: folder for label, folder in kept.items() if label not in replaced}
-        self.publish(replace(staged, folders=kept | staged.folders))
-
-    def _registered(self, name: str) -> Version | None:
-        """The version that the catalog shows under this name, if it shows one of this table."""
-        spark = self.warehouse.spark
-        if not spark.catalog.tableExists(name):
-            return None
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"the catalog's {name} does not belong to this warehouse")
-        pointer = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_POINTER, "")
-        is_ours = pointer.startswith(f"{self.path}/") and self.warehouse.files.exists(pointer)
-        return Version(**json.loads(self.warehouse.files.read_line(pointer))) if is_ours else None
+    def _register_version(self, number: int, version: Version) -> str:
+        """Create a version's external table as far as it is missing, and return its name."""
+        spark, name = self.warehouse.spark, self._version_name(number, version)
+        columns, layout = StructType.fromJson(version.schema).toDDL(), []
+        if _UNPARTITIONED not in version.folders:
+            layout.append(f"PARTITIONED BY ({PARTITION} STRING)")
+        if version.buckets:
+            columns, key = f"{columns}, {SALT} INT", f"({version.buckets['key']}, {SALT})"
+            layout.append(f"CLUSTERED BY {key} SORTED BY {key} INTO {version.buckets['count']} BUCKETS")
+        layout.append(f"LOCATION {quoted(version.folders.get(_UNPARTITIONED, self.path))}")
+        self.warehouse.create_version_space()
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {' '.join(layout)}")
+
+        labelled = ((quoted(label), quoted(folder)) for label, folder in version.folders.items() if label)
+        if partitions := [f"PARTITION ({PARTITION} = {label}) LOCATION {folder}" for label, folder in labelled]:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        return name
+
+    def _version_name(self, number: int, version: Version) -> str:
+        # Warehouses under different roots may have shared a name, and so their version numbers.
+        digest = hashlib.sha256(json.dumps([self.path, version.schema, version.folders]).encode()).hexdigest()
+        return f"{self.warehouse.name}_versions.{self.name}_{number}_{digest[:12]}"
 
     def _current(self) -> Version | None:
         number = self._newest_number()
@@ -257,19 +358,12 @@ class Table:
         return f"{self.path}/pointers/{number:09d}.json"
 
 
-def _alterations(shown: dict[str, str], folders: dict[str, str]) -> Iterator[str]:
-    """The ``ALTER TABLE`` clauses that lead from some partitions' folders to others. Each may be repeated."""
-
-    def partition(label: str) -> str:
-        return f"PARTITION ({PARTITION} = {quoted(label)})" if label != _UNPARTITIONED else ""
-
-    if added := [f"{partition(label)} LOCATION {quoted(folders[label])}" for label in folders.keys() - shown.keys()]:
-        yield f"ADD IF NOT EXISTS {' '.join(added)}"
-    for label in folders.keys() & shown.keys():
-        if folders[label] != shown[label]:
-            yield f"{partition(label)} SET LOCATION {quoted(folders[label])}"
-    if dropped := shown.keys() - folders.keys():
-        yield f"DROP IF EXISTS {', '.join(map(partition, dropped))}"
+def _view_text(version: Version, source: str) -> str:
+    if not version.view:
+        return f"SELECT * {f'EXCEPT ({SALT})' if version.buckets else ''} FROM {source}"
+    rows, is_change = f"SELECT * EXCEPT ({PARTITION}) FROM {source}", f"startswith({PARTITION}, {quoted(CHANGES)})"
+    relations = f"stored AS ({rows} WHERE NOT {is_change}), waiting AS ({rows} WHERE {is_change})"
+    return f"WITH {relations} SELECT * FROM ({version.view})"
 
 
 def plain_name(name: str) -> str:
