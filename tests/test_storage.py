@@ -1,3 +1,5 @@
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from types import SimpleNamespace
 
@@ -10,10 +12,11 @@ from tests.builders import local, put_file, raw_rows
 from tests.comparison import in_order, rows_of
 from tillhouse.entities import CUSTOMERS, ENTITIES, RawTables
 from tillhouse.runtime import scratch_folder, small_frame
+from tillhouse.sources import scans
 from tillhouse.sources.export import LINE_ARCHIVE_SCHEMA
 from tillhouse.sources.landing import DropRejected, LandingZone
 from tillhouse.sources.line_archive import archived_path, restore
-from tillhouse.sources.warehouse import TableNotFound, Warehouse
+from tillhouse.sources.warehouse import REGISTERED_VERSIONS, TableNotFound, Warehouse
 from tillhouse.streaming import runner
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -106,10 +109,40 @@ def test_an_ordinary_publish_never_drops_the_catalog_name(spark, warehouse, monk
     parted.append(spark.range(1, 2), "b")
     parted.append(spark.range(3, 4), "a")
 
-    assert not [text for text in statements if text.startswith(("DROP TABLE", "CREATE TABLE"))]
+    on_names = [text for text in statements if f"{warehouse.name}_gold." in text]
+    assert len(on_names) == 3 and all(text.startswith("ALTER VIEW") for text in on_names)
     assert [ids(spark.table(f"{warehouse.name}_gold.{name}")) for name in ("flat", "parted")] == [[5, 6], [1, 3]]
 
 
+def test_a_reader_finds_one_whole_version_throughout_changes_of_schema(spark, warehouse):
+    table, replaced = warehouse.table("gold", "changing"), threading.Event()
+
+    def publish(number: int) -> None:
+        rows = spark.range(number + 1, numPartitions=1).selectExpr("id", f"{number} AS column_{number}")
+        table.replace(rows, (F.col("id") % 2).cast("string") if number % 3 else None)
+
+    def read_on() -> set[int]:
+        seen = set()
+        while not replaced.is_set():
+            rows = spark.sql(f"SELECT * FROM {table.sql_name}").collect()
+            number = len(rows) - 1
+            assert [row[f"column_{number}"] for row in rows] == [number] * len(rows) != []
+            seen.add(number)
+        return seen
+
+    publish(0)
+    overlapping = spark.table(table.sql_name)
+    with ThreadPoolExecutor() as pool:
+        reader = pool.submit(read_on)
+        try:
+            for number in range(1, REGISTERED_VERSIONS + 3):
+                publish(number)
+        finally:
+            replaced.set()
+    assert len(reader.result()) > 2 and rows_of(overlapping) == [(0, 0)]
+    assert spark.sql(f"SHOW TABLES IN {warehouse.name}_versions").count() == REGISTERED_VERSIONS
+
+
 def test_a_value_with_a_line_break_is_refused_before_the_drop_is_replaced(spark, zone):
     zone.land_drop("customers", raw_rows(spark, CUSTOMERS, {"name": "one line"}), MONDAY)
     with pytest.raises((Py4JJavaError, PySparkException), match="line break"):
@@ -117,7 +150,11 @@ def test_a_value_with_a_line_break_is_refused_before_the_drop_is_replaced(spark,
     assert rows_of(zone.read_drop("customers", MONDAY).select("name")) == [("one line",)]
 
 
-def test_headers_are_compared_exactly_and_unusable_names_go_by_position(zone):
+@pytest.mark.parametrize("small_bytes", [scans.SMALL_FILE_BYTES, 0], ids=["small files", "large files"])
+def test_headers_are_compared_exactly_and_unusable_names_go_by_position(zone, monkeypatch, small_bytes):
+    monkeypatch.setattr(scans, "SMALL_FILE_BYTES", small_bytes)
+    for name, blank in (("empty.csv", ""), ("blank.csv", "\ufeff \n\t\r\n ")):
+        put_file(zone, "sales", MONDAY, blank, name)
     put_file(zone, "sales", MONDAY, "a,,A,b.`c`\n1,2,3,4\n")
     put_file(zone, "sales", MONDAY, '\ufeff\n \n"a",,A,b.`c`\r\n5,6,7,8\r\n', "b.csv")
     drop = zone.read_drop("sales", MONDAY)
@@ -128,6 +165,32 @@ def test_headers_are_compared_exactly_and_unusable_names_go_by_position(zone):
         zone.read_drop("sales", MONDAY)
 
 
+def test_only_the_start_of_a_large_file_is_fetched_for_its_header(spark, zone):
+    def bytes_read() -> int:
+        return sum(used.getBytesRead() for used in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    for name in ("a", "b"):
+        put_file(zone, "sales", MONDAY, f"\n{name},c\n" + f"{'x' * 97},y\n" * 400_000, f"{name}.csv")
+    before = bytes_read()
+    assert list(zone.headers(zone.drop_files("sales", MONDAY)).values()) == [("a", "c"), ("b", "c")]
+    assert 0 < bytes_read() - before < 4_000_000
+
+
+def test_the_driver_opens_no_file_of_a_drop_of_ten_thousand(zone):
+    class WithoutOpen:
+        def __getattr__(self, name: str):
+            assert name != "open"
+            return getattr(system, name)
+
+    for number in range(9_999):
+        put_file(zone, "sales", MONDAY, f"a,b\n{number},x\n", f"{number}.csv")
+    put_file(zone, "sales", MONDAY, "a,B\n", "odd one.csv")
+    system, zone.files._system = zone.files._system, WithoutOpen()
+    groups = zone.by_header(zone.drop_files("sales", MONDAY))
+    assert len(groups.pop(("a", "b"))) == 9_999
+    assert groups == {("a", "B"): [f"{zone.folder('sales', MONDAY)}/odd one.csv"]}
+
+
 def test_landed_text_survives_the_round_trip(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path), multi_line=True)
     names = ["a,b", 'say "hi"', '"', "  padded ", "Zoë 😀", "back\\slash\\", "#hash", "null", "two\nlines"]

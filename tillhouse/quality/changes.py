@@ -1,6 +1,5 @@
 """A change log between full exports: the rows that each drop inserts, changes or deletes."""
 
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -11,6 +10,7 @@ from tillhouse.entities import ENTITIES, Entity
 from tillhouse.operators.joins import column_named
 from tillhouse.runtime import in_parallel, small_frame, stack
 from tillhouse.sources.landing import LandingZone, text_schema
+from tillhouse.sources.scans import lineage
 from tillhouse.sources.warehouse import Table
 
 _LOG = (
@@ -42,10 +42,8 @@ def _table_changes(
     needed = sorted({day for pair in pairs for day in pair})
     later_days = [later for _, later in pairs]
 
-    by_header = defaultdict(list)
-    for path, header in zone.headers([path for day in needed for path in files[day]]).items():
-        if header and entity.key in header:
-            by_header[header].append(path)
+    headed = zone.by_header([path for day in needed for path in files[day]])
+    by_header = {header: paths for header, paths in headed.items() if entity.key in header}
     if not by_header:
         return later_days, []
 
@@ -59,8 +57,9 @@ def _values(zone: LandingZone, paths: list[str], header: Sequence[str], key: str
     """Records as their key, their load date, and an array of their values in the order of ``names``."""
     present = text_schema(header).names
     values = (column_named(name) if name in present else F.lit(None).cast("string") for name in names)
-    records = zone.read_files(paths, header)
-    return records.select(F.col(key).alias("row_key"), "load_date", F.array(*values).alias("values"))
+    # The drop's date is never added to the records, which may have a ``load_date`` of their own.
+    day = lineage()["load_date"].alias("load_date")
+    return zone.records(paths, header).select(F.col(key).alias("row_key"), F.array(*values).alias("values"), day)
 
 
 def _differences(records: DataFrame, days: list[date], names: list[str]) -> DataFrame:

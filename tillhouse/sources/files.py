@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -10,7 +11,6 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._io = spark._jvm.java.io
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root = self._system.makeQualified(self._path(root)).toString().rstrip("/")
 
@@ -48,14 +48,14 @@ class Files:
         finally:
             stream.close()
 
-    def first_filled_line(self, path: str) -> str | None:
-        """The first line of a UTF-8 file that is not blank. Only the file's start is fetched."""
-        reader = self._io.BufferedReader(self._io.InputStreamReader(self._system.open(self._path(path)), "UTF-8"))
+    def read_line_if_present(self, path: str) -> str | None:
+        """None if there is no such file, also if it is moved away just now."""
         try:
-            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next((line for line in lines if max(line, default=" ") > " "), None)
-        finally:
-            reader.close()
+            return self.read_line(path) if self.exists(path) else None
+        except Py4JJavaError:
+            if self.exists(path):
+                raise
+            return None
 
     def write_line(self, path: str, line: str) -> None:
         """Create a file of one ASCII line, which appears whole or not at all."""

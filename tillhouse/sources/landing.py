@@ -1,13 +1,13 @@
 """The landing zone: headed CSV files under ``raw/{table}/{YYYY-MM-DD}/``.
 
 A table's *drop* for a load date is the files ending in ``.csv`` directly in that date's folder.
+While a date is landed again, or after that was cut off, it reads as its old drop; see ``swaps``.
 """
 
 import csv
 import re
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillhouse.entities import LINEAGE, TABLE_NAMES, Entity, RawTables
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.joins import column_named
-from tillhouse.runtime import default_settings, in_parallel
-from tillhouse.sources.files import Files, without_wildcards
+from tillhouse.runtime import in_parallel
+from tillhouse.sources.files import Files
+from tillhouse.sources.scans import first_filled_lines, lineage, load_paths
+from tillhouse.sources.swaps import DropFolders
 
 # A drop file's path below the root. The groups are its table and its load date.
 _DROP_FILE = rf"\Araw/({'|'.join(TABLE_NAMES)})/([0-9-]+)/[^/]*\.csv\z"
@@ -57,19 +59,25 @@ class LandingZone:
 
     def load_dates(self, table: str) -> list[date]:
         """The real dates for which the table has a folder."""
-        days = (parse_day(name) for name in self.files.folders_in(f"{self.root}/raw/{table}"))
+        days = map(parse_day, DropFolders(self.files, table).days())
         return [day for day in days if day]
 
     def drop_files(self, table: str, load_date: date) -> list[str]:
         """The paths of a drop's files; none if it has not landed."""
-        folder = self.folder(table, load_date)
-        return [f"{folder}/{name}" for name in self.files.files_in(folder) if name.endswith(".csv")]
+        return [path for path in DropFolders(self.files, table).paths(str(load_date)) if path.endswith(".csv")]
 
     def headers(self, paths: Sequence[str]) -> dict[str, Header | None]:
-        """Each file's column names, exactly as written; None if all its lines are blank."""
-        with ThreadPoolExecutor() as pool:
-            lines = pool.map(self.files.first_filled_line, paths)
-        return {path: line and tuple(next(csv.reader([line]))) for path, line in zip(paths, lines)}
+        """Each drop file's column names, exactly as written; None if all its lines are blank. Executors read them."""
+        lines = first_filled_lines(self.spark, paths)
+        return {path: tuple(next(csv.reader([lines[path]]))) if path in lines else None for path in paths}
+
+    def by_header(self, paths: Sequence[str]) -> dict[Header, list[str]]:
+        """The files under each header. Those with only blank lines are left out."""
+        groups = {}
+        for path, header in self.headers(paths).items():
+            if header:
+                groups.setdefault(header, []).append(path)
+        return groups
 
     def read_drop(self, table: str, load_date: date) -> DataFrame:
         """One drop as text columns with lineage.
@@ -79,33 +87,36 @@ class LandingZone:
         paths = self.drop_files(table, load_date)
         if not paths:
             raise DropRejected(f"no {table} files in {self.folder(table, load_date)}")
-        headers = set(self.headers(paths).values()) - {None}
+        headers = self.by_header(paths)
         if len(headers) != 1:
             raise DropRejected(f"the {table} files of {load_date} have {len(headers)} different headers")
         return self.read_files(paths, *headers)
 
     def read_table(self, table: str, header: Sequence[str]) -> DataFrame:
         """Every drop of a table whose files are known to have this header."""
-        folders = [self.folder(table, day) for day in self.load_dates(table)]
-        # By default Spark starts a task for every folder that it lists.
-        tasks = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return self.read_files(folders, header)
+        swapped, paths = DropFolders(self.files, table).unfinished_days(), []
+        for day in self.load_dates(table):
+            paths += self.drop_files(table, day) if str(day) in swapped else [self.folder(table, day)]
+        return self.read_files(paths, header)
 
     def read_files(self, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
-        """The records of files with this header, all as text, with lineage.
+        """The ``records`` of files with this header, with lineage."""
+        return with_lineage(self.records(paths, header))
 
-        Empty fields are null, short records are padded and long ones cut.
-        """
+    def records(self, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+        """The files' records as text. Empty fields are null, short records are padded and long ones cut."""
         lines = {"multiLine": True, "lineSep": "\n"} if self.multi_line else {}
-        reader = self.spark.read.options(**_CSV_DIALECT, **lines, pathGlobFilter="*.csv")
-        return with_lineage(reader.schema(text_schema(header)).csv([without_wildcards(path) for path in paths]))
+        reader = self.spark.read.format("csv").options(**_CSV_DIALECT, **lines, pathGlobFilter="*.csv")
+        return load_paths(self.spark, reader.schema(text_schema(header)), paths)
 
     def land_drop(self, table: str, rows: DataFrame, load_date: date) -> None:
-        """Write all rows as the drop of one date, in place of that date's earlier files."""
+        """Write all rows as the drop of one date, in place of that date's earlier files.
+
+        Wherever this stops, the date reads as its whole old drop or its whole new one.
+        """
         incoming = self.incoming_folder()
-        self._readable(rows.drop(*LINEAGE)).write.csv(incoming, emptyValue="", **_CSV_DIALECT)
-        self._swap_in(table, {str(load_date): incoming})
+        self.write_records(rows.drop(*LINEAGE), incoming)
+        DropFolders(self.files, table).swap_in({str(load_date): incoming})
 
     def land_day(self, raw: RawTables, load_date: date) -> None:
         """Land customers, orders and sales as the drops of one date."""
@@ -120,13 +131,22 @@ class LandingZone:
         def land(table: tuple[Entity, DataFrame]) -> None:
             entity, rows = table
             incoming = self.incoming_folder()
-            by_date = self._readable(rows.drop("source_file")).hint("rebalance", "load_date")
-            by_date.write.partitionBy("load_date").csv(incoming, emptyValue="", **_CSV_DIALECT)
-            written = self.files.folders_in(incoming)
-            self._swap_in(entity.name, {name.removeprefix("load_date="): f"{incoming}/{name}" for name in written})
+            self.write_records(rows.drop("source_file"), incoming, "load_date")
+            drops = {name.removeprefix("load_date="): f"{incoming}/{name}" for name in self.files.folders_in(incoming)}
+            DropFolders(self.files, entity.name).swap_in(drops)
 
         in_parallel(self.spark, land, raw if load_dates is None else raw.where(F.col("load_date").isin(load_dates)))
 
+    def recover(self) -> list[str]:
+        """Finish the landings that were cut off after all their files were written, and return their tables."""
+        return [table for table in TABLE_NAMES if DropFolders(self.files, table).finish()]
+
+    def write_records(self, rows: DataFrame, folder: str, *split_by: str) -> None:
+        """Write headed CSV files to a new folder, or to a subfolder for each value of the ``split_by`` columns."""
+        readable = self._readable(rows)
+        writer = readable.hint("rebalance", *split_by).write.partitionBy(*split_by) if split_by else readable.write
+        writer.csv(folder, emptyValue="", **_CSV_DIALECT)
+
     def incoming_folder(self) -> str:
         """A new hidden folder, for files that are still being written."""
         return f"{self.root}/_incoming/{uuid.uuid4().hex}"
@@ -139,18 +159,10 @@ class LandingZone:
         is_one_line = ~(text.contains("\n") | text.contains("\r"))
         return rows.where(F.assert_true(is_one_line, "a value holds a line break; use a multi_line zone").isNull())
 
-    def _swap_in(self, table: str, drops: dict[str, str]) -> None:
-        """Move finished folders into place, each whole. The files they replace go to ``replaced/``."""
-        landed = set(self.files.folders_in(f"{self.root}/raw/{table}"))
-        for day, folder in drops.items():
-            if day in landed:
-                self.files.move(self.folder(table, day), f"{self.root}/replaced/{table}/{day}/{uuid.uuid4().hex}")
-            self.files.move(folder, self.folder(table, day))
-
 
 def with_lineage(records: DataFrame) -> DataFrame:
     """Add ``load_date`` and ``source_file``, as text, to a scan of drop files."""
-    return records.withColumns(_lineage())
+    return records.withColumns(lineage())
 
 
 def with_drop(files: DataFrame, path: Column) -> DataFrame:
@@ -175,13 +187,3 @@ def text_schema(header: Sequence[str]) -> StructType:
             name = f"_c{position}" if f"_c{position}" not in names else f"_{name}_"
         names[name.lower()] = name
     return StructType([StructField(name, StringType()) for name in names.values()])
-
-
-def _lineage() -> dict[str, Column]:
-    # Spark reports the file as a URI, in which a plus sign stands for itself and not for a space.
-    below_root = F.substring_index(F.col("_metadata.file_path"), "/", -4)
-    decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-    return {
-        "load_date": F.substring(F.substring_index(below_root, "/", -2), 1, 10),
-        "source_file": F.when(below_root.contains("%"), decoded).otherwise(below_root),
-    }
