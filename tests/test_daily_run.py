@@ -123,7 +123,7 @@ def test_a_crashed_run_is_finished_from_storage(spark, zone, warehouse, monkeypa
     run_day(zone, warehouse, DAY, products)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(silver, "enrich_sales", lambda sales, _: sales.where(F.raise_error("disk full").isNull()))
+        patch.setattr(silver, "enrich_sales", lambda sales, *_: sales.where(F.raise_error("disk full").isNull()))
         run_day(zone, warehouse, NEXT_DAY, products)
     assert warehouse.read("silver", "sales").count() == 9
 

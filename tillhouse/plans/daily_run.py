@@ -6,18 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.entities import TABLE_NAMES
+from tillhouse.plans.audit import DAILY_TABLES
 from tillhouse.plans.bronze import ingest
-from tillhouse.plans.gold import GOLD_TABLES, publish_gold
+from tillhouse.plans.gold import publish_gold
 from tillhouse.plans.silver import build_silver
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.warehouse import Warehouse
 
-STEPS = (
-    *(("bronze", name) for name in TABLE_NAMES),
-    *(("silver", name) for name in TABLE_NAMES),
-    *(("gold", name) for name in GOLD_TABLES),
-)
+STEPS = DAILY_TABLES
 
 
 def run_day(
@@ -27,6 +23,7 @@ def run_day(
     products: DataFrame | None,
     resume: bool = False,
     stop_before: tuple[str, str] | None = None,
+    buckets: int | None = None,
 ) -> list[tuple[str, str]]:
     """Store the ten tables for ``load_date``, and return the layer and name of those written.
 
@@ -34,17 +31,17 @@ def run_day(
     run of the same date that stopped halfway is finished from these marks alone; if there is none,
     a new one starts. ``stop_before`` ends the run ahead of one of the ``STEPS``. A missing or
     rejected drop raises ``DropRejected`` before any table changes. Without ``products``, the ids
-    that the orders bring identify the products.
+    that the orders bring identify the products. ``buckets`` is passed to ``build_silver``.
     """
     run = _unfinished_run(warehouse, load_date) if resume else None
     run = run or {"load_date": str(load_date), "run": uuid.uuid4().hex}
     wanted = STEPS[: STEPS.index(stop_before)] if stop_before else STEPS
-    steps = [step for step in wanted if warehouse.table(*step).notes != run]
+    steps = [step for step in wanted if _mark(warehouse, step) != run]
 
     if tables := _tables_of("bronze", steps):
         ingest(zone, warehouse, load_date, tables, run)
     if tables := _tables_of("silver", steps):
-        build_silver(warehouse, tables, run)
+        build_silver(warehouse, tables, run, buckets)
     if tables := _tables_of("gold", steps):
         publish_gold(warehouse, products, tables, run)
     return steps
@@ -52,9 +49,14 @@ def run_day(
 
 def _unfinished_run(warehouse: Warehouse, load_date: date) -> dict | None:
     """The mark of the newest run, if it is for this date and never reached the last table."""
-    first, last = (warehouse.table(*step).notes for step in (STEPS[0], STEPS[-1]))
+    first, last = (_mark(warehouse, step) for step in (STEPS[0], STEPS[-1]))
     return first if first.get("load_date") == str(load_date) and first != last else None
 
 
+def _mark(warehouse: Warehouse, step: tuple[str, str]) -> dict:
+    """The run that wrote a table. Other jobs add notes of their own."""
+    return {key: value for key, value in warehouse.table(*step).notes.items() if key in ("load_date", "run")}
+
+
 def _tables_of(layer: str, steps: Iterable[tuple[str, str]]) -> list[str]:
     return [name for step_layer, name in steps if step_layer == layer]

@@ -9,21 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL, lifetime_value, total
+from tillhouse.functions.money import lifetime_value, total
 from tillhouse.operators.joins import with_products
 from tillhouse.operators.ranking import with_rank
+from tillhouse.plans.audit import GOLD_TABLES, check_gold, control_measures
 from tillhouse.plans.fact import as_weighted, mean_price, order_count, revenue
 from tillhouse.runtime import in_parallel, stack
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.warehouse import Warehouse
 
-# Each gold table with its revenue column and its order count column.
-GOLD_TABLES = {
-    "customer_ltv": ("total_revenue", "total_orders"),
-    "product_performance": ("total_revenue", "order_count"),
-    "daily_sales_summary": ("daily_revenue", "daily_orders"),
-    "high_value_customers": ("total_revenue", "total_orders"),
-}
 TOP_CUSTOMERS = 20
 
 
@@ -123,26 +117,59 @@ def publish_gold(
     notes: dict | None = None,
     measure: str = "price",
 ) -> None:
-    """Replace the gold tables from the stored silver sales."""
+    """Replace the gold tables from the stored silver sales.
+
+    A warehouse first writes all of them, observing their control totals, and publishes them only if
+    they pass ``audit.check_gold``. Otherwise ``TotalsMismatch`` is raised and readers keep the old tables.
+    """
     warehouse.create_layer("gold")
-    store_gold(
-        as_weighted(warehouse.read("silver", "sales"), measure),
-        products,
-        lambda name, rows: warehouse.table("gold", name).replace(rows, notes=notes),
-        lambda: warehouse.read("gold", "customer_ltv"),
-        tables,
-    )
+    if isinstance(warehouse, Catalog):
+        store_gold(
+            as_weighted(warehouse.read("silver", "sales"), measure),
+            products,
+            lambda name, rows: warehouse.table("gold", name).replace(rows),
+            lambda: warehouse.read("gold", "customer_ltv"),
+            tables,
+        )
+        return
+
+    spark, fact, staged = warehouse.spark, warehouse.table("silver", "sales").version, {}
+    notes = (notes or {}) | {"measure": measure, "sent_ids": products is None}
+
+    def stage(name: str, rows: DataFrame) -> None:
+        staged[name] = warehouse.table("gold", name).stage(rows, notes=notes, totals=control_measures("gold", name))
+
+    def stored_ltv() -> DataFrame:
+        return (staged.get("customer_ltv") or warehouse.table("gold", "customer_ltv").version).read(spark)
+
+    store_gold(as_weighted(fact.read(spark), measure), products, stage, stored_ltv, tables)
+    check_gold(spark, staged, fact, measure)
+    for name in filter(staged.get, GOLD_TABLES):
+        warehouse.table("gold", name).publish(staged[name])
+
+
+def republish_gold(warehouse: Warehouse, tables: Sequence[str] = tuple(GOLD_TABLES), notes: dict | None = None) -> None:
+    """Rebuild published gold tables after silver has lost rows or values, from the stored layers alone.
+
+    The measure, the product ids and the notes stay as they were published; ``notes`` are added.
+    """
+    ranked = warehouse.table("gold", "product_performance")
+    listed = ranked.read().select("product_id", "product", F.lit(None).cast("string").alias("category"))
+    products = None if ranked.notes["sent_ids"] else listed.where(F.col("product_id").isNotNull())
+    notes = warehouse.table("gold", tables[-1]).notes | (notes or {})
+    publish_gold(warehouse, products, tables, notes, ranked.notes["measure"])
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows, revenue and orders of each stored gold table. The three full tables must agree."""
-    return stack(
-        warehouse.read("gold", name).agg(
+
+    def totals(name: str) -> DataFrame:
+        measures = control_measures("gold", name)
+        return warehouse.read("gold", name).agg(
             F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            # Back in cents, the sum does not depend on the order of the rows.
-            F.sum(F.col(revenue_column).cast(TOTAL)).cast("double").alias("revenue"),
-            F.coalesce(F.sum(orders_column), F.lit(0)).alias("order_count"),
+            measures["row_count"].alias("row_count"),
+            measures["revenue"].cast("double").alias("revenue"),
+            measures["order_count"].alias("order_count"),
         )
-        for name, (revenue_column, orders_column) in GOLD_TABLES.items()
-    )
+
+    return stack(map(totals, GOLD_TABLES))

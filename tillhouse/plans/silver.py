@@ -4,21 +4,28 @@ Both joins are left joins and nothing is deduplicated, so repeated keys multiply
 figures are defined on that; ``quality.integrity.join_fanout`` shows how much it adds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import CUSTOMERS, LINEAGE, ORDERS, SALES, TABLE_NAMES, Entity, RawTables
+from tillhouse.entities import CUSTOMERS, ENTITIES, LINEAGE, ORDERS, SALES, TABLE_NAMES, Entity, RawTables
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.joins import HotKeys, column_named, hot_keys, hot_keys_by_column, spread_join
+from tillhouse.plans.audit import control_measures
 from tillhouse.runtime import in_parallel, together
+from tillhouse.sources.bucketed import BucketedTable
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.warehouse import Warehouse
 
 CUSTOMER_DETAILS = ("customer_name", "customer_email", "country", "signup_date")
 FACT_COLUMNS = ("order_id", "sale_id", *SALES.columns[2:], *ORDERS.attributes, *CUSTOMER_DETAILS)
+# The columns by which each table is joined.
+JOIN_KEYS = {"customers": ("customer_id",), "orders": ("order_id", "customer_id"), "sales": ("order_id",)}
+
+# By table and column.
+HotJoinKeys = dict[str, dict[str, HotKeys]]
 
 
 def with_id(customers: DataFrame) -> DataFrame:
@@ -46,44 +53,72 @@ def without_lineage(rows: DataFrame) -> DataFrame:
     return rows.drop(*LINEAGE)
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def enrich_orders(orders: DataFrame, customers: DataFrame, hot: HotJoinKeys | None = None) -> DataFrame:
     """Silver orders: each raw order once per matching row of the clean customers, or once without."""
-    return _attach(_prepared(orders, ORDERS), customer_details(customers), CUSTOMERS)
+    sides = (hot["orders"]["customer_id"], hot["customers"]["customer_id"]) if hot else ()
+    return _attach(_prepared(orders, ORDERS), customer_details(customers), CUSTOMERS, sides)
 
 
-def enrich_sales(sales: DataFrame, orders: DataFrame) -> DataFrame:
+def enrich_sales(sales: DataFrame, orders: DataFrame, hot: HotJoinKeys | None = None) -> DataFrame:
     """Silver sales: each raw sale once per matching row of the silver orders, or once without."""
-    return _attach(_prepared(sales, SALES), orders, ORDERS)
+    # The hot keys of the raw orders are those of the silver ones, unless a hot customer multiplies them.
+    sides = (hot["sales"]["order_id"], hot["orders"]["order_id"]) if hot and not hot["customers"]["customer_id"] else ()
+    return _attach(_prepared(sales, SALES), orders, ORDERS, sides)
+
+
+def look_up_customers(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Further raw orders as silver orders, from a silver layer in buckets. No other customer is shuffled."""
+    stored = BucketedTable(warehouse.table("silver", "customers"), "customer_id")
+    return enrich_orders(orders, stored.having(ORDERS.typed(orders)))
+
+
+def look_up_orders(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """Further raw sales as silver sales, from a silver layer in buckets. No other order is shuffled."""
+    return enrich_sales(sales, BucketedTable(warehouse.table("silver", "orders"), "order_id").having(sales))
 
 
-def wide_fact(raw: RawTables) -> DataFrame:
+def hot_join_keys(tables: Iterable[tuple[Entity, DataFrame]]) -> HotJoinKeys:
+    """The hot values of the join keys of raw tables, from one scan of each, side by side."""
+    typed = {entity.name: with_id(rows) if entity is CUSTOMERS else entity.typed(rows) for entity, rows in tables}
+    scans = [partial(hot_keys_by_column, rows, *JOIN_KEYS[name]) for name, rows in typed.items()]
+    return dict(zip(typed, together(next(iter(typed.values())).sparkSession, *scans)))
+
+
+def wide_fact(raw: RawTables, hot: HotJoinKeys | None = None) -> DataFrame:
     """Silver sales straight from raw tables, without storing the steps between."""
-    customers = customer_details(clean_customers(raw.customers))
-    orders, sales = _prepared(raw.orders, ORDERS), _prepared(raw.sales, SALES)
-    in_customers, in_orders, in_sales = together(
-        sales.sparkSession,
-        lambda: hot_keys(customers, "customer_id"),
-        lambda: hot_keys_by_column(orders, "order_id", "customer_id"),
-        lambda: hot_keys(sales, "order_id"),
-    )
-    enriched = _attach(orders, customers, CUSTOMERS, (in_orders["customer_id"], in_customers))
-    # Looking at the joined orders costs a join, and is only needed if a hot customer multiplies them.
-    hot_orders = hot_keys(enriched, "order_id") if in_customers else in_orders["order_id"]
-    return _attach(sales, enriched, ORDERS, (in_sales, hot_orders))
+    hot = hot or hot_join_keys(raw)
+    return enrich_sales(raw.sales, enrich_orders(raw.orders, clean_customers(raw.customers), hot), hot)
 
 
 def build_silver(
-    warehouse: Warehouse | Catalog, tables: Sequence[str] = TABLE_NAMES, notes: dict | None = None
+    warehouse: Warehouse | Catalog,
+    tables: Sequence[str] = TABLE_NAMES,
+    notes: dict | None = None,
+    buckets: int | None = None,
 ) -> None:
-    """Replace the silver tables from the stored bronze ones. Each builds on the one stored before it."""
+    """Replace the silver tables from the stored bronze ones. Each builds on the one stored before it.
+
+    A warehouse records each table's control totals as it is written. With ``buckets``, it stores customers
+    and orders in that many by their keys, for ``look_up_customers`` and ``look_up_orders``.
+    """
     warehouse.create_layer("silver")
-    builders = {
-        "customers": clean_customers,
-        "orders": lambda orders: enrich_orders(orders, warehouse.read("silver", "customers")),
-        "sales": lambda sales: enrich_sales(sales, warehouse.read("silver", "orders")),
-    }
-    for name in tables:
-        warehouse.table("silver", name).replace(builders[name](warehouse.read("bronze", name)), notes=notes)
+    bronze, silver = partial(warehouse.read, "bronze"), partial(warehouse.read, "silver")
+
+    def store(entity: Entity, rows: DataFrame) -> None:
+        table = warehouse.table("silver", entity.name)
+        target = BucketedTable(table, entity.key, buckets) if buckets and entity is not SALES else table
+        target.replace(rows, notes=notes, totals=control_measures("silver", entity.name))
+
+    needed = ENTITIES[: max(map(TABLE_NAMES.index, tables), default=0) + 1]
+    hot, _ = together(
+        warehouse.spark,
+        lambda: hot_join_keys((entity, bronze(entity.name)) for entity in needed),
+        lambda: store(CUSTOMERS, clean_customers(bronze("customers"))) if "customers" in tables else None,
+    )
+    if "orders" in tables:
+        store(ORDERS, enrich_orders(bronze("orders"), silver("customers"), hot))
+    if "sales" in tables:
+        store(SALES, enrich_sales(bronze("sales"), silver("orders"), hot))
 
 
 def _prepared(rows: DataFrame, entity: Entity) -> DataFrame:

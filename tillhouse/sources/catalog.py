@@ -4,6 +4,7 @@
 then as atomic as the table format makes it, and no marks are kept from which a run could resume.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,8 @@ class CatalogTable:
     catalog: Catalog
     full_name: str
 
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> None:
-        """Replace the rows and the schema."""
+    def replace(self, rows: DataFrame, notes: dict | None = None, totals: Mapping | None = None) -> None:
+        """Replace the rows and the schema. Unlike a warehouse, a catalog keeps no notes or totals."""
         writer = rows.write.format(self.catalog.table_format).option("overwriteSchema", True)
         writer.saveAsTable(self.full_name, mode="overwrite")
 
