@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental import customers, orders
+from tillhouse.incremental.partials import customers_by_period
 from tillhouse.incremental.sales_fact import refresh_sales_fact
 from tillhouse.incremental.star import load_star, sales_with_dimensions
 from tillhouse.incremental.summaries import CUSTOMER_LTV, DAILY_SUMMARY, Summary, refresh_summary
@@ -59,6 +60,12 @@ def customer_ltv_refresh(spark: SparkSession, folder: str, first_load: date = LA
     return _refreshed(Export(spark, folder), first_load, CUSTOMER_LTV).read("gold", CUSTOMER_LTV.name)
 
 
+def unique_customers_by_period(spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE) -> DataFrame:
+    """Count distinct customers exactly per day, week, month, quarter and year, from stored daily bitmaps."""
+    warehouse = _refreshed(Export(spark, folder), first_load, DAILY_SUMMARY)
+    return customers_by_period(DAILY_SUMMARY.partials_in(warehouse).read())
+
+
 def sales_star_schema(spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE) -> DataFrame:
     """Keep a sales fact with customer, product and date dimensions, and return it joined to them."""
     export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
@@ -76,8 +83,8 @@ def _merged(name: str, merge: Callable[[Table, DataFrame], None], drops: DataFra
 
 def _refreshed(export: Export, first_load: date, *summaries: Summary) -> Warehouse:
     warehouse = Warehouse.scratch(export.spark)
-    for landed in (export.raw.where(F.col("load_date") <= first_load), export.raw):
-        refresh_sales_fact(warehouse, landed)
+    for landed in (F.col("load_date") <= first_load, F.col("load_date") > first_load):
+        refresh_sales_fact(warehouse, export.raw.where(landed))
         for summary in summaries:
             refresh_summary(warehouse, summary)
     return warehouse

@@ -1,109 +1,203 @@
-"""Keep ``silver.sales`` equal to a full rebuild, writing only what new drops add or repair.
+"""Keep ``silver.sales`` equal to a full rebuild, shuffling and writing only what new drops add or repair.
 
-Raw rows are only ever added. So a fact row that has found its order and its customer is *settled*:
-it never changes, and goes to a partition that is never written again. Only the few rows that are
-*waiting* for an order or a customer can be replaced, and they share one partition.
+Raw rows are only ever added. So a fact row that has found its order and its customer is *settled*: it
+goes to a partition that is never written again. A row that is *waiting* for one of them is removed when
+that arrives, and is then logged in ``silver.sales_removed``. Only the partitions that lose rows are rewritten.
 
+New rows find their earlier partners in copies of the history that lie in buckets of the join keys.
 ``silver.sales_files`` lists the files that each revision applied, so one that is added to an earlier
-date is found too; a file arrives whole. The fact records its revision in the same step as its rows,
-so a refresh can be repeated or resumed at any point.
+date is found too; a file arrives whole. The fact is published last and records its revision. A refresh
+that stops is redone under the same revision, which replaces all that it left in the other tables.
 """
 
 import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import LINEAGE, TABLE_NAMES, RawTables
+from tillhouse.entities import ENTITIES, LINEAGE, TABLE_NAMES, Entity, RawTables
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small, lookup_join
-from tillhouse.plans.silver import wide_fact
-from tillhouse.runtime import in_parallel, materialize, stack, together
+from tillhouse.operators.merge import partition_labels
+from tillhouse.plans.silver import JOIN_KEYS, HotJoinKeys, hot_join_keys, wide_fact, without_lineage
+from tillhouse.runtime import in_parallel, materialize, small_frame, stack, together
+from tillhouse.sources.bucketed import BucketedTable
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.scans import source_file
 from tillhouse.sources.warehouse import Warehouse
 
-# The number of the refresh that built a fact row. The gold tables find their changes by it.
+# The number of the refresh that built a fact row.
 REVISION = "revision"
 
-_WAITING = "waiting"
+_FILES = "table_name string, load_date date, source_file string"
+_STATES = ("settled", "waiting")
 # Per table, whether the raw row behind a fact row is new; null where the join found none.
 _IS_NEW = {name: f"new_in_{name}" for name in TABLE_NAMES}
 
 
-def refresh_sales_fact(warehouse: Warehouse, raw: RawTables) -> None:
-    """Apply the files in ``raw`` that the stored fact lacks. ``raw`` holds all files so far."""
-    table, files = warehouse.table("silver", "sales"), warehouse.table("silver", "sales_files")
-    notes = table.notes if REVISION in table.notes else {REVISION: 0, "history": uuid.uuid4().hex}
+def refresh_sales_fact(warehouse: Warehouse, raw: RawTables, buckets: int | None = None) -> None:
+    """Apply the files in ``raw`` that the stored fact lacks. Earlier files need not be passed again, but may be.
+
+    The first refresh fixes the number of ``buckets`` of the history; by default there is one for each core.
+    """
+    spark, fact, files = warehouse.spark, warehouse.table("silver", "sales"), warehouse.table("silver", "sales_files")
+    notes = fact.notes if REVISION in fact.notes else {REVISION: 0, "history": uuid.uuid4().hex}
     revision = notes[REVISION] + 1
-    notes = notes | {REVISION: revision}
+    notes, label = notes | {REVISION: revision}, _label(revision)
 
+    raw = RawTables(*(entity.typed(rows).withColumn("load_date", F.to_date("load_date")) for entity, rows in raw))
     landed = stack(rows.select(F.lit(entity.name).alias("table_name"), *LINEAGE) for entity, rows in raw).distinct()
-    applied = files.read(map(_label, range(1, revision))) if revision > 1 else landed.limit(0)
-    staged = files.stage(landed.subtract(applied))
-    pending = staged.read(warehouse.spark)
-    if revision > 1 and pending.isEmpty():
+    if revision == 1:
+        hot = hot_join_keys(raw)
+        marked = RawTables(*(_marked(entity.name, rows, True) for entity, rows in raw))
+        staged, *_ = together(
+            spark,
+            lambda: fact.stage(_new_fact_rows(marked, hot, revision), _partition(), notes),
+            lambda: files.append(landed, label),
+            lambda: _keep_history(warehouse, raw, hot, revision, buckets),
+        )
+        fact.publish(staged)
         return
-    # Listed first: should the refresh stop, the next one takes the same revision and replaces the list.
-    files.publish_partition(staged, _label(revision))
-
-    marked = _marked(raw, pending if revision > 1 else None)
-    settled = f"settled-{revision:06d}"
-    partition = F.when(F.col("is_waiting"), _WAITING).otherwise(settled)
 
-    if revision == 1:
-        table.replace(_added_rows(marked, revision), partition, notes)
+    listed = files.stage(landed.subtract(applied_files(warehouse)))
+    if (new := _rows_of_files(raw, listed.read(spark))) is None:
         return
-    touched_ids, touched = _touched(marked)
-    added, still_waiting = together(
-        warehouse.spark,
-        lambda: _added_rows(touched, revision),
-        lambda: _having(table.read([_WAITING]), touched_ids, "anti"),
+    hot = hot_join_keys(new)
+    added, (reopened, still_waiting), *_ = together(
+        spark,
+        lambda: _new_fact_rows(_with_partners(warehouse, new, label), _with_stored_hot_keys(warehouse, hot), revision),
+        lambda: _remove_answered(warehouse, new, label),
+        lambda: files.publish_partition(listed, label),
+        lambda: _keep_history(warehouse, new, hot, revision),
     )
-    table.replace_partitions(stack([added, still_waiting]), partition, [_WAITING, settled], notes)
+    replaced = {*reopened, *(_label(revision, state) for state in _STATES)}
+    fact.replace_partitions(stack([added, still_waiting]), _partition(), replaced, notes)
+
+
+def fact_changes(warehouse: Warehouse, since: int) -> DataFrame:
+    """The rows that the fact has gained after a revision, with ``sign`` 1, and those it has lost, with -1.
+
+    No other rows are read. Since revision 0, that is the whole fact.
+    """
+    fact = warehouse.table("silver", "sales")
+    later = range(since + 1, fact.notes[REVISION] + 1)
+    gained = fact.read(_label(revision, state) for revision in later for state in _STATES).withColumn("sign", F.lit(1))
+    if not since or not later:
+        return gained
+    lost = warehouse.table("silver", "sales_removed").read(map(_label, later)).where(F.col(REVISION) <= since)
+    return stack([gained, lost.withColumn("sign", F.lit(-1))])
+
+
+def applied_files(warehouse: Warehouse) -> DataFrame:
+    """The ``table_name``, ``load_date`` and ``source_file`` of every file whose rows are in the fact."""
+    if revision := warehouse.table("silver", "sales").notes.get(REVISION):
+        return warehouse.table("silver", "sales_files").read(map(_label, range(1, revision + 1)))
+    return small_frame(warehouse.spark, [], _FILES)
+
+
+def unapplied_drops(warehouse: Warehouse, zone: LandingZone) -> RawTables:
+    """The records of the zone's files that the fact lacks, each under its own header.
+
+    They are found from a listing, so no applied file is opened.
+    """
+
+    def records(entity: Entity) -> DataFrame:
+        days = zone.load_dates(entity.name)
+        paths = [(source_file(path), path) for day in days for path in zone.drop_files(entity.name, day)]
+        listed = small_frame(zone.spark, paths, "source_file string, path string")
+        new = [row.path for row in listed.join(applied_files(warehouse), "source_file", "anti").collect()]
+        groups = zone.by_header(new) or {tuple(entity.columns): []}
+        return stack(zone.read_files(group, header) for header, group in groups.items())
 
+    return RawTables(*in_parallel(zone.spark, records, ENTITIES))
 
-def _label(revision: int) -> str:
-    return f"revision-{revision:06d}"
 
+def history(warehouse: Warehouse, table: str, key: str, buckets: int | None = None) -> BucketedTable:
+    """The typed rows of a table's applied files, in buckets of one of its ``JOIN_KEYS``."""
+    return BucketedTable(warehouse.table("silver", f"{table}_by_{key}"), key, buckets)
 
-def _marked(raw: RawTables, pending: DataFrame | None) -> RawTables:
-    """The raw tables with a column that tells the rows of the pending files; without a list, all rows are new."""
-    if pending is None:
-        return RawTables(*(rows.withColumn(_IS_NEW[entity.name], F.lit(True)) for entity, rows in raw))
+
+def _label(revision: int, kind: str = REVISION) -> str:
+    return f"{kind}-{revision:06d}"
+
+
+def _partition() -> Column:
+    return F.format_string("%s-%06d", F.when(F.col("waits_for").isNull(), _STATES[0]).otherwise(_STATES[1]), REVISION)
+
+
+def _rows_of_files(raw: RawTables, files: DataFrame) -> RawTables | None:
+    """A stored copy of the rows that came in the listed files; None if the list is empty."""
     # A plain list of dates, which the calendar bounds, lets the scan skip the files of all other days.
-    on_pending_day = F.col("load_date").isin([day for (day,) in pending.select("load_date").distinct().collect()])
-    listed = broadcast_if_small(pending, MAX_BROADCAST_KEYS)
+    days, listed = together(
+        files.sparkSession,
+        lambda: [day for (day,) in files.select("load_date").distinct().collect()],
+        lambda: broadcast_if_small(files, MAX_BROADCAST_KEYS),
+    )
 
-    def mark(name: str, rows: DataFrame) -> DataFrame:
-        found = rows.join(listed.where(F.col("table_name") == name), list(LINEAGE), "left")
-        return found.select(*rows.columns, (on_pending_day & F.col("table_name").isNotNull()).alias(_IS_NEW[name]))
+    def copy(table: tuple[Entity, DataFrame]) -> DataFrame:
+        entity, rows = table
+        own = listed.where(F.col("table_name") == entity.name)
+        return materialize(without_lineage(rows.where(F.col("load_date").isin(days)).join(own, list(LINEAGE), "semi")))
 
-    return RawTables(*(mark(entity.name, rows) for entity, rows in raw))
+    return RawTables(*in_parallel(files.sparkSession, copy, raw)) if days else None
 
 
-def _touched(marked: RawTables) -> tuple[DataFrame, RawTables]:
-    """The ids of the orders that new rows bear on, and the raw rows needed to join just these.
+def _keep_history(
+    warehouse: Warehouse, new: RawTables, hot: HotJoinKeys, revision: int, buckets: int | None = None
+) -> None:
+    def keep(name: str, key: str) -> None:
+        table, rows = history(warehouse, name, key, buckets), without_lineage(getattr(new, name))
+        # This copy only leads from a customer to the ids of their orders.
+        rows = rows.select(key, "order_id") if (name, key) == ("orders", "customer_id") else rows
+        store = table.replace if revision == 1 else table.append
+        store(rows.where(F.col(key).isNotNull()), label=_label(revision), hot=hot[name][key])
 
-    While the ids are few enough to broadcast, the history is only scanned and never shuffled.
-    """
+    together(warehouse.spark, *(partial(keep, name, key) for name, keys in JOIN_KEYS.items() for key in keys))
+
+
+def _with_stored_hot_keys(warehouse: Warehouse, hot: HotJoinKeys) -> HotJoinKeys:
+    return {name: {key: history(warehouse, name, key).hot | hot[name][key] for key in hot[name]} for name in hot}
+
+
+def _with_partners(warehouse: Warehouse, new: RawTables, label: str) -> RawTables:
+    """The new rows, and the earlier ones that share a fact row with one of them."""
+
+    def rows(name: str, key: str, keys: DataFrame) -> DataFrame:
+        # The history may hold this revision's rows already, or those of an attempt that stopped.
+        found = history(warehouse, name, key).having(keys, "_batch").where(F.col("_batch") != label).drop("_batch")
+        return stack([_marked(name, getattr(new, name), True), _marked(name, found, False)])
+
+    rejoined = materialize(rows("orders", "customer_id", new.customers).select("order_id"))
+    orders = materialize(rows("orders", "order_id", rejoined.union(new.sales.select("order_id"))))
+    return RawTables(rows("customers", "customer_id", orders), orders, rows("sales", "order_id", rejoined))
+
+
+def _remove_answered(warehouse: Warehouse, new: RawTables, label: str) -> tuple[set[str], DataFrame]:
+    """Log the waiting rows whose order or customer is new. Returns their partitions, and the other rows of these."""
+    fact, removed = warehouse.table("silver", "sales"), warehouse.table("silver", "sales_removed")
+    arrived = new.orders.select(_reference("order_id")).union(new.customers.select(_reference("customer_id")))
+    arrived = materialize(arrived.distinct())
+    among_arrived = partial(lookup_join, right=arrived, key="waits_for", max_rows=MAX_BROADCAST_KEYS)
+
+    waiting = fact.read(name for name in fact.partitions if name.startswith(_STATES[1]))
+    removed.append(among_arrived(waiting, how="semi"), label)
+    reopened = partition_labels(removed.read([label]), _partition())
+    return reopened, among_arrived(fact.read(reopened), how="anti")
 
-    def ids_in(key: str, *parts: DataFrame) -> DataFrame:
-        return materialize(stack(part.select(key) for part in parts).dropna().distinct())
 
-    new = {entity.name: rows.where(_IS_NEW[entity.name]) for entity, rows in marked}
-    of_changed = _having(marked.orders, ids_in("customer_id", new["customers"]))
-    ids = ids_in("order_id", of_changed, new["orders"], new["sales"])
-    sales = stack([_having(marked.sales, ids), new["sales"].where(F.col("order_id").isNull())])
-    orders, sales = in_parallel(ids.sparkSession, materialize, (_having(marked.orders, ids), sales))
-    return ids, RawTables(materialize(_having(marked.customers, ids_in("customer_id", orders))), orders, sales)
+def _marked(name: str, rows: DataFrame, is_new: bool) -> DataFrame:
+    return rows.withColumn(_IS_NEW[name], F.lit(is_new))
 
 
-def _having(rows: DataFrame, ids: DataFrame, how: str = "semi") -> DataFrame:
-    return lookup_join(rows, ids, ids.columns[0], how, MAX_BROADCAST_KEYS)
+def _reference(key: str) -> Column:
+    """How a waiting row names an order or a customer. A null key is never waited for."""
+    return F.concat(F.lit(f"{key}="), F.col(key).cast("string")).alias("waits_for")
 
 
-def _added_rows(marked: RawTables, revision: int) -> DataFrame:
-    """The fact rows of these tables, except the settled ones that were stored before."""
-    new_customer, new_order, new_sale = (F.col(name) for name in _IS_NEW.values())
-    lacks_order = F.col("order_id").isNotNull() & new_order.isNull()
-    lacks_customer = F.col("customer_id").isNotNull() & new_customer.isNull()
-    fact = wide_fact(marked).withColumns({"is_waiting": lacks_order | lacks_customer, REVISION: F.lit(revision)})
-    return fact.where(F.col("is_waiting") | new_sale | new_order | new_customer).drop(*_IS_NEW.values())
+def _new_fact_rows(marked: RawTables, hot: HotJoinKeys, revision: int) -> DataFrame:
+    """The fact rows of these tables in which a new row takes part."""
+    new_customer, new_order, new_sale = map(F.col, _IS_NEW.values())
+    waits_for = F.when(new_order.isNull(), _reference("order_id"))
+    waits_for = waits_for.when(new_customer.isNull(), _reference("customer_id"))
+    fact = wide_fact(marked, hot).where(new_sale | new_order | new_customer)
+    return fact.withColumns({"waits_for": waits_for, REVISION: F.lit(revision)}).drop(*_IS_NEW.values())

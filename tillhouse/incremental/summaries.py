@@ -1,66 +1,132 @@
-"""Keep gold tables equal to a full rebuild, recomputing only the groups that the sales fact changed.
+"""Keep gold tables equal to a full rebuild, reading only the rows that the sales fact gained or lost.
 
-A table copies the fact's notes, with its revision, in the same step as its rows.
+These are added to stored partial aggregates, ``silver.{table}_partials``. The groups that they touch
+are then finished from there and merged into the gold table. Both tables copy the fact's notes, with
+its revision, in the same step as their rows, so no change is ever added twice.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import RawTables
 from tillhouse.functions.dates import month_label
-from tillhouse.incremental.sales_fact import REVISION, refresh_sales_fact
+from tillhouse.functions.money import lifetime_value
+from tillhouse.incremental import partials
+from tillhouse.incremental.sales_fact import REVISION, fact_changes, refresh_sales_fact
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS, lookup_join
-from tillhouse.operators.merge import clustered, key_bucket, partition_labels
+from tillhouse.operators.merge import Merge, key_bucket, newest_by, partition_labels
 from tillhouse.plans import gold
-from tillhouse.plans.fact import as_weighted
-from tillhouse.runtime import in_parallel, materialize, small_frame
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.runtime import in_parallel, materialize
+from tillhouse.sources.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A gold table whose rows each depend on the fact rows of one value of ``key``."""
+    """A gold table with a row for each of its ``groups``, and a distinct count of the column ``member``."""
 
     name: str
-    key: str
+    groups: tuple[str, ...]
+    member: str
     partition: Callable[[str], Column]
-    compute: Callable[[DataFrame], DataFrame]
+    measures: Callable[[], dict[str, Column]]
 
+    @property
+    def key(self) -> str:
+        return self.groups[0]
 
-DAILY_SUMMARY = Summary("daily_sales_summary", "order_date", month_label, gold.daily_metrics)
-CUSTOMER_LTV = Summary("customer_ltv", "customer_id", key_bucket, gold.customer_ltv)
+    @property
+    def adding(self) -> Merge:
+        return Merge(self.key, partial(self.partition, self.key), partials.combine_sql(self.groups))
 
+    @property
+    def replacing(self) -> Merge:
+        """A group that lost all its rows is stored without any, and so hides what it was before."""
+        shown = f"SELECT * EXCEPT (fact_rows, {REVISION}) FROM merged WHERE fact_rows > 0"
+        return Merge(self.key, partial(self.partition, self.key), newest_by(REVISION, *self.groups), shown)
 
-def refresh_summary(warehouse: Warehouse, summary: Summary) -> None:
-    """Bring a gold table up to the stored sales fact. Groups that lose all their rows disappear."""
-    source, table = warehouse.table("silver", "sales"), warehouse.table("gold", summary.name)
-    notes, seen = source.notes, table.notes
+    def partials_in(self, warehouse: Warehouse) -> Table:
+        return warehouse.table("silver", f"{self.name}_partials")
+
+    def finished(self, combined: DataFrame, revision: int) -> DataFrame:
+        measures = (column.alias(name) for name, column in self.measures().items())
+        totals = partials.group_totals(combined, self.groups)
+        return totals.select(*self.groups, *measures, "fact_rows", F.lit(revision).alias(REVISION))
+
+
+def _daily_measures() -> dict[str, Column]:
+    return {
+        "daily_revenue": partials.revenue(),
+        "daily_orders": F.col("order_rows"),
+        "unique_customers": F.col("members"),
+        "avg_order_price": partials.mean_price(),
+        "total_discount_amount": F.col("discounts").cast("double"),
+    }
+
+
+def _customer_measures() -> dict[str, Column]:
+    return {
+        "total_revenue": partials.revenue(),
+        "avg_order_value": partials.mean_price(),
+        "total_orders": F.col("order_rows"),
+        "last_order_date": F.col("last_day"),
+        "first_order_date": F.col("first_day"),
+        "unique_products_bought": F.col("members"),
+        "days_customer_active": F.datediff("last_day", "first_day").cast("bigint"),
+        "clv": lifetime_value(partials.revenue(), "order_rows"),
+    }
+
+
+DAILY_SUMMARY = Summary("daily_sales_summary", ("order_date",), "customer_id", month_label, _daily_measures)
+CUSTOMER_LTV = Summary("customer_ltv", ("customer_id", "customer_name"), "product_code", key_bucket, _customer_measures)
+
+
+def refresh_summary(warehouse: Warehouse, summary: Summary, rebuild: bool = False) -> None:
+    """Bring a gold table up to the stored sales fact; with ``rebuild``, from all its rows. Emptied groups disappear."""
+    notes, state = warehouse.table("silver", "sales").notes, summary.partials_in(warehouse)
     if REVISION not in notes:
         raise ValueError("silver.sales was not stored by refresh_sales_fact")
-    if seen == notes:
-        return
-    fact, key, partition = source.read(), summary.key, summary.partition(summary.key)
-    if seen.get("history") != notes["history"]:
-        table.replace(clustered(summary.compute(as_weighted(fact)), partition), partition, notes)
-        return
-
-    # The null group is always redone: it is the only one that a sale leaves, when its order arrives.
-    has_key = F.col(key).isNotNull()
-    changed = materialize(fact.where(has_key & (F.col(REVISION) > seen[REVISION])).select(key).distinct())
-    touched = partition_labels(changed.union(small_frame(warehouse.spark, [(None,)], changed.schema)), partition)
-    rows = lookup_join(fact.where(has_key), changed, key, "semi", MAX_BROADCAST_KEYS)
-    fresh = summary.compute(as_weighted(rows.unionByName(fact.where(~has_key))))
-    kept = table.read(touched).where(has_key).join(changed, key, "anti")
-    table.replace_partitions(clustered(fresh.unionByName(kept), partition), partition, touched, notes)
-
-
-def refresh_all(warehouse: Warehouse, raw: RawTables) -> None:
-    """Apply new drops to the sales fact, the daily summary, lifetime values and the top customers."""
-    refresh_sales_fact(warehouse, raw)
-    in_parallel(warehouse.spark, lambda summary: refresh_summary(warehouse, summary), (DAILY_SUMMARY, CUSTOMER_LTV))
+
+    def changed_partials(since: int) -> DataFrame:
+        changes = fact_changes(warehouse, since)
+        coded = partials.with_product_codes(warehouse, changes) if summary.member == "product_code" else changes
+        return partials.as_partials(coded, summary.groups, summary.member)
+
+    def changed_groups(since: int) -> DataFrame:
+        if not since:
+            return summary.finished(state.read(), notes[REVISION])
+        touched = summary.adding.combined(_partials_of(state, summary, fact_changes(warehouse, since)))
+        return materialize(summary.finished(touched, notes[REVISION]))
+
+    published = warehouse.table("gold", summary.name)
+    steps = (state, summary.adding, changed_partials), (published, summary.replacing, changed_groups)
+    for table, merge, rows in steps:
+        if rebuild or table.notes.get("history") != notes["history"]:
+            merge.start(table, rows(0), notes)
+        elif table.notes != notes:
+            merge.apply(table, rows(table.notes[REVISION]), notes)
+
+
+def refresh_top_customers(warehouse: Warehouse, rebuild: bool = False) -> None:
     ltv, top = warehouse.table("gold", CUSTOMER_LTV.name), warehouse.table("gold", "high_value_customers")
-    if top.notes != ltv.notes:
+    if rebuild or top.notes != ltv.notes:
         top.replace(gold.high_value_customers(ltv.read()), notes=ltv.notes)
+
+
+def refresh_all(warehouse: Warehouse, raw: RawTables, buckets: int | None = None) -> None:
+    """Apply new drops to the sales fact, the daily summary, lifetime values and the top customers."""
+    refresh_sales_fact(warehouse, raw, buckets)
+    in_parallel(warehouse.spark, partial(refresh_summary, warehouse), (DAILY_SUMMARY, CUSTOMER_LTV))
+    refresh_top_customers(warehouse)
+
+
+def _partials_of(state: Table, summary: Summary, changes: DataFrame) -> DataFrame:
+    """The stored partial aggregates, not yet combined, of the keys that occur in the changes. Null is one."""
+    text = F.concat_ws("", summary.key).alias("_key")
+    keys, version = materialize(changes.select(summary.key, text).distinct()), state.version
+    labels = partition_labels(keys, summary.partition(summary.key)) | version.waiting
+    rows = version.only(*labels).stored(keys.sparkSession)
+    return lookup_join(rows.select("*", text), keys.select("_key"), "_key", "semi", MAX_BROADCAST_KEYS)
