@@ -58,7 +58,7 @@ def test_erasure_leaves_no_file_with_the_details_and_keeps_the_revenue(spark, zo
     put_day(zone, FIRST)
     run_day(zone, warehouse, FIRST, products)
     ids = small_frame(spark, [(1002,), (None,)], "customer_id bigint")
-    assert erase_customers(warehouse, ids, products) == []
+    assert erase_customers(warehouse, ids) == []
 
     stored = "".join(str(pq.read_table(path).to_pydict()) for path in local(warehouse.root).rglob("part-*.parquet"))
     assert "ANA SILVA" in stored and not any(word in stored.lower() for word in ("bo chen", "cy diaz", "bo@example"))
@@ -69,7 +69,7 @@ def test_erasure_leaves_no_file_with_the_details_and_keeps_the_revenue(spark, zo
     # Another run changes nothing, and only names the folders that it did not write itself.
     report, later = rows_of(erasure_report(warehouse)), Warehouse(spark, warehouse.root, warehouse.name)
     assert ("bronze_customers", True, 2, 1, 0, 0) in report
-    left = erase_customers(later, ids.limit(0), products)
+    left = erase_customers(later, ids.limit(0))
     assert rows_of(erasure_report(later)) == report and len(left) == 6 and all(local(path).exists() for path in left)
 
 
@@ -94,6 +94,14 @@ def test_changes_between_exports_and_a_rerun_of_one_date(zone, warehouse):
     assert_same_rows(rows_of(log.read().drop("old_values", "new_values")), second + third[1:])
 
 
+def test_sent_columns_named_like_the_lineage_are_compared_as_sent(zone, warehouse):
+    put_file(zone, "sales", FIRST, "sale_id,source_file,load_date\ns1,till,x\ns2,till,x\n")
+    put_file(zone, "sales", SECOND, "sale_id,source_file,load_date\ns1,till,x\ns2,web,x\n")
+    log = warehouse.table("silver", "export_changes")
+    log_changes(zone, log)
+    assert rows_of(log.read().drop("old_values", "new_values")) == [("sales", SECOND, "s2", "changed", "source_file")]
+
+
 def test_the_change_log_of_a_shop_matches_brute_force(spark, shop):
     files, drops = defaultdict(list), defaultdict(lambda: defaultdict(dict))
     for path, _, line in sorted(Export(spark, shop).export_lines.collect()):

@@ -14,6 +14,7 @@ def test_generated_data_reaches_gold(spark, tmp_path, capsys):
     assert "product_performance" in capsys.readouterr().out
     totals = spark.sql("SELECT count(product_id), sum(order_count) FROM from_cli_gold.product_performance")
     assert totals.first() == (5, 700)
+    assert main(["audit", *stored]) == main(["recover", *landing]) == 0
 
     assert main(["run-day", *landing, *stored, "--date", "2024-05-07"]) == 1
     assert main(["watch", *landing, *stored, "--table", "sales"]) == 0

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tillhouse.cli import main
 from tillhouse.entities import STATUSES
 from tillhouse.sources import queries
 from tillhouse.sources.export import Export
-from tillhouse.sources.synthetic import PRODUCTS, Generator
+from tillhouse.sources.synthetic import PRODUCTS, Generator, default_products
 
 TODAY = date(2024, 2, 10)
 
@@ -84,3 +85,37 @@ def test_made_up_rows_fit_the_real_ones(spark, awkward):
     assert orders.join(export.customers, "customer_id", "semi").count() == export.orders.count()
     sales = queries.generate_sales(spark, awkward)
     assert rows_of(sales.select("order_id")) == rows_of(export.orders.select("order_id"))
+
+
+@pytest.fixture(scope="module")
+def long_list(spark, tmp_path_factory) -> str:
+    path = str(tmp_path_factory.mktemp("products") / "list")
+    products = spark.range(1_000_000).selectExpr("id AS product_id", "'item, no. ' || id AS product", "'x' AS category")
+    products.write.parquet(path)
+    return path
+
+
+def test_a_million_products_pass_neither_the_driver_nor_the_plan(spark, long_list, monkeypatch):
+    products, fetched = spark.read.parquet(long_list), []
+    collect = type(products).collect
+    monkeypatch.setattr(type(products), "collect", lambda rows: fetched.append(collect(rows)) or fetched[-1])
+    orders = Generator(TODAY).selling(products).orders(Generator(TODAY).customers(spark, 10), 5000)
+
+    assert sum(map(len, fetched)) < 20 and "item, no." not in orders._jdf.queryExecution().toString()
+    drawn = [int(order.product.removeprefix("item, no. ")) for order in orders.collect()]
+    per_tenth = Counter(number // 100_000 for number in drawn)
+    assert len(drawn) == 5000 and sorted(per_tenth) == list(range(10)) and min(per_tenth.values()) > 400
+
+
+def test_every_product_of_a_landed_twin_is_in_a_long_list(spark, awkward, long_list, zone):
+    options = ["--landing", zone.root, "--date", str(TODAY), "--like", awkward, "--products", long_list]
+    assert main(["generate", *options]) == 0
+    export, orders = Export(spark, awkward), zone.read_drop("orders", TODAY)
+    assert orders.join(spark.read.parquet(long_list), "product").count() == orders.count() == export.orders.count()
+    assert zone.read_drop("sales", TODAY).join(orders, "order_id").count() == export.sales.count()
+
+
+def test_a_joined_list_gives_the_orders_of_the_built_in_one(spark):
+    expected = rows_of(Generator(TODAY).drop(spark, orders=200).orders)
+    for products in (default_products(spark).repartition(3), default_products(spark).limit(0)):
+        assert rows_of(Generator(TODAY).selling(products).drop(spark, orders=200).orders) == expected

@@ -5,25 +5,31 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, TABLE_NAMES
 from tillhouse.incremental import queries as incremental
+from tillhouse.incremental.sales_fact import unapplied_drops
 from tillhouse.incremental.summaries import refresh_all
 from tillhouse.models import queries as models
 from tillhouse.plans import previews
 from tillhouse.plans import queries as plans
+from tillhouse.plans.audit import TotalsMismatch, audit_report
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.bronze import ingest
 from tillhouse.plans.daily_run import run_day
 from tillhouse.plans.erasure import dormant_customers, erase_customers
 from tillhouse.plans.from_catalog import build_layers, layer_report
 from tillhouse.plans.gold import control_totals
+from tillhouse.plans.retraction import loss_report, retract_files, table_totals
+from tillhouse.plans.sharing import MIN_GROUP_SIZE, publish_share
 from tillhouse.quality import queries as quality
 from tillhouse.quality.changes import log_changes
 from tillhouse.reports import queries as reports
-from tillhouse.runtime import session
+from tillhouse.runtime import materialize, session
 from tillhouse.sources import queries as sources
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.export import Export
@@ -50,14 +56,14 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a drop was missing or rejected."""
+    """Run a command. The exit status is 1 if a drop was missing or rejected, or control totals differ."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         options.run(options)
-    except DropRejected as rejection:
-        log.error("%s", rejection)
+    except (DropRejected, TotalsMismatch) as fault:
+        log.error("%s", fault)
         return 1
     return 0
 
@@ -65,7 +71,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _generate(options: argparse.Namespace) -> None:
     """Land made-up customers, orders and sales as one day's drops."""
     generator = Generator(options.date, options.seed, None if options.unique_ids else ACCOUNT_NUMBERS)
-    raw = generator.selling(_products(options)).drop(session(), options.customers, options.orders, options.sales)
+    generator = generator.selling(_products(options) if options.products else None)
+    if options.like:
+        raw = generator.twin(Export(session(), options.like).raw)
+    else:
+        raw = generator.drop(session(), options.customers, options.orders, options.sales)
     _zone(options).land_day(raw, options.date)
 
 
@@ -74,6 +84,11 @@ def _land(options: argparse.Namespace) -> None:
     _zone(options).land_history(Export(session(), options.export).raw, options.dates)
 
 
+def _recover(options: argparse.Namespace) -> None:
+    """Finish the landings that were cut off while they replaced a drop."""
+    log.info("finished the landings of: %s", ", ".join(_zone(options).recover()) or "no table")
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Replace the bronze tables by one day's drops."""
     ingest(_zone(options), _warehouse(options), options.date, options.tables)
@@ -83,7 +98,7 @@ def _run_day(options: argparse.Namespace) -> None:
     """Take one day's drops through bronze and silver to gold."""
     warehouse = _warehouse(options)
     products = None if options.sent_ids else _products(options)
-    written = run_day(_zone(options), warehouse, options.date, products, options.resume)
+    written = run_day(_zone(options), warehouse, options.date, products, options.resume, buckets=options.buckets)
     log.info("stored %s", ", ".join(".".join(step) for step in written))
     control_totals(warehouse).show(truncate=False)
 
@@ -97,8 +112,32 @@ def _backfill(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Apply an export's new drops to the stored sales fact and gold tables."""
-    refresh_all(_warehouse(options), Export(session(), options.export).raw)
+    """Apply the new files of a landing zone or an export to the stored sales fact and gold tables."""
+    warehouse = _warehouse(options)
+    raw = unapplied_drops(warehouse, _zone(options)) if options.landing else Export(session(), options.export).raw
+    refresh_all(warehouse, raw.where(F.col("load_date") >= options.since) if options.since else raw, options.buckets)
+
+
+def _audit(options: argparse.Namespace) -> None:
+    """Hold the stored silver and gold files against the totals observed when they were written."""
+    report = materialize(audit_report(_warehouse(options)))
+    report.show(report.count(), truncate=False)
+    if damaged := sorted({f"{row.layer}.{row.table_name}" for row in report.where("NOT agrees").collect()}):
+        raise TotalsMismatch(f"changed since they were written: {', '.join(damaged)}")
+
+
+def _retract(options: argparse.Namespace) -> None:
+    """Withdraw files that were sent in error from bronze, silver and gold, and show what each table lost."""
+    warehouse = _warehouse(options)
+    before = table_totals(warehouse)
+    retract_files(warehouse, session().read.text(options.files).toDF("source_file"))
+    loss_report(before, table_totals(warehouse)).show(truncate=False)
+
+
+def _share(options: argparse.Namespace) -> None:
+    """Store a pseudonymised copy of an export's tables in a warehouse for analysts."""
+    secret = Path(options.secret_file).read_bytes().rstrip(b"\r\n")
+    publish_share(Export(session(), options.export).raw, _warehouse(options), secret, options.min_group_size)
 
 
 def _from_catalog(options: argparse.Namespace) -> None:
@@ -117,7 +156,7 @@ def _erase(options: argparse.Namespace) -> None:
     """Erase the names and emails of dormant or listed customers, and print the earlier folders to remove."""
     warehouse = _warehouse(options)
     ids = session().read.parquet(options.ids) if options.ids else dormant_customers(warehouse, options.dormant_since)
-    for folder in erase_customers(warehouse, ids, _products(options)):
+    for folder in erase_customers(warehouse, ids):
         print(folder)
 
 
@@ -170,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         "products": {"help": "Parquet product list; by default the generator's five products"},
         "date": {"type": date.fromisoformat, "default": date.today(), "help": "load date; by default today"},
         "dates": {"type": date.fromisoformat, "nargs": "+", "help": "load dates; by default all"},
+        "buckets": {"type": int, "help": "number of buckets for the tables that later rows are joined to"},
     }
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -184,25 +224,40 @@ def _parser() -> argparse.ArgumentParser:
     generate = command("generate", _generate, "landing", "date", "products")
     for table, count in zip(TABLE_NAMES, (1000, 5000, 5000)):
         generate.add_argument(f"--{table}", type=int, default=count, help=f"number of {table}")
+    generate.add_argument("--like", metavar="EXPORT", help="take the sizes, customer ids and countries from an export")
     generate.add_argument("--seed", type=int, default=42)
     generate.add_argument("--unique-ids", action="store_true", help="never repeat a customer id; for large runs")
 
     command("land", _land, "export", "landing", "dates")
+    command("recover", _recover, "landing")
     command("ingest", _ingest, "landing", "warehouse", "name", "date").add_argument(
         "--tables", nargs="+", default=TABLE_NAMES
     )
-    daily = command("run-day", _run_day, "landing", "warehouse", "name", "date", "products")
+    daily = command("run-day", _run_day, "landing", "warehouse", "name", "date", "products", "buckets")
     daily.add_argument("--resume", action="store_true", help="finish this date's stopped run instead of starting over")
     daily.add_argument("--sent-ids", action="store_true", help="identify products by the ids that the orders bring")
     command("backfill", _backfill, "landing", "warehouse", "name", "dates", "products")
-    command("refresh", _refresh, "export", "warehouse", "name")
+    command("audit", _audit, "warehouse", "name")
     command("changes", _changes, "landing", "warehouse", "name", "dates")
 
+    refresh = command("refresh", _refresh, "warehouse", "name", "buckets")
+    source = refresh.add_mutually_exclusive_group(required=True)
+    for option in ("landing", "export"):
+        source.add_argument(f"--{option}", help=shared[option]["help"])
+    refresh.add_argument("--since", type=date.fromisoformat, help="look only at drops from this load date on")
+
+    command("retract", _retract, "warehouse", "name").add_argument(
+        "--files", required=True, help="text file with the source_file of one withdrawn file on each line"
+    )
+    share = command("share", _share, "export", "warehouse", "name")
+    share.add_argument("--secret-file", required=True, help="local file that holds the secret of the tokens")
+    share.add_argument("--min-group-size", type=int, default=MIN_GROUP_SIZE, help="ids per country and signup year")
+
     from_catalog = command("from-catalog", _from_catalog, "products")
     for option, default in (("catalog", "spark_catalog"), ("prefix", "commercial"), ("format", "parquet")):
         from_catalog.add_argument(f"--{option}", default=default, help=f"by default {default}")
 
-    whom = command("erase", _erase, "warehouse", "name", "products").add_mutually_exclusive_group(required=True)
+    whom = command("erase", _erase, "warehouse", "name").add_mutually_exclusive_group(required=True)
     whom.add_argument("--dormant-since", type=date.fromisoformat, help="those of whom nothing landed from this day on")
     whom.add_argument("--ids", help="Parquet table with a customer_id column")
 

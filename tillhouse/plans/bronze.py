@@ -7,7 +7,7 @@ from tillhouse.entities import TABLE_NAMES
 from tillhouse.runtime import in_parallel
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import LandingZone
-from tillhouse.sources.warehouse import Version, Warehouse
+from tillhouse.sources.warehouse import Table, Version, Warehouse
 
 
 def ingest(
@@ -22,14 +22,26 @@ def ingest(
     Raises ``DropRejected`` if a drop is missing or its files differ in header. No table changes
     until all of them are written, so a rejected day leaves every one as it was.
     """
+    for table, version in stage_drops(zone, warehouse, load_date, tables, notes):
+        table.publish(version)
+
+
+def stage_drops(
+    zone: LandingZone,
+    warehouse: Warehouse,
+    load_date: date,
+    tables: Sequence[str] = TABLE_NAMES,
+    notes: dict | None = None,
+) -> list[tuple[Table, Version]]:
+    """The first half of ``ingest``: each bronze table with its new version, written but not yet published."""
     warehouse.create_layer("bronze")
     drops = dict(zip(tables, in_parallel(zone.spark, lambda name: zone.read_drop(name, load_date), tables)))
 
-    def stage(name: str) -> Version:
-        return warehouse.table("bronze", name).stage(drops[name], notes=notes)
+    def stage(name: str) -> tuple[Table, Version]:
+        table = warehouse.table("bronze", name)
+        return table, table.stage(drops[name], notes=notes)
 
-    for name, version in zip(tables, in_parallel(zone.spark, stage, tables)):
-        warehouse.table("bronze", name).publish(version)
+    return in_parallel(zone.spark, stage, tables)
 
 
 def adopt_export(warehouse: Warehouse, export: Export) -> None:

@@ -1,18 +1,21 @@
-"""Erase customers' names and emails from the ten stored tables, keeping every row and all revenue."""
+"""Erase customers' names and emails from the stored tables, keeping every row and all revenue."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.entities import CUSTOMERS, ORDERS
 from tillhouse.functions.parsing import parse
+from tillhouse.incremental.sales_fact import REVISION
+from tillhouse.incremental.summaries import CUSTOMER_LTV, refresh_summary, refresh_top_customers
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS, column_named, lookup_join
-from tillhouse.plans.gold import publish_gold
+from tillhouse.plans.gold import republish_gold
 from tillhouse.runtime import in_parallel, stack
 from tillhouse.sources.warehouse import Table, Warehouse
 
-# The tables that hold personal details, with their name and email columns.
+# The tables of the daily run that hold personal details, with their name and email columns.
 PERSONAL_COLUMNS = {
     ("bronze", "customers"): ("name", "email"),
     ("silver", "customers"): ("name", "email"),
@@ -22,6 +25,9 @@ PERSONAL_COLUMNS = {
     ("gold", "high_value_customers"): ("customer_name", None),
 }
 
+_PERSONAL_FIELDS = {name for names in PERSONAL_COLUMNS.values() for name in names if name}
+_BY_NAME = ("customer_ltv", "high_value_customers")
+
 
 def dormant_customers(warehouse: Warehouse, cutoff: date) -> DataFrame:
     """The known ids for which neither a customer row nor an order has landed since the cut-off."""
@@ -36,8 +42,11 @@ def dormant_customers(warehouse: Warehouse, cutoff: date) -> DataFrame:
     return ids.where("is_dormant").select("customer_id")
 
 
-def erase_customers(warehouse: Warehouse, ids: DataFrame, products: DataFrame | None) -> list[str]:
-    """Blank the details of the ``customer_id``s in bronze and silver, and rebuild the customers' gold tables.
+def erase_customers(warehouse: Warehouse, ids: DataFrame) -> list[str]:
+    """Blank the names and emails of the ``customer_id``s in every table that has such a column beside them.
+
+    That covers the daily run, refreshes, merges, backfills and the star. Each table keeps its layout, so
+    its job goes on as before. Lifetime values and top customers are rebuilt, since an id's names merge.
 
     The ids are first added to ``silver.erased_customers``, and all ids of that log are erased, so
     running this again finishes a run that stopped, and changes nothing otherwise. The tables' earlier
@@ -48,15 +57,20 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame, products: DataFrame |
     log.replace(stack([ids, *([log.read()] if log.exists else [])]).select("customer_id").dropna().distinct())
 
     def blank(table: Table) -> None:
-        rows = _with_flag(table.read(), log)
-        details = {name: F.when(~F.col("_erased"), F.col(name)) for name in PERSONAL_COLUMNS[table.layer, table.name]}
-        present = {name: value for name, value in details.items() if name in rows.columns}
-        table.replace(rows.withColumns(present).drop("_erased"), notes=table.notes)
-
-    tables = [warehouse.table(*place) for place in PERSONAL_COLUMNS]
-    in_parallel(warehouse.spark, blank, [table for table in tables if table.layer != "gold"])
-    gold = [table for table in tables if table.layer == "gold"]
-    publish_gold(warehouse, products, [table.name for table in gold], gold[0].notes)
+        table.rewrite(lambda rows: _with_flag(rows, log).withColumns(_blanked(table)).drop("_erased"))
+
+    tables = [table for table in warehouse.tables() if _blanked(table)]
+    ltv = warehouse.table("gold", "customer_ltv").notes
+    is_refreshed = REVISION in ltv and REVISION in warehouse.table("silver", "sales").notes
+    is_published = "measure" in ltv
+    rebuilt = _BY_NAME if is_refreshed or is_published else ()
+    blanked = [table for table in tables if table.layer != "gold" or table.name not in rebuilt]
+    in_parallel(warehouse.spark, blank, blanked)
+    if is_refreshed:
+        refresh_summary(warehouse, CUSTOMER_LTV, rebuild=True)
+        refresh_top_customers(warehouse, rebuild=True)
+    elif is_published:
+        republish_gold(warehouse, _BY_NAME)
     return [folder for table in tables for folder in table.purge()]
 
 
@@ -75,6 +89,19 @@ def erasure_report(warehouse: Warehouse) -> DataFrame:
     return stack(counts(*place) for place in PERSONAL_COLUMNS)
 
 
+def _blanked(table: Table) -> dict[str, Column]:
+    """The table's stored columns that hold a name or an email, each as it is without those of ``_erased`` rows."""
+    schema, columns = StructType.fromJson(table.version.schema), {}
+    for field in schema if "customer_id" in schema.names else ():
+        column = column_named(field.name)
+        if field.name.lower() in _PERSONAL_FIELDS:
+            columns[field.name] = F.when(~F.col("_erased"), column)
+        for name in _PERSONAL_FIELDS.intersection(getattr(field.dataType, "names", ())):
+            unless_erased = F.when(~F.col("_erased"), column[name])
+            columns[field.name] = columns.get(field.name, column).withField(name, unless_erased)
+    return columns
+
+
 def _typed_id(rows: DataFrame) -> Column:
     return parse("customer_id", "bigint") if dict(rows.dtypes)["customer_id"] == "string" else F.col("customer_id")
 

@@ -13,16 +13,27 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, LINEAGE, ORDERS, TABLE_NAMES, Entity
 from tillhouse.operators.joins import column_named
-from tillhouse.periods import DORMANT_CUTOFF, LOAD_DATE, PREVIOUS_LOAD_DATE
+from tillhouse.periods import DORMANT_CUTOFF, LAST_MONTH_CLOSE, LOAD_DATE, PREVIOUS_LOAD_DATE
 from tillhouse.plans import gold
+from tillhouse.plans.audit import audit_report
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.billing import bill_orders
 from tillhouse.plans.bronze import adopt_export, ingest
 from tillhouse.plans.daily_run import run_day
+from tillhouse.plans.drills import landing_drill, replace_drill
 from tillhouse.plans.erasure import dormant_customers, erase_customers, erasure_report
 from tillhouse.plans.fact import weighted_fact
-from tillhouse.plans.silver import CUSTOMER_DETAILS, FACT_COLUMNS, build_silver, clean_customers, enrich_orders
-from tillhouse.runtime import in_parallel, scratch_folder, stack
+from tillhouse.plans.retraction import loss_report, retract_files, table_totals
+from tillhouse.plans.sharing import MIN_GROUP_SIZE, publish_share, shared_customer_revenue
+from tillhouse.plans.silver import (
+    CUSTOMER_DETAILS,
+    FACT_COLUMNS,
+    build_silver,
+    clean_customers,
+    enrich_orders,
+    look_up_orders,
+)
+from tillhouse.runtime import in_parallel, materialize, scratch_folder, stack
 from tillhouse.sources.export import Export
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.line_archive import archived_path, restore_to_scratch
@@ -108,6 +119,17 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     return _silver_warehouse(Export(spark, folder)).read("silver", "sales").select(*FACT_COLUMNS)
 
 
+def bucketed_silver_build(spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE) -> DataFrame:
+    """Store silver orders in buckets, and join the sales to them batch by batch without moving the other orders."""
+    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
+    adopt_export(warehouse, export)
+    build_silver(warehouse, ["customers", "orders"], buckets=spark.sparkContext.defaultParallelism)
+    fact, is_early = warehouse.table("silver", "sales"), F.col("load_date") <= first_load
+    for label, batch in (("first", is_early), ("later", ~is_early)):
+        fact.append(look_up_orders(warehouse, export.sales.where(batch)), label)
+    return fact.read().select(*FACT_COLUMNS)
+
+
 def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four gold tables from stored silver sales, and return their control totals."""
     export = Export(spark, folder)
@@ -116,6 +138,14 @@ def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
     return gold.control_totals(warehouse)
 
 
+def control_total_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold the stored silver and gold files against the totals that were observed while they were written."""
+    export = Export(spark, folder)
+    warehouse = _silver_warehouse(export)
+    gold.publish_gold(warehouse, export.products)
+    return audit_report(warehouse)
+
+
 def customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
     """Store revenue, orders, activity span and a simple lifetime value per customer."""
     fact = weighted_fact(Export(spark, folder).raw, "customer_name")
@@ -181,14 +211,54 @@ def backfill_load_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_erasure(spark: SparkSession, folder: str, cutoff: date = DORMANT_CUTOFF) -> DataFrame:
     """Store all ten tables, erase the dormant customers' names and emails, and count what remains."""
-    export, warehouse = Export(spark, folder), Warehouse.scratch(spark)
-    in_parallel(spark, lambda table: warehouse.table("bronze", table[0].name).replace(table[1]), export.raw)
-    build_silver(warehouse)
-    gold.publish_gold(warehouse, export.products)
-    erase_customers(warehouse, dormant_customers(warehouse, cutoff), export.products)
+    warehouse = _full_warehouse(Export(spark, folder))
+    erase_customers(warehouse, dormant_customers(warehouse, cutoff))
     return erasure_report(warehouse)
 
 
+def source_file_retraction(
+    spark: SparkSession, folder: str, suffix: str = "_retry.csv", load_date: date = LAST_MONTH_CLOSE
+) -> DataFrame:
+    """Store all ten tables, withdraw the retried files and one day's drops, and report what each table lost."""
+    warehouse, name = _full_warehouse(Export(spark, folder)), F.col("source_file")
+    before = materialize(table_totals(warehouse))
+    sent = stack(warehouse.read("bronze", table).select(name) for table in TABLE_NAMES)
+    retract_files(warehouse, sent.where(name.endswith(suffix) | name.contains(f"/{load_date}/")))
+    return loss_report(before, table_totals(warehouse))
+
+
+def masked_data_share(
+    spark: SparkSession, folder: str, secret: str = "share-2024", min_group_size: int = MIN_GROUP_SIZE
+) -> DataFrame:
+    """Publish a pseudonymised copy of the three tables, and work out each customer's revenue from that alone.
+
+    The default secret is public, and only fit for a trial like this.
+    """
+    share = Warehouse.scratch(spark)
+    publish_share(Export(spark, folder).raw, share, secret, min_group_size)
+    return shared_customer_revenue(share)
+
+
+def atomic_table_replace(
+    spark: SparkSession, folder: str, previous: date = PREVIOUS_LOAD_DATE, load_date: date = LOAD_DATE
+) -> DataFrame:
+    """A recovery drill: what SQL readers see while bronze is replaced by other rows and columns."""
+    zone = restore_to_scratch(Export(spark, folder).landing_lines, [previous, load_date])
+    return replace_drill(zone, Warehouse.scratch(spark), previous, load_date)
+
+
+def landing_crash_recovery(
+    spark: SparkSession,
+    folder: str,
+    old_through: date = LAST_MONTH_CLOSE,
+    previous: date = PREVIOUS_LOAD_DATE,
+    load_date: date = LOAD_DATE,
+) -> DataFrame:
+    """A recovery drill: what a landed date reads as while the job that lands it again keeps dying."""
+    raw, root = Export(spark, folder).raw, scratch_folder(spark, "landing")
+    return landing_drill(spark, root, raw.where(F.col("load_date") <= old_through), raw, previous, load_date)
+
+
 def _stored(layer: str, name: str, rows: DataFrame) -> DataFrame:
     table = Warehouse.scratch(rows.sparkSession).table(layer, name)
     table.replace(rows)
@@ -200,3 +270,12 @@ def _silver_warehouse(export: Export) -> Warehouse:
     adopt_export(warehouse, export)
     build_silver(warehouse)
     return warehouse
+
+
+def _full_warehouse(export: Export) -> Warehouse:
+    """All ten tables, with a bronze layer of its own that jobs may rewrite."""
+    warehouse = Warehouse.scratch(export.spark)
+    in_parallel(export.spark, lambda table: warehouse.table("bronze", table[0].name).replace(table[1]), export.raw)
+    build_silver(warehouse)
+    gold.publish_gold(warehouse, export.products)
+    return warehouse

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import REPORT_YEAR
 from tillhouse.plans.fact import weighted_fact
-from tillhouse.reports import customer_activity, customer_value, estimates, identity, products, revenue, statuses
+from tillhouse.reports import (
+    backlog,
+    customer_activity,
+    customer_value,
+    estimates,
+    identity,
+    products,
+    revenue,
+    statuses,
+)
 from tillhouse.sources.export import Export
 from tillhouse.sources.warehouse import Warehouse
 
@@ -143,3 +152,8 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Find the ids with a large share of the order rows, such as guest accounts and resellers."""
     return estimates.frequent_customers(Export(spark, folder).orders)
+
+
+def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day, the orders that were still to be shipped or delivered, by age and with their value."""
+    return backlog.open_order_backlog(Export(spark, folder).orders)
