@@ -1,10 +1,13 @@
 import html
+import math
+import random
 import re
+from xml.etree import ElementTree
 
 import pytest
 
 from tests.llm.samples import LONG_TEXT, pages, prose
-from tillhouse.llm import queries
+from tillhouse.llm import html_extraction, queries
 from tillhouse.llm.corpus import read_pages
 from tillhouse.llm.html_extraction import composite_density, extract_main_text, main_text
 
@@ -51,6 +54,74 @@ def test_a_part_that_reaches_the_threshold_is_kept_whole_however_small(part, tex
     assert main_text(page) == " ".join([*[A] * 12, text])
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['article class="post tag-social-media"', 'div class="content has-sidebar"', 'div class="widget Blog"', "form"],
+)
+def test_a_mark_never_removes_what_wraps_the_article(wrapper):
+    article = f"<{wrapper}><h3>Title</h3><p>{A}</p><p>{B}</p></{wrapper.split()[0]}>"
+    assert main_text(f'<ul>{LINKS}</ul>{article}<div class="widget"><h3>About</h3><p>{C}</p></div>') == f"Title {A} {B}"
+
+
+def test_nothing_of_the_article_is_cut():
+    parts = {
+        '<section id="related-work"><h2>Related work</h2><p>Little.</p></section>': "Related work Little.",
+        '<pre>x = 1 <span class="hljs-comment"># one</span></pre>': "x = 1 # one",
+        "<p>See <a>the annual report</a> and <a>the ruling</a>.</p>": "See the annual report and the ruling.",
+    }
+    page = f"<ul>{LINKS}</ul><div><h1>Title</h1><section>{f'<p>{A}</p>' * 9}</section>{''.join(parts)}</div>"
+    assert main_text(page) == " ".join(["Title", *[A] * 9, *parts.values()])
+
+
+def test_loose_text_beside_the_best_subtree_is_held_to_the_threshold():
+    page = f"<ul>{LINKS * 3}</ul><div>{B} <i>too</i><div>{f'<p>{A}</p>' * 5}</div>Back to <a>the top</a></div>"
+    assert main_text(page) == " ".join([B, "too", *[A] * 5])
+
+
+def test_depth_changes_nothing():
+    page = f"<nav><ul>{LINKS}</ul></nav><div><p>{A}</p><p>{B}</p></div><footer>{C}</footer>"
+    assert main_text("<font>" * 30_000 + page) == main_text(page) == f"{A} {B}"
+
+
+def brute_force(page: str) -> str:
+    """The method on a well-formed page of unmarked regions, with every count taken anew."""
+    body = ElementTree.fromstring(page)
+    parents = {child: parent for parent in body.iter() for child in parent}
+
+    def chars(*nodes) -> int:
+        return sum(len(text.strip()) for node in nodes for text in node.itertext())
+
+    def density(node) -> float:
+        text, linked = chars(node), chars(*node.iter("a"))
+        tags, links = max(len(node.findall(".//*")), 1), max(len(node.findall(".//a")), 1)
+        base = math.log(text / max(text - linked, 1) * linked + chars(*body.iter("a")) / chars(body) * text + math.e)
+        return text / tags * math.log(text / max(linked, 1) * tags / links, 1 + base)
+
+    path = [max(body.iter("div"), key=lambda node: sum(map(density, node)))]
+    while path[-1] in parents:
+        path.append(parents[path[-1]])
+
+    def kept(node) -> list[str]:
+        if node in path[1:]:
+            return [text for child in node for text in kept(child)]
+        return list(node.itertext()) if density(node) >= min(map(density, path)) else []
+
+    return " ".join(" ".join(kept(body)).split())
+
+
+def test_random_layouts_match_brute_force():
+    def region(depth: int) -> str:
+        if depth and draw.random() < 0.7:
+            return f"<div>{''.join(region(depth - 1) for _ in range(draw.randint(1, 4)))}</div>"
+        links = f" <a>{prose(draw.random(), 3)}</a> " * draw.choice((0, 0, 1, 5))
+        return f"<p>{prose(draw.random(), draw.choice((2, 10, 80)))}{links}</p>"
+
+    draw = random.Random(0)
+    for _ in range(200):
+        page = f"<body>{''.join(f'<div>{region(3)}</div>' for _ in range(3))}</body>"
+        assert main_text(page) == brute_force(page)
+
+
 def test_references_are_decoded_and_inline_tags_split_no_word():
     page = "<p>Fish\n &amp;\t<i>chi</i>ps&nbsp;&#x1F600; &lt;b&gt;</p><p>two</p>"
     assert main_text(page) == "Fish & chips 😀 <b> two"
@@ -69,10 +140,18 @@ def test_odd_rows(spark):
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
-def test_every_page_gives_its_article(spark, shop):
-    def article(page: str) -> str:
-        inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+def article_of(page: str) -> str:
+    inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
+
 
-    expected = {row.page_id: article(row.html) for row in read_pages(spark, shop).collect()}
+def test_every_page_gives_its_article(spark, shop):
+    expected = {row.page_id: article_of(row.html) for row in read_pages(spark, shop).collect()}
     assert {row.page_id: row.text for row in queries.main_texts(spark, shop).collect()} == expected
+
+
+def test_the_articles_are_found_by_density_and_not_by_their_tags(spark, shop, monkeypatch):
+    found = [row.html for row in read_pages(spark, shop).collect()]
+    assert all(main_text(re.sub("(</?)(?:article|nav|footer)>", r"\1div>", page)) == article_of(page) for page in found)
+    monkeypatch.setattr(html_extraction, "composite_density", lambda *_: 1.0)
+    assert not any(main_text(page) == article_of(page) for page in found)

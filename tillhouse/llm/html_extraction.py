@@ -5,14 +5,17 @@ whole body (Sun, Song and Liao, "DOM based content extraction via text density",
 is the subtree whose children's densities have the greatest sum. The lowest density on the path from
 there to the body is the threshold that further parts of the article have to reach.
 
-Density cannot tell a long reader comment from a paragraph. So what a page itself marks as menu,
-advert, comment and the like is taken out of the tree first.
+Menus and lists of links are told by their density alone. But density cannot tell a long reader comment
+from a paragraph. So prose that a page itself marks as a comment, advert, notice, sidebar, header or
+footer is neither chosen nor returned, unless it wraps the article.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +34,9 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer form".split())
+# All text in these counts as link text.
+_LINKING = frozenset("a menu nav".split())
 # An element whose end tag may be left out: the open elements that it ends, and those that shield them.
 _ENDED_BY = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -43,19 +48,24 @@ _ENDED_BY = {
     "a": ({"a"}, _BLOCKS),
 }
 
-# Words in an element's class, id or role that mark it as no part of an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
+# Words of a class, id or role that mark an element as no part of an article: those for others' texts,
+# and those for places in a layout. A name marks only if all its other words are neutral.
+_FOREIGN_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments promo replies reply sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer masthead
+    menu modal nav navbar navigation newsletter notice pagination popup related share sharing sidebar social
     subscribe toolbar widget""".split()
 )
+_NEUTRAL_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons container content entry form global header inline
+    inner item left links list main media page panel post posts primary reader right secondary section signup site
+    slot stories text thread top unit user wrap wrapper""".split()
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Browsers flatten deeper nesting too. The text of such elements goes to their ancestor.
-_MAX_DEPTH = 256
-_LINK_LIST_SHARE = 0.7
 _LAYOUT_SHARE = 0.9
 
 
@@ -63,7 +73,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the ``main_text`` of the whole ``html`` as ``text``, and its ``n_chars``.
 
     Every row gives one row, repeated or not, and no rows give none. A null id or url is passed on.
-    Null or empty html, or a page that is all furniture, gives the empty text.
+    Null or empty html, or a page that is all furniture, gives the empty text. A page may have any
+    length and depth, and other columns are ignored.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,33 +93,43 @@ def main_text(html: str) -> str:
     """
     nodes = _Tree.parse(html)
     _count(nodes)
-    nodes = _without_furniture(nodes)
-    _count(nodes)
+    _settle_marks(nodes)
     _weigh(nodes)
-    return " ".join(" ".join(map(_text, _content(nodes))).split())
+    path = _best(nodes[0]).path()
+    return " ".join("".join(_texts(_content(path), path[0])).split())
 
 
 class _Node:
     """An element with its subtree's characters and tags, and those of them that are links."""
 
     __slots__ = (
-        *("tag", "parent", "children", "marked", "in_article", "in_link", "headline"),
+        *("tag", "parent", "children", "marks", "is_furniture", "in_article", "in_link", "has_words"),
         *("own_chars", "chars", "tags", "link_chars", "link_tags", "density", "density_sum", "densest"),
     )
 
-    def __init__(self, tag: str, parent: "_Node | None", marked: bool = False):
-        self.tag, self.parent, self.marked = tag, parent, marked
+    def __init__(self, tag: str, parent: "_Node | None", marks: Collection[str] = ()):
+        self.tag, self.parent, self.marks = tag, parent, marks
         self.children: list[_Node | str] = []
         self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
-        self.in_link = tag == "a" or (parent is not None and parent.in_link)
-        self.own_chars = 0
+        self.in_link = tag in _LINKING or (parent is not None and parent.in_link)
+        # ``has_words`` tells whether a letter or digit stands outside links.
+        self.own_chars, self.has_words, self.is_furniture = 0, False, False
 
     def elements(self) -> list["_Node"]:
-        return [child for child in self.children if not isinstance(child, str)]
+        """The child elements that are no furniture."""
+        return [child for child in self.children if not isinstance(child, str) and not child.is_furniture]
 
     def path(self) -> list["_Node"]:
         """The node and its ancestors, up to the body."""
-        return [self, *self.parent.path()] if self.parent else [self]
+        path = [self]
+        while path[-1].parent:
+            path.append(path[-1].parent)
+        return path
+
+    def is_menu(self, best: "_Node") -> bool:
+        """Whether this is a block of nothing but links, thinner than the best subtree. A paragraph never is."""
+        is_list = self.tag in _LINKING or (self.link_tags > 1 and self.tag != "p" and self.tag not in _HEADINGS)
+        return is_list and self.tag in _BLOCKS and not self.has_words and self.density < best.density
 
 
 class _Tree(HTMLParser):
@@ -118,6 +139,8 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [_Node("body", None)]
         self.open = self.nodes[:]
+        # The places in ``open`` of each tag, so that no end tag has to search a deep stack.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         # How many elements are open from the outermost unseen one on.
         self.unseen = 0
 
@@ -139,14 +162,15 @@ class _Tree(HTMLParser):
         if tag in _BLOCKS:
             self._end(_HEADINGS | {"p"} if tag in _HEADINGS else {"p"}, _BLOCKS)
         parent = self.open[-1]
-        if tag in _VOID or (len(self.open) >= _MAX_DEPTH and tag not in _UNSEEN):
+        if tag in _VOID:
             if not self.unseen and (tag == "br" or tag in _BLOCKS):
                 parent.children.append(" ")
             return
 
         named = dict(attributes)
         hidden = "hidden" in named or _HIDDEN_STYLE.search(named.get("style") or "")
-        node = _Node(tag, parent, _is_marked(tag, named, parent))
+        node = _Node(tag, parent, _marks(tag, named, parent))
+        self.depths[tag].append(len(self.open))
         self.open.append(node)
         if self.unseen or hidden or tag in _UNSEEN:
             self.unseen += 1
@@ -160,56 +184,69 @@ class _Tree(HTMLParser):
             self.open[-1].children.append(" ")
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen:
-            self.open[-1].children.append(data)
-            self.open[-1].own_chars += len(data.strip())
-
-    def _end(self, tags, shields) -> bool:
+        if self.unseen:
+            return
+        node, visible = self.open[-1], data.strip()
+        if visible.startswith("©") and not node.own_chars and node.tag in _CONTAINERS and len(node.children) == 0:
+            node.marks = {*node.marks, "notice"}
+        node.children.append(data)
+        node.own_chars += len(visible)
+        node.has_words = node.has_words or (not node.in_link and any(map(str.isalnum, visible)))
+
+    def _end(self, tags: Collection[str], shields: Collection[str]) -> bool:
         """End the innermost open element with one of the tags, and all inside it, unless a shield comes first."""
-        for depth in range(len(self.open) - 1, max(len(self.open) - 2 * _MAX_DEPTH, 0), -1):
-            if self.open[depth].tag in tags:
-                self.unseen = max(self.unseen - (len(self.open) - depth), 0)
-                del self.open[depth:]
-                return True
-            if self.open[depth].tag in shields:
-                break
-        return False
+        depth = self._innermost(tags)
+        if not depth or (depth < len(self.open) - 1 and self._innermost(shields) > depth):
+            return False
+        self.unseen = max(self.unseen - (len(self.open) - depth), 0)
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
+        return True
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max((depths[-1] for depths in map(self.depths.get, tags) if depths), default=0)
 
 
-def _is_marked(tag: str, attributes: dict[str, str | None], parent: _Node) -> bool:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-    words = {word.lower() for word in _NAME_WORDS.findall(names)}
-    is_page_header = (tag == "header" or "header" in words) and not parent.in_article
-    return tag in _FURNITURE or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
+def _marks(tag: str, attributes: dict[str, str | None], parent: _Node) -> set[str]:
+    """The tag and the words of names by which an element says that it is no part of an article."""
+    page_header = set() if parent.in_article else {"header"}
+    marks = {tag} & (_FURNITURE | page_header)
+    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split() if attributes else ():
+        words = {word.lower() for word in _NAME_WORDS.findall(name)}
+        if words - _NEUTRAL_WORDS <= _FURNITURE_WORDS:
+            marks |= words & (_FURNITURE_WORDS | page_header)
+    return marks
 
 
 def _count(nodes: list[_Node]) -> None:
     for node in nodes:
         node.chars, node.link_chars = node.own_chars, node.own_chars if node.in_link else 0
         node.tags = node.link_tags = 0
-        node.headline = node.tag in ("h1", "main")
     for node in reversed(nodes[1:]):
         parent = node.parent
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.tags += node.tags + 1
         parent.link_tags += node.link_tags + (node.tag == "a")
-        parent.headline |= node.headline
+        parent.has_words |= node.has_words
 
 
-def _without_furniture(nodes: list[_Node]) -> list[_Node]:
-    """A marked element stays if it only wraps the page: it has a headline and over half of the prose."""
+def _settle_marks(nodes: list[_Node]) -> None:
+    """Decide what is furniture. A mark of layout is void on what wraps the article.
+
+    That is an element with over half of the page's prose which holds the first heading, if there is any.
+    """
     prose = nodes[0].chars - nodes[0].link_chars
-    kept, gone = nodes[:1], set()
-    for node in nodes[1:]:
-        wraps_page = node.headline and node.tag != "header" and 2 * (node.chars - node.link_chars) > prose
-        if node.parent in gone or (node.marked and not wraps_page):
-            gone.add(node)
-        else:
-            kept.append(node)
-    for parent in {node.parent for node in gone} - gone:
-        parent.children = [" " if child in gone else child for child in parent.children]
-    return kept
+
+    def settle(possible_wrappers: Collection[_Node]) -> None:
+        for node in nodes[1:]:
+            node.is_furniture = node.parent.is_furniture or (bool(node.marks) and node not in possible_wrappers)
+
+    marked = (node for node in nodes if node.marks and _FOREIGN_WORDS.isdisjoint(node.marks) and node.tag != "header")
+    wrappers = {node for node in marked if node.tag in _CONTAINERS and 2 * (node.chars - node.link_chars) > prose}
+    settle(wrappers)
+    if wrappers and (title := next((node for node in nodes if node.tag in _HEADINGS and not node.is_furniture), None)):
+        settle(wrappers.intersection(title.path()))
 
 
 def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, body_link_share: float) -> float:
@@ -232,6 +269,8 @@ def _weigh(nodes: list[_Node]) -> None:
         node.density_sum = composite_density(node.own_chars, 1, node.own_chars * node.in_link, 0, link_share)
         node.densest = None
     for node in reversed(nodes):
+        if node.is_furniture:
+            continue
         if node.tag in _CONTAINERS and (not node.densest or node.density_sum >= node.densest.density_sum):
             node.densest = node
         if parent := node.parent:
@@ -240,41 +279,62 @@ def _weigh(nodes: list[_Node]) -> None:
                 parent.densest = node.densest
 
 
-def _content(nodes: list[_Node]) -> list[_Node]:
-    """The subtrees of the article, in page order."""
-    body = nodes[0]
-    best, regions = body.densest, [child for child in body.elements() if child.densest]
-    # A body that only lays out regions adds up all of them, wanted or not. The threshold tells them apart.
-    if best is body and sum(region.chars for region in regions) > _LAYOUT_SHARE * body.chars:
-        best = max((region.densest for region in regions), key=lambda node: node.density_sum)
-    path = best.path()
-    # A short article can lose to its parent, which adds up the article's density and that of stray text.
-    if not best.in_article and len(articles := [child for child in best.elements() if child.in_article]) == 1:
-        if 2 * articles[0].chars >= best.chars:
-            return articles
-    if article := next((node for node in path if node.tag == "article"), None):
-        return [article]
-
-    threshold = min(node.density for node in path)
-
-    def parts(node: _Node) -> Iterator[_Node]:
-        if node is best:
-            yield node
-        elif node in path:
-            for child in node.elements():
-                yield from parts(child)
-        elif node.parent is best.parent and node.tag in ("h1", "header") and not best.headline:
+def _best(body: _Node) -> _Node:
+    """The subtree with the greatest sum. A body that only lays out regions adds up all of them, and is passed over."""
+    children = body.elements()
+    regions = [child for child in children if child.densest]
+    prose, in_regions = (sum(node.chars - node.link_chars for node in nodes) for nodes in (children, regions))
+    if body.densest is body and in_regions > _LAYOUT_SHARE * (prose + body.own_chars):
+        return max((region.densest for region in regions), key=lambda node: node.density_sum)
+    return body.densest
+
+
+def _content(path: list[_Node]) -> list[_Node | str]:
+    """The best subtree, which starts the path, and what reaches the threshold beside the path, in page order."""
+    body, threshold, before, after = path[-1], min(node.density for node in path), [], []
+    if body.chars == body.link_chars:
+        return []
+
+    def is_dense(part: list[_Node | str]) -> bool:
+        elements = [child for child in part if not isinstance(child, str)]
+        if len(part) == 1 and elements:
+            return elements[0].density >= threshold
+        chars = sum(len(child.strip()) if isinstance(child, str) else child.chars for child in part)
+        counts = [(node.tags + 1, node.link_chars, node.link_tags + (node.tag == "a")) for node in elements]
+        return composite_density(chars, *map(sum, zip((0, 0, 0), *counts)), body.link_chars / body.chars) >= threshold
+
+    for inner, outer in zip(path, path[1:]):
+        place = outer.children.index(inner)
+        earlier, later = _parts(outer.children[:place]), _parts(outer.children[place + 1 :])
+        # Headings are too short for any threshold. One makes a unit of all beside it, unless a menu is among that.
+        is_titled = outer is not body and any(map(_is_heading, earlier))
+        is_unit = is_titled and not any(child.is_menu(path[0]) for child in outer.elements())
+        before += [part for part in reversed(earlier) if is_unit or _is_heading(part) or is_dense(part)]
+        after += [part for part in later if is_unit or is_dense(part)]
+    return [child for part in (*reversed(before), path[:1], *after) for child in (*part, " ")]
+
+
+def _parts(children: list[_Node | str]) -> list[list[_Node | str]]:
+    """Each block on its own, and each stretch of loose text and inline elements between blocks."""
+    parts = []
+    for is_block, run in groupby(children, lambda child: not isinstance(child, str) and child.tag in _BLOCKS):
+        parts += [[block] for block in run] if is_block else [list(run)]
+    return parts
+
+
+def _is_heading(part: list[_Node | str]) -> bool:
+    node = part[0]
+    return not isinstance(node, str) and not node.is_furniture and (node.tag in _HEADINGS or node.tag == "header")
+
+
+def _texts(content: list[_Node | str], best: _Node) -> Iterator[str]:
+    """The pieces of the content's text, with a space around every block, and without furniture and menus."""
+    waiting = content[::-1]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, str):
             yield node
-        elif node.in_article == best.in_article and node.density >= threshold:
-            if node.tag in _BLOCKS or node.densest:
-                yield node
-
-    return list(parts(body))
-
-
-def _text(node: _Node) -> str:
-    """A subtree's text, with a space around every block, and without lists of links."""
-    if node.tag in _BLOCKS and node.link_tags > 1 and node.link_chars > _LINK_LIST_SHARE * node.chars:
-        return " "
-    inner = "".join([child if isinstance(child, str) else _text(child) for child in node.children])
-    return f" {inner} " if node.tag in _BLOCKS else inner
+        elif node.is_furniture or node.is_menu(best):
+            yield " "
+        else:
+            waiting += [" ", *reversed(node.children), " "] if node.tag in _BLOCKS else reversed(node.children)
