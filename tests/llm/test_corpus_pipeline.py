@@ -33,12 +33,14 @@ def test_each_stage_drops_only_what_it_should(spark):
 
 
 def test_a_label_does_not_let_a_text_vouch_for_itself(spark):
-    # Made up for the test: a wrongly labelled text with a copy, gibberish, and a language of a single text.
+    # Made up for the test: a wrongly labelled text with a copy, gibberish, and languages of very few texts.
     foreign, greek = "это не один из известных языков", "αυτό είναι ένα ελληνικό κείμενο"
     wrong = [(300, foreign, "en"), (301, f" {foreign.upper()}", "en"), (302, "qxjv zkqp vvxq jjzk pqzx", "fr")]
-    docs = documents(spark, [*CLEAN, *wrong, (303, greek, "el"), (304, prose(1, 40, "de"), None)])
+    chinese = [(305, "今天天气很好", "zh"), (306, "我们明天去图书馆看书", "zh"), (307, "这家餐厅的菜非常好吃", "zh")]
+    docs = documents(spark, [*CLEAN, *wrong, *chinese, (303, greek, "el"), (304, prose(1, 40, "de"), None)])
     kept = {row.doc_id: row.lang for row in corpus_pipeline.identify_languages(spark, docs, "unused").collect()}
-    assert kept == {doc_id: lang for doc_id, _, lang, _ in CLEAN} | {303: "el", 304: "de"}
+    clean = {doc_id: lang for doc_id, _, lang, _ in CLEAN}
+    assert kept == clean | {303: "el", 304: "de", 305: "zh", 306: "zh", 307: "zh"}
 
 
 @pytest.mark.parametrize("rows", [[], CLEAN], ids=["no rows", "clean rows"])

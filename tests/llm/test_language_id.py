@@ -1,4 +1,7 @@
+import random
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -35,7 +38,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
     assert guesses(spark, model, ["x"])[0][0] in model.languages
 
 
-def test_false_positives_of_a_crowded_filter_are_corrected(spark):
+def test_false_positives_of_a_crowded_filter_are_corrected(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_SLOTS_PER_NGRAM", 1)
     crowded = language_id.learn(documents(spark, LABELLED), max_filter_bytes=4096)
     foreign = " ".join(chr(0x430 + n % 31) + chr(0x430 + n % 29) + chr(0x430 + n % 23) for n in range(3000))
     (lang, score), (_, foreign_score) = guesses(spark, crowded, [prose(7, 200, "fr"), foreign])
@@ -43,6 +47,50 @@ def test_false_positives_of_a_crowded_filter_are_corrected(spark):
     assert lang == "fr" and score > 0.7 and foreign_score < 0.1
 
 
+def plain_ngrams(text: str) -> list[str]:
+    letters = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+    return [letters[start : start + size] for size in (3, 5) for start in range(len(letters) - size + 1)]
+
+
+def test_a_roomy_filter_matches_plain_sets(spark, monkeypatch):
+    counts = defaultdict(Counter)
+    for _, text, lang in LABELLED:
+        counts[lang].update(plain_ngrams(text))
+    totals = {lang: counts[lang].total() for lang in sorted(counts)}
+
+    def belongs(ngram: str, lang: str) -> bool:
+        rates = {name: counts[name][ngram] / total for name, total in totals.items()}
+        return rates[lang] >= 0.2 * max(rates.values()) > 0
+
+    def plain_guess(text: str) -> tuple:
+        ngrams = plain_ngrams(text)
+        scores = {lang: sum(belongs(ngram, lang) for ngram in ngrams) / len(ngrams) for lang in totals}
+        return max(scores, key=scores.get), pytest.approx(max(scores.values()), abs=0.005)
+
+    draw = random.Random(0)
+    texts = [", ".join(prose(draw.random(), draw.randint(5, 60), lang) for lang in SYLLABLES) for _ in range(40)]
+    monkeypatch.setattr(language_id, "_SLOTS_PER_NGRAM", 1024)
+    roomy = language_id.learn(documents(spark, LABELLED), max_filter_bytes=None)
+    assert guesses(spark, roomy, texts) == list(map(plain_guess, texts))
+
+
+def test_a_language_with_too_many_ngrams_keeps_its_frequent_ones_and_steals_no_text(spark):
+    draw, phrase = random.Random(0), "今天天气很好我们去公园"
+    noise = "".join(chr(0x4E00 + draw.randrange(5000)) for _ in range(400_000))
+    docs = documents(spark, [*LABELLED, (1, noise, "zh"), (2, f"{phrase} " * 9, "zh")])
+    small = language_id.learn(docs, max_filter_bytes=1 << 18)
+    assert small.slices.nbytes == 1 << 18 and small.false_positive_rates().max() < 0.015
+
+    languages = [*SYLLABLES] * 40
+    found = guesses(spark, small, [*(prose(n, 4, lang) for n, lang in enumerate(languages)), phrase])
+    assert [lang for lang, _ in found] == [*languages, "zh"]
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    twins = language_id.learn(documents(spark, [(1, "same words", "nn"), (2, "same words", "nb")]))
+    assert guesses(spark, twins, ["same words"]) == [("nb", 1.0)]
+
+
 def test_more_languages_than_a_byte_has_bits(spark):
     texts = [f"{chr(0x3B1 + n) * 5} {chr(0x3B1 + n) * 2}" for n in range(11)]
     many = language_id.learn(documents(spark, [(n, text, f"l{n:02}") for n, text in enumerate(texts)]))

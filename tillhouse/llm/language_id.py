@@ -6,6 +6,9 @@ false positives that the language's slice is expected to give. The highest count
 
 Labelled web text quotes other languages. An n-gram therefore belongs to a language only if it is
 not much rarer there than in the language where it is most common.
+
+The filter is sized so that no language's slice gives more than about 1.4% false positives, and is never
+filled further. Where that would take more than a stated size, a language keeps its most frequent n-grams.
 """
 
 import zlib
@@ -16,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import or_empty, scramble, text_blocks
@@ -31,6 +34,8 @@ _LENGTHS = (3, 5)
 _PROBES = 2
 _SLOTS_PER_NGRAM = 16
 _MIN_RELATIVE_RATE = 0.2
+# How far a text must fall below the usual score of its label to be rejected.
+_REJECTION_MARGIN = 0.5
 _BLOCK_BYTES = 1 << 20
 _MAX_HELD_NGRAMS = 1 << 21
 _SLOTS_PER_ROW = 1 << 16
@@ -83,12 +88,12 @@ class LanguageFilter:
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
 
 
-def learn(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> LanguageFilter:
+def learn(docs: DataFrame, max_filter_bytes: int | None = MAX_FILTER_BYTES) -> LanguageFilter:
     """Count the n-grams of all rows that have ``text`` and ``lang``, repeated rows each time, and fill a filter.
 
-    Only the filter reaches the driver and the tasks, and it has at most ``max_filter_bytes``. A larger
-    corpus fills it more densely, which the correction allows for. No rows give a filter without languages,
-    and over ``MAX_LANGUAGES`` different labels raise ``ValueError``.
+    Only the filter reaches the driver and the tasks. It has at most ``max_filter_bytes``, and then room for
+    a sixteenth as many n-grams of each of eight languages; with None it grows to hold all. No rows give a
+    filter without languages, and over ``MAX_LANGUAGES`` different labels raise ``ValueError``.
     """
     labelled = docs.select("lang", "text").dropna()
     partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram bigint, count bigint")
@@ -96,47 +101,68 @@ def learn(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Language
     return _fill(counts, max_filter_bytes)
 
 
-def keep_confirmed(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_confirmed(
+    docs: DataFrame, min_score: float = MIN_SCORE, max_filter_bytes: int | None = MAX_FILTER_BYTES
+) -> DataFrame:
     """``keep_identified`` for rows that are their own training data: no text is judged by its own n-grams.
 
     A labelled text is judged by the n-grams that two different texts of a language have, which for
     its own language are just those that another text has. Copies that differ only in case or white
-    space are one text. The only text of a label has none to be held against, and defines its language.
+    space are one text. It goes only if its score is under ``min_score`` and also far under what the
+    texts of its label reach in this way. So a language whose few texts share little loses none.
     Texts without a label teach nothing, and are judged by all n-grams.
     """
     schema = "lang string, ngram bigint, count bigint, first bigint, last bigint"
     partial_counts = docs.select("lang", "text").dropna().mapInArrow(_count_witnessed_ngrams, schema)
     witnesses = F.min("first").alias("first"), F.max("last").alias("last")
     counts = materialize(partial_counts.groupBy("ngram", "lang").agg(F.sum("count").alias("count"), *witnesses))
-    has_one_text = counts.groupBy("lang").agg((F.min("first") == F.max("last")).alias("alone"))
-    confirmed, whole = together(
+    is_confirmed = F.col("first") < F.col("last")
+    confirmed, whole, usual = together(
         docs.sparkSession,
-        lambda: _fill(counts.join(has_one_text, "lang"), MAX_FILTER_BYTES, F.expr("alone OR first < last")),
-        lambda: _fill(counts, MAX_FILTER_BYTES),
+        lambda: _fill(counts, max_filter_bytes, is_confirmed),
+        lambda: _fill(counts, max_filter_bytes),
+        lambda: _usual_scores(counts, is_confirmed),
     )
     if not whole.languages:
         return keep_identified(docs, whole, min_score)
     # Both filters are run on every row, so each gets only the texts that it is to judge.
     labelled = F.col("lang").isNotNull()
     guess = F.when(labelled, confirmed.guess(F.when(labelled, F.col("text"))))
-    return _keep_guessed(docs, guess.otherwise(whole.guess(F.when(~labelled, F.col("text")))), min_score)
+    of_label = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))[F.col("lang")]
+    least = F.least(F.lit(min_score), of_label - _REJECTION_MARGIN)
+    return _keep_guessed(docs, guess.otherwise(whole.guess(F.when(~labelled, F.col("text")))), least)
+
+
+def _usual_scores(counts: DataFrame, is_confirmed: Column) -> dict[str, float]:
+    """The share of each language's n-grams that another of its texts has, discounted where its texts are few."""
+    share = F.sum(F.when(is_confirmed, F.col("count")).otherwise(0)) / F.sum("count")
+    return dict(counts.groupBy("lang").agg(share * (1 - 1 / F.sqrt(F.count_distinct("first")))).take(MAX_LANGUAGES))
 
 
-def _fill(counts: DataFrame, max_filter_bytes: int, eligible: Column | None = None) -> LanguageFilter:
+def _fill(counts: DataFrame, max_filter_bytes: int | None, eligible: Column | None = None) -> LanguageFilter:
     """A filter of the counted n-grams, or of the ``eligible`` ones. Rates are shares of all that were counted."""
-    per_language = counts.groupBy("lang").agg(F.sum("count").alias("total"), F.count("*").alias("distinct"))
+    octave = F.length(F.bin("count"))
+    graded = counts.withColumn("octave", octave if eligible is None else F.when(eligible, octave))
+    octaves = graded.groupBy("lang", "octave").agg(F.sum("count").alias("total"), F.count("*").alias("ngrams"))
+    histogram = F.collect_list(F.when(F.col("octave").isNotNull(), F.struct("octave", "ngrams")))
+    per_language = octaves.groupBy("lang").agg(F.sum("total").alias("total"), histogram.alias("octaves"))
     sizes = per_language.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it is no language label")
 
     width = max(-(-len(sizes) // 8), 1)
-    wanted = _SLOTS_PER_NGRAM * max((size.distinct for size in sizes), default=1)
-    n_slots = 1 << min(wanted.bit_length(), (max_filter_bytes // width).bit_length() - 1)
-
-    numbers = [(size.lang, number, size.total) for number, size in enumerate(sizes)]
-    numbered = F.broadcast(small_frame(counts.sparkSession, numbers, "lang string, number int, total bigint"))
-    candidates = counts if eligible is None else counts.where(eligible)
-    rated = candidates.join(numbered, "lang").withColumn("rate", F.col("count") / F.col("total"))
+    most = max((sum(grade.ngrams for grade in size.octaves) for size in sizes), default=0)
+    n_slots = 1 << (_SLOTS_PER_NGRAM * max(most, 1)).bit_length()
+    if max_filter_bytes is not None:
+        n_slots = min(n_slots, 1 << (max_filter_bytes // width).bit_length() - 1)
+
+    room = n_slots / _SLOTS_PER_NGRAM
+    numbers = [(size.lang, number, size.total, _least_grade(size.octaves, room)) for number, size in enumerate(sizes)]
+    numbered = small_frame(counts.sparkSession, numbers, "lang string, number int, total bigint, least_grade double")
+    # Within an octave of counts, a hash decides which n-grams come first.
+    grade = F.col("octave") + F.pmod(F.xxhash64("ngram"), F.lit(1 << 32)) / (1 << 32)
+    candidates = graded.join(F.broadcast(numbered), "lang").where(grade >= F.col("least_grade"))
+    rated = candidates.withColumn("rate", F.col("count") / F.col("total"))
     highest = F.max("rate").over(Window.partitionBy("ngram"))
     members = rated.withColumn("highest", highest).where(F.col("rate") >= _MIN_RELATIVE_RATE * F.col("highest"))
 
@@ -150,6 +176,15 @@ def _fill(counts: DataFrame, max_filter_bytes: int, eligible: Column | None = No
     return LanguageFilter(tuple(size.lang for size in sizes), flat[: width * n_slots].reshape(width, n_slots))
 
 
+def _least_grade(octaves: list[Row], room: float) -> float:
+    """The octave of counts, with a fraction, from which on a language's n-grams fit the room; 0 if all do."""
+    for octave, ngrams in sorted(octaves, reverse=True):
+        if ngrams > room:
+            return octave + 1 - room / ngrams
+        room -= ngrams
+    return 0.0
+
+
 def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows whose language is identified with at least ``min_score``, with all columns; a null ``lang`` is filled.
 
@@ -157,14 +192,14 @@ def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = M
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _keep_guessed(docs, model.guess("text"), min_score)
+    return _keep_guessed(docs, model.guess("text"), F.lit(min_score))
 
 
-def _keep_guessed(docs: DataFrame, guess: Column, min_score: float) -> DataFrame:
-    guessed = docs.select(F.struct("*").alias("row"), guess.alias("guess"))
+def _keep_guessed(docs: DataFrame, guess: Column, min_score: Column) -> DataFrame:
+    guessed = docs.select(F.struct("*").alias("row"), guess.alias("guess"), min_score.alias("min_score"))
     # Below a generator, the optimizer cannot copy the filter's guess and compute it twice.
-    judged = guessed.select("row", F.inline(F.array("guess")))
-    kept = judged.where((F.col("lang") != UNDETERMINED) & (F.col("score") >= min_score))
+    judged = guessed.select("row", "min_score", F.inline(F.array("guess")))
+    kept = judged.where((F.col("lang") != UNDETERMINED) & (F.col("score") >= F.col("min_score")))
     return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang")).alias("row")).select("row.*")
 
 
