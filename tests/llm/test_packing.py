@@ -1,3 +1,4 @@
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_ROWS, documents, with_clashing_columns
 from tillhouse.llm import queries
-from tillhouse.llm.packing import best_fit, bin_completion, lower_bound, pack, sequences
+from tillhouse.llm.packing import best_fit, bin_completion, gap_to_bound, lower_bound, pack, sequences
 from tillhouse.llm.tokenizing import token_pieces
 from tillhouse.runtime import small_frame
 
@@ -83,6 +84,16 @@ def test_documents_come_back_whole_from_their_sequences(spark, name):
     assert all(joined[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in pieces)
 
 
+def test_a_spent_budget_is_reported_and_can_be_lifted(spark):
+    lengths = small_frame(spark, [(length,) for length in (12, 12, 7, 7, 7, 5, 25)], "length bigint")
+    lengths = lengths.union(small_frame(spark, [(length,) for length in (11, 11, 8, 8, 6, 6)], "length bigint"))
+    fewest = fewest_bins([row.length for row in lengths.collect()], 25)
+    hurried, unhurried = (pack(lengths, 25, steps_per_piece=steps) for steps in (0, math.inf))
+    assert {row.is_optimal for row in hurried.where("length < 25").collect()} == {False}
+    assert all(row.is_optimal for row in unhurried.collect())
+    assert (gap_to_bound(hurried, 25), gap_to_bound(unhurried, 25)) == ((fewest + 1, fewest), (fewest, fewest))
+
+
 def test_odd_lengths_and_no_rows(spark):
     lengths = small_frame(spark, [(length,) for length in (None, 0, 11, 10, 5, 5, 5, 5)], "length bigint")
     rows = pack(with_clashing_columns(lengths.toDF("size")).drop("length").withColumnRenamed("size", "length"), 10)

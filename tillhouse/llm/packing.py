@@ -7,8 +7,8 @@ branch ends when its unused room rules out a sequence less than the incumbent ha
 ends deeper than any before is finished by best fit, which may give a better incumbent.
 
 The search stops at the lower bound, when it has tried everything, or after a number of steps in
-proportion to the group. Whichever it is, every piece is placed. Grouping itself leaves about half
-a sequence unused per group.
+proportion to the group, which a caller can raise or lift. Whichever it is, every piece is placed.
+Grouping itself leaves about half a sequence unused per group. ``gap_to_bound`` tells what both can have cost.
 """
 
 import math
@@ -28,32 +28,51 @@ from tillhouse.runtime import materialize, shuffle_partitions
 GROUP_PIECES = 16_384
 STEPS_PER_PIECE = 10
 
-_MIN_STEPS = 20_000
+_MIN_BUDGETED_PIECES = 2000
 _BEST_FIT_FINISHES = 8
+_PLACE = ("sequence_id", "offset", "is_optimal")
 
 Filling = tuple[int, ...]
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    group_pieces: int = GROUP_PIECES,
+    steps_per_piece: float = STEPS_PER_PIECE,
+) -> DataFrame:
     """The pieces with all their columns, a ``sequence_id``, and their ``offset`` in it, gapless from 0.
 
-    Only ``length`` is read, and only it goes through the search. Columns with the two new names are
+    ``is_optimal`` is false where the search of a piece's group ran out of steps. With ``math.inf`` as
+    ``steps_per_piece`` none does, but one may then take a time exponential in ``group_pieces``.
+
+    Only ``length`` is read, and only it goes through the search. Columns with the three new names are
     replaced. Equal or repeated pieces each get their own place; one whose length is null or not from
     1 to ``capacity`` gets none (null). No rows give no rows.
     """
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), F.col("length").cast("bigint"))
+    rows = pieces.drop(*_PLACE).select(F.struct("*").alias("row"), F.col("length").cast("bigint"))
     # Stored, so that the numbers hold when a lost task runs again.
     numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
     lengths = numbered.select("number", "length")
 
     # A full piece is a sequence already. Sequences are named after the number of their first piece.
-    full = lengths.where(F.col("length") == capacity).selectExpr("number", "number AS sequence_id", "0L AS offset")
+    full = lengths.where(F.col("length") == capacity).selectExpr("number", "number", "0L", "true")
+    full = full.toDF("number", *_PLACE)
     short = lengths.where(F.col("length").between(1, capacity - 1))
     groups = max(1, math.ceil(short.count() / group_pieces))
     dealt = short.withColumn("group", F.pmod(F.xxhash64("number"), F.lit(groups)).cast("int"))
     spread = dealt.repartitionById(max(groups, shuffle_partitions(pieces.sparkSession)), "group")
-    places = spread.groupBy("group").applyInArrow(lambda rows: _place(capacity, rows), full.schema)
-    return numbered.join(places.union(full), "number", "left").select("row.*", "sequence_id", "offset")
+    places = spread.groupBy("group").applyInArrow(lambda rows: _place(capacity, steps_per_piece, rows), full.schema)
+    return numbered.join(places.union(full), "number", "left").select("row.*", *_PLACE)
+
+
+def gap_to_bound(packed: DataFrame, capacity: int = SEQUENCE_TOKENS) -> tuple[int, int]:
+    """The number of sequences of a packing, and a number below which no packing of its pieces can go."""
+    placed = packed.where("sequence_id IS NOT NULL").groupBy("length")
+    counts, opened = [0] * (capacity + 1), 0
+    for length, count, first in placed.agg(F.count("*"), F.count_if(F.col("offset") == 0)).collect():
+        counts[length], opened = count, opened + first
+    return opened, _bound_of_counts(counts)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -70,17 +89,22 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(capacity: int, rows: pa.Table) -> pa.Table:
+def _place(capacity: int, steps_per_piece: float, rows: pa.Table) -> pa.Table:
     waiting = defaultdict(list)
     for number, length in sorted(zip(rows["number"].to_pylist(), rows["length"].to_pylist()), reverse=True):
         waiting[length].append(number)
     places = []
-    for filling in bin_completion(rows["length"].to_pylist(), capacity):
+    bins, is_optimal = _search(rows["length"].to_pylist(), capacity, _budget(len(rows), steps_per_piece))
+    for filling in bins:
         numbers, offset = [waiting[length].pop() for length in filling], 0
         for number, length in zip(numbers, filling):
             places.append((number, numbers[0], offset))
             offset += length
-    return pa.table(dict(zip(("number", "sequence_id", "offset"), np.array(places, np.int64).T.copy())))
+    return pa.table([*np.array(places, np.int64).T.copy(), pa.repeat(is_optimal, len(places))], ["number", *_PLACE])
+
+
+def _budget(pieces: int, steps_per_piece: float = STEPS_PER_PIECE) -> float:
+    return steps_per_piece * max(pieces, _MIN_BUDGETED_PIECES)
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[Filling]:
@@ -105,19 +129,28 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[Filling]:
 
 def lower_bound(lengths: Sequence[int], capacity: int) -> int:
     """The bins needed by the lengths' sum and by the room beside long pieces that nothing can use."""
-    counts = np.bincount(np.asarray(lengths, np.int64), minlength=capacity + 1).tolist()
+    return _bound_of_counts(np.bincount(np.asarray(lengths, np.int64), minlength=capacity + 1).tolist())
+
+
+def _bound_of_counts(counts: list[int]) -> int:
+    capacity, total = len(counts) - 1, sum(length * count for length, count in enumerate(counts))
     waste = carried = 0
     # From the smallest room up: it is filled by what is short enough and not used in a smaller one.
     for room in range((capacity + 1) // 2):
         carried += (counts[room] - counts[capacity - room]) * room
         waste, carried = waste + max(-carried, 0), max(carried, 0)
-    return -(-(sum(lengths) + waste) // capacity)
+    return -(-(total + waste) // capacity)
 
 
-def bin_completion(lengths: Sequence[int], capacity: int, max_steps: int | None = None) -> list[Filling]:
+def bin_completion(lengths: Sequence[int], capacity: int, max_steps: float | None = None) -> list[Filling]:
     """The lengths in bins: never more than best fit takes, and the fewest possible if the steps suffice."""
+    return _search(lengths, capacity, max_steps or _budget(len(lengths)))[0]
+
+
+def _search(lengths: Sequence[int], capacity: int, steps: float) -> tuple[list[Filling], bool]:
+    """The best bins found, and whether fewer are proven impossible."""
     best, fewest, total = best_fit(lengths, capacity), lower_bound(lengths, capacity), sum(lengths)
-    left = _Pieces(lengths, capacity, max_steps or max(_MIN_STEPS, STEPS_PER_PIECE * len(lengths)))
+    left = _Pieces(lengths, capacity, steps)
     # The branch: its bins, and for each how many fillings were tried there.
     bins, tried = [], [0]
     waste, deepest, finishes = 0, 0, _BEST_FIT_FINISHES
@@ -140,13 +173,13 @@ def bin_completion(lengths: Sequence[int], capacity: int, max_steps: int | None
         tried.pop()
         waste -= capacity - sum(bins[-1])
         left.put_back(bins.pop())
-    return best
+    return best, len(best) == fewest or left.steps > 0
 
 
 class _Pieces:
     """The lengths not yet in a bin. Sets of lengths and of their sums are the bits of an integer."""
 
-    def __init__(self, lengths: Sequence[int], capacity: int, steps: int):
+    def __init__(self, lengths: Sequence[int], capacity: int, steps: float):
         self.capacity, self.steps = capacity, steps
         self.counts, self.lengths, self.present = [0] * (capacity + 1), [], 0
         self.put_back(lengths)
