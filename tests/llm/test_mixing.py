@@ -1,6 +1,8 @@
+import itertools
 import json
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,29 @@ def test_raking_meets_both_margins_and_keeps_the_odds_ratio(spark):
     assert drawn(mix) == pytest.approx({("a", "en"): 40, ("a", "fr"): 20, ("b", "en"): 20, ("b", "fr"): 40}, rel=1e-4)
 
 
+def test_three_margins_match_a_plain_raking_loop(spark):
+    tokens = np.random.default_rng(0).integers(100, 9000, (3, 3, 3))
+    shares = {"source": [0.2, 0.3, 0.5], "lang": [0.6, 0.3, 0.1], "topic": [0.1, 0.1, 0.8]}
+    expected = tokens.astype(float)
+    for _, (axis, wanted) in itertools.product(range(100), enumerate(shares.values())):
+        along = np.moveaxis(expected, axis, -1)
+        along *= 200 * np.array(wanted) / along.sum(axis=(0, 1))
+
+    rows = [(*map(str, cell), int(size)) for cell, size in np.ndenumerate(tokens)]
+    table = small_frame(spark, rows, "source string, lang string, topic string, tokens bigint")
+    targets = {column: dict(zip("012", wanted)) for column, wanted in shares.items()}
+    found = drawn(mixing.calibrate(table, F.col("tokens"), targets, budget=200))
+    assert found == pytest.approx({tuple(map(str, cell)): size for cell, size in np.ndenumerate(expected)}, rel=1e-4)
+
+
+def test_default_targets_that_conflict_are_reconciled(spark):
+    rows = [(n, "word " * 99, "en", f"site{n}") for n in range(10)] + [(10, "mot " * 999, "fr", "journal")]
+    found = mixing.draw_mix(documents(spark, rows)).collect()
+    # Alone, the sources' targets would keep all English and 0.6 of the French, and the other two 0.8 of both.
+    assert found[0].mix_error < mixing.MAX_ERROR
+    assert {row.lang: row.probability for row in found} == pytest.approx({"en": 1, "fr": 2.2 / 2.6}, abs=0.002)
+
+
 def test_without_a_budget_the_mix_is_the_largest_that_repeats_nothing(spark):
     table = cells(spark, ("a", "en", 800), ("a", "fr", 100), ("b", "en", 200), ("b", "fr", 100))
     mix = mixing.calibrate(table, F.col("tokens"), {"source": {"a": 1, "b": 1}, "lang": {"en": 1, "fr": 1}})

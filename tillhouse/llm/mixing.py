@@ -28,6 +28,8 @@ OTHER = "(other)"
 # Damp the large sources and languages, and keep the topics as they are.
 EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 1.0}
 KEEP = 0.8
+# A fit with a greater error shows that the targets conflict.
+MAX_ERROR = 0.001
 
 # The weights of a column's values, which need not add up to one: a row of ``value`` and ``weight`` for
 # each, or a mapping, in which ``OTHER`` stands for all values that it does not name.
@@ -85,11 +87,17 @@ def profile(docs: DataFrame) -> DataFrame:
 def draw_mix(docs: DataFrame, exponents: Mapping[str, float] = EXPONENTS, seed: int = 0) -> DataFrame:
     """A row per document: its ``profile``, ``probability``, and whether it is ``sampled`` into a tempered mix.
 
+    Where the columns' targets cannot hold together, ``reconciled_targets`` take their place.
+    ``mix_error`` is the ``Mix.error`` that remains. Long texts count whole.
+
     A null source or language is the value ``OTHER``, and a null or empty text is one token of the
     general topic. Repeated rows count each time and share their draw. No rows give no rows.
     """
     profiled, tokens = profile(docs), F.col("n_tokens")
-    return with_draws(profiled, calibrate(profiled, tokens, tempered_targets(profiled, tokens, exponents)), seed)
+    mix = calibrate(profiled, tokens, tempered_targets(profiled, tokens, exponents))
+    if mix.error > MAX_ERROR:
+        mix = calibrate(profiled, tokens, reconciled_targets(profiled, tokens, mix.targets))
+    return with_draws(profiled, mix, seed).withColumn("mix_error", F.lit(mix.error))
 
 
 def sample_mix(docs: DataFrame, exponents: Mapping[str, float] = EXPONENTS, seed: int = 0) -> DataFrame:
@@ -113,6 +121,22 @@ def tempered_targets(docs: DataFrame, tokens: Column, exponents: Mapping[str, fl
     return dict(zip(exponents, in_parallel(docs.sparkSession, of_column, exponents)))
 
 
+def reconciled_targets(docs: DataFrame, tokens: Column, targets: Mapping[str, DataFrame]) -> Targets:
+    """Targets that can all be met, from ``tempered_targets`` that conflict, as when a language has one source.
+
+    Each column's targets alone would give a mix. The new ones are the margins of the mean of these mixes.
+    """
+    values = {column: f"value_{place}" for place, column in enumerate(targets)}
+    cells = docs.groupBy(*(_value(column).alias(name) for column, name in values.items()))
+    rated = cells = materialize(cells.agg(F.sum(tokens).alias("tokens")).withColumn("kept", F.lit(0.0)))
+    for column, name in values.items():
+        totals = cells.groupBy(F.col(name).alias("value")).agg(F.sum("tokens").alias("total"))
+        rates = totals.join(targets[column], "value").selectExpr(f"value AS {name}", "weight / total AS rate")
+        rated = lookup_join(rated, materialize(rates), name).withColumn("kept", F.expr("kept + rate")).drop("rate")
+    weight = F.sum(F.col("tokens") * F.col("kept") / len(values)).alias("weight")
+    return {column: rated.groupBy(F.col(name).alias("value")).agg(weight) for column, name in values.items()}
+
+
 def calibrate(docs: DataFrame, tokens: Column, targets: Targets, budget: float | None = None) -> Mix:
     """Rake the cells of all rows to the targets, for ``budget`` tokens or as many fewer as there can be.
 
