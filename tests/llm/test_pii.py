@@ -12,6 +12,7 @@ from tests.llm.samples import ODD_ROWS, documents
 from tillhouse.llm import pii, queries
 from tillhouse.llm.boosting import boost, platt_scale, sigmoid
 from tillhouse.llm.corpus import read_documents
+from tillhouse.llm.pii_candidates import BASE, LOOSE, matches
 from tillhouse.llm.pii_examples import made_up_examples
 
 
@@ -85,6 +86,45 @@ def test_held_out_precision_and_recall(spark, model):
     assert np.mean(caught) > 0.9 and np.mean(spared) > 0.95
 
 
+def test_skipping_texts_by_their_signs_loses_no_candidate(spark):
+    spelt = [f"email jane{at}example.com today" for at in (" at ", " At ", "[aT]", "{AT}")]
+    texts = made_up_examples(spark, 300).select("text").union(documents(spark, enumerate(spelt)).select("text"))
+    generators = (*BASE, *LOOSE)
+    always = tuple(generator._replace(signs=("",)) for generator in generators)
+    rows = texts.select(*(matches(F.col("text"), way) for way in (generators, always))).collect()
+    assert all(skipping == searching for skipping, searching in rows) and all(row[0] for row in rows[-4:])
+
+
+def test_hand_written_sentences(spark, model):
+    personal = [
+        "Ring me on 07700 900123 after six.",
+        "If it still fails, the password is hunter2!",
+        "Her mobile, should you need it, is (202) 555-0147.",
+        "Questions go to sam (at) example (dot) net please",
+        "export API_TOKEN=9f8e7d6c5b4a39281706f5e4d3c2b1a0",
+        "Please wire it to GB33 BUKB 2020 1555 5555 55 by Friday.",
+        "He gave 078-05-1120 as his SSN.",
+        "The request came from 2001:db8:85a3::8a2e:370:7334 last night.",
+        "Charge my Visa 4012.8888.8888.1881, thanks",
+        "Tel. 030 5550 1234, Mo-Fr",
+    ]
+    harmless = [
+        "The key: understanding the problem",
+        "primary key: customer_id",
+        "token = tokenizer(text)",
+        "The key is patience, she said.",
+        "Between 1914-1918 some 8,500,000 soldiers died.",
+        "We met at noon.Then we left.",
+        "Fixed in commit 4e1243bd22c66e76c2ba9eddc1f91394e57f9f83.",
+        "Invoice 20240117 is due on 17.02.2024 at 09:30:00.",
+        "Pi is about 3.14159265358.",
+        "See https://example.org/docs/12 for more.",
+    ]
+    found = pii.with_spans(documents(spark, enumerate(personal + harmless)), model).collect()
+    missed = [row.text for row in found if bool(row.spans) != (row.text in personal)]
+    assert len(missed) <= 1, missed
+
+
 def test_without_examples_only_strict_formats_are_found(spark):
     untrained = pii.train(made_up_examples(spark, 0))
     (row,) = pii.with_spans(documents(spark, [(1, "call 415-555-0134 or a@b.org")]), untrained).collect()

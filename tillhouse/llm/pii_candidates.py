@@ -18,7 +18,7 @@ KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 
 
 class Generator(NamedTuple):
-    """A pattern for one kind. Only texts with one of the ``signs`` are searched; none stands for any digit."""
+    """A pattern for one kind. Every match holds one of the ``signs``, or else a digit, so other texts are skipped."""
 
     kind: str
     pattern: str
@@ -39,7 +39,7 @@ LOOSE = (
     Generator(
         "email",
         rf"(?i)(?<![\p{{L}}\d._%+-])[\p{{L}}\d._%+-]++{_AT}[\p{{L}}\d-]++(?:{_DOT}[\p{{L}}\d-]++)++",
-        ("@", "at]", "at)", "at}", " dot ", "AT]", "AT)", " DOT "),
+        ("@", *(sign % at for at in ("at", "At", "aT", "AT") for sign in (" %s ", "%s]", "%s)", "%s}"))),
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", (":",)),
     Generator("card", r"(?<!\d)(?:\d{13,19}|\d{4}([ .-])\d{4,6}\1\d{4,5}(?:\1\d{1,4})?)(?!\d)"),
@@ -48,6 +48,7 @@ LOOSE = (
     Generator("national_id", r"(?<![\d-])\d{3}([ -])\d{2}\1\d{4}(?![\d-])"),
     Generator("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Generator("secret", r"""(?<=[=:] ?["']?)[^\s"',;]{6,}+""", ("=", ":")),
+    Generator("secret", r"""(?<=(?i:password|passphrase|passwd|pwd|token|key) is )[^\s"',;]{6,}+""", (" is ",)),
     Generator("secret", r"(?<![\w-])(?=[\w-]*\d)[\w-]{20,}+"),
     Generator("secret", r"\bAKIA[A-Z0-9]{16}\b", ("AKIA",)),
 )
@@ -57,10 +58,10 @@ CUES = {
     "email": "mail|email|contact|write|reach",
     "ip": "ip|ipv6|host|address|client",
     "card": "card|visa|mastercard|amex|carte|karte|tarjeta",
-    "phone": "phone|tel|telephone|telefon|teléfono|téléphone|call|mobile|cell|fax",
+    "phone": "phone|tel|telephone|telefon|teléfono|téléphone|call|ring|dial|text|whatsapp|mobile|cell|fax",
     "national_id": "ssn|social security|taxpayer|national id",
     "iban": "iban|account|bank|konto|compte|cuenta",
-    "secret": "password|passwd|pwd|passwort|secret|token|key|apikey|bearer",
+    "secret": "password|passphrase|passwd|pwd|passwort|secret|token|key|apikey|bearer",
 }
 HARMLESS_CUES = "order|invoice|isbn|version|commit|checksum|serial|tracking|total|price|date|ref|part|page|id"
 
@@ -163,7 +164,7 @@ def features(match: Column) -> Column:
     proposer = [match.generator == number for number in range(len(LOOSE))]
     form = [
         F.length(value),
-        *map(occurrences, (r"\d", r"\d+", r"\p{Ll}", r"\p{Lu}", " ", r"\.", "-", "/", ":", r"[\[({]", "@")),
+        *map(occurrences, (r"\d", r"\d+", r"\p{Ll}", r"\p{Lu}", " ", r"\.", "-", "/", ":", "_", r"[\[({]", "@")),
         F.size(F.array_distinct(F.split(value, ""))),
         F.length(F.regexp_extract(value, r"^\D*(\d*)", 1)),
         F.length(F.regexp_extract(F.reverse(value), r"^\D*(\d*)", 1)),

@@ -24,7 +24,7 @@ TELLING_FORMATS = {
     ),
     "phone": (
         *("(%##) %##-####", "%##-%##-####", "%##.%##.####", "+1 (%##) %##-####"),
-        *("+%# %## ### ####", "0%# #### ####", "0% ## ## ## ##", "0%##/######"),
+        *("+%# %## ### ####", "0%# #### ####", "0% ## ## ## ##", "0%##/######", "0%### ######"),
     ),
     "national_id": ("%##-##-####",),
     "iban": ("DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"),
@@ -34,8 +34,10 @@ TELLING_FORMATS = {
 AMBIGUOUS_FORMATS = {
     "phone": ("%#########", "%## ### ###", "%##-####"),
     "national_id": ("%## ## ####",),
-    "secret": ("&" * 18, "&" * 32, "&" * 40, "~^~~^~#~~^", "~~~~~~~~##", "~~_" + "^~" * 14),
+    "secret": ("&" * 18, "&" * 32, "&" * 40, "~^~~^~#~~^", "~~~~~~~~##", "~~~~~~#!", "~~_" + "^~" * 14),
 }
+# Words, names in code and calls, which are harmless even where a secret is announced.
+WORDLIKE_FORMATS = ("~~~~~~~", "~~~~~~~~~~", "~~~~~~~~~~~~~", "~~~~~~~~.", "~~~~~~~_~~", "~~~~~~~~(~~~~)", "~~~~.~~~~~")
 HARMLESS_FORMATS = (
     *("19##-0%-1#", "1#/0%/20##", "0%.0%.20##", "19##-20##", "1#:3#:2#", "20##-0%-1# 1#:2#", "%#.###.###"),
     *("978-#-###-#####-#", "3.##########", "#####-####", "%#######", "1###############", "9### #### #### ####"),
@@ -51,8 +53,8 @@ _ALPHABETS = {
     "&": string.hexdigits[:16],
 }
 _OPENINGS = ("", "~~~~ ~~~~~~ ", "~~~~~ ~~~. ~~~~~~~, ", "~~~ ~~~~~\n", "~~~~~~ ~~~~ (", "~~~~ ~~~~~~: ", "~~~~ ####, ")
-_LINKS = (" ", ": ", " is ", " number ")
-_ASSIGNMENTS = ("=", ": ", ' = "', "='")
+_LINKS = (" ", ": ", " is ", " number ", " me on ")
+_ASSIGNMENTS = ("=", ": ", ' = "', "='", " = ", " is ")
 _CLOSINGS = ("", " ~~~~~ ~~~.", ", ~~~~ ~~", "\n~~~~~~", "; ## ~~~~")
 
 
@@ -63,6 +65,7 @@ def made_up_examples(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame
         cases += [(kind, form, CUES[kind]) for form in forms]
     for forms in (HARMLESS_FORMATS, *AMBIGUOUS_FORMATS.values()):
         cases += [("", form, cues) for form in forms for cues in ("", HARMLESS_CUES)]
+    cases += [("", form, CUES["secret"]) for form in WORDLIKE_FORMATS]
 
     def draw(tag: str, *more: Column) -> Column:
         return F.xxhash64("id", F.lit(seed), F.lit(tag), *more)
@@ -82,7 +85,7 @@ def made_up_examples(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame
 
     chosen = spark.range(rows).withColumn("case", F.split(pick("case", F.lit(list(map("\t".join, cases)))), "\t"))
     kind, form, cues = (F.col("case")[place] for place in range(3))
-    assigns = form.isin(*AMBIGUOUS_FORMATS["secret"])
+    assigns = form.isin(*AMBIGUOUS_FORMATS["secret"], *WORDLIKE_FORMATS)
     link = F.when(assigns, pick("link", F.lit(list(_ASSIGNMENTS)))).otherwise(pick("link", F.lit(list(_LINKS))))
     cue = F.when(cues == "", "").otherwise(F.concat(pick("cue", F.split(cues, r"\|")), link))
     parts = chosen.select(
