@@ -115,7 +115,8 @@ def _refresh(options: argparse.Namespace) -> None:
     """Apply the new files of a landing zone or an export to the stored sales fact and gold tables."""
     warehouse = _warehouse(options)
     raw = unapplied_drops(warehouse, _zone(options)) if options.landing else Export(session(), options.export).raw
-    refresh_all(warehouse, raw.where(F.col("load_date") >= options.since) if options.since else raw, options.buckets)
+    recent = raw.where(F.col("load_date") >= options.since) if options.since else raw
+    refresh_all(warehouse, recent, _products(options), options.buckets)
 
 
 def _audit(options: argparse.Namespace) -> None:
@@ -240,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit, "warehouse", "name")
     command("changes", _changes, "landing", "warehouse", "name", "dates")
 
-    refresh = command("refresh", _refresh, "warehouse", "name", "buckets")
+    refresh = command("refresh", _refresh, "warehouse", "name", "products", "buckets")
     source = refresh.add_mutually_exclusive_group(required=True)
     for option in ("landing", "export"):
         source.add_argument(f"--{option}", help=shared[option]["help"])

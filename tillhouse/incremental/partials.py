@@ -27,8 +27,8 @@ GRAINS = ("day", "week", "month", "quarter", "year")
 _SUMS = {"fact_rows": "bigint", "order_rows": "bigint", "priced_rows": "bigint", "prices": TOTAL, "discounts": TOTAL}
 
 
-def as_partials(changes: DataFrame, groups: Sequence[str], member: str) -> DataFrame:
-    """Each fact row, by its ``sign``, as a partial aggregate. ``member`` is the integer column to count distinctly."""
+def as_partials(changes: DataFrame, groups: Sequence[str], member: str | None) -> DataFrame:
+    """Each fact row, by its ``sign``, as a partial aggregate. ``member`` is an integer column to count distinctly."""
     sign = F.col("sign")
     sums = {
         "fact_rows": sign,
@@ -37,7 +37,8 @@ def as_partials(changes: DataFrame, groups: Sequence[str], member: str) -> DataF
         "prices": sign * F.col("price"),
         "discounts": sign * F.col("discount"),
     }
-    columns = bitmaps.singleton(member) | {name: or_zero(sums[name]).cast(kind) for name, kind in _SUMS.items()}
+    columns = bitmaps.singleton(member or "NULL")
+    columns |= {name: or_zero(sums[name]).cast(kind) for name, kind in _SUMS.items()}
     columns |= dict.fromkeys(("first_day", "last_day"), F.col("order_date"))
     return changes.select(*groups, *(column.alias(name) for name, column in columns.items()))
 

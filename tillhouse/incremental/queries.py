@@ -6,6 +6,7 @@ and returns the stored table.
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillhouse.incremental import customers, orders
 from tillhouse.incremental.partials import customers_by_period
 from tillhouse.incremental.sales_fact import refresh_sales_fact
 from tillhouse.incremental.star import load_star, sales_with_dimensions
-from tillhouse.incremental.summaries import CUSTOMER_LTV, DAILY_SUMMARY, Summary, refresh_summary
+from tillhouse.incremental.summaries import CUSTOMER_LTV, DAILY_SUMMARY, refresh_product_performance, refresh_summary
 from tillhouse.periods import FIRST_MERGE_THROUGH, LAST_MONTH_CLOSE
 from tillhouse.plans.silver import FACT_COLUMNS
 from tillhouse.sources.export import Export
@@ -52,17 +53,26 @@ def silver_sales_refresh(spark: SparkSession, folder: str, first_load: date = LA
 
 def daily_summary_refresh(spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE) -> DataFrame:
     """Refresh the daily summary, correcting the earlier days that late rows touch."""
-    return _refreshed(Export(spark, folder), first_load, DAILY_SUMMARY).read("gold", DAILY_SUMMARY.name)
+    warehouse = _refreshed(Export(spark, folder), first_load, partial(refresh_summary, summary=DAILY_SUMMARY))
+    return warehouse.read("gold", DAILY_SUMMARY.name)
 
 
 def customer_ltv_refresh(spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE) -> DataFrame:
     """Refresh the lifetime values of the customers that new drops touch."""
-    return _refreshed(Export(spark, folder), first_load, CUSTOMER_LTV).read("gold", CUSTOMER_LTV.name)
+    warehouse = _refreshed(Export(spark, folder), first_load, partial(refresh_summary, summary=CUSTOMER_LTV))
+    return warehouse.read("gold", CUSTOMER_LTV.name)
+
+
+def product_performance_refresh(spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE) -> DataFrame:
+    """Refresh the figures of the products that new drops touch, and rank all products again."""
+    export = Export(spark, folder)
+    warehouse = _refreshed(export, first_load, partial(refresh_product_performance, products=export.products))
+    return warehouse.read("gold", "product_performance")
 
 
 def unique_customers_by_period(spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE) -> DataFrame:
     """Count distinct customers exactly per day, week, month, quarter and year, from stored daily bitmaps."""
-    warehouse = _refreshed(Export(spark, folder), first_load, DAILY_SUMMARY)
+    warehouse = _refreshed(Export(spark, folder), first_load, partial(refresh_summary, summary=DAILY_SUMMARY))
     return customers_by_period(DAILY_SUMMARY.partials_in(warehouse).read())
 
 
@@ -81,10 +91,10 @@ def _merged(name: str, merge: Callable[[Table, DataFrame], None], drops: DataFra
     return table
 
 
-def _refreshed(export: Export, first_load: date, *summaries: Summary) -> Warehouse:
+def _refreshed(export: Export, first_load: date, *gold_steps: Callable[[Warehouse], None]) -> Warehouse:
     warehouse = Warehouse.scratch(export.spark)
     for landed in (F.col("load_date") <= first_load, F.col("load_date") > first_load):
         refresh_sales_fact(warehouse, export.raw.where(landed))
-        for summary in summaries:
-            refresh_summary(warehouse, summary)
+        for step in gold_steps:
+            step(warehouse)
     return warehouse

@@ -20,17 +20,17 @@ from tillhouse.incremental.sales_fact import REVISION, fact_changes, refresh_sal
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS, lookup_join
 from tillhouse.operators.merge import Merge, key_bucket, newest_by, partition_labels
 from tillhouse.plans import gold
-from tillhouse.runtime import in_parallel, materialize
+from tillhouse.runtime import materialize, together
 from tillhouse.sources.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A gold table with a row for each of its ``groups``, and a distinct count of the column ``member``."""
+    """A gold table with a row for each of its ``groups``, and any distinct count of a ``member`` column."""
 
     name: str
     groups: tuple[str, ...]
-    member: str
+    member: str | None
     partition: Callable[[str], Column]
     measures: Callable[[], dict[str, Column]]
 
@@ -80,6 +80,16 @@ def _customer_measures() -> dict[str, Column]:
     }
 
 
+def _product_measures() -> dict[str, Column]:
+    return {
+        "total_revenue": partials.revenue(),
+        "order_count": F.col("order_rows"),
+        "avg_sale_price": partials.mean_price(),
+        "total_discounts": F.col("discounts").cast("double"),
+    }
+
+
+PRODUCT_METRICS = Summary("product_metrics", ("product",), None, key_bucket, _product_measures)
 DAILY_SUMMARY = Summary("daily_sales_summary", ("order_date",), "customer_id", month_label, _daily_measures)
 CUSTOMER_LTV = Summary("customer_ltv", ("customer_id", "customer_name"), "product_code", key_bucket, _customer_measures)
 
@@ -116,10 +126,23 @@ def refresh_top_customers(warehouse: Warehouse, rebuild: bool = False) -> None:
         top.replace(gold.high_value_customers(ltv.read()), notes=ltv.notes)
 
 
-def refresh_all(warehouse: Warehouse, raw: RawTables, buckets: int | None = None) -> None:
-    """Apply new drops to the sales fact, the daily summary, lifetime values and the top customers."""
+def refresh_product_performance(warehouse: Warehouse, products: DataFrame) -> None:
+    """Refresh ``gold.product_metrics``, and rank them anew: one sale can move every rank, and the list can change."""
+    refresh_summary(warehouse, PRODUCT_METRICS)
+    metrics = warehouse.table("gold", PRODUCT_METRICS.name)
+    ranked = gold.with_popularity(gold.with_listed_ids(metrics.read(), products))
+    warehouse.table("gold", "product_performance").replace(ranked, notes=metrics.notes)
+
+
+def refresh_all(
+    warehouse: Warehouse, raw: RawTables, products: DataFrame | None = None, buckets: int | None = None
+) -> None:
+    """Apply new drops to the sales fact and the gold tables; to that of products only with a product list."""
     refresh_sales_fact(warehouse, raw, buckets)
-    in_parallel(warehouse.spark, partial(refresh_summary, warehouse), (DAILY_SUMMARY, CUSTOMER_LTV))
+    jobs = [partial(refresh_summary, warehouse, summary) for summary in (DAILY_SUMMARY, CUSTOMER_LTV)]
+    if products is not None:
+        jobs.append(partial(refresh_product_performance, warehouse, products))
+    together(warehouse.spark, *jobs)
     refresh_top_customers(warehouse)
 
 

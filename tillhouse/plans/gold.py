@@ -52,13 +52,21 @@ def product_metrics(fact: DataFrame, products: DataFrame | None) -> DataFrame:
         mean_price().alias("avg_sale_price"),
         total("discount").cast("double").alias("total_discounts"),
     )
-    return metrics if products is None else with_products(metrics, products).select("product_id", *metrics.columns)
+    return metrics if products is None else with_listed_ids(metrics, products)
+
+
+def with_listed_ids(metrics: DataFrame, products: DataFrame) -> DataFrame:
+    return with_products(metrics, products).select("product_id", *metrics.columns)
 
 
 def product_performance(fact: DataFrame, products: DataFrame | None) -> DataFrame:
+    return with_popularity(product_metrics(fact, products))
+
+
+def with_popularity(metrics: DataFrame) -> DataFrame:
     """Product metrics ranked by order count. Product text is free, so the rows are not assumed few."""
     order = [F.desc("order_count"), F.asc_nulls_last("product_id"), F.asc_nulls_last("product")]
-    return with_rank(product_metrics(fact, products), "popularity_rank", order)
+    return with_rank(metrics, "popularity_rank", order)
 
 
 def daily_metrics(fact: DataFrame) -> DataFrame:
@@ -144,8 +152,9 @@ def publish_gold(
 
     store_gold(as_weighted(fact.read(spark), measure), products, stage, stored_ltv, tables)
     check_gold(spark, staged, fact, measure)
-    for name in filter(staged.get, GOLD_TABLES):
-        warehouse.table("gold", name).publish(staged[name])
+    # The top customers come last, since a run counts as finished once they are published.
+    for names in (staged.keys() - {"high_value_customers"}, staged.keys() & {"high_value_customers"}):
+        in_parallel(spark, lambda name: warehouse.table("gold", name).publish(staged[name]), names)
 
 
 def republish_gold(warehouse: Warehouse, tables: Sequence[str] = tuple(GOLD_TABLES), notes: dict | None = None) -> None:

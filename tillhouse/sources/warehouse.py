@@ -95,6 +95,7 @@ class Warehouse:
         self.name = plain_name(name)
         # The data folders that this object made, which are the only ones that it may ever remove.
         self.written: set[str] = set()
+        self._namespaces: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -103,15 +104,11 @@ class Warehouse:
 
     def create_layer(self, layer: str) -> str:
         """Create the layer's namespace if it is missing, and return its name."""
-        namespace = f"{self.name}_{plain_name(layer)}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {quoted(f'{self.root}/{layer}')}")
-        return namespace
+        return self._create_namespace(plain_name(layer), layer)
 
     def create_version_space(self) -> str:
         """The namespace of the external tables behind the names, created if it is missing."""
-        namespace = f"{self.name}_versions"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {quoted(f'{self.root}/_versions')}")
-        return namespace
+        return self._create_namespace("versions", "_versions")
 
     def table(self, layer: str, name: str) -> "Table":
         return Table(self, plain_name(layer), plain_name(name))
@@ -129,6 +126,13 @@ class Warehouse:
         for table in self.tables():
             table.register()
 
+    def _create_namespace(self, suffix: str, folder: str) -> str:
+        namespace = f"{self.name}_{suffix}"
+        if namespace not in self._namespaces:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {quoted(f'{self.root}/{folder}')}")
+            self._namespaces.add(namespace)
+        return namespace
+
 
 class Table:
     """One stored table. All its state is in storage, so any session can pick it up."""
