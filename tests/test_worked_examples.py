@@ -1,6 +1,7 @@
 """Reports and checks on one small made-up shop, against results that were worked out by hand."""
 
-from datetime import date
+import math
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -9,10 +10,13 @@ import pytest
 from tests.builders import raw_rows
 from tests.comparison import assert_same_rows, rows_of
 from tillhouse.entities import CUSTOMERS, ORDERS, SALES, RawTables
+from tillhouse.incremental.customers import orders_as_of
 from tillhouse.plans.fact import weighted_fact
-from tillhouse.quality import arrivals, integrity
+from tillhouse.quality import arrivals, drift, files, integrity
 from tillhouse.quality.profile import profile_columns
 from tillhouse.reports import customer_activity, customer_value, estimates, products, revenue, statuses
+from tillhouse.runtime import small_frame
+from tillhouse.sources.export import LINE_ARCHIVE_SCHEMA
 from tillhouse.sources.synthetic import default_products
 
 day = partial(date, 2024)
@@ -235,3 +239,98 @@ def test_a_quantile_keeps_the_cents_of_a_huge_value(spark):
     order = raw_rows(spark, ORDERS, {"order_id": "o", "quantity": "3", "price": "1234567890123456.78"})
     quantiles = estimates.order_value_quantiles(order, default_products(spark))
     check(quantiles, (None, None, 1, *[Decimal("3703703670370370.34")] * 3))
+
+
+def test_a_resent_order_restates_its_published_day(raw):
+    check(arrivals.restated_days(raw, day(1, 10)), (day(1, 10), *money(150, 260, 110), 2, 3))
+
+
+def test_an_order_gets_the_details_known_on_its_day(spark, raw):
+    earlier = raw_rows(spark, ORDERS, {"order_id": "o7", "customer_id": 2, "order_date": "2024-01-31"})
+    found = orders_as_of(raw.orders.where("customer_id > 1").union(earlier), raw.customers)
+    known = found.select("order_id", "customer_name", "customer_load_date")
+    check(known, ("o5", "BOB", day(2, 1)), ("o6", None, None), ("o7", "BO", day(1, 1)))
+
+
+def test_the_revenue_bridge(raw):
+    check(
+        revenue.revenue_bridge(raw),
+        (day(1, 1), *money(260, -100, -50, 0, -10, 10, 0, 0, 110)),
+        (day(2, 1), *money(280, -140, 0, -140, 0, 0, 0, 0, 0)),
+        (None, *money(0, 0, 0, 0, 0, 0, 0, 11, 11)),
+    )
+
+
+def orders_of(spark, columns: str, *rows: tuple):
+    named = (dict(zip(columns.split(), row), order_id=str(number)) for number, row in enumerate(rows))
+    return raw_rows(spark, ORDERS, *named)
+
+
+def test_frequent_sets_need_two_customers(spark):
+    bought = {1: "Laptop Phone Tablet", 2: "Laptop Phone Tablet Monitor Monitor", 3: "Laptop Gift"}
+    orders = orders_of(spark, "customer_id product", *((who, name) for who in bought for name in bought[who].split()))
+    of_two = [(2, None, None), (3, None, None), (1, 2, None), (1, 3, None), (2, 3, None), (1, 2, 3)]
+    found = products.frequent_sets(orders, default_products(spark))
+    check(found, (1, None, None, 3, 1.0), *((*ids, 2, 2 / 3) for ids in of_two))
+
+
+def test_twice_the_usual_revenue_is_no_anomaly_but_a_day_without_orders_is(spark):
+    tuesdays = [str(day(10, 15) + timedelta(weeks=week)) for week in range(12)]
+    prices = [*["100"] * 8, "200", "201", None, "50"]
+    sold = ((tuesday, "Phone", price) for tuesday, price in zip(tuesdays, prices) if price)
+    orders = orders_of(spark, "order_date product price", *sold)
+    found = revenue.revenue_anomalies(orders, default_products(spark), 2024)
+    check(found, ("Phone", day(12, 17), *money(201), 100.0, "high"), ("Phone", day(12, 24), *money(0), 100.0, "low"))
+
+
+def test_demand_classes(spark):
+    mondays = [str(day(1, 1) + timedelta(weeks=week)) for week in range(52)]
+    sold = [(monday, "Laptop", "1", "100") for monday in mondays] + [(mondays[0], "Tablet", "1", "20")]
+    sold += [(monday, "Phone", "2", "10") for monday in mondays[:39]]
+    orders = orders_of(spark, "order_date product quantity price", *sold)
+    check(
+        products.demand_classes(orders, default_products(spark).limit(4), 2024),
+        (1, "Laptop", 52, *money(5200), 0.0, "A", "X"),
+        (2, "Phone", 78, *money(780), math.sqrt(1 / 3), "B", "Y"),
+        (3, "Tablet", 1, *money(20), math.sqrt(51), "C", "Z"),
+        (4, "Monitor", 0, *money(0), None, "C", "Z"),
+    )
+
+
+def archive_of(spark, texts: dict[str, str]):
+    lines = [(f"raw/customers/{path}", *line) for path in texts for line in enumerate(texts[path].split("\n"), 1)]
+    return small_frame(spark, lines, LINE_ARCHIVE_SCHEMA)
+
+
+def test_the_file_check(spark):
+    texts = {
+        "2024-01-01/a.csv": ",".join(CUSTOMERS.columns) + '\n1,"Lee, Ann",,,\n\n2,x\n3,,,,,',
+        "2024-01-01/b.csv": " \n" + ",".join(reversed(CUSTOMERS.columns)),
+        "2024-01-01/c.csv": "",
+        "2024-02-30/a.csv": "customer_id\n1",
+    }
+    check(
+        files.check_files(archive_of(spark, texts)).drop("file_path", "table_name"),
+        ("ok", day(1, 1), 3, 1, 1),
+        ("reordered", day(1, 1), 0, 0, 0),
+        ("changed", day(1, 1), 0, 0, 0),
+        ("ignored", None, None, None, None),
+    )
+
+
+def test_header_changes(spark):
+    texts = {"2024-01-01/a.csv": "a,b,c", "2024-01-05/a.csv": "a,c,d,e", "2024-01-05/b.csv": "a,c,d"}
+    check(
+        drift.header_changes(archive_of(spark, texts)).drop("table_name"),
+        (day(1, 5), "b", "removed", 2, None),
+        (day(1, 5), "c", "moved", 3, 2),
+        (day(1, 5), "d", "added", None, 3),
+        (day(1, 5), "e", "inconsistent", None, 4),
+    )
+
+
+def test_prices_that_turn_into_cents_drift(spark):
+    orders = orders_of(spark, "price load_date", *[("150", day(1, 9)), ("15000", day(2, 9))] * 4)
+    drifted = drift.value_drift(orders, default_products(spark)).where("has_drifted")
+    # With half a row added to each, the two bins' shares go from 0.9 and 0.1 to the reverse.
+    check(drifted, *((day(month, 1), "price", 4, 2 * 0.8 * math.log(9), True) for month in (1, 2)))
