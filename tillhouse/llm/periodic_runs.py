@@ -10,8 +10,9 @@ all periods at once how far the repetition reaches to either side. The fragments
 shuffled by document and period, and stitched into whole runs. The work is O(n log n) in the words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,11 @@ TILE_WORDS = 2048
 # The tiles of a longer text are dealt over the cluster. For a shorter one, that costs more than solving them.
 SPREAD_BYTES = 1 << 20
 
+_TILES = (
+    "document string, lowest_period bigint, reach bigint, first_owned bigint, owned bigint, first_held bigint,"
+    " words binary"
+)
 _FRAGMENTS = "document string, period bigint, start bigint, end bigint"
-_WORD_BYTES = 4
 _BLOCK_BYTES = 1 << 20
 # Every run has a boundary behind which this many words repeat. Other boundaries need no Z-function.
 _PROBE = 3
@@ -53,9 +57,9 @@ def collapse_runs(
     """
     rows = docs.select("doc_id", "text", F.concat_ws(":", "doc_id", text_hash()).alias("document"))
     is_long = F.octet_length("text") > spread_bytes
-    short, long = (tiles(rows.where(part), min_length, tile_words) for part in (~is_long, is_long))
-    dealt = long.repartition("document", "lowest_period", "first_owned")
-    fragments = short.unionByName(dealt).mapInArrow(_solve_tiles, _FRAGMENTS)
+    dealt = tiles(rows.where(is_long), min_length, tile_words).repartition("document", "lowest_period", "first_owned")
+    in_place = rows.where(~is_long).mapInArrow(lambda texts: _solve(_cut(min_length, tile_words, texts)), _FRAGMENTS)
+    fragments = in_place.union(dealt.mapInArrow(_solve, _FRAGMENTS))
     found = rows.join(materialize(_by_document(stitch(fragments, min_length))), "document", "left")
 
     def kept(all_words: Column) -> Column:
@@ -68,30 +72,14 @@ def collapse_runs(
 
 
 def tiles(rows: DataFrame, min_length: int = MIN_LENGTH, tile_words: int = TILE_WORDS) -> DataFrame:
-    """A row for each tile of each ``document`` and octave, with its ``words`` as 32-bit numbers.
+    """A row for each tile of each ``document`` and octave, with the ``words`` of its text as 32-bit numbers.
 
     The octave's periods go from ``lowest_period`` to just below twice that, and in each of its runs at
     least ``reach`` words are repeated. A tile answers for ``owned`` words from ``first_owned`` on, and
     also holds their neighbours, from ``first_held`` on.
     """
-    numbered = rows.select("document", F.arrow_udf(_number_words, "binary")("text").alias("words"))
-    count, lowest = F.expr(f"octet_length(words) div {_WORD_BYTES}"), F.col("lowest_period")
-    octave = F.explode(F.when(count >= max(min_length, 2), F.sequence(F.lit(0), F.length(F.bin(count)) - 2)))
-    octaves = numbered.withColumn("octave", octave).withColumn("lowest_period", F.expr("shiftleft(1L, octave)"))
-
-    reach = F.greatest(lowest, F.lit((min_length + 1) // 2), min_length - 2 * lowest + 1)
-    owned, first_owned = F.greatest(F.lit(tile_words), 4 * lowest), F.col("first_owned")
-    first_held = F.greatest(first_owned - reach, F.lit(0))
-    held = first_owned + owned + 2 * lowest + reach - first_held
-    return octaves.withColumn("first_owned", F.explode(F.sequence(F.lit(0), count - lowest - 1, owned))).select(
-        "document",
-        lowest,
-        reach.alias("reach"),
-        first_owned,
-        owned.alias("owned"),
-        first_held.alias("first_held"),
-        F.substring("words", first_held * _WORD_BYTES + 1, held * _WORD_BYTES).alias("words"),
-    )
+    texts = rows.select("document", or_empty("text").alias("text"))
+    return texts.mapInArrow(partial(_cut, min_length, tile_words), _TILES)
 
 
 def stitch(fragments: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -133,22 +121,34 @@ def _by_document(runs: DataFrame) -> DataFrame:
     )
 
 
-def _number_words(texts: pa.Array) -> pa.Array:
-    """Within a text, words get equal numbers exactly if they are identical."""
-    numbered = []
-    for block in text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES):
+def _cut(min_length: int, tile_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        # Words get equal numbers exactly if they are identical.
         split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(block["text"]))
         numbers = pc.dictionary_encode(split.values).indices.to_numpy()
-        numbered += [part.tobytes() for part in np.split(numbers, split.offsets.to_numpy()[1:-1])]
-    return pa.array(numbered, pa.binary())
-
-
-def _solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = [numbers[start:end] for start, end in pairwise(split.offsets.to_pylist())]
+        documents, lowest = list(zip(block["document"].to_pylist(), texts)), 1
+        while documents := [(name, text) for name, text in documents if len(text) >= max(min_length, 2 * lowest)]:
+            reach, owned = max(lowest, (min_length + 1) // 2, min_length - 2 * lowest + 1), max(tile_words, 4 * lowest)
+            rows = []
+            for name, text in documents:
+                for first in range(0, len(text) - lowest, owned):
+                    held = slice(max(first - reach, 0), first + owned + 2 * lowest + reach)
+                    rows.append((name, lowest, reach, first, owned, held.start, text[held].tobytes()))
+            yield _as_batch(rows, _TILES)
+            lowest *= 2
+
+
+def _solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     as_texts = (batch.rename_columns({"words": "text"}) for batch in batches)
     for block in text_blocks(as_texts, _BLOCK_BYTES):
         octaves = (block.filter(pc.equal(block["lowest_period"], low)) for low in block["lowest_period"].unique())
         if found := [fragment for octave in octaves for fragment in _solve_octave(octave)]:
-            yield pa.record_batch(list(map(pa.array, zip(*found))), ["document", "period", "start", "end"])
+            yield _as_batch(found, _FRAGMENTS)
+
+
+def _as_batch(rows: list, schema: str) -> pa.RecordBatch:
+    return pa.record_batch(list(map(pa.array, zip(*rows))), [field.split()[0] for field in schema.split(",")])
 
 
 def _solve_octave(block: pa.RecordBatch) -> list[list]:
