@@ -229,6 +229,25 @@ def test_recommendations_count_the_evidence_of_every_pair(spark):
     assert best[0].score == pytest.approx(2 / 213 + 30 / 213 * 4.1 / 760)
 
 
+def test_shortlists_give_the_recommendations_of_all_pairs(spark):
+    draw, size = random.Random(0), 300
+    weights = [1 / (product + 1) for product in range(size)]
+    baskets = [sorted(set(draw.choices(range(size), weights, k=draw.randint(1, 12)))) for _ in range(400)]
+    baskets.append(list(range(3, size - 20)))
+
+    held = np.array([[product in basket for product in range(size)] for basket in baskets], float)
+    pairs = held.T @ (held / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True) - 1, 1))) * (1 - np.eye(size))
+    shares = (held.sum(axis=0) + 0.1) / (held.sum() + 0.1 * size)
+    chances = (pairs + 30 * shares) / (pairs.sum(axis=1, keepdims=True) + 30)
+    scores = np.where(held, -1, held @ chances / held.sum(axis=1, keepdims=True)).round(12)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+
+    customers = small_frame(spark, enumerate(baskets), "customer_id bigint, basket array<bigint>")
+    found = recommendations.recommend(customers, spark.range(size).toDF("product_id"), partners=6)
+    expected = [(owner, place + 1, best[owner, place]) for owner, place in np.ndindex(best.shape)]
+    assert sorted(map(tuple, found.collect())) == [(*row, pytest.approx(scores[row[0], row[2]])) for row in expected]
+
+
 def test_a_handful_of_rows_is_fitted_too(spark):
     rows = small_frame(spark, [(x, x % 5 > 2 or x > 6) for x in range(10)], "x int, outcome boolean")
     assert fit_logistic(rows, {"x": F.col("x")}, F.col("outcome")).weights["x"] > 0

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio
+from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group, with_running_totals
 from tillhouse.reports.products import distinct_baskets, pair_counts, single_counts
@@ -16,6 +16,12 @@ _PRIOR_PAIRS = 30
 # Keeps a product that nobody bought yet on offer.
 _UNSOLD_BUYERS = 0.1
 _MAX_BROADCAST_PAIRS = 1_000_000
+# A shortlist is drawn from each product's best partners, and is this many times as long as the result.
+BEST_PARTNERS = 32
+_SHORTLIST_FACTOR = 3
+_ITEMS_PER_PIECE = 256
+# More than the rounding of scores can hide.
+_SCORE_MARGIN = 1e-11
 
 
 def split_purchases(bought: DataFrame, cutoff: date) -> DataFrame:
@@ -28,12 +34,15 @@ def split_purchases(bought: DataFrame, cutoff: date) -> DataFrame:
     return materialize(customers.where(F.size("basket") > 0).withColumn("later", F.array_except("later", "basket")))
 
 
-def recommend(customers: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+def recommend(customers: DataFrame, products: DataFrame, k: int = 5, partners: int = BEST_PARTNERS) -> DataFrame:
     """The ``k`` best listed products outside each customer's ``basket``.
 
-    A product's score is the chance that it comes next to one picked from the basket. Only products
-    ever bought with one of the basket and the best sellers outside it can win, and all these are scored.
-    The model is the sparse table of all pairs, and the product list may be of any length.
+    A product's score is the chance that it comes next to one picked from the basket. The model is the
+    sparse table of all pairs, and the product list may be of any length.
+
+    The result is exact, but most baskets meet few pairs. Each product's best ``partners`` give a shortlist,
+    and a bound on what any other product could score. Only a basket whose ``k`` best do not pass that
+    bound is scored against all its pairs.
     """
     kinds = materialize(distinct_baskets(customers))
     popularity = _popularity(kinds, products)
@@ -44,25 +53,16 @@ def recommend(customers: DataFrame, products: DataFrame, k: int = 5) -> DataFram
     leaves = lookup_join(picked, priors, "a").fillna(1.0, "prior").groupBy("customer_id")
     weighed = materialize(leaves.agg(F.collect_list("a").alias("basket"), F.avg("prior").alias("prior")))
 
-    # With a customer's rows in one task, broadcast pairs are summed and ranked without a shuffle.
-    spread = weighed.repartition(shuffle_partitions(customers.sparkSession), "customer_id")
-    items = spread.select("customer_id", "prior", F.size("basket").alias("size"), F.explode("basket").alias("a"))
-    offers = lookup_join(items, pairs, "a", "inner", _MAX_BROADCAST_PAIRS).groupBy("customer_id", "product_id")
-    popular_part = F.col("prior") * F.col("share")
-    score = (F.sum(F.col("chance") / F.col("size")) + F.max(popular_part)).alias("score")
-    summed = offers.agg(score, F.bool_or(F.col("a") == F.col("product_id")).alias("owned"))
-    alongside = _best(summed.where(~F.col("owned")), k)
-
-    # Popularity alone understates a best seller with pairs, but one that can win has its full score above.
-    popular = _best_sellers(weighed, popularity, k).withColumn("score", popular_part)
-    candidates = stack([alongside, popular]).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
-    return _best(candidates, k)
+    best, unsettled = _from_shortlists(weighed, pairs, popularity, k, partners)
+    in_full = _top(weighed.join(unsettled, "customer_id", "semi"), pairs, popularity, k)
+    return stack([best.join(unsettled, "customer_id", "anti"), in_full])
 
 
 def hit_rates(customers: DataFrame, products: DataFrame, recommendations: DataFrame, k: int = 5) -> DataFrame:
     """The share of later buyers who bought a recommended product, and one of the ``k`` most popular."""
     tested = customers.where(F.size("later") > 0)
-    popular = _best_sellers(tested, _popularity(distinct_baskets(customers), products), k).groupBy("customer_id")
+    popularity = _popularity(distinct_baskets(customers), products)
+    popular = _best_sellers(tested.drop("later"), popularity, k).groupBy("customer_id")
     ranked = popular.agg(F.sort_array(F.collect_list(F.struct("popularity_rank", "product_id"))).alias("ranked"))
     offered = recommendations.groupBy("customer_id").agg(F.collect_list("product_id").alias("offered"))
     best_sellers = F.slice("ranked.product_id", 1, k)
@@ -73,6 +73,64 @@ def hit_rates(customers: DataFrame, products: DataFrame, recommendations: DataFr
     )
 
 
+def _from_shortlists(
+    baskets: DataFrame, pairs: DataFrame, popularity: DataFrame, k: int, partners: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``k`` best of each basket's shortlist, and the customers for whom a product outside it could be better.
+
+    No pair beyond a product's best partners has more than its ``floor`` of chance. So a score is at most
+    the mean floor of the basket, plus the score under the few pairs' excess over their floors.
+    """
+    is_itself, length = F.col("a") == F.col("product_id"), _SHORTLIST_FACTOR * k
+    ranked = materialize(top_per_group(pairs, "place", [F.desc("chance"), F.asc("product_id")], ["a"], partners + 1))
+    floors = ranked.where(F.col("place") > partners).select("a", F.col("chance").alias("floor"))
+    excess = ranked.where(~is_itself).join(floors, "a", "left").withColumn("chance", F.col("chance") - or_zero("floor"))
+    sparse = materialize(stack([excess.select(*pairs.columns), pairs.where(is_itself)]))
+
+    last_score = F.min(F.when(F.col("rec_rank") == length, F.col("score"))).alias("last_score")
+    listed = _top(baskets, sparse, popularity, length).groupBy("customer_id")
+    shortlists = materialize(listed.agg(F.collect_list("product_id").alias("shortlist"), last_score))
+
+    items = lookup_join(_items(baskets.join(shortlists, "customer_id")), floors, "a")
+    pair = F.concat_ws(" ", "a", "product_id").alias("pair")
+    asked = items.withColumn("product_id", F.explode("shortlist")).drop("shortlist").select("*", pair)
+    known = lookup_join(asked, pairs.select(pair, "chance"), "pair", max_rows=_MAX_BROADCAST_PAIRS)
+    summed = known.groupBy("customer_id", "product_id").agg(
+        F.sum(or_zero("chance") / F.col("size")).alias("alongside"),
+        F.max("prior").alias("prior"),
+        (F.sum(F.col("floor") / F.col("size")) + F.max("last_score")).alias("bound"),
+    )
+    score = F.col("alongside") + F.col("prior") * F.col("share")
+    exact = materialize(lookup_join(summed, popularity, "product_id").withColumn("score", score))
+
+    # The bound is null where the shortlist has all products, or the best partners are all that there are.
+    passing = F.count_if(F.col("bound").isNull() | (F.col("score") > F.col("bound") + _SCORE_MARGIN))
+    unsettled = exact.groupBy("customer_id").agg(passing.alias("passing")).where(F.col("passing") < k)
+    return _best(exact, k), materialize(unsettled.select("customer_id"))
+
+
+def _top(baskets: DataFrame, pairs: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best under a table of pairs. Only partners of the basket and best sellers outside it can win."""
+    offers = lookup_join(_items(baskets), pairs, "a", "inner", _MAX_BROADCAST_PAIRS)
+    popular_part = F.col("prior") * F.col("share")
+    score = (F.sum(F.col("chance") / F.col("size")) + F.max(popular_part)).alias("score")
+    owned = F.bool_or(F.col("a") == F.col("product_id")).alias("owned")
+    alongside = _best(offers.groupBy("customer_id", "product_id").agg(score, owned).where("NOT owned"), k)
+
+    # Popularity alone understates a best seller with pairs, but one that can win has its full score above.
+    popular = _best_sellers(baskets, popularity, k).withColumn("score", popular_part)
+    candidates = stack([alongside, popular]).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    return _best(candidates, k)
+
+
+def _items(baskets: DataFrame) -> DataFrame:
+    """A row for each product ``a`` of a basket. A usual basket is summed in one task, and a huge one in many."""
+    sized = baskets.withColumn("size", F.size("basket"))
+    items = sized.select("*", F.posexplode("basket").alias("place", "a")).drop("basket")
+    piece = F.floor(F.col("place") / _ITEMS_PER_PIECE)
+    return items.repartition(shuffle_partitions(baskets.sparkSession), "customer_id", piece).drop("place")
+
+
 def _popularity(kinds: DataFrame, products: DataFrame) -> DataFrame:
     """Every listed product's ``share`` of all buyers, and its rank by that."""
     sold = single_counts(kinds).toDF("product_id", "buyers")
@@ -93,8 +151,9 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
 def _best_sellers(customers: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """At least the ``k`` most popular products outside each basket."""
     ranks = F.explode(F.sequence(F.lit(1).cast("bigint"), F.size("basket") + k)).alias("popularity_rank")
-    found = lookup_join(customers.select("*", ranks), popularity, "popularity_rank", "inner")
-    return found.where(~F.array_contains("basket", F.col("product_id"))).drop("basket")
+    found = lookup_join(customers.select("*", ranks).drop("basket"), popularity, "popularity_rank", "inner")
+    owned = customers.select("customer_id", F.explode("basket").alias("product_id"))
+    return found.join(owned, ["customer_id", "product_id"], "anti")
 
 
 def _pair_chances(kinds: DataFrame, popularity: DataFrame) -> tuple[DataFrame, DataFrame]:

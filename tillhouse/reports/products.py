@@ -22,6 +22,7 @@ from tillhouse.plans.fact import revenue_or_zero
 from tillhouse.runtime import materialize, shuffle_partitions, stack
 
 _WEEKS = 52
+_FIRSTS_PER_PIECE = 64
 
 
 def monthly_ranks(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -95,8 +96,15 @@ def single_counts(kinds: DataFrame) -> DataFrame:
 
 
 def pair_counts(kinds: DataFrame) -> DataFrame:
-    """The ``owners`` of each two products ``a`` < ``b``. Pairs are summed in the task that forms them."""
-    firsts = kinds.select("basket", "owners", F.posexplode("basket").alias("place", "a"))
+    """The ``owners`` of each two products ``a`` < ``b``. Pairs are summed in the task that forms them.
+
+    A basket is dealt out in pieces, each for a few of its products as ``a``, so a huge one takes many tasks.
+    """
+    start = F.explode(F.sequence(F.lit(1), F.size("basket"), F.lit(_FIRSTS_PER_PIECE)))
+    pieces = kinds.where(F.size("basket") > 1).withColumn("start", start)
+    rests = pieces.select(F.slice("basket", "start", F.size("basket")).alias("basket"), "owners")
+    dealt = rests.repartition(shuffle_partitions(kinds.sparkSession), "basket")
+    firsts = dealt.select("*", F.posexplode(F.slice("basket", 1, _FIRSTS_PER_PIECE)).alias("place", "a"))
     pairs = firsts.select("a", F.explode(elements_after("basket", F.col("place"))).alias("b"), "owners")
     return pairs.groupBy("a", "b").agg(F.sum("owners").alias("owners"))
 
@@ -126,9 +134,9 @@ def frequent_sets(
     customers = kinds.agg(F.sum("owners")).first()[0] or 0
     is_frequent = F.col("owners") >= max(min_customers, math.ceil(min_support * customers))
 
-    # A stored basket is small next to its pairs and triples, so the baskets are spread out first.
+    # A stored basket is small next to its triples, so the baskets are spread out first.
     spread = kinds.repartition(shuffle_partitions(orders.sparkSession), "basket")
-    pairs = materialize(pair_counts(spread).where(is_frequent))
+    pairs = materialize(pair_counts(kinds).where(is_frequent))
     partners = materialize(pairs.groupBy("a").agg(F.collect_list("b").alias("partners")))
 
     def extended(rows: DataFrame, by: str) -> DataFrame:
