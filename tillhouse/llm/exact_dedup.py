@@ -60,6 +60,7 @@ def find_copies(docs: DataFrame, folder: str | None = None, key_bits: int = 62)
     the empty text. In every group exactly one row is ``kept``: that with the smallest id, null
     last, and one of them if rows are repeated. No rows give no rows. The index is written to the new
     ``folder``, by default in scratch space. Fewer ``key_bits`` make longer chains and the same result.
+    A very long text is compared whole.
     """
     entries = build_index(docs, folder, key_bits).entries
 

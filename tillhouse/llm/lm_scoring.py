@@ -117,6 +117,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3, block_byt
     under an add-one unigram model, for comparison), ``score`` (that under this model) and
     ``perplexity``. Repeated rows are counted and scored each time, and a null id is passed on. With
     nothing to learn from, every token is the unknown one and all scores are 0. No rows give no rows.
+    A very long text is counted and scored whole, by one task.
     """
     return fit(docs, held_out, order, block_bytes).scores()
 

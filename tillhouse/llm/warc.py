@@ -55,6 +55,7 @@ def write_archives(
     others revisit it. A null url is written as ``about:blank``, and control characters in one are
     percent-encoded. Repeated rows repeat their records, ids included, so they read back as one capture.
     The files are gzipped, and appear through Spark's commit, so a lost task leaves none behind.
+    A very long page is stored whole, in one record, and no pages give a folder without records.
     """
     rows = pages.select("page_id", "url", or_empty("html").alias("html")).withColumn("content", F.sha2("html", 256))
     copies = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("content")
