@@ -35,6 +35,8 @@ BASE = (
 
 # Loose formats, made for recall. Their matches overlap each other and the strict ones.
 _AT, _DOT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )", r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
+# The first look-behind is cheap, and spares nearly every place the second.
+_ANNOUNCED = r"(?<= is )(?<=(?i:password|passphrase|passwd|pwd|token|key) is )"
 LOOSE = (
     Generator(
         "email",
@@ -48,7 +50,7 @@ LOOSE = (
     Generator("national_id", r"(?<![\d-])\d{3}([ -])\d{2}\1\d{4}(?![\d-])"),
     Generator("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Generator("secret", r"""(?<=[=:] ?["']?)[^\s"',;]{6,}+""", ("=", ":")),
-    Generator("secret", r"""(?<=(?i:password|passphrase|passwd|pwd|token|key) is )[^\s"',;]{6,}+""", (" is ",)),
+    Generator("secret", _ANNOUNCED + r"""[^\s"',;]{6,}+""", (" is ",)),
     Generator("secret", r"(?<![\w-])(?=[\w-]*\d)[\w-]{20,}+"),
     Generator("secret", r"\bAKIA[A-Z0-9]{16}\b", ("AKIA",)),
 )
