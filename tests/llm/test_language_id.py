@@ -19,7 +19,8 @@ def model(spark):
 
 
 def guesses(spark, model, texts: list) -> list[tuple]:
-    return [tuple(row[0]) for row in documents(spark, enumerate(texts)).select(model.guess("text")).collect()]
+    guessed = model.with_guess(documents(spark, enumerate(texts), clashing=True))
+    return [tuple(guess) for _, guess in sorted(guessed.select("doc_id", "guess").collect())]
 
 
 def test_new_texts_are_identified_in_any_case(spark, model):
@@ -74,16 +75,39 @@ def test_a_roomy_filter_matches_plain_sets(spark, monkeypatch):
     assert guesses(spark, roomy, texts) == list(map(plain_guess, texts))
 
 
-def test_a_language_with_too_many_ngrams_keeps_its_frequent_ones_and_steals_no_text(spark):
+def test_a_language_with_very_many_ngrams_keeps_them_all_and_steals_no_text(spark):
     draw, phrase = random.Random(0), "今天天气很好我们去公园"
     noise = "".join(chr(0x4E00 + draw.randrange(5000)) for _ in range(400_000))
     docs = documents(spark, [*LABELLED, (1, noise, "zh"), (2, f"{phrase} " * 9, "zh")])
-    small = language_id.learn(docs, max_filter_bytes=1 << 18)
-    assert small.slices.nbytes == 1 << 18 and small.false_positive_rates().max() < 0.015
+    sharded = language_id.learn(docs, max_filter_bytes=1 << 18)
+    assert sharded.n_slots > sharded.shard_slots == 1 << 18 and sharded.false_positive_rates().max() < 0.015
 
     languages = [*SYLLABLES] * 40
-    found = guesses(spark, small, [*(prose(n, 4, lang) for n, lang in enumerate(languages)), phrase])
-    assert [lang for lang, _ in found] == [*languages, "zh"]
+    found = guesses(spark, sharded, [*(prose(n, 4, lang) for n, lang in enumerate(languages)), phrase, noise])
+    assert [lang for lang, _ in found] == [*languages, "zh", "zh"] and found[-1][1] == 1
+
+
+def test_shards_change_no_guess(spark):
+    greek = [(n, f"{chr(0x3B1 + n) * 5} {chr(0x3B1 + n) * 2}", f"l{n:02}") for n in range(9)]
+    rare = "".join(chr(0x4E00 + n * n % 4999 + n % 7) for n in range(9000))
+    docs = documents(spark, [*LABELLED, *greek, (50, rare, "zh")])
+    whole, sharded = (language_id.learn(docs, max_filter_bytes=size) for size in (None, 1))
+    assert isinstance(sharded, language_id.ShardedFilter)
+
+    copies = [prose(3, 30, "fr")] * 40
+    texts = [*(row[1] for row in ODD_ROWS + greek), *copies, rare[:50], prose(5, 250_000, "de")]
+    assert guesses(spark, sharded, texts) == guesses(spark, whole, texts)
+    assert guesses(spark, sharded, []) == []
+
+
+def test_shards_change_nothing_in_the_filter_stage(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_SLOTS_PER_NGRAM", 128)
+    # The last text is gibberish, made up for the test.
+    docs = documents(spark, [*LABELLED, *ODD_ROWS, (302, "qxjv zkqp vvxq jjzk pqzx", "fr")], clashing=True)
+    whole, sharded = (language_id.keep_confirmed(docs, max_filter_bytes=size) for size in (None, 1))
+    kept = Counter(sharded.collect())
+    assert sharded.dtypes == docs.dtypes and kept == Counter(whole.collect())
+    assert 302 not in {row.doc_id for row in kept} >= {row[0] for row in LABELLED}
 
 
 def test_a_tie_goes_to_the_first_language_by_name(spark):

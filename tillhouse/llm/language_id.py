@@ -7,8 +7,9 @@ false positives that the language's slice is expected to give. The highest count
 Labelled web text quotes other languages. An n-gram therefore belongs to a language only if it is
 not much rarer there than in the language where it is most common.
 
-The filter is sized so that no language's slice gives more than about 1.4% false positives, and is never
-filled further. Where that would take more than a stated size, a language keeps its most frequent n-grams.
+The filter holds all n-grams, and is sized so that no language's slice gives more than about 1.4% false
+positives. A small one travels to the texts. One that outgrows a task stays in shards on shared storage,
+and the texts' n-grams travel to it. Both ways give the same guesses.
 """
 
 import zlib
@@ -19,11 +20,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import or_empty, scramble, text_blocks
-from tillhouse.runtime import materialize, small_frame, together
+from tillhouse.operators.joins import spread_join
+from tillhouse.runtime import materialize, shuffle_partitions, small_frame, stack, together
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.25
@@ -38,9 +40,13 @@ _MIN_RELATIVE_RATE = 0.2
 _REJECTION_MARGIN = 0.5
 _BLOCK_BYTES = 1 << 20
 _MAX_HELD_NGRAMS = 1 << 21
+# All probes of an n-gram fall into one stretch of this many slots, so one shard can answer for it.
 _SLOTS_PER_ROW = 1 << 16
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BITS_OF_MASK = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
+_GUESS = "lang string, score double"
+_PROBE_ROWS = "shard bigint, lane bigint, keys array<string>, sizes array<bigint>, ngrams binary"
 
 
 @dataclass(frozen=True)
@@ -66,34 +72,78 @@ class LanguageFilter:
             blocks = text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
             return pa.concat_arrays([self._guess_block(block["text"], rates) for block in blocks])
 
-        return F.arrow_udf(guess_all, "lang string, score double")(or_empty(text))
+        return F.arrow_udf(guess_all, _GUESS)(or_empty(text))
+
+    def with_guess(self, rows: DataFrame, text: Column | str = "text", name: str = "guess") -> DataFrame:
+        """All rows and columns, with the ``guess`` for each text. A column of that name is replaced."""
+        return rows.withColumn(name, self.guess(text))
 
     def _guess_block(self, texts: pa.Array, rates: np.ndarray) -> pa.StructArray:
-        bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-        hits, total = np.zeros((len(texts), 8 * len(self.slices))), np.zeros((len(texts), 1))
+        hits, total = np.zeros((len(texts), 8 * len(self.slices))), np.zeros(len(texts))
         for ngrams, owners in _ngrams(texts):
-            slots = _slots(ngrams, self.slices.shape[1])
-            total[:, 0] += np.bincount(owners, minlength=len(texts))
-            for byte, plane in enumerate(self.slices):
-                masks = np.bitwise_and.reduce([plane[probe] for probe in slots])
-                by_mask = np.bincount(owners * 256 + masks, minlength=256 * len(texts)).reshape(-1, 256)
-                hits[:, 8 * byte : 8 * byte + 8] += by_mask @ bits
-
-        shares = (hits[:, : len(rates)] / np.maximum(total, 1) - rates) / np.maximum(1 - rates, 1e-9)
-        # The last column stands for "und", which wins only where there is nothing to judge.
-        shares = np.hstack([shares, np.where(total > 0, -np.inf, np.inf)])
-        best = shares.argmax(axis=1)
-        scores = np.where(best < len(rates), shares.max(axis=1).clip(0, 1), 0.0)
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
-
-
-def learn(docs: DataFrame, max_filter_bytes: int | None = MAX_FILTER_BYTES) -> LanguageFilter:
+            total += np.bincount(owners, minlength=len(texts))
+            hits += _popcounts(self.slices, _slots(ngrams, self.slices.shape[1]), owners, len(texts))
+        return _decide(self.languages, rates, hits, total)
+
+
+@dataclass(frozen=True)
+class ShardedFilter:
+    """A filter of which no task holds more than one shard, a range of ``shard_slots`` slots, and the driver nothing.
+
+    ``stretches`` is a stored table of the slices laid end to end: a stretch's ``first`` place, and its ``masks``.
+    """
+
+    languages: tuple[str, ...]
+    stretches: DataFrame
+    n_slots: int
+    shard_slots: int
+
+    def false_positive_rates(self) -> np.ndarray:
+        counted = self.stretches.mapInArrow(partial(_count_bits, self.n_slots), "number bigint, bits bigint")
+        fill = dict(counted.groupBy("number").sum("bits").collect())
+        return (np.array([fill.get(n, 0) for n in range(len(self.languages))]) / self.n_slots) ** _PROBES
+
+    def with_guess(self, rows: DataFrame, text: Column | str = "text", name: str = "guess") -> DataFrame:
+        """What ``LanguageFilter.with_guess`` gives. The rows are read more than once."""
+        languages, rates, key = self.languages, self.false_positive_rates(), F.md5(or_empty(text))
+
+        def decide(tallies: pa.Array) -> pa.Array:
+            table = tallies.flatten().to_numpy().reshape(len(tallies), 1 + len(languages))
+            return _decide(languages, rates, table[:, 1:], table[:, 0])
+
+        # Copies of a text add up under its key, which leaves its shares as they are.
+        parts = self._tallies(rows.select(key.alias("key"), or_empty(text).alias("text")))
+        sums = F.array(*(F.sum(F.col("tally")[place]) for place in range(1 + len(languages))))
+        tallies = parts.groupBy("key").agg(sums.alias("tally"))
+        guesses = materialize(tallies.select("key", F.arrow_udf(decide, _GUESS)("tally").alias("guess")))
+
+        found = spread_join(rows.select(key.alias("key"), F.struct("*").alias("row")), guesses, "key")
+        guess = F.coalesce("guess", F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score")))
+        return found.select(F.col("row").withField(name, guess).alias("row")).select("row.*")
+
+    def _tallies(self, texts: DataFrame) -> DataFrame:
+        """Partial counts for each ``key``: a ``tally`` of its n-grams, followed by each language's hits."""
+        shards = self.n_slots // self.shard_slots
+        # Each lane has its own copy of the shards, so that few shards still keep all tasks busy.
+        lanes = -(-shuffle_partitions(texts.sparkSession) // shards)
+        shard = F.expr(f"first % {self.n_slots} div {self.shard_slots}").alias("shard")
+        copies = self.stretches.select("*", shard, F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+        probes = texts.mapInArrow(partial(_route, self.n_slots, self.shard_slots, lanes), _PROBE_ROWS)
+        met = stack([copies, probes]).repartition(shards * lanes, "shard", "lane")
+        shard_first = met.sortWithinPartitions("shard", F.col("first").asc_nulls_last())
+        answer = partial(_answer, self.n_slots, self.shard_slots, len(self.languages))
+        return shard_first.mapInArrow(answer, "key string, tally array<bigint>")
+
+
+Filter = LanguageFilter | ShardedFilter
+
+
+def learn(docs: DataFrame, max_filter_bytes: int | None = MAX_FILTER_BYTES) -> Filter:
     """Count the n-grams of all rows that have ``text`` and ``lang``, repeated rows each time, and fill a filter.
 
-    Only the filter reaches the driver and the tasks. It has at most ``max_filter_bytes``, and then room for
-    a sixteenth as many n-grams of each of eight languages; with None it grows to hold all. No rows give a
-    filter without languages, and over ``MAX_LANGUAGES`` different labels raise ``ValueError``.
+    A filter of over ``max_filter_bytes`` (at least 64 KiB for every eight languages) is cut into shards of
+    that size; with None it never is. This changes the plan and no guess. No rows give a filter without
+    languages, and over ``MAX_LANGUAGES`` different labels raise ``ValueError``.
     """
     labelled = docs.select("lang", "text").dropna()
     partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, ngram bigint, count bigint")
@@ -126,11 +176,12 @@ def keep_confirmed(
     if not whole.languages:
         return keep_identified(docs, whole, min_score)
     # Both filters are run on every row, so each gets only the texts that it is to judge.
-    labelled = F.col("lang").isNotNull()
-    guess = F.when(labelled, confirmed.guess(F.when(labelled, F.col("text"))))
-    of_label = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))[F.col("lang")]
-    least = F.least(F.lit(min_score), of_label - _REJECTION_MARGIN)
-    return _keep_guessed(docs, guess.otherwise(whole.guess(F.when(~labelled, F.col("text")))), least)
+    labelled, text = F.col("row.lang").isNotNull(), F.col("row.text")
+    rows = confirmed.with_guess(_wrapped(docs), F.when(labelled, text), "by_others")
+    rows = whole.with_guess(rows, F.when(~labelled, text), "by_all")
+    guessed = rows.select("row", F.when(labelled, F.col("by_others")).otherwise(F.col("by_all")).alias("guess"))
+    of_label = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))[F.col("row.lang")]
+    return _keep_guessed(guessed, F.least(F.lit(min_score), of_label - _REJECTION_MARGIN))
 
 
 def _usual_scores(counts: DataFrame, is_confirmed: Column) -> dict[str, float]:
@@ -139,29 +190,19 @@ def _usual_scores(counts: DataFrame, is_confirmed: Column) -> dict[str, float]:
     return dict(counts.groupBy("lang").agg(share * (1 - 1 / F.sqrt(F.count_distinct("first")))).take(MAX_LANGUAGES))
 
 
-def _fill(counts: DataFrame, max_filter_bytes: int | None, eligible: Column | None = None) -> LanguageFilter:
+def _fill(counts: DataFrame, max_filter_bytes: int | None, eligible: Column | None = None) -> Filter:
     """A filter of the counted n-grams, or of the ``eligible`` ones. Rates are shares of all that were counted."""
-    octave = F.length(F.bin("count"))
-    graded = counts.withColumn("octave", octave if eligible is None else F.when(eligible, octave))
-    octaves = graded.groupBy("lang", "octave").agg(F.sum("count").alias("total"), F.count("*").alias("ngrams"))
-    histogram = F.collect_list(F.when(F.col("octave").isNotNull(), F.struct("octave", "ngrams")))
-    per_language = octaves.groupBy("lang").agg(F.sum("total").alias("total"), histogram.alias("octaves"))
+    eligible = F.lit(True) if eligible is None else eligible
+    per_language = counts.groupBy("lang").agg(F.sum("count").alias("total"), F.count_if(eligible).alias("ngrams"))
     sizes = per_language.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it is no language label")
+    languages, width = tuple(size.lang for size in sizes), _width(len(sizes))
+    n_slots = 1 << (_SLOTS_PER_NGRAM * max([1, *(size.ngrams for size in sizes)])).bit_length()
 
-    width = max(-(-len(sizes) // 8), 1)
-    most = max((sum(grade.ngrams for grade in size.octaves) for size in sizes), default=0)
-    n_slots = 1 << (_SLOTS_PER_NGRAM * max(most, 1)).bit_length()
-    if max_filter_bytes is not None:
-        n_slots = min(n_slots, 1 << (max_filter_bytes // width).bit_length() - 1)
-
-    room = n_slots / _SLOTS_PER_NGRAM
-    numbers = [(size.lang, number, size.total, _least_grade(size.octaves, room)) for number, size in enumerate(sizes)]
-    numbered = small_frame(counts.sparkSession, numbers, "lang string, number int, total bigint, least_grade double")
-    # Within an octave of counts, a hash decides which n-grams come first.
-    grade = F.col("octave") + F.pmod(F.xxhash64("ngram"), F.lit(1 << 32)) / (1 << 32)
-    candidates = graded.join(F.broadcast(numbered), "lang").where(grade >= F.col("least_grade"))
+    numbers = [(size.lang, number, size.total) for number, size in enumerate(sizes)]
+    numbered = small_frame(counts.sparkSession, numbers, "lang string, number int, total bigint")
+    candidates = counts.where(eligible).join(F.broadcast(numbered), "lang")
     rated = candidates.withColumn("rate", F.col("count") / F.col("total"))
     highest = F.max("rate").over(Window.partitionBy("ngram"))
     members = rated.withColumn("highest", highest).where(F.col("rate") >= _MIN_RELATIVE_RATE * F.col("highest"))
@@ -170,33 +211,38 @@ def _fill(counts: DataFrame, max_filter_bytes: int | None, eligible: Column | No
     masks = set_bits.groupBy("place").agg(F.bit_or("bit").alias("mask"))
     by_stretch = masks.withColumn("stretch", F.floor(F.col("place") / _SLOTS_PER_ROW)).groupBy("stretch")
     stretches = by_stretch.applyInArrow(_dense, "first bigint, masks binary")
+    if max_filter_bytes is not None:
+        shard_slots = 1 << max(max_filter_bytes // width, _SLOTS_PER_ROW).bit_length() - 1
+        if n_slots > shard_slots:
+            return ShardedFilter(languages, materialize(stretches), n_slots, shard_slots)
+
     flat = np.zeros(width * n_slots + _SLOTS_PER_ROW, np.uint8)
     for first, stretch in stretches.collect():
         flat[first : first + _SLOTS_PER_ROW] = np.frombuffer(stretch, np.uint8)
-    return LanguageFilter(tuple(size.lang for size in sizes), flat[: width * n_slots].reshape(width, n_slots))
+    return LanguageFilter(languages, flat[: width * n_slots].reshape(width, n_slots))
 
 
-def _least_grade(octaves: list[Row], room: float) -> float:
-    """The octave of counts, with a fraction, from which on a language's n-grams fit the room; 0 if all do."""
-    for octave, ngrams in sorted(octaves, reverse=True):
-        if ngrams > room:
-            return octave + 1 - room / ngrams
-        room -= ngrams
-    return 0.0
+def _width(n_languages: int) -> int:
+    """The bytes of a slot."""
+    return max(-(-n_languages // 8), 1)
 
 
-def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(docs: DataFrame, model: Filter, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows whose language is identified with at least ``min_score``, with all columns; a null ``lang`` is filled.
 
     Texts that are null or have no letter always go. A model without languages can reject nothing else.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _keep_guessed(docs, model.guess("text"), F.lit(min_score))
+    return _keep_guessed(model.with_guess(_wrapped(docs), "row.text"), F.lit(min_score))
+
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"))
 
-def _keep_guessed(docs: DataFrame, guess: Column, min_score: Column) -> DataFrame:
-    guessed = docs.select(F.struct("*").alias("row"), guess.alias("guess"), min_score.alias("min_score"))
+
+def _keep_guessed(rows: DataFrame, min_score: Column) -> DataFrame:
+    guessed = rows.select("row", "guess", min_score.alias("min_score"))
     # Below a generator, the optimizer cannot copy the filter's guess and compute it twice.
     judged = guessed.select("row", "min_score", F.inline(F.array("guess")))
     kept = judged.where((F.col("lang") != UNDETERMINED) & (F.col("score") >= F.col("min_score")))
@@ -229,8 +275,71 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _slots(ngrams: np.ndarray, n_slots: int) -> list[np.ndarray]:
+    """An n-gram's two probes. The hash's low bits give the first, and its top bits the second in the same stretch."""
     spread = scramble(ngrams).view(np.int64)
-    return [spread >> probe * (64 // _PROBES) & n_slots - 1 for probe in range(_PROBES)]
+    first = spread & n_slots - 1
+    return [first, first ^ (spread >> 48 & min(n_slots, _SLOTS_PER_ROW) - 1)]
+
+
+def _popcounts(slices: np.ndarray, slots: list[np.ndarray], owners: np.ndarray, n_texts: int) -> np.ndarray:
+    """For each text and language, the number of n-grams whose probes all hit."""
+    hits = []
+    for plane in slices:
+        masks = np.bitwise_and.reduce([plane[probe] for probe in slots])
+        hits.append(np.bincount(owners * 256 + masks, minlength=256 * n_texts).reshape(-1, 256) @ _BITS_OF_MASK)
+    return np.hstack(hits)
+
+
+def _decide(languages: tuple[str, ...], rates: np.ndarray, hits: np.ndarray, total: np.ndarray) -> pa.StructArray:
+    """Each text's best language, by its share of hits among ``total`` n-grams less the expected false ones."""
+    total = total[:, None]
+    shares = (hits[:, : len(rates)] / np.maximum(total, 1) - rates) / np.maximum(1 - rates, 1e-9)
+    # The last column stands for "und", which wins only where there is nothing to judge.
+    shares = np.hstack([shares, np.where(total > 0, -np.inf, np.inf)])
+    best = shares.argmax(axis=1)
+    scores = np.where(best < len(rates), shares.max(axis=1).clip(0, 1), 0.0)
+    names = pa.array([*languages, UNDETERMINED]).take(best)
+    return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
+
+
+def _route(n_slots: int, shard_slots: int, lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of texts and each shard, the n-grams that it is to answer for, ``sizes[i]`` for ``keys[i]``."""
+    for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES)):
+        lane = (int(block["key"][0].as_py(), 16) + number) % lanes
+        for ngrams, owners in _ngrams(block["text"]):
+            shards = _slots(ngrams, n_slots)[0] // shard_slots
+            order = np.argsort(shards, kind="stable")
+            met, starts = np.unique(shards[order], return_index=True)
+            for shard, own in zip(met.tolist(), np.split(order, starts[1:])):
+                texts, sizes = np.unique(owners[own], return_counts=True)
+                asked = {"keys": [block["key"].take(texts).to_pylist()], "sizes": [sizes]}
+                yield pa.record_batch({"shard": [shard], "lane": [lane], **asked, "ngrams": [ngrams[own].tobytes()]})
+
+
+def _answer(
+    n_slots: int, shard_slots: int, n_languages: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Tally rows of n-grams, each of which comes after the stretches of its shard. One shard is held at a time."""
+    held, slices = None, np.zeros((_width(n_languages), shard_slots), np.uint8)
+    for row in (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch))):
+        if row["shard"] != held:
+            held, slices[:] = row["shard"], 0
+        if row["masks"] is not None:
+            byte, start = row["first"] // n_slots, row["first"] % shard_slots
+            slices[byte, start : start + _SLOTS_PER_ROW] = np.frombuffer(row["masks"], np.uint8)
+            continue
+        owners = np.repeat(np.arange(len(row["keys"])), row["sizes"])
+        slots = _slots(np.frombuffer(row["ngrams"], np.uint64), shard_slots)
+        hits = _popcounts(slices, slots, owners, len(row["keys"]))[:, :n_languages]
+        tallies = np.column_stack([row["sizes"], hits]).astype(np.int64)
+        yield pa.record_batch({"key": row["keys"], "tally": list(tallies)})
+
+
+def _count_bits(n_slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, masks in zip(batch["first"].to_pylist(), batch["masks"]):
+            bits = np.bincount(np.frombuffer(masks.as_py(), np.uint8), minlength=256) @ _BITS_OF_MASK
+            yield pa.record_batch({"number": first // n_slots * 8 + np.arange(8), "bits": bits.astype(np.int64)})
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, as learned from the labels of three quarters of the corpus."""
     docs, held_out = read_documents(spark, folder), is_held_out(folds=4)
     model = language_id.learn(docs.where(~held_out))
-    guessed = docs.select("doc_id", held_out.alias("held_out"), model.guess("text").alias("guess"))
+    guessed = model.with_guess(docs.select("doc_id", held_out.alias("held_out"), "text"))
     return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
 
 
