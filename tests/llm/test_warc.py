@@ -1,15 +1,19 @@
 import base64
 import gzip
 import hashlib
+import random
+import zlib
 from datetime import UTC, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.samples import LONG_TEXT, pages
+from tests.llm.samples import LONG_TEXT, pages, prose
 from tillhouse.llm import queries, warc
 from tillhouse.llm.corpus import read_pages
+from tillhouse.runtime import default_settings
 
 # Made-up pages. The third payload looks like the end of a record and the start of another.
 ROWS = [
@@ -77,6 +81,61 @@ def test_a_truncated_file_fails_by_name(spark, tmp_path):
         warc.read_records(spark, str(tmp_path)).collect()
 
 
+def test_a_truncated_gzip_file_fails_by_name(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("response", LONG_TEXT))[:-900])
+    with pytest.raises(Py4JJavaError, match="cut.warc.gz"):
+        warc.read_records(spark, str(tmp_path)).collect()
+
+
+def gzip_members(content: bytes) -> list[bytes]:
+    members = []
+    while content:
+        inflater = zlib.decompressobj(wbits=31)
+        members.append(inflater.decompress(content))
+        assert inflater.eof
+        content = inflater.unused_data
+    return members
+
+
+def test_files_are_cut_by_bytes_and_gzipped_by_record_and_revisits_match_brute_force(spark, tmp_path):
+    draw = random.Random(0)
+    bodies = [None, "", *(prose(n, draw.choice([3, 80, 900])) for n in range(60))]
+    rows = [(page, f"http://{page}.example", draw.choice(bodies)) for page in draw.sample(range(1000), 150)]
+    folder = tmp_path / "archives"
+    warc.write_archives(pages(spark, rows), str(folder), max_file_bytes=8000)
+
+    files = list(folder.glob("*.warc.gz"))
+    assert len(files) > 10 and max(file.stat().st_size for file in files) <= 8000
+    members = [member for file in files for member in gzip_members(file.read_bytes())]
+    assert len(members) == 3 * len(rows)
+    for head, _, block in (member.partition(b"\r\n\r\n") for member in members):
+        assert head.startswith(b"WARC/1.1\r\n") and block[int(head.rpartition(b" ")[2]) :] == b"\r\n\r\n"
+
+    def kind(page: int, html: str | None) -> tuple:
+        stored = max(other for other, _, body in rows if (body or "") == (html or ""))
+        return ("response", None) if stored == page else ("revisit", stored)
+
+    expected = [(page, *digest(html), *kind(page, html), url) for page, url, html in rows]
+    assert_same_rows(rows_of(queries.capture_report(warc.read_records(spark, str(folder)))), expected)
+
+
+def test_binary_payloads_survive_files_that_spark_splits(spark, tmp_path):
+    # Made-up payloads of random bytes, which are no UTF-8, and of what looks like the ends and starts of records.
+    draw = random.Random(1)
+    parts = [b"\r\n", b"\n", b"\nWARC/", b"\nWARC", b"\0", *(draw.randbytes(40) for _ in range(5))]
+    payloads = [b"".join(draw.choices(parts, k=draw.randrange(80))) for _ in range(40)]
+    head = b"WARC/1.1\r\nWARC-Record-ID: %d\r\nContent-Length: %d\r\n\r\n"
+    content = b"".join(head % (n, len(payload)) + payload + b"\r\n\r\n" for n, payload in enumerate(payloads))
+    stored = {"plain.warc": content, "zipped.warc.gz": gzip.compress(content), "unnamed": gzip.compress(content, 0)}
+    for name, written in stored.items():
+        (tmp_path / name).write_bytes(written)
+
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": 1999}):
+        rows = warc.read_records(spark, str(tmp_path)).collect()
+    found = [(row.file.rpartition("/")[2], int(row.record_id), bytes(row.payload)) for row in rows]
+    assert sorted(found) == sorted((name, n, payload) for name in stored for n, payload in enumerate(payloads))
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_archives(pages(spark, []), str(tmp_path / "archives"))
     assert queries.capture_report(warc.read_records(spark, str(tmp_path / "archives"))).count() == 0

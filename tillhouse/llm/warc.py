@@ -8,7 +8,9 @@ import gzip
 import io
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import islice
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +20,16 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.corpus import let, or_empty
 from tillhouse.operators.joins import broadcast_if_small, spread_join
-from tillhouse.runtime import materialize
-from tillhouse.sources.files import without_wildcards
+from tillhouse.runtime import in_parallel, materialize
+from tillhouse.sources.files import Files, without_wildcards
 
-CAPTURES_PER_FILE = 10_000
+MAX_FILE_BYTES = 256 << 20
 
 _RECORD_END = "\r\n\r\n"
-_RECORDS_PER_BATCH = 1000
+# Where Spark's text reader cuts a file into pieces. It cannot overlap itself, so all splits agree on the cuts.
+_CUT = b"\nWARC/"
+_BLOCK_BYTES = 1 << 20
+_MIN_HOT_COPIES = 10_000
 _RECORDS = (
     "record_id string, type string, target_uri string, date string, concurrent_to array<string>, refers_to string, "
     "payload_digest string, http_head string, payload binary, file string"
@@ -46,7 +51,11 @@ def payload_digest(payload: Column | str) -> Column:
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> None:
     """Write each page as a request, a response or revisit, and metadata with its ``page_id``, to a new folder.
 
@@ -54,8 +63,11 @@ def write_archives(
     ``min_revisit_bytes``, that with the largest id (then url; null is smallest) is stored, and the
     others revisit it. A null url is written as ``about:blank``, and control characters in one are
     percent-encoded. Repeated rows repeat their records, ids included, so they read back as one capture.
-    The files are gzipped, and appear through Spark's commit, so a lost task leaves none behind.
     A very long page is stored whole, in one record, and no pages give a folder without records.
+
+    Each record is a gzip member of its own, so it can be read from its offset alone. A ``.warc.gz`` file
+    passes ``max_file_bytes`` only through captures that alone take over that, or over 1 MiB, compressed.
+    The files appear through Spark's commit, so a lost task leaves none behind.
     """
     rows = pages.select("page_id", "url", or_empty("html").alias("html")).withColumn("content", F.sha2("html", 256))
     copies = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("content")
@@ -65,19 +77,42 @@ def write_archives(
     captures = spread_join(rows, broadcast_if_small(shared.drop("copies")), "content", hot_left=_most_copied(shared))
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    options = {"lineSep": _RECORD_END, "maxRecordsPerFile": CAPTURES_PER_FILE, "zlib.compress.level": "BEST_SPEED"}
-    _as_records(captures, date).write.options(**options).text(folder, compression="gzip")
+    block_bytes = min(_BLOCK_BYTES, max_file_bytes)
+    blocks = _as_records(captures, date).mapInArrow(partial(_compress, block_bytes), "block binary")
+    # The text writer copies bytes as they are but must end each row, so it supplies the block's last zero.
+    writer = blocks.select(F.expr("substring(block, 1, length(block) - 1)").cast("string")).write
+    writer.options(lineSep="\0", maxRecordsPerFile=max_file_bytes // block_bytes).text(folder, compression="none")
+
+    files = Files(pages.sparkSession, folder)
+    written = (f"{files.root}/{name.removesuffix('.txt')}" for name in files.files_in(files.root))
+    in_parallel(pages.sparkSession, lambda stem: files.move(f"{stem}.txt", f"{stem}.warc.gz"), written)
+
+
+def _compress(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole captures, gzipped by record. Each has at most ``block_bytes`` or one capture, and ends in 0."""
+    block, end = bytearray(), _RECORD_END.encode()
+    for batch in batches:
+        for records in zip(*(column.cast(pa.large_binary()) for column in batch.columns)):
+            members = b"".join(gzip.compress(record.as_py() + end, 1, mtime=0) for record in records)
+            # A member ends in the top byte of its record's size; if that is not 0, an empty member follows.
+            members += gzip.compress(b"", mtime=0) if members[-1] else b""
+            if block and len(block) + len(members) > block_bytes:
+                yield pa.record_batch({"block": [bytes(block)]})
+                block.clear()
+            block += members
+    if block:
+        yield pa.record_batch({"block": [bytes(block)]})
 
 
 def _most_copied(shared: DataFrame) -> dict[str, float]:
-    """The payloads with more copies than a file takes, each with its share of all copies."""
+    """The payloads with very many copies, each with its share of all copies."""
     total = shared.agg(F.sum("copies")).first()[0]
-    most = shared.where(F.col("copies") > CAPTURES_PER_FILE).orderBy(F.desc("copies")).take(1000)
+    most = shared.where(F.col("copies") > _MIN_HOT_COPIES).orderBy(F.desc("copies")).take(1000)
     return {row.content: row.copies / total for row in most}
 
 
 def _as_records(captures: DataFrame, date: str) -> DataFrame:
-    """One text per capture, with its three records. The writer adds the end of the last."""
+    """A row per capture with the texts of its three records, each without the blank lines that end it."""
 
     def record_id(kind: str, page: str) -> Column:
         digits = F.md5(F.concat(F.lit(kind), "content", F.to_json(page)))
@@ -116,7 +151,7 @@ def _as_records(captures: DataFrame, date: str) -> DataFrame:
         record(kind, "response", "application/http; msgtype=response", answer, origin),
         record(F.lit("metadata"), "metadata", "application/warc-fields", notes, tie),
     )
-    return named.select(F.concat_ws(_RECORD_END, *records))
+    return named.select(*records).toDF("request", "response", "metadata")
 
 
 def _target_uri(url: str) -> Column:
@@ -134,31 +169,64 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """A row per record of the archives under a folder: plain, or gzipped by file or by record.
 
     For HTTP messages, ``http_head`` is the status or request line with the headers, and ``payload`` the
-    body; otherwise ``payload`` is the whole block. A field that a record lacks is null. A task holds
-    one file as it is stored. A damaged or truncated file fails the job, with its name.
+    body; otherwise ``payload`` is the whole block. A field that a record lacks is null. A damaged or
+    truncated file fails the job, with its name.
+
+    Files of any size are streamed: a task holds a batch of records, never a file. Spark reads a ``.gz``
+    file in one go. It may split any other, so the pieces of those are first sorted back together.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(without_wildcards(folder))
+    options = {"lineSep": _CUT.decode(), "recursiveFileLookup": True}
+    pieces = spark.read.options(**options).text(without_wildcards(folder))
+    is_whole = F.col("_metadata.file_name").endswith(".gz")
+    columns = F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece")
+    place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("number")
+    split = pieces.where(~is_whole).select(*columns, *place)
+    regrouped = split.repartition("path").sortWithinPartitions("path", "split", "number").select("path", "piece")
+
     schema = StructType.fromDDL(_RECORDS)
-    arrow_schema = to_arrow_schema(schema)
+    parse = partial(_parse_pieces, to_arrow_schema(schema))
+    return pieces.where(is_whole).select(*columns).union(regrouped).mapInArrow(parse, schema)
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from the pieces that it was cut into."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._rest = pieces, memoryview(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._rest and (piece := next(self._pieces, None)) is not None:
+            self._rest = memoryview(_CUT + piece)
+        size = min(len(buffer), len(self._rest))
+        buffer[:size], self._rest = self._rest[:size], self._rest[size:]
+        return size
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                records = _parse_file(path, content.as_py())
-                while some := list(islice(records, _RECORDS_PER_BATCH)):
-                    yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    return files.select("path", "content").mapInArrow(parse, schema)
+def _parse_pieces(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["piece"]))
+    held, held_bytes = [], 0
+    for path, of_file in groupby(rows, itemgetter(0)):
+        for *fields, payload in _parse_file(path, _Rejoined(piece.as_py() for _, piece in of_file)):
+            held.append((*fields, payload, path))
+            held_bytes += len(payload) + len(path)
+            if held_bytes >= _BLOCK_BYTES:
+                yield pa.record_batch(list(zip(*held)), schema=schema)
+                held, held_bytes = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema=schema)
 
 
-def _parse_file(path: str, content: bytes) -> Iterator[tuple]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+def _parse_file(path: str, content: io.RawIOBase) -> Iterator[tuple]:
+    stream = io.BufferedReader(content, 1 << 16)
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
     try:
         for line in stream:
             if line.strip():
-                yield *_parse_record(line, stream), path
+                yield _parse_record(line, stream)
     except (EOFError, OSError, KeyError, ValueError) as error:
         raise ValueError(f"{path} is no sound WARC file: {error!r}") from error
 
