@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents
 from tillhouse.llm import mixing, queries, raking
+from tillhouse.llm.corpus import read_documents
 from tillhouse.runtime import small_frame
 
 
@@ -113,6 +114,15 @@ def test_topics_need_whole_words(spark):
     assert list(map(tuple, topics)) == [("law", 3), ("general", 4), ("software", 4), ("general", 1)]
 
 
+def test_given_topics_keep_their_shares_with_an_exponent_of_one(spark, shop):
+    exponents = mixing.EXPONENTS | {"topic": 1.0}
+    rows = mixing.draw_mix(read_documents(spark, shop), exponents, topic=mixing.keyword_topic()).collect()
+    before, after = np.array([(row.n_tokens, row.n_tokens * row.probability) for row in rows]).T
+    is_law = [row.topic == "law" for row in rows]
+    assert any(is_law)
+    assert after[is_law].sum() / after.sum() == pytest.approx(before[is_law].sum() / before.sum(), abs=1e-3)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_ROWS, clashing=True)
     draws = mixing.draw_mix(docs).collect()
@@ -133,5 +143,7 @@ def test_the_corpus_is_drawn_by_its_probabilities(spark, shop):
 
     before, after = (lambda row: row.n_tokens), (lambda row: row.n_tokens * row.probability)
     assert share("lang", "en", after) < share("lang", "en", before) - 0.03
-    assert share("topic", "law", after) == pytest.approx(share("topic", "law", before), abs=1e-3)
+    largest = max({row.topic for row in rows}, key=lambda topic: share("topic", topic, before))
+    assert share("topic", largest, after) + 0.01 < share("topic", largest, before) < 0.5
+    assert rows[0].mix_error < mixing.MAX_ERROR
     assert sum(row.sampled for row in rows) == pytest.approx(sum(row.probability for row in rows), rel=0.06)

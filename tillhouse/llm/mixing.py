@@ -19,14 +19,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm import raking
+from tillhouse.llm import raking, topics
 from tillhouse.llm.corpus import keep_rows, let, or_empty, text_hash
 from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime import in_parallel, materialize, small_frame
 
 OTHER = "(other)"
-# Damp the large sources and languages, and keep the topics as they are.
-EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 1.0}
+# Damp the large sources, languages and topics.
+EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 0.8}
 KEEP = 0.8
 # A fit with a greater error shows that the targets conflict.
 MAX_ERROR = 0.001
@@ -65,7 +65,7 @@ def count_words(text: Column | str = "text") -> Column:
 
 
 def keyword_topic(text: Column | str = "text", keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
-    """A topic for corpora that come without one: the first with a keyword in the text, else ``general``."""
+    """A topic by fixed word lists, in place of a learned one: the first with a keyword in the text, else ``general``."""
 
     def topic_of(lowered: Column) -> Column:
         tests = []
@@ -78,13 +78,22 @@ def keyword_topic(text: Column | str = "text", keywords: Mapping[str, Sequence[s
     return let(F.lower(or_empty(text)), topic_of)
 
 
-def profile(docs: DataFrame) -> DataFrame:
-    """What mixing needs of each document, stored, so that the texts are read once for all its steps."""
-    columns = (text_hash().alias("text_hash"), keyword_topic().alias("topic"), count_words().alias("n_tokens"))
-    return materialize(docs.select("doc_id", "source", "lang", *columns))
+def profile(docs: DataFrame, topic: Column | None = None) -> DataFrame:
+    """What mixing needs of each document, stored, so that the texts are read once for all its steps.
+
+    Without a ``topic``, topics are learned from the texts.
+    """
+    columns = ("doc_id", "source", "lang", text_hash().alias("text_hash"), count_words().alias("n_tokens"))
+    if topic is not None:
+        return materialize(docs.select(*columns, topic.alias("topic")))
+    described = topics.with_topics(materialize(docs.select(*columns, topics.term_vector().alias("terms"))))
+    name = F.coalesce(F.concat(F.lit("topic_"), F.col("topic").cast("string")), F.lit(GENERAL_TOPIC))
+    return materialize(described.withColumn("topic", name).drop("terms"))
 
 
-def draw_mix(docs: DataFrame, exponents: Mapping[str, float] = EXPONENTS, seed: int = 0) -> DataFrame:
+def draw_mix(
+    docs: DataFrame, exponents: Mapping[str, float] = EXPONENTS, seed: int = 0, topic: Column | None = None
+) -> DataFrame:
     """A row per document: its ``profile``, ``probability``, and whether it is ``sampled`` into a tempered mix.
 
     Where the columns' targets cannot hold together, ``reconciled_targets`` take their place.
@@ -93,16 +102,18 @@ def draw_mix(docs: DataFrame, exponents: Mapping[str, float] = EXPONENTS, seed:
     A null source or language is the value ``OTHER``, and a null or empty text is one token of the
     general topic. Repeated rows count each time and share their draw. No rows give no rows.
     """
-    profiled, tokens = profile(docs), F.col("n_tokens")
+    profiled, tokens = profile(docs, topic), F.col("n_tokens")
     mix = calibrate(profiled, tokens, tempered_targets(profiled, tokens, exponents))
     if mix.error > MAX_ERROR:
         mix = calibrate(profiled, tokens, reconciled_targets(profiled, tokens, mix.targets))
     return with_draws(profiled, mix, seed).withColumn("mix_error", F.lit(mix.error))
 
 
-def sample_mix(docs: DataFrame, exponents: Mapping[str, float] = EXPONENTS, seed: int = 0) -> DataFrame:
+def sample_mix(
+    docs: DataFrame, exponents: Mapping[str, float] = EXPONENTS, seed: int = 0, topic: Column | None = None
+) -> DataFrame:
     """The rows that ``draw_mix`` samples, with all their columns, and once if they are repeated."""
-    return keep_rows(docs, draw_mix(docs, exponents, seed).where("sampled"))
+    return keep_rows(docs, draw_mix(docs, exponents, seed, topic).where("sampled"))
 
 
 def tempered_targets(docs: DataFrame, tokens: Column, exponents: Mapping[str, float], keep: float = KEEP) -> Targets:
