@@ -29,7 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that no source or language dominates and the topics keep their shares."""
+    """Sample the documents so that no source, language or learned topic dominates."""
     return mixing.sample_mix(docs)
 
 
