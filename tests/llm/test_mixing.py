@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents
+from tests.spark_work import counted_rows
 from tillhouse.llm import mixing, queries, raking
 from tillhouse.llm.corpus import read_documents
 from tillhouse.runtime import small_frame
@@ -95,7 +96,8 @@ def test_documents_of_equal_sources_are_equally_likely(spark):
     assert found == pytest.approx({n: 0.796 if size else 1 for n, size in enumerate(sizes)})
 
 
-def test_a_table_too_large_for_memory_is_raked_to_the_same_mix(spark, monkeypatch):
+@pytest.mark.parametrize("values_in_memory", [0, 100])
+def test_a_table_too_large_for_memory_is_raked_to_the_same_mix(spark, monkeypatch, values_in_memory):
     table = cells(spark, ("a", "en", 800), ("a", "fr", 100), ("b", "en", 100), ("b", "fr", 100), ("c", "en", 9))
     targets = {"source": {"a": 3, "b": 1}, "lang": {"en": 3, "fr": 1}}
     # The two ways agree step by step, so a few steps show it.
@@ -103,11 +105,30 @@ def test_a_table_too_large_for_memory_is_raked_to_the_same_mix(spark, monkeypatc
     monkeypatch.setattr(raking, "_HALVINGS", 2)
     in_memory = mixing.calibrate(table, F.col("tokens"), targets, budget=620)
     monkeypatch.setattr(raking, "IN_MEMORY_CELLS", 0)
+    monkeypatch.setattr(raking, "IN_MEMORY_VALUES", values_in_memory)
     in_spark = mixing.calibrate(table, F.col("tokens"), targets, budget=620)
     assert drawn(in_spark) == pytest.approx(drawn(in_memory), rel=1e-9)
     assert in_spark.error == pytest.approx(in_memory.error, abs=1e-9) and max(probabilities(in_spark)) <= 1
 
 
+def test_further_rounds_of_a_large_table_write_nothing_and_shuffle_only_its_values(spark, monkeypatch):
+    values = "string(id % 20) AS source", "string(id div 20 % 20) AS lang", "string(id div 400) AS topic"
+    table = spark.range(4000).selectExpr(*values, "1 + pmod(hash(id), 900) AS tokens")
+    targets = {column: {str(n): n + 1 for n in range(20)} for column in ("source", "lang", "topic")}
+
+    def fitted(rounds: int) -> tuple[mixing.Mix, Counter]:
+        monkeypatch.setattr(raking, "_RAKING_ROUNDS", rounds)
+        with counted_rows(spark) as rows:
+            mix = mixing.calibrate(table, F.col("tokens"), targets, budget=1000)
+        return mix, rows
+
+    in_memory, _ = fitted(2)
+    monkeypatch.setattr(raking, "IN_MEMORY_CELLS", 0)
+    (_, once), (mix, twice) = fitted(1), fitted(2)
+    assert drawn(mix) == pytest.approx(drawn(in_memory), rel=1e-9)
+    assert twice["written"] == once["written"] and 0 < twice["shuffled"] - once["shuffled"] <= 3 * 4 * 50
+
+
 def test_topics_need_whole_words(spark):
     texts = ["The LICENSE.", "tokens of courtesy", "server and court", None]
     topics = documents(spark, enumerate(texts)).select(mixing.keyword_topic(), mixing.count_words()).collect()

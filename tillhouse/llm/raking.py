@@ -1,21 +1,27 @@
 """Iterative proportional fitting of a table of cells, none of which may give more tokens than it has.
 
-A fit can take thousands of rounds. A small table is therefore raked in memory and a large one in
-Spark, by the same steps and with the same result.
+A fit can take thousands of rounds, so each moves as little as the table's size allows. A small table is
+raked in memory. A larger one is stored once and then only scanned, while a factor for each value of its
+margins changes. If even the values are too many for memory, the cells are joined to their margins' sums.
+All three ways take the same steps and have the same result.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from operator import and_
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime import materialize, releasing_shuffles, scratch_folder, stack
 
 IN_MEMORY_CELLS = 1_000_000
+# Of all margins together. Their factors are broadcast, at eight bytes each.
+IN_MEMORY_VALUES = 2_000_000
 
 # For each margin, the names of two columns: a cell's value, and that value's target weight.
 Margins = Sequence[tuple[str, str]]
@@ -37,7 +43,7 @@ def rake(cells: DataFrame, margins: Margins, budget: float | None = None) -> tup
     if not (count := usable.count()):
         return unused, 0.0
     with releasing_shuffles(cells.sparkSession):
-        table = (_InMemory if count <= IN_MEMORY_CELLS else _InSpark)(usable, margins)
+        table = _table(usable, margins, count)
         weights = _largest_mix(table, budget)
         return materialize(stack([table.probabilities(weights), unused])), table.error(weights, capped=True)
 
@@ -90,6 +96,94 @@ class _InMemory:
         return np.minimum(weights, self.tokens) if capped else weights
 
 
+class _ByFactors:
+    """The cells as a stored table with the numbers of their values. A cell weighs its tokens times their factors.
+
+    Weights are the logarithms of the factors, which targets that conflict would drive out of a float's range.
+    """
+
+    def __init__(self, cells: DataFrame, margins: Margins):
+        self.spark, self.margins, self.scanned = cells.sparkSession, [], (None, None, None)
+        numbered, names, end = cells, [f"number_{place}" for place in range(len(margins))], 0
+        for name, (value, target) in zip(names, margins):
+            values = cells.groupBy(value).agg(F.max(target), F.sum("tokens")).toArrow().sort_by(value)
+            shares, tokens = (column.to_numpy().astype(float) for column in values.columns[1:])
+            numbers = np.arange(end, end := end + len(values))
+            self.margins.append((numbers, shares / shares.sum(), tokens))
+            listed = self.spark.createDataFrame(pa.table({value: values[value], name: numbers}))
+            numbered = lookup_join(numbered, materialize(listed), value)
+        # In ranges of the widest margin, a task has sums for only a few of its values.
+        widest = names[np.argmax([len(numbers) for numbers, _, _ in self.margins])]
+        self.cells = materialize(numbered.select("cell", "tokens", *names).repartitionByRange(widest, "cell"))
+        self.values, self.tokens = end, tokens.sum()
+
+    def start(self, total: float) -> np.ndarray:
+        return self.scaled(np.zeros(self.values), total / self.tokens)
+
+    def raked(self, weights: np.ndarray, total: float, capped: bool) -> np.ndarray:
+        for place, (numbers, shares, _) in enumerate(self.margins):
+            reached = self._reached(weights, capped)[numbers]
+            factors = np.divide(shares * total, reached, out=np.zeros(len(shares)), where=reached > 0)
+            weights = self.scaled(weights, factors, place)
+        return weights
+
+    def error(self, weights: np.ndarray, capped: bool) -> float:
+        reached = self._reached(weights, capped)
+        total = reached.sum() / len(self.margins) or 1.0
+        return float(max(np.abs(reached[numbers] / total - shares).sum() for numbers, shares, _ in self.margins)) / 2
+
+    def bounds(self, free: np.ndarray) -> tuple[float, float]:
+        high = min(np.min(tokens / shares) for _, shares, tokens in self.margins)
+        return 1 / self._rated(free).agg(F.max("rate")).first()[0], float(high)
+
+    def scaled(self, weights: np.ndarray, factor: float | np.ndarray, margin: int = 0) -> np.ndarray:
+        weights = weights.copy()
+        with np.errstate(divide="ignore"):
+            weights[self.margins[margin][0]] += np.log(factor)
+        return weights
+
+    def discard(self, weights: np.ndarray) -> None:
+        """Arrays free themselves."""
+
+    def probabilities(self, weights: np.ndarray) -> DataFrame:
+        return self._rated(weights).select("cell", "tokens", F.least("rate", F.lit(1.0)).alias("probability"))
+
+    def _rated(self, weights: np.ndarray) -> DataFrame:
+        schema = self.cells.select("cell", "tokens", F.lit(None).cast("double").alias("rate")).schema
+        return self.cells.mapInArrow(partial(_with_rates, weights), schema)
+
+    def _reached(self, weights: np.ndarray, capped: bool) -> np.ndarray:
+        """The tokens drawn for every value. A round's error and the next round's first step share one scan."""
+        if self.scanned[0] is not weights or self.scanned[1] != capped:
+            shared = self.spark.sparkContext.broadcast(weights)
+            parts = self.cells.drop("cell").mapInArrow(partial(_sums, shared, capped), "number bigint, drawn double")
+            numbers, drawn = (column.to_numpy() for column in parts.groupBy("number").sum("drawn").toArrow().columns)
+            shared.destroy()
+            self.scanned = weights, capped, np.bincount(numbers, drawn, self.values)
+        return self.scanned[2]
+
+
+def _rates(weights: np.ndarray, cells: pa.RecordBatch) -> np.ndarray:
+    """Each cell's weight per token."""
+    return np.exp(sum(weights[cells[name].to_numpy()] for name in cells.schema.names if name.startswith("number_")))
+
+
+def _with_rates(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for cells in batches:
+        yield cells.select(["cell", "tokens"]).append_column("rate", pa.array(_rates(weights, cells)))
+
+
+def _sums(weights: Broadcast, capped: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens that a task's cells give to each of their values."""
+    sums = np.zeros(len(weights.value))
+    for cells in batches:
+        tokens, *margins = (column.to_numpy(zero_copy_only=False) for column in cells.columns)
+        drawn = tokens.astype(float) * np.minimum(_rates(weights.value, cells), 1 if capped else np.inf)
+        for numbers in margins:
+            np.add.at(sums, numbers, drawn)
+    yield pa.record_batch({"number": np.flatnonzero(sums), "drawn": sums[sums != 0]})
+
+
 class _InSpark:
     """The cells as a DataFrame. Weights are the cells with a ``weight``, stored after every round."""
 
@@ -145,7 +239,17 @@ class _InSpark:
         return rows.select("*", "entry.*").groupBy("margin", "value").agg(measure)
 
 
-def _largest_mix(table: _InMemory | _InSpark, budget: float | None) -> np.ndarray | DataFrame:
+_Table = _InMemory | _ByFactors | _InSpark
+
+
+def _table(cells: DataFrame, margins: Margins, count: int) -> _Table:
+    if count <= IN_MEMORY_CELLS:
+        return _InMemory(cells, margins)
+    values = sum(cells.agg(*(F.count_distinct(value) for value, _ in margins)).first())
+    return (_ByFactors if values <= IN_MEMORY_VALUES else _InSpark)(cells, margins)
+
+
+def _largest_mix(table: _Table, budget: float | None) -> np.ndarray | DataFrame:
     """The cells' weights. The total is found by bisection between one that fits and one that cannot."""
     free, free_error = _fit(table, 1.0, capped=False)
     low, high = table.bounds(free)
@@ -168,7 +272,7 @@ def _largest_mix(table: _InMemory | _InSpark, budget: float | None) -> np.ndarra
     return best
 
 
-def _fit(table: _InMemory | _InSpark, total: float, capped: bool) -> tuple[np.ndarray | DataFrame, float]:
+def _fit(table: _Table, total: float, capped: bool) -> tuple[np.ndarray | DataFrame, float]:
     """Scale the weights to each margin in turn. A capped cell gives at most its tokens, so others make up for it."""
     weights = table.start(total)
     for _ in range(_RAKING_ROUNDS):
