@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.boosting import Tree, boost, platt_scale, sigmoid
 from tillhouse.llm.corpus import let, or_empty
 from tillhouse.llm.pii_candidates import BASE, KINDS, LOOSE, features, matches, passes_base_check, running
-from tillhouse.llm.pii_examples import made_up_examples
+from tillhouse.llm.pii_examples import made_up_examples, planted_examples
 
 MAX_TRAINING_CANDIDATES = 20_000
 PRECISION = 0.98
 
 _MADE_UP_EXAMPLES = 6000
+_PLANTED_EXAMPLES = 6000
 _CALIBRATION_FOLDS = 3
 _LEAST_OVERLAP = 0.8
 _LEAST_PROBABILITY = 0.5
@@ -49,6 +50,15 @@ def default_model(spark: SparkSession) -> SpanModel:
     return train(made_up_examples(spark, _MADE_UP_EXAMPLES))
 
 
+def corpus_model(docs: DataFrame, planted: int = _PLANTED_EXAMPLES) -> SpanModel:
+    """The default model's examples, and values planted in passages of at most ``planted`` of these documents.
+
+    So the trees and their thresholds also know the corpus's own words and punctuation. Without a usable
+    passage, this is the default model.
+    """
+    return train(made_up_examples(docs.sparkSession, _MADE_UP_EXAMPLES).union(planted_examples(docs, planted)))
+
+
 def train(
     labelled: DataFrame, max_candidates: int = MAX_TRAINING_CANDIDATES, precision: float = PRECISION
 ) -> SpanModel:

@@ -1,4 +1,6 @@
-"""Made-up labelled sentences, to train the personal data model where no annotated text is at hand.
+"""Labelled sentences, to train the personal data model where no annotated text is at hand.
+
+Their values are made up, and stand between made-up words or in passages of the corpus itself.
 
 In a format, ``#`` is any digit, ``%`` a digit from 2 to 9, ``~`` a lower-case letter, ``^`` a capital
 or digit, ``&`` a hex digit, and ``$`` the Luhn check digit.
@@ -9,6 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import or_empty
 from tillhouse.llm.pii_candidates import CUES, HARMLESS_CUES, luhn_sum
 
 # Formats that are personal data on their own.
@@ -56,10 +59,35 @@ _OPENINGS = ("", "~~~~ ~~~~~~ ", "~~~~~ ~~~. ~~~~~~~, ", "~~~ ~~~~~\n", "~~~~~~
 _LINKS = (" ", ": ", " is ", " number ", " me on ")
 _ASSIGNMENTS = ("=", ": ", ' = "', "='", " = ", " is ")
 _CLOSINGS = ("", " ~~~~~ ~~~.", ", ~~~~ ~~", "\n~~~~~~", "; ## ~~~~")
+_PASSAGE_CHARS = 160
+# Whole words before and after one that is long enough to be proposed as a secret.
+_AROUND_A_WORD = r"(?s)^\S*+\s(.{24,}?\s)(\S{6,}+)(\s.*)\s\S*+$"
 
 
 def made_up_examples(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame:
     """Sentences as ``text`` with their labelled ``spans``. Each holds one value, personal or only alike."""
+    no_passage = dict.fromkeys(("opening", "word", "closing"), F.lit(None).cast("string"))
+    return _with_values(spark.range(rows).withColumns(no_passage), seed)
+
+
+def planted_examples(docs: DataFrame, rows: int, seed: int = 0) -> DataFrame:
+    """Examples in which the value replaces a word in a passage of one of the documents: at most ``rows``, by hash.
+
+    What else looks personal in a passage counts as harmless, and so does its own word behind a secret's cue. A
+    passage with a digit, ``@`` or ``=`` could hold real personal data without a label, and is not used. Null,
+    empty and very short texts give no example, and a passage that is repeated under one id gives the same one.
+    """
+    draw, text = F.xxhash64("doc_id", F.lit(seed)), or_empty("text")
+    start = F.pmod(draw, F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
+    passages = docs.select(draw.alias("id"), F.substr(text, start, F.lit(_PASSAGE_CHARS)).alias("passage"))
+    drawn = passages.orderBy("id", "passage").limit(rows)
+    usable = drawn.where(F.col("passage").rlike(_AROUND_A_WORD) & ~F.col("passage").rlike("[0-9@=]"))
+    parts = (F.regexp_extract("passage", _AROUND_A_WORD, group) for group in (1, 2, 3))
+    return _with_values(usable.select("id", *parts).toDF("id", "opening", "word", "closing"), seed)
+
+
+def _with_values(passages: DataFrame, seed: int) -> DataFrame:
+    """An example for each ``id``. A null ``opening``, ``word`` or ``closing`` is made up."""
     cases = [(kind, form, "") for kind, forms in TELLING_FORMATS.items() for form in forms]
     for kind, forms in (*TELLING_FORMATS.items(), *AMBIGUOUS_FORMATS.items()):
         cases += [(kind, form, CUES[kind]) for form in forms]
@@ -83,16 +111,17 @@ def made_up_examples(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame
 
         return F.array_join(F.transform(F.split(form, ""), fill), "")
 
-    chosen = spark.range(rows).withColumn("case", F.split(pick("case", F.lit(list(map("\t".join, cases)))), "\t"))
+    chosen = passages.withColumn("case", F.split(pick("case", F.lit(list(map("\t".join, cases)))), "\t"))
     kind, form, cues = (F.col("case")[place] for place in range(3))
     assigns = form.isin(*AMBIGUOUS_FORMATS["secret"], *WORDLIKE_FORMATS)
     link = F.when(assigns, pick("link", F.lit(list(_ASSIGNMENTS)))).otherwise(pick("link", F.lit(list(_LINKS))))
     cue = F.when(cues == "", "").otherwise(F.concat(pick("cue", F.split(cues, r"\|")), link))
+    opening = F.coalesce("opening", filled("opening", pick("opening", F.lit(list(_OPENINGS)))))
     parts = chosen.select(
         kind.alias("kind"),
-        F.concat(filled("opening", pick("opening", F.lit(list(_OPENINGS)))), cue).alias("opening"),
-        filled("value", form).alias("value"),
-        filled("closing", pick("closing", F.lit(list(_CLOSINGS)))).alias("closing"),
+        F.concat(opening, cue).alias("opening"),
+        F.coalesce(F.when(form.rlike("^~+$"), F.col("word")), filled("value", form)).alias("value"),
+        F.coalesce("closing", filled("closing", pick("closing", F.lit(list(_CLOSINGS))))).alias("closing"),
     )
 
     check_digit = F.pmod(-luhn_sum(F.concat(F.regexp_replace("value", r"\D", ""), F.lit("0"))), F.lit(10))

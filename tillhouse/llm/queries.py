@@ -93,7 +93,8 @@ def capture_report(records: DataFrame) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of those in a strict format."""
-    return span_report(pii.with_spans(read_documents(spark, folder), pii.default_model(spark)))
+    docs = read_documents(spark, folder)
+    return span_report(pii.with_spans(docs, pii.corpus_model(docs)))
 
 
 def span_report(found: DataFrame) -> DataFrame:
