@@ -20,6 +20,9 @@ def counted_rows(spark: SparkSession) -> Iterator[Counter]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Skipped stages moved no rows, and are the first that a long session forgets.
+        if not (info := tracker.getStageInfo(stage_id)) or not info.numCompletedTasks:
+            continue
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
