@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, TABLE_NAMES
 from tillhouse.incremental import queries as incremental
+from tillhouse.incremental.retraction import retract_applied_files
 from tillhouse.incremental.sales_fact import unapplied_drops
 from tillhouse.incremental.summaries import refresh_all
 from tillhouse.models import queries as models
@@ -114,6 +115,11 @@ def _backfill(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Apply the new files of a landing zone or an export to the stored sales fact and gold tables."""
     warehouse = _warehouse(options)
+    if options.retract:
+        source = _zone(options) if options.landing else Export(session(), options.export).raw
+        files = session().read.text(options.retract).toDF("source_file")
+        retract_applied_files(warehouse, files, source, _products(options))
+        return
     raw = unapplied_drops(warehouse, _zone(options)) if options.landing else Export(session(), options.export).raw
     recent = raw.where(F.col("load_date") >= options.since) if options.since else raw
     refresh_all(warehouse, recent, _products(options), options.buckets)
@@ -245,7 +251,9 @@ def _parser() -> argparse.ArgumentParser:
     source = refresh.add_mutually_exclusive_group(required=True)
     for option in ("landing", "export"):
         source.add_argument(f"--{option}", help=shared[option]["help"])
-    refresh.add_argument("--since", type=date.fromisoformat, help="look only at drops from this load date on")
+    scope = refresh.add_mutually_exclusive_group()
+    scope.add_argument("--since", type=date.fromisoformat, help="look only at drops from this load date on")
+    scope.add_argument("--retract", help="text file with the source_file of one file to withdraw on each line")
 
     command("retract", _retract, "warehouse", "name").add_argument(
         "--files", required=True, help="text file with the source_file of one withdrawn file on each line"

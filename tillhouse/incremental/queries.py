@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental import customers, orders
 from tillhouse.incremental.partials import customers_by_period
-from tillhouse.incremental.sales_fact import refresh_sales_fact
+from tillhouse.incremental.retraction import retract_applied_files
+from tillhouse.incremental.sales_fact import applied_files, refresh_sales_fact
 from tillhouse.incremental.star import load_star, sales_with_dimensions
 from tillhouse.incremental.summaries import CUSTOMER_LTV, DAILY_SUMMARY, refresh_product_performance, refresh_summary
-from tillhouse.periods import FIRST_MERGE_THROUGH, LAST_MONTH_CLOSE
+from tillhouse.periods import FIRST_MERGE_THROUGH, LAST_MONTH_CLOSE, WITHDRAWN_DATE
 from tillhouse.plans.silver import FACT_COLUMNS
 from tillhouse.sources.export import Export
 from tillhouse.sources.warehouse import Table, Warehouse
@@ -76,6 +77,17 @@ def unique_customers_by_period(spark: SparkSession, folder: str, first_load: dat
     return customers_by_period(DAILY_SUMMARY.partials_in(warehouse).read())
 
 
+def refresh_retraction(
+    spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE, withdrawn: date = WITHDRAWN_DATE
+) -> DataFrame:
+    """Withdraw one day's files from a refreshed fact without rebuilding it, and return the lifetime values."""
+    export = Export(spark, folder)
+    warehouse = _refreshed(export, first_load)
+    wrong = applied_files(warehouse).where(F.col("source_file").contains(f"/{withdrawn}/"))
+    retract_applied_files(warehouse, wrong, export.raw)
+    return warehouse.read("gold", CUSTOMER_LTV.name)
+
+
 def sales_star_schema(spark: SparkSession, folder: str, first_load: date = LAST_MONTH_CLOSE) -> DataFrame:
     """Keep a sales fact with customer, product and date dimensions, and return it joined to them."""
     export, warehouse = Export(spark, folder), Warehouse.scratch(spark)

@@ -8,6 +8,7 @@ New rows find their earlier partners in copies of the history that lie in bucket
 ``silver.sales_files`` lists the files that each revision applied, so one that is added to an earlier
 date is found too; a file arrives whole. The fact is published last and records its revision. A refresh
 that stops is redone under the same revision, which replaces all that it left in the other tables.
+Since every partition belongs to one revision, ``rewind`` can also take the fact back to an earlier one.
 """
 
 import uuid
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITIES, LINEAGE, TABLE_NAMES, Entity, RawTables
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small, lookup_join
 from tillhouse.operators.merge import partition_labels
+from tillhouse.plans.retraction import without_retracted
 from tillhouse.plans.silver import JOIN_KEYS, HotJoinKeys, hot_join_keys, wide_fact, without_lineage
 from tillhouse.runtime import in_parallel, materialize, small_frame, stack, together
 from tillhouse.sources.bucketed import BucketedTable
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.scans import source_file
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import PARTITION, Table, Warehouse
 
 # The number of the refresh that built a fact row.
 REVISION = "revision"
@@ -39,12 +41,14 @@ def refresh_sales_fact(warehouse: Warehouse, raw: RawTables, buckets: int | None
     """Apply the files in ``raw`` that the stored fact lacks. Earlier files need not be passed again, but may be.
 
     The first refresh fixes the number of ``buckets`` of the history; by default there is one for each core.
+    Files that were withdrawn are passed over.
     """
     spark, fact, files = warehouse.spark, warehouse.table("silver", "sales"), warehouse.table("silver", "sales_files")
     notes = fact.notes if REVISION in fact.notes else {REVISION: 0, "history": uuid.uuid4().hex}
     revision = notes[REVISION] + 1
     notes, label = notes | {REVISION: revision}, _label(revision)
 
+    raw = RawTables(*(without_retracted(warehouse, rows) for _, rows in raw))
     raw = RawTables(*(entity.typed(rows).withColumn("load_date", F.to_date("load_date")) for entity, rows in raw))
     landed = stack(rows.select(F.lit(entity.name).alias("table_name"), *LINEAGE) for entity, rows in raw).distinct()
     if revision == 1:
@@ -59,6 +63,9 @@ def refresh_sales_fact(warehouse: Warehouse, raw: RawTables, buckets: int | None
         fact.publish(staged)
         return
 
+    for table in _history_tables(warehouse):
+        if undone := {batch for batch in table.partitions if _revision(batch) >= revision}:
+            table.drop_partitions(undone)
     listed = files.stage(landed.subtract(applied_files(warehouse)))
     if (new := _rows_of_files(raw, listed.read(spark))) is None:
         return
@@ -74,6 +81,32 @@ def refresh_sales_fact(warehouse: Warehouse, raw: RawTables, buckets: int | None
     fact.replace_partitions(stack([added, still_waiting]), _partition(), replaced, notes)
 
 
+def rewind(warehouse: Warehouse, revision: int) -> None:
+    """Make the fact what it was at one of its ``rewind_points``, in one step.
+
+    Later partitions are dropped unread, and only the rows that were still waiting then are written again. The
+    next refresh takes the later files for new ones, and starts the gold tables anew.
+    """
+    if revision not in rewind_points(warehouse):
+        raise ValueError(f"silver.sales cannot go back to revision {revision}")
+    fact, removed = warehouse.table("silver", "sales"), warehouse.table("silver", "sales_removed")
+    later = {label for label in fact.partitions if _revision(label) > revision}
+    notes = fact.notes | {REVISION: revision, "history": uuid.uuid4().hex}
+    if not revision:
+        fact.drop_partitions(later, notes)
+        return
+    answered = removed.read(map(_label, range(revision + 1, fact.notes[REVISION] + 1)))
+    answered = answered.where(F.col(REVISION) <= revision)
+    reopened = partition_labels(answered, _partition())
+    fact.replace_partitions(stack([fact.read(reopened), answered]), _partition(), later | reopened, notes)
+
+
+def rewind_points(warehouse: Warehouse) -> set[int]:
+    """The earlier revisions at which a batch of the history ends, and 0. Folded batches can only be undone together."""
+    ends = set.intersection(*(set(map(_revision, table.partitions)) for table in _history_tables(warehouse)))
+    return (ends | {0}).intersection(range(warehouse.table("silver", "sales").notes.get(REVISION, 0)))
+
+
 def fact_changes(warehouse: Warehouse, since: int) -> DataFrame:
     """The rows that the fact has gained after a revision, with ``sign`` 1, and those it has lost, with -1.
 
@@ -95,16 +128,23 @@ def applied_files(warehouse: Warehouse) -> DataFrame:
     return small_frame(warehouse.spark, [], _FILES)
 
 
+def file_revisions(warehouse: Warehouse) -> DataFrame:
+    """The ``source_file`` of every applied file, with the ``revision`` that applied it."""
+    revision = F.substring_index(PARTITION, "-", -1).cast("int").alias(REVISION)
+    listed = warehouse.table("silver", "sales_files").laid_out().select("source_file", revision)
+    return listed.where(F.col(REVISION) <= warehouse.table("silver", "sales").notes[REVISION])
+
+
 def unapplied_drops(warehouse: Warehouse, zone: LandingZone) -> RawTables:
     """The records of the zone's files that the fact lacks, each under its own header.
 
-    They are found from a listing, so no applied file is opened.
+    They are found from a listing, so no applied or withdrawn file is opened.
     """
 
     def records(entity: Entity) -> DataFrame:
         days = zone.load_dates(entity.name)
         paths = [(source_file(path), path) for day in days for path in zone.drop_files(entity.name, day)]
-        listed = small_frame(zone.spark, paths, "source_file string, path string")
+        listed = without_retracted(warehouse, small_frame(zone.spark, paths, "source_file string, path string"))
         new = [row.path for row in listed.join(applied_files(warehouse), "source_file", "anti").collect()]
         groups = zone.by_header(new) or {tuple(entity.columns): []}
         return stack(zone.read_files(group, header) for header, group in groups.items())
@@ -117,6 +157,14 @@ def history(warehouse: Warehouse, table: str, key: str, buckets: int | None = No
     return BucketedTable(warehouse.table("silver", f"{table}_by_{key}"), key, buckets)
 
 
+def _history_tables(warehouse: Warehouse) -> list[Table]:
+    return [history(warehouse, name, key).table for name, keys in JOIN_KEYS.items() for key in keys]
+
+
+def _revision(label: str) -> int:
+    return int(label.rpartition("-")[2])
+
+
 def _label(revision: int, kind: str = REVISION) -> str:
     return f"{kind}-{revision:06d}"
 

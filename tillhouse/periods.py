@@ -18,3 +18,6 @@ DORMANT_CUTOFF = date(REPORT_YEAR, 7, 1)
 # The last day that customer models and the daily forecast may learn from.
 TRAINING_CUTOFF = date(REPORT_YEAR, 9, 30)
 FORECAST_CUTOFF = date(REPORT_YEAR, 12, 3)
+
+# A day after the last close whose drops turn out to be wrong.
+WITHDRAWN_DATE = date(REPORT_YEAR, 12, 16)

@@ -74,6 +74,13 @@ def erase_customers(warehouse: Warehouse, ids: DataFrame) -> list[str]:
     return [folder for table in tables for folder in table.purge()]
 
 
+def without_erased(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    """Raw customer rows that are read again, typed and without the names and emails erased in the meantime."""
+    log, rows = warehouse.table("silver", "erased_customers"), CUSTOMERS.typed(customers)
+    blanked = {name: F.when(~F.col("_erased"), F.col(name)) for name in PERSONAL_COLUMNS["bronze", "customers"]}
+    return _with_flag(rows, log).withColumns(blanked).drop("_erased") if log.exists else rows
+
+
 def erasure_report(warehouse: Warehouse) -> DataFrame:
     """Per stored table, for erased customers and for all others: the rows, ids, names and emails that it holds."""
 

@@ -19,6 +19,7 @@ from tillhouse.runtime import in_parallel, stack
 from tillhouse.sources.warehouse import Table, TableNotFound, Warehouse
 
 _MARK = "retractions"
+_LOG = ("bronze", "retracted_files")
 
 
 def retract_files(warehouse: Warehouse, files: DataFrame) -> list[tuple[str, str]]:
@@ -30,11 +31,10 @@ def retract_files(warehouse: Warehouse, files: DataFrame) -> list[tuple[str, str
     """
     if missing := [".".join(place) for place in DAILY_TABLES if not warehouse.table(*place).exists]:
         raise TableNotFound(f"files are withdrawn from the tables of a daily run, but {missing} are not stored")
-    log = warehouse.table("bronze", "retracted_files")
-    log.replace(stack([files, *([log.read()] if log.exists else [])]).select("source_file").dropna().distinct())
+    retracted = log_retracted(warehouse, files)
 
     bronze = [warehouse.table("bronze", name) for name in TABLE_NAMES]
-    lost_rows = in_parallel(warehouse.spark, lambda table: _withdraw(table, log.read()), bronze)
+    lost_rows = in_parallel(warehouse.spark, lambda table: _withdraw(table, retracted), bronze)
     written = [("bronze", table.name) for table, lost in zip(bronze, lost_rows) if lost]
 
     marks, layout = [], warehouse.table("silver", "orders").version.buckets
@@ -49,6 +49,24 @@ def retract_files(warehouse: Warehouse, files: DataFrame) -> list[tuple[str, str
     return written + [("gold", name) for name in stale]
 
 
+def all_retracted(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The ``source_file`` of these files and of those withdrawn before, each once."""
+    log = warehouse.table(*_LOG)
+    return stack([files, *([log.read()] if log.exists else [])]).select("source_file").dropna().distinct()
+
+
+def log_retracted(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Add the files to ``bronze.retracted_files``, and return that whole log."""
+    warehouse.table(*_LOG).replace(all_retracted(warehouse, files))
+    return warehouse.read(*_LOG)
+
+
+def without_retracted(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows whose ``source_file`` has not been withdrawn."""
+    log = warehouse.table(*_LOG)
+    return lookup_join(rows, log.read(), "source_file", "anti").to(rows.schema) if log.exists else rows
+
+
 def table_totals(warehouse: Warehouse) -> DataFrame:
     """The ``rows`` and ``revenue`` of each of the ten tables as it is now. Later writes don't change the result."""
 
