@@ -79,7 +79,9 @@ def planted_examples(docs: DataFrame, rows: int, seed: int = 0) -> DataFrame:
     """
     draw, text = F.xxhash64("doc_id", F.lit(seed)), or_empty("text")
     start = F.pmod(draw, F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
-    passages = docs.select(draw.alias("id"), F.substr(text, start, F.lit(_PASSAGE_CHARS)).alias("passage"))
+    # The limit alone would bring ``rows`` passages of every partition into one task.
+    thinned = docs.where(F.pmod(F.xxhash64(draw), F.lit(max(docs.count(), 1))) < rows)
+    passages = thinned.select(draw.alias("id"), F.substr(text, start, F.lit(_PASSAGE_CHARS)).alias("passage"))
     drawn = passages.orderBy("id", "passage").limit(rows)
     usable = drawn.where(F.col("passage").rlike(_AROUND_A_WORD) & ~F.col("passage").rlike("[0-9@=]"))
     parts = (F.regexp_extract("passage", _AROUND_A_WORD, group) for group in (1, 2, 3))
