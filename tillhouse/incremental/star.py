@@ -14,11 +14,12 @@ from tillhouse.entities import ORDERS, SALES, Entity, RawTables
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.parsing import parse
 from tillhouse.incremental.customers import customer_history, merge_history
-from tillhouse.operators.joins import MAX_BROADCAST_KEYS, lookup_join, spread_join
+from tillhouse.operators.joins import MAX_BROADCAST_KEYS, hot_keys, lookup_join, spread_join
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.latest import recency
 from tillhouse.operators.merge import Merge, key_bucket, newest_by
 from tillhouse.runtime import in_parallel, materialize, small_frame, stack, together
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 
 UNKNOWN = "unknown"
 DIMENSIONS = {"dim_customer": "customer_key", "dim_product": "product_key", "dim_date": "date_key"}
@@ -33,24 +34,34 @@ def load_star(warehouse: Warehouse, drops: RawTables, products: DataFrame) -> No
     """
     spark, fact = warehouse.spark, warehouse.table("gold", "fact_sales")
     history, orders = warehouse.table("silver", "star_customers"), warehouse.table("silver", "star_orders")
-    together(
-        spark,
-        lambda: merge_history(history, drops.customers),
-        lambda: _latest_by(ORDERS).apply(orders, _sent(drops.orders, ORDERS)),
-    )
-    sales = _sent(drops.sales, SALES)
-    if fact.exists:
-        sales = sales.unionByName(_affected(fact.read(), drops).select(*sales.columns))
-    sales = materialize(_latest_by(SALES).combined(sales))
-
     load = 1 + max(warehouse.table("gold", name).notes.get("load", 0) for name in DIMENSIONS)
-    versions = _keyed_versions(warehouse, customer_history(history), drops.customers)
-    _merge_dimensions(warehouse, versions, products, sales, load)
 
-    pointed = materialize(_pointed(warehouse, sales, orders.read()).withColumn("load", F.lit(load)))
+    def merge_customers() -> None:
+        merge_history(history, drops.customers)
+        versions = _keyed_versions(warehouse, customer_history(history), drops.customers)
+        _merge_members(warehouse, "dim_customer", versions, load)
+
+    def merge_orders() -> None:
+        merge = _latest_by(ORDERS)
+        merge.publish(orders, merge.stage(orders, _latest(_sent(drops.orders, ORDERS), ORDERS)))
+
+    def latest_sales() -> DataFrame:
+        sent = _sent(drops.sales, SALES)
+        if fact.exists:
+            sent = sent.unionByName(materialize(_affected(fact.read(), drops).select(*sent.columns)))
+        return _latest(sent, SALES)
+
+    listed = products.select(_key("product_id").alias("product_key"), "product_id", "product", "category")
+    merge_products = partial(_merge_members, warehouse, "dim_product", listed, load)
+    sales, *_ = together(spark, latest_sales, merge_customers, merge_orders, merge_products)
+
+    merge = Merge("sale_id", _first_month, newest_by("load", "sale_id"), key_gives_partition=False)
+    staged = merge.stage(fact, _pointed(warehouse, sales, orders, fact.exists).withColumn("load", F.lit(load)))
+    pointed = staged.stored(spark)
+    _merge_members(warehouse, "dim_date", _sale_days(pointed), load)
     if faults := unresolved_keys(warehouse, pointed):
         raise ValueError(f"keys of the sales fact without exactly one member: {faults}")
-    Merge("sale_id", _first_month, newest_by("load", "sale_id"), key_gives_partition=False).apply(fact, pointed)
+    merge.publish(fact, staged)
 
 
 def unresolved_keys(warehouse: Warehouse, facts: DataFrame | None = None) -> dict[str, int]:
@@ -60,17 +71,22 @@ def unresolved_keys(warehouse: Warehouse, facts: DataFrame | None = None) -> dic
     def count(name: str) -> int:
         key = DIMENSIONS[name]
         used = materialize(facts.select(key).distinct())
-        found = _having(warehouse.read("gold", name).select(key), used).withColumn("is_member", F.lit(True))
-        per_key = stack([used, found]).groupBy(key).agg(F.count("is_member").alias("members"))
-        return per_key.where("members != 1").count()
+        members = KeyFilter.of(used, key).candidates(warehouse.read("gold", name).select(key), key)
+        uses = stack([used.withColumn("is_used", F.lit(True)), members.withColumn("is_member", F.lit(True))])
+        per_key = uses.groupBy(key).agg(F.max("is_used").alias("is_used"), F.count("is_member").alias("members"))
+        return per_key.where("is_used AND members != 1").count()
 
     return {name: faults for name, faults in zip(DIMENSIONS, in_parallel(warehouse.spark, count, DIMENSIONS)) if faults}
 
 
 def sales_with_dimensions(warehouse: Warehouse) -> DataFrame:
-    rows = warehouse.read("gold", "fact_sales")
-    for name, key in DIMENSIONS.items():
-        rows = lookup_join(rows, warehouse.read("gold", name), key, "inner")
+    fact = warehouse.table("gold", "fact_sales").version
+    # The stored files show the hot keys as well as the view does, which would have to combine the changes first.
+    hot = hot_keys(fact.stored(warehouse.spark), "customer_key")
+    customers = warehouse.read("gold", "dim_customer")
+    rows = spread_join(fact.read(warehouse.spark), customers, "customer_key", "inner", hot_left=hot)
+    for name in ("dim_product", "dim_date"):
+        rows = lookup_join(rows, warehouse.read("gold", name), DIMENSIONS[name], "inner")
     details = ("sale_date", "customer_id", "version_no", "country", "product_id", "category")
     return rows.select("sale_id", *details, "quantity", "final_amount")
 
@@ -90,18 +106,31 @@ def _latest_by(entity: Entity) -> Merge:
     return Merge(entity.key, _first_month, combine, key_gives_partition=False)
 
 
+def _latest(sent: DataFrame, entity: Entity) -> DataFrame:
+    """One row for each key. Only the rows of keys that may repeat are shuffled; of the others, a hash."""
+    hashed = sent.withColumn("key_hash", F.xxhash64(entity.key))
+    repeated = KeyFilter.of(hashed.groupBy("key_hash").count().where("count > 1"), "key_hash")
+    combined = _latest_by(entity).combined(repeated.candidates(hashed, "key_hash"))
+    return combined.unionByName(repeated.others(hashed, "key_hash").drop("key_hash"))
+
+
 def _having(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, keys, keys.columns[0], "semi", MAX_BROADCAST_KEYS)
 
 
 def _affected(fact: DataFrame, drops: RawTables) -> DataFrame:
-    """The stored facts whose sale, order or buyer was sent again, from one scan."""
+    """The stored facts whose sale, order or buyer was sent again. Only those that pass a filter are looked up."""
     buyers = drops.customers.withColumnRenamed("customer_id", "buyer_id")
     sent = {"sale_id": drops.sales, "order_id": drops.orders, "buyer_id": buyers}
-    for key, rows in sent.items():
-        keys = materialize(rows.select(key, F.lit(True).alias(f"sent_{key}")).distinct())
+    sent = {key: rows.select(F.col(key).cast(fact.schema[key].dataType)).dropna() for key, rows in sent.items()}
+    flags = [f"sent_{key}" for key in sent]
+    for (key, keys), flag in zip(sent.items(), flags):
+        fact = KeyFilter.of(keys, key).flagged(fact, key, flag)
+    fact = materialize(fact.where(" OR ".join(flags)).select(*sent, "latest", "first_load_date"))
+    for (key, keys), flag in zip(sent.items(), flags):
+        keys = materialize(keys.distinct().withColumn(flag, F.lit(True)))
         fact = lookup_join(fact, keys, key, "left", MAX_BROADCAST_KEYS)
-    return fact.where(" OR ".join(f"sent_{key}" for key in sent))
+    return fact.where(" OR ".join(flags))
 
 
 def _key(*natural: Column | str) -> Column:
@@ -115,9 +144,10 @@ def _keyed_versions(warehouse: Warehouse, history: DataFrame, sent: DataFrame) -
     A version keeps every key whose ``key_date`` it covers, so a late drop that moves its start changes no key.
     Where versions have grown into one, facts point to the earliest key and the others stay as aliases.
     """
-    ids, table = materialize(sent.select("customer_id").distinct()), warehouse.table("gold", "dim_customer")
-    versions, day = _having(history, ids), F.col("key_date")
+    versions, table, day = history, warehouse.table("gold", "dim_customer"), F.col("key_date")
     if table.exists:
+        ids = materialize(sent.select("customer_id").distinct())
+        versions = _having(history, ids)
         given = _having(table.read(), ids).select(F.col("customer_id").alias("given_to"), day)
         covers = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
         versions = versions.join(given, (F.col("customer_id") == F.col("given_to")) & covers, "left").drop("given_to")
@@ -126,33 +156,44 @@ def _keyed_versions(warehouse: Warehouse, history: DataFrame, sent: DataFrame) -
     return dated.select(_key("customer_id", day).alias("customer_key"), "*", is_alias.alias("is_alias"))
 
 
-def _merge_dimensions(
-    warehouse: Warehouse, versions: DataFrame, products: DataFrame, sales: DataFrame, load: int
-) -> None:
+def _sale_days(facts: DataFrame) -> DataFrame:
     day = F.col("sale_date")
-    days = sales.select(parse("latest.sale_date", "date").alias("sale_date")).dropna().distinct()
+    days = facts.select(parse("latest.sale_date", "date").alias("sale_date")).dropna().distinct()
     calendar = (F.year(day).alias("year"), F.quarter(day).alias("quarter"), F.month(day).alias("month"))
-    members = {
-        "dim_customer": versions,
-        "dim_product": products.select(_key("product_id").alias("product_key"), "product_id", "product", "category"),
-        "dim_date": days.select(_key(day).alias("date_key"), day, *calendar, F.weekday(day).alias("weekday")),
-    }
+    return days.select(_key(day).alias("date_key"), day, *calendar, F.weekday(day).alias("weekday"))
 
-    def store(name: str) -> None:
-        table, key = warehouse.table("gold", name), DIMENSIONS[name]
-        rows = stack([members[name], small_frame(warehouse.spark, [(UNKNOWN,)], f"{key} string")])
-        partition = partial(key_bucket, key) if name == "dim_customer" else partial(F.lit, "all")
-        merge = Merge(key, partition, newest_by("load", key), "SELECT * EXCEPT (load) FROM merged")
-        merge.apply(table, rows.withColumn("load", F.lit(load)), {"load": load})
 
-    in_parallel(warehouse.spark, store, members)
+def _merge_members(warehouse: Warehouse, name: str, members: DataFrame, load: int) -> None:
+    table, key = warehouse.table("gold", name), DIMENSIONS[name]
+    rows = stack([members, small_frame(warehouse.spark, [(UNKNOWN,)], f"{key} string")])
+    partition = partial(key_bucket, key) if name == "dim_customer" else partial(F.lit, "all")
+    merge = Merge(key, partition, newest_by("load", key), "SELECT * EXCEPT (load) FROM merged")
+    merge.apply(table, rows.withColumn("load", F.lit(load)), {"load": load})
 
 
-def _pointed(warehouse: Warehouse, sales: DataFrame, orders: DataFrame) -> DataFrame:
-    """Fact rows. Beside keys and measures, each keeps its raw sale and its buyer, to be found and pointed anew."""
-    sale = SALES.typed(sales.select("*", "latest.*"))
-    order = ORDERS.typed(orders.select("order_id", "latest.*"))
-    rows = spread_join(sale, order.selectExpr("order_id", "customer_id AS buyer_id", "product", "quantity"), "order_id")
+def _pointed(warehouse: Warehouse, sales: DataFrame, orders: Table, are_few: bool) -> DataFrame:
+    """Fact rows. Beside keys and measures, each keeps its raw sale and its buyer, to be found and pointed anew.
+
+    A sale is shuffled twice, in its raw form alone. Where the sales ``are_few``, only their own orders go to meet them.
+    """
+    spark = warehouse.spark
+    sale = sales.withColumn("order_id", F.col("latest.order_id").cast("string"))
+    order = ORDERS.typed(orders.read().select("order_id", "latest.*"))
+    order = order.selectExpr("order_id", "customer_id AS buyer_id", "product", "quantity")
+    if are_few:
+        sale = materialize(sale)
+        order = KeyFilter.of(sale, "order_id").candidates(order, "order_id")
+    hot_orders, hot_buyers = together(
+        spark,
+        lambda: hot_keys(sale, "order_id"),
+        lambda: hot_keys(ORDERS.typed(orders.version.stored(spark).select("latest.customer_id")), "customer_id"),
+    )
+    rows = spread_join(sale, order, "order_id", hot_left=hot_orders)
+    if hot_orders:
+        # An order with many sales makes its buyer hot as well.
+        named = order.where(F.col("order_id").isin(list(hot_orders))).select("order_id", "buyer_id").collect()
+        for order_id, buyer in named:
+            hot_buyers[buyer] = min(1.0, hot_buyers.get(buyer, 0) + hot_orders[order_id])
 
     day, valid_from = F.col("sale_date"), F.col("valid_from")
     in_version = (valid_from <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
@@ -160,9 +201,13 @@ def _pointed(warehouse: Warehouse, sales: DataFrame, orders: DataFrame) -> DataF
     versions = warehouse.read("gold", "dim_customer").where("NOT is_alias").selectExpr(
         "customer_id AS buyer_id", "customer_key", "version_no", "valid_from", "valid_to"
     )
-    rows = spread_join(materialize(rows), versions, "buyer_id", condition=in_version | before_first)
+    rows = rows.withColumn("sale_date", parse("latest.sale_date", "date"))
+    # Any number of sales may lack an order, and so a buyer. Spreading nulls repeats no partner.
+    hot_buyers[None] = 1.0
+    rows = spread_join(rows, versions, "buyer_id", hot_left=hot_buyers, condition=in_version | before_first)
+    amounts = ("total_amount", "discount", "tax", "final_amount")
+    rows = SALES.typed(rows.select("*", *(f"latest.{name}" for name in amounts)))
     rows = lookup_join(rows, warehouse.read("gold", "dim_product").select("product", "product_key"), "product")
     keys = (F.coalesce(key, F.lit(UNKNOWN)).alias(key) for key in DIMENSIONS.values())
-    measures = ("quantity", "total_amount", "discount", "tax", "final_amount")
     kept = ("order_id", "buyer_id", "latest", "first_load_date")
-    return rows.withColumn("date_key", _key(day)).select("sale_id", *keys, *measures, *kept)
+    return rows.withColumn("date_key", _key(day)).select("sale_id", *keys, "quantity", *amounts, *kept)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS, lookup_join
+from tillhouse.operators.key_filter import KeyFilter, filter_sql, passes_sql
 from tillhouse.runtime import materialize, query_over, stack, together
 from tillhouse.sources.warehouse import CHANGES, Table, Version
 
@@ -41,8 +42,9 @@ class Merge:
     """How a table is merged.
 
     ``combine`` is SQL that reduces the rows of ``sent``, which has the table's columns, to the ones to
-    store, key by key and with the same result in any order. Unless ``key_gives_partition``, stored rows
-    are looked up by key, and a combined row must stay in the partition of one that it came from.
+    store, key by key and with the same result in any order; stored rows alone must pass it unchanged.
+    Unless ``key_gives_partition``, stored rows are looked up by key, and a combined row must stay in the
+    partition of one that it came from.
     ``shown`` is SQL for what readers see of the ``merged`` rows.
 
     A small batch is only appended, as waiting changes. The table is published as a view that applies
@@ -61,42 +63,62 @@ class Merge:
 
     def start(self, table: Table, rows: DataFrame, notes: dict | None = None) -> None:
         """Make the table of just these rows."""
-        table.publish(self._staged(table, rows, notes))
+        table.publish(self._staged(table, self.combined(rows), notes))
 
     def apply(self, table: Table, changes: DataFrame, notes: dict | None = None) -> None:
         if not table.exists:
             self.start(table, changes, notes)
-            return
+        elif not self._compact_if_due(table, changes, notes):
+            self._append(table, self.stage(table, self.combined(changes), notes))
+
+    def stage(self, table: Table, combined: DataFrame, notes: dict | None = None) -> Version:
+        """Write changes that are ``combined`` already, without a shuffle. They can be read before ``publish``."""
+        return table.stage(combined, notes=notes) if table.exists else self._staged(table, combined, notes)
+
+    def publish(self, table: Table, staged: Version) -> None:
+        """Apply staged changes. Unless they are enough for a compaction, they are not written again."""
+        if not table.exists:
+            table.publish(staged)
+        elif not self._compact_if_due(table, staged.stored(table.warehouse.spark), staged.notes):
+            self._append(table, staged)
+
+    def _append(self, table: Table, staged: Version) -> None:
+        label = f"{CHANGES}{len(table.version.waiting):03d}"
+        table.publish_partition(replace(staged, view=self._view_of_changes()), label)
+
+    def _compact_if_due(self, table: Table, changes: DataFrame, notes: dict | None) -> bool:
         spark, version = changes.sparkSession, table.version
         waiting = stack([changes, version.only(*version.waiting).stored(spark)])
         waiting_rows, settled_rows = together(spark, waiting.count, _settled(version).stored(spark).count)
-        if len(version.waiting) >= COMPACT_AT_BATCHES or waiting_rows >= COMPACT_AT_SHARE * settled_rows:
+        if is_due := len(version.waiting) >= COMPACT_AT_BATCHES or waiting_rows >= COMPACT_AT_SHARE * settled_rows:
             self._compact(table, waiting, notes)
-        else:
-            staged = replace(table.stage(self.combined(changes), notes=notes), view=self._view_of_changes())
-            table.publish_partition(staged, f"{CHANGES}{len(version.waiting):03d}")
+        return is_due
 
     def _compact(self, table: Table, waiting: DataFrame, notes: dict | None) -> None:
-        """Rewrite the partitions that the waiting changes touch, and no others."""
+        """Rewrite the partitions that the waiting changes touch, and no others. Unchanged rows are only copied."""
         spark, version, affected = waiting.sparkSession, table.version, waiting
+        changed = KeyFilter.of(waiting, self.key)
         if not self.key_gives_partition:
             keys = materialize(waiting.select(self.key).distinct())
-            known = lookup_join(_settled(version).stored(spark), keys, self.key, "semi", MAX_BROADCAST_KEYS)
-            affected = stack([waiting, known])
+            candidates = changed.candidates(_settled(version).stored(spark), self.key)
+            affected = stack([waiting, lookup_join(candidates, keys, self.key, "semi", MAX_BROADCAST_KEYS)])
         touched = partition_labels(affected, self.partition())
-        rows = stack([version.only(*touched).stored(spark), waiting])
+        stored = version.only(*touched).stored(spark)
+        combined = self.combined(stack([changed.candidates(stored, self.key), waiting]))
+        rows = stack([combined, changed.others(stored, self.key)])
         table.publish_over(self._staged(table, rows, notes), touched | version.waiting)
 
-    def _staged(self, table: Table, rows: DataFrame, notes: dict | None) -> Version:
-        staged = table.stage(clustered(self.combined(rows), self.partition()), self.partition(), notes)
+    def _staged(self, table: Table, combined: DataFrame, notes: dict | None) -> Version:
+        staged = table.stage(combined, self.partition(), notes)
         return replace(staged, view=f"WITH merged AS (SELECT * FROM stored) {self.shown}")
 
     def _view_of_changes(self) -> str:
-        """Only the rows of changed keys are combined. Spark broadcasts those keys while they are few."""
-        changed = f"JOIN (SELECT DISTINCT {self.key} FROM waiting) changed ON stored.{self.key} <=> changed.{self.key}"
+        """Only the rows that pass a filter of the changed keys are combined. The others are never shuffled."""
+        rows, changed = "SELECT /*+ BROADCAST(changed) */ * FROM stored", f"JOIN changed ON {passes_sql(self.key)}"
         return f"""
-            WITH sent AS (SELECT * FROM stored SEMI {changed} UNION ALL SELECT * FROM waiting),
-            merged AS (SELECT * FROM stored ANTI {changed} UNION ALL SELECT * FROM ({self.combine}))
+            WITH changed AS ({filter_sql(self.key, "waiting")}),
+            sent AS ({rows} SEMI {changed} UNION ALL SELECT * FROM waiting),
+            merged AS ({rows} ANTI {changed} UNION ALL SELECT * FROM ({self.combine}))
             {self.shown}
         """
 

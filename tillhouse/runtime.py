@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Ids make up most of the stored bytes. Zstandard halves their hexadecimal text, which Snappy leaves as it is.
+PARQUET_CODEC = "zstd"
+
 
 def session(app_name: str = "tillhouse") -> SparkSession:
     """A session for the command line. Master, memory and shuffle sizes are left to ``spark-submit``."""
@@ -72,7 +75,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     the optimizer learns its true size.
     """
     folder = folder or scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import SALT
-from tillhouse.runtime import query_over, scratch_folder
+from tillhouse.runtime import PARQUET_CODEC, query_over, scratch_folder
 from tillhouse.sources.files import Files, without_wildcards
 
 LAYERS = ("bronze", "silver", "gold")
@@ -250,7 +250,7 @@ class Table:
             as_text = (total.cast("string").alias(name) for name, total in totals.items())
             outgoing = outgoing.observe(observation, *as_text)
 
-        writer = outgoing.write.format("parquet").option("path", folder)
+        writer = outgoing.write.format("parquet").options(path=folder, compression=PARQUET_CODEC)
         writer = writer if partition is None else writer.partitionBy(PARTITION)
         if buckets:
             # Spark writes buckets only under a name. Dropping an external table leaves its files.
