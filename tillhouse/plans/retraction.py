@@ -3,18 +3,24 @@
 A bronze table that loses rows gets a new mark in the same step. Every silver and gold table records
 the marks of the bronze tables behind it, and is rebuilt when they differ. So only what depends on the
 withdrawn rows is rewritten, and a withdrawal that stopped is finished by running it again.
+
+In silver orders and sales, only the order ids that the withdrawn rows reach are joined again. A table that
+was already behind its sources, as after a withdrawal that stopped, is joined again as a whole.
 """
 
 import uuid
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import TABLE_NAMES
+from tillhouse.entities import CUSTOMERS, ENTITIES, ORDERS, SALES, TABLE_NAMES, Entity, RawTables
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans.audit import DAILY_TABLES, GOLD_TABLES, control_measures
 from tillhouse.plans.gold import republish_gold
-from tillhouse.plans.silver import build_silver
+from tillhouse.plans.silver import build_silver, correct_silver, is_up_to_date, with_id
 from tillhouse.runtime import in_parallel, stack
 from tillhouse.sources.warehouse import Table, TableNotFound, Warehouse
 
@@ -34,15 +40,22 @@ def retract_files(warehouse: Warehouse, files: DataFrame) -> list[tuple[str, str
     retracted = log_retracted(warehouse, files)
 
     bronze = [warehouse.table("bronze", name) for name in TABLE_NAMES]
+    lost = RawTables(*(lookup_join(table.read(), retracted, "source_file", "semi") for table in bronze))
+    up_to_date = list(takewhile(partial(is_up_to_date, warehouse), ENTITIES))
     lost_rows = in_parallel(warehouse.spark, lambda table: _withdraw(table, retracted), bronze)
-    written = [("bronze", table.name) for table, lost in zip(bronze, lost_rows) if lost]
+    written = [("bronze", table.name) for table, has_lost in zip(bronze, lost_rows) if has_lost]
 
     marks, layout = [], warehouse.table("silver", "orders").version.buckets
-    for source in bronze:
+    buckets = layout and layout["count"]
+    for entity, source in zip(ENTITIES, bronze):
         # Each silver table is built from its bronze table and all before that.
         marks = marks + source.notes.get(_MARK, [])
         if (notes := warehouse.table("silver", source.name).notes).get(_MARK, []) != marks:
-            build_silver(warehouse, [source.name], notes | {_MARK: marks}, layout and layout["count"])
+            if entity is not CUSTOMERS and entity in up_to_date:
+                reached = _reached_orders(warehouse, lost, entity)
+                correct_silver(warehouse, entity, reached, notes | {_MARK: marks}, buckets)
+            else:
+                build_silver(warehouse, [source.name], notes | {_MARK: marks}, buckets)
             written.append(("silver", source.name))
     if stale := [name for name in GOLD_TABLES if warehouse.table("gold", name).notes.get(_MARK, []) != marks]:
         republish_gold(warehouse, stale, {_MARK: marks})
@@ -86,6 +99,14 @@ def loss_report(before: DataFrame, after: DataFrame) -> DataFrame:
     return left.join(right, ["layer", "table_name"]).select("layer", "table_name", *measures)
 
 
+def _reached_orders(warehouse: Warehouse, lost: RawTables, entity: Entity) -> KeyFilter:
+    """The order ids whose rows in silver orders or sales depend on one of the lost bronze rows."""
+    buyers = KeyFilter.of(with_id(lost.customers), "customer_id")
+    bought = buyers.candidates(ORDERS.typed(warehouse.read("bronze", "orders")), "customer_id")
+    reached = [bought, ORDERS.typed(lost.orders), *([SALES.typed(lost.sales)] if entity is SALES else [])]
+    return KeyFilter.of(stack(rows.select("order_id") for rows in reached), "order_id")
+
+
 def _withdraw(table: Table, files: DataFrame) -> bool:
     """Rewrite a bronze table without the files' rows. One that has none of them is left alone."""
     rows = table.read()

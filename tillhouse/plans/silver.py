@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import CUSTOMERS, ENTITIES, LINEAGE, ORDERS, SALES, TABLE_NAMES, Entity, RawTables
 from tillhouse.functions.parsing import parse
 from tillhouse.operators.joins import HotKeys, column_named, hot_keys, hot_keys_by_column, spread_join
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans.audit import control_measures
 from tillhouse.runtime import in_parallel, together
 from tillhouse.sources.bucketed import BucketedTable
@@ -24,6 +25,9 @@ FACT_COLUMNS = ("order_id", "sale_id", *SALES.columns[2:], *ORDERS.attributes, *
 # The columns by which each table is joined.
 JOIN_KEYS = {"customers": ("customer_id",), "orders": ("order_id", "customer_id"), "sales": ("order_id",)}
 
+# The note in which a silver table names the stored folders that it was built from.
+_SOURCES = "built_from"
+
 # By table and column.
 HotJoinKeys = dict[str, dict[str, HotKeys]]
 
@@ -103,11 +107,7 @@ def build_silver(
     """
     warehouse.create_layer("silver")
     bronze, silver = partial(warehouse.read, "bronze"), partial(warehouse.read, "silver")
-
-    def store(entity: Entity, rows: DataFrame) -> None:
-        table = warehouse.table("silver", entity.name)
-        target = BucketedTable(table, entity.key, buckets) if buckets and entity is not SALES else table
-        target.replace(rows, notes=notes, totals=control_measures("silver", entity.name))
+    store = partial(_store, warehouse, notes=notes, buckets=buckets)
 
     needed = ENTITIES[: max(map(TABLE_NAMES.index, tables), default=0) + 1]
     hot, _ = together(
@@ -121,6 +121,44 @@ def build_silver(
         store(SALES, enrich_sales(bronze("sales"), silver("orders"), hot))
 
 
+def correct_silver(
+    warehouse: Warehouse, entity: Entity, changed: KeyFilter, notes: dict | None = None, buckets: int | None = None
+) -> None:
+    """Rebuild silver orders or sales, whose sources have changed only in the rows of the ``changed`` order ids.
+
+    Only those are joined again. All other rows are copied from the stored table, without a shuffle.
+    """
+    silver = partial(warehouse.read, "silver")
+    rows = changed.candidates(entity.typed(warehouse.read("bronze", entity.name)), "order_id")
+    if entity is ORDERS:
+        joined = enrich_orders(rows, KeyFilter.of(rows, "customer_id").candidates(silver("customers"), "customer_id"))
+    else:
+        joined = enrich_sales(rows, changed.candidates(silver("orders"), "order_id"))
+    _store(warehouse, entity, joined.unionByName(changed.others(silver(entity.name), "order_id")), notes, buckets)
+
+
+def is_up_to_date(warehouse: Warehouse, entity: Entity) -> bool:
+    """Whether a silver table was built from its sources as they are stored now."""
+    return warehouse.table("silver", entity.name).notes.get(_SOURCES) == _sources(warehouse, entity)
+
+
+def _sources(warehouse: Warehouse, entity: Entity) -> list[str]:
+    """The folders of the entity's bronze table, and of the silver table that is joined to it."""
+    parents = TABLE_NAMES[: ENTITIES.index(entity)][-1:]
+    tables = [warehouse.table("bronze", entity.name), *(warehouse.table("silver", name) for name in parents)]
+    return sorted(folder for table in tables for folder in table.version.folders.values())
+
+
+def _store(
+    warehouse: Warehouse | Catalog, entity: Entity, rows: DataFrame, notes: dict | None, buckets: int | None
+) -> None:
+    table = warehouse.table("silver", entity.name)
+    if isinstance(warehouse, Warehouse):
+        notes = (notes or {}) | {_SOURCES: _sources(warehouse, entity)}
+    target = BucketedTable(table, entity.key, buckets) if buckets and entity is not SALES else table
+    target.replace(rows, notes=notes, totals=control_measures("silver", entity.name))
+
+
 def _prepared(rows: DataFrame, entity: Entity) -> DataFrame:
     if entity is ORDERS and ("product_id", "string") in rows.dtypes:
         rows = rows.withColumn("product_id", parse("product_id", "bigint"))
