@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose
+from tests.spark_work import counted_rows
 from tillhouse.llm.corpus import read_documents
 from tillhouse.llm.periodic_runs import collapse_runs, stitch, tiles, z_function
 from tillhouse.llm.queries import run_report
+from tillhouse.operators import key_filter
 from tillhouse.runtime import small_frame
 
 
@@ -117,6 +119,24 @@ def test_odd_rows(spark):
     assert run_report(collapse_runs(documents(spark, []))).collect() == []
 
 
+def mostly_prose(count: int, loops: int) -> list[tuple]:
+    """Texts of which the first ``loops`` end in a loop. Made up for the test."""
+    return [(number, prose(number, 30) + "\n" + "buy now " * (8 if number < loops else 1)) for number in range(count)]
+
+
+def test_texts_without_runs_are_not_shuffled(spark, as_if_large):
+    with counted_rows(spark) as rows:
+        assert_matches_brute_force(documents(spark, mostly_prose(2000, loops=10)))
+    assert 0 < rows["shuffled"] <= 100
+
+
+def test_texts_that_pass_a_crowded_filter_by_chance_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "WORDS", 2)
+    texts = mostly_prose(300, loops=60)
+    without_ids = [(None, text) for _, text in texts[50:70]]
+    assert_matches_brute_force(documents(spark, [*texts, *texts[50:70], *without_ids, (0, None), (1, "")]))
+
+
 def test_the_report_on_a_corpus(spark, shop):
     docs = read_documents(spark, shop).unionByName(documents(spark, [(-n, repetitive(n)) for n in range(1, 30)]))
     expected = [(row.doc_id, *plain_report(plain_words(row.text))) for row in docs.collect()]

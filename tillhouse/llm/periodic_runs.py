@@ -8,6 +8,7 @@ cut into overlapping tiles, which are solved without knowing of each other. A ti
 close together that every run of the octave crosses one, and two Z-functions at a boundary tell for
 all periods at once how far the repetition reaches to either side. The fragments that they find are
 shuffled by document and period, and stitched into whole runs. The work is O(n log n) in the words.
+Only texts that may have a run are then shuffled to meet their runs; the others stay where they are read.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import let, or_empty, text_blocks, text_hash
-from tillhouse.runtime import materialize
+from tillhouse.operators.key_filter import KeyFilter
+from tillhouse.runtime import materialize, stack
 
 MIN_LENGTH = 12
 TILE_WORDS = 2048
@@ -60,7 +62,7 @@ def collapse_runs(
     dealt = tiles(rows.where(is_long), min_length, tile_words).repartition("document", "lowest_period", "first_owned")
     in_place = rows.where(~is_long).mapInArrow(lambda texts: _solve(_cut(min_length, tile_words, texts)), _FRAGMENTS)
     fragments = in_place.union(dealt.mapInArrow(_solve, _FRAGMENTS))
-    found = rows.join(materialize(_by_document(stitch(fragments, min_length))), "document", "left")
+    found = _with_runs(rows, materialize(_by_document(stitch(fragments, min_length))))
 
     def kept(all_words: Column) -> Column:
         between = F.transform("gaps", lambda gap: F.slice(all_words, gap.start + 1, gap.length))
@@ -121,6 +123,15 @@ def _by_document(runs: DataFrame) -> DataFrame:
     )
 
 
+def _with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """A left join on ``document`` that shuffles only the rows which pass a Bloom filter of the documents with runs."""
+    # A semi join would be pushed below the text's hash, which it would then compute again for each bit of the filter.
+    flagged = KeyFilter.of(runs, "document").flagged(rows, "document", "may_repeat")
+    # A hash join sorts and spills no texts. Runs are not broadcast, as they take far more room in memory than stored.
+    joined = flagged.where("may_repeat").join(runs.hint("shuffle_hash"), "document", "left")
+    return stack([joined, flagged.where("NOT may_repeat")])
+
+
 def _cut(min_length: int, tile_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         # Words get equal numbers exactly if they are identical.
